@@ -8,22 +8,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import in_parallel, materialized
+from tillhouse import storage
+from tillhouse.datasets import BIGINT, INT, TEXT, schema_of
+from tillhouse.runtime import empty_table, in_parallel, materialized
 from tillhouse.sinks.tables import TableSpec, Target
 from tillhouse.sources.inference import open_undeclared
 
+_REPORT_SCHEMA = schema_of(dataset=TEXT, column_name=TEXT, column_position=INT, inferred_type=TEXT, value_count=BIGINT)
+
 
 def load_undeclared(
     spark: SparkSession, paths: Mapping[str, str], target: Target, file_format: str = "csv"
 ) -> DataFrame:
-    """Write each named path as a table with inferred types, sorted by its first column, and describe the columns."""
+    """Write each named path as a table with inferred types, sorted by its first column, and describe the columns.
+
+    A folder that is still empty has no columns to describe and gets no table. A missing path is an error.
+    """
 
     def load(name: str, path: str) -> DataFrame:
+        if storage.exists(spark, path) and not storage.child_names(spark, path):
+            return empty_table(spark, _REPORT_SCHEMA)
         files = open_undeclared(spark, path, file_format)
         description = materialized(files.describe(), "columns")
         typed = files.table(description)
-        if typed.columns:
-            target.write(TableSpec(name, typed.schema, sort_key=typed.columns[0]), typed)
+        target.write(TableSpec(name, typed.schema, sort_key=typed.columns[0]), typed)
         return description.select(F.lit(name).alias("dataset"), "*")
 
     return reduce(DataFrame.unionByName, in_parallel(spark, [partial(load, *entry) for entry in paths.items()]))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
 from tillhouse.functions.money import sum_or_zero, to_amount
 from tillhouse.functions.times import utc_date
-from tillhouse.models import feature_vector
 from tillhouse.operators import facts
 from tillhouse.runtime import materialized
 
-# With fewer returning persons than this to learn from, everyone is predicted the average.
-_MIN_RETURNING = 30
+# A person's usual order value starts as this many orders of the shop's average value.
+_PRIOR_ORDERS = 10
 
 
 def lifetime_value_forecast(
@@ -24,40 +22,55 @@ def lifetime_value_forecast(
 ) -> DataFrame:
     """``past_value, predicted_value, actual_value`` per person known before ``cutoff``, for the ``days`` from then.
 
-    The clock is first turned back by ``days``: a Poisson regression learns how persons' histories at that point
-    led to their spending up to the cutoff. It is then applied to their histories at the cutoff.
+    The prediction is a number of orders times their value. To learn the number, the clock is turned back by
+    ``days``, and a line is fitted from persons' orders until then to their orders since. The value blends a
+    person's own average with the shop's, trusting it more the more orders it rests on.
     """
-    day = F.datediff(utc_date(PURCHASED), F.lit(cutoff)).alias("day")
-    spending = materialized(facts.valued_purchases(orders, items, customers).select(PERSON, day, "order_cents"), "spend")
-    training = materialized(_histories(spending, -days, days).select("features", "label"), "histories")
-    current = _histories(spending, 0, days)
-
-    returning, average = training.agg(F.count_if(F.col("label") > 0), F.zeroifnull(F.avg("label"))).first()
-    if returning >= _MIN_RETURNING:
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-3)
-        predicted = regression.fit(training).transform(current)
-    else:
-        predicted = current.withColumn("prediction", F.lit(average))
-    return predicted.select(PERSON, "past_value", F.col("prediction").alias("predicted_value"), "actual_value")
-
-
-def _histories(spending: DataFrame, today: int, days: int) -> DataFrame:
-    """Per person with an order before day ``today``: ``features`` of their past, and their next ``days``' value."""
-    day = F.col("day")
-    is_past = day < today
-    persons = spending.groupBy(PERSON).agg(
-        F.count_if(is_past).alias("orders"),
-        F.min(day).alias("first_day"),
-        F.max(F.when(is_past, day)).alias("last_day"),
-        to_amount(sum_or_zero(F.when(is_past, F.col("order_cents")))).alias("past_value"),
-        to_amount(sum_or_zero(F.when(day.between(today, today + days - 1), F.col("order_cents")))).alias("actual_value"),
-    )
-    features = feature_vector(
-        F.log("orders"),
-        F.log1p(F.greatest("past_value", F.lit(0)) / F.col("orders")),
-        F.log(today - F.col("last_day")),
-        F.log1p(F.col("last_day") - F.col("first_day")),
-    )
-    return persons.where(F.col("orders") > 0).withColumns(
-        {"features": features, "label": F.greatest("actual_value", F.lit(0))}
+    day = F.datediff(utc_date(PURCHASED), F.lit(cutoff))
+    cents = F.col("order_cents")
+    persons = materialized(
+        facts.valued_purchases(orders, items, customers)
+        .groupBy(PERSON)
+        .agg(
+            (-F.min(day)).alias("days_known"),
+            F.count_if(day < 0).alias("past_orders"),
+            F.count_if(day < -days).alias("early_orders"),
+            to_amount(sum_or_zero(F.when(day < 0, cents))).alias("past_value"),
+            to_amount(sum_or_zero(F.when(day.between(0, days - 1), cents))).alias("actual_value"),
+        )
+        .where(F.col("past_orders") > 0),
+        "persons",
     )
+    base, slope = _order_line(persons, days)
+    shop_average = persons.agg(F.sum("past_value") / F.sum("past_orders")).scalar()
+    expected_orders = F.greatest(base + slope * F.col("past_orders"), F.lit(0))
+    usual_value = (F.col("past_value") + _PRIOR_ORDERS * shop_average) / (F.col("past_orders") + _PRIOR_ORDERS)
+    predicted = expected_orders * F.greatest(usual_value, F.lit(0))
+    return persons.select(PERSON, "past_value", predicted.alias("predicted_value"), "actual_value")
+
+
+def _order_line(persons: DataFrame, days: int) -> tuple[float, float]:
+    """The base and slope that lead from a person's past orders to their orders in the next ``days``.
+
+    The fit is by least squares. The variance of a count grows with it, so persons weigh in inversely to their
+    orders, and one reseller can't tilt the line. Without enough history to turn back, the past pace continues.
+    """
+    early = F.when(F.col("early_orders") > 0, F.col("early_orders").cast("double"))
+    since = F.col("past_orders") - early
+
+    def mean(value: Column) -> Column:
+        return F.sum(value / early) / F.sum(1 / early)
+
+    fit = persons.agg(
+        F.max("days_known").alias("history_days"),
+        (F.max(early) > F.min(early)).alias("varies"),
+        mean(early).alias("x"),
+        mean(since).alias("y"),
+        mean(early * early).alias("xx"),
+        mean(early * since).alias("xy"),
+    ).first()
+    if fit.x is None:
+        return 0.0, days / (fit.history_days or days)
+    slope = max((fit.xy - fit.x * fit.y) / (fit.xx - fit.x**2), 0.0) if fit.varies else 0.0
+    # Past orders have had longer to add up than the early ones, so each stands for a slower pace.
+    return fit.y - slope * fit.x, slope * (fit.history_days - days) / fit.history_days

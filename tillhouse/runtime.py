@@ -12,6 +12,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse import storage
 
@@ -47,6 +49,12 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, and so removes from joins and unions."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))
+
+
 def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a table on shared storage, which outlives any executor.
 

@@ -20,6 +20,7 @@ from tillhouse import storage
 from tillhouse.datasets import BIGINT, extended
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.skew import lookup
+from tillhouse.runtime import empty_table
 from tillhouse.sinks.tables import conform
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
@@ -116,8 +117,7 @@ class MergingTable:
 
     def _open(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
-            return self._spark.range(1).select(nulls).where(F.lit(False))
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
 
