@@ -64,14 +64,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result as tuples in a fixed order, nulls first, with times in UTC."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _fetched(table)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare column names, types and rows. Doubles may differ in their last three digits, far below a cent."""
-    actual, expected = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _fetched(actual), _fetched(expected)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(rows_of(actual), rows_of(expected)):
@@ -99,6 +99,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

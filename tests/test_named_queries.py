@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_shop import awkward_shop
@@ -21,17 +23,27 @@ def data_dir(request, tmp_path_factory, small_shop):
     return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The plan and rows of each selected query. Small queries leave most cores idle, so several run at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
+def test_query(outcomes, data_dir, name):
+    plan, rows = outcomes[name].result()
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
-    statement = equivalent_sql(QUERIES[name])
-    if statement:
-        assert_same_rows(result, run_sql(data_dir, statement))
-    else:
-        # Estimates and models have tests of their own; here they only have to cope with the data.
-        assert result.toArrow().column_names == result.columns
+    # Estimates and models have no SQL. Their own tests judge them; here they only have to cope with the data.
+    if statement := equivalent_sql(QUERIES[name]):
+        assert_same_rows(rows, run_sql(data_dir, statement))
 
 
 def test_every_query_says_what_it_returns():

@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it comes from a file's header and holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

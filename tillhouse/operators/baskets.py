@@ -56,9 +56,11 @@ def baskets_per_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(F.count("*").alias("product_baskets"))
 
 
-def co_purchased_products(orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
+def co_purchased_products(
+    orders: DataFrame, items: DataFrame, min_orders: int = 2, bulk_basket: int = BULK_BASKET
+) -> DataFrame:
     """Count the orders that hold each pair of products, for the pairs in at least ``min_orders``."""
-    return product_links(basket_lines(orders, items), min_orders)
+    return product_links(basket_lines(orders, items), min_orders, bulk_basket)
 
 
 def bought_together(orders: DataFrame, items: DataFrame, count: int = 5, min_orders: int = 2) -> DataFrame:

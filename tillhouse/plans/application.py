@@ -14,7 +14,7 @@ from tillhouse.runtime import new_work_folder
 from tillhouse.settings import load_settings, write_folder_settings
 from tillhouse.sources.snapshot import read_message_log, read_shop
 
-_RULE_STATEMENTS = {
+RULE_STATEMENTS = {
     "filtered_orders": rules.VALID_ORDERS_SQL,
     "enriched_orders_items": rules.ENRICHED_ITEMS_SQL,
     "customer_score_data": rules.CUSTOMER_HOURLY_VALUE_SQL,
@@ -30,7 +30,7 @@ RESULT_SUMMARY_SQL = " UNION ALL ".join(
     f"""
     SELECT '{result.spec.name}' AS table_name, count(*) AS row_count,
            coalesce(sum({result.control_column or 0}::DECIMAL(18, 2)), 0)::DOUBLE AS control_total
-    FROM ({_RULE_STATEMENTS[result.spec.name]})
+    FROM ({RULE_STATEMENTS[result.spec.name]})
     """
     for result in RESULT_TABLES
 )

@@ -7,10 +7,10 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.functions import column_named
 
 # For each type, the wider types that hold all its values.
 _WIDER_TYPES = {
@@ -49,7 +49,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         given, declared = offered[column.name], column.dataType.simpleString()
         if declared != given and declared not in _WIDER_TYPES.get(given, ()):
             raise SchemaMismatch(f"Column {column.name} is declared as {declared}, but holds {given}.")
-    return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+    return rows.select([column_named(column.name).cast(column.dataType) for column in schema])
 
 
 def arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -61,7 +61,7 @@ def arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
     conformed = conform(rows, spec.schema)
     if spec.partition_by:
         conformed = conformed.hint("rebalance", *spec.partition_by)
-    return conformed.sortWithinPartitions(*spec.partition_by, spec.sort_key)
+    return conformed.sortWithinPartitions(*spec.partition_by, column_named(spec.sort_key))
 
 
 def append_by_name(rows: DataFrame, table: str) -> None:

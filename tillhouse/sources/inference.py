@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillhouse.datasets import BIGINT, DOUBLE, INT, TEXT, TIME
+from tillhouse.functions import column_named
 from tillhouse.functions.parsing import parse_field
 from tillhouse.sources.files import CSV_FILE_OPTIONS
 
@@ -29,17 +31,18 @@ class UndeclaredDataset:
         A CSV column gets the first of int, bigint, double and timestamp that fits all its values; it is a
         string if none does or if it has no values. Formats with types of their own keep them.
         """
-        reports = [
-            F.struct(
+
+        def report(position: int, field: StructField) -> Column:
+            values = column_named(field.name)
+            type_name = _common_type(values) if self.all_text else F.lit(field.dataType.simpleString())
+            return F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.lit(position).alias("column_position"),
-                (_common_type(values) if self.all_text else F.lit(field.dataType.simpleString())).alias(
-                    "inferred_type"
-                ),
+                type_name.alias("inferred_type"),
                 F.count(values).alias("value_count"),
             )
-            for position, (field, values) in enumerate(zip(self.raw.schema, self._columns()), start=1)
-        ]
+
+        reports = [report(position, field) for position, field in enumerate(self.raw.schema, start=1)]
         return self.raw.agg(F.array(reports).alias("reports")).select(F.inline("reports"))
 
     def table(self, description: DataFrame | None = None) -> DataFrame:
@@ -48,12 +51,7 @@ class UndeclaredDataset:
             return self.raw
         found = (self.describe() if description is None else description).collect()
         types = {report.column_name: _TYPE_BY_NAME[report.inferred_type] for report in found}
-        return self.raw.select(
-            [parse_field(values, types[name]).alias(name) for name, values in zip(self.raw.columns, self._columns())]
-        )
-
-    def _columns(self) -> list[Column]:
-        return [F.col("`" + name.replace("`", "``") + "`") for name in self.raw.columns]
+        return self.raw.select([parse_field(column_named(name), types[name]).alias(name) for name in self.raw.columns])
 
 
 def open_undeclared(spark: SparkSession, path: str, file_format: str = "csv") -> UndeclaredDataset:

@@ -14,9 +14,12 @@ _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 def declare_text_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
     """Declare an external table over the CSV files under ``path``, unless it exists, and open it by name.
 
-    Nothing is copied. Line 1 of each file and blank lines are skipped; a field that doesn't fit is null.
+    Nothing is copied, and each call sees the files that have arrived since the last. Line 1 of each file and blank
+    lines are skipped; a field that doesn't fit is null.
     """
-    if not spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
         spark.catalog.createTable(name, path=path, source="csv", schema=schema, **CSV_FILE_OPTIONS, **_TIME_OPTIONS)
     return spark.table(name)
 

@@ -68,16 +68,19 @@ def rapid_repeats(
     """
     dated = valid_orders(orders).where(F.col(PURCHASED).isNotNull()).select("order_id", "customer_id", PURCHASED)
     holders = materialized(facts.account_holders(customers), "account-holders")
-    placed = _allowing(dated, lateness).distinct().join(holders, "customer_id")
-    period = period_number(PURCHASED, micros(gap))
-    earlier = placed.select(PERSON, F.explode(F.array(period, period + 1)), "order_id", PURCHASED)
-    later = placed.select(PERSON, period, "order_id", PURCHASED)
+
+    def side(role: str, periods_ahead: int) -> DataFrame:
+        """Each side needs a watermark of its own; with a shared one, Spark never releases the second's state."""
+        placed = _allowing(dated.toDF(f"{role}_order_id", "customer_id", f"{role}_at"), f"{role}_at", lateness)
+        period = period_number(f"{role}_at", micros(gap))
+        periods = F.explode(F.sequence(period, period + periods_ahead))
+        return placed.distinct().join(holders, "customer_id").drop("customer_id").withColumn("period", periods)
 
     # A calendar interval of seconds is an exact length of time; a day-time interval follows daylight saving.
     latest = F.col("earlier_at") + F.make_interval(secs=F.lit(gap.total_seconds()))
     pairs = (
-        earlier.toDF(PERSON, "period", "earlier_order_id", "earlier_at")
-        .join(later.toDF(PERSON, "period", "later_order_id", "later_at"), [PERSON, "period"])
+        side("earlier", periods_ahead=1)
+        .join(side("later", periods_ahead=0), [PERSON, "period"])
         .where((F.col("later_at") >= F.col("earlier_at")) & (F.col("later_at") <= latest))
         .where((F.col("later_at") != F.col("earlier_at")) | (F.col("earlier_order_id") < F.col("later_order_id")))
     )
@@ -89,9 +92,9 @@ def _hourly_totals(
     orders: DataFrame, folder: str, totals: DataFrame, group: str, name: str, lateness: timedelta | None
 ) -> StreamJob:
     """The static side is summed per order once, rather than in every micro-batch."""
-    windowed = rules.in_purchase_windows(_allowing(orders, lateness), materialized(totals, "order-totals"))
+    windowed = rules.in_purchase_windows(_allowing(orders, PURCHASED, lateness), materialized(totals, "order-totals"))
     return UpdateJob(rules.total_per_window(windowed, group, name), folder, [group, "window_start"])
 
 
-def _allowing(orders: DataFrame, lateness: timedelta | None) -> DataFrame:
-    return orders if lateness is None else orders.withWatermark(PURCHASED, f"{micros(lateness)} microseconds")
+def _allowing(orders: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    return orders if lateness is None else orders.withWatermark(time, f"{micros(lateness)} microseconds")
