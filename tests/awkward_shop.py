@@ -12,7 +12,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from random import Random
 
-from tests.support import at
+from tests.support import at, message
 from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Dataset
 
 STATUSES = ["delivered"] * 8 + ["shipped", "created", "cancelled", "Delivered", "shipped ", "", None]
@@ -99,10 +99,9 @@ def _messages(random: Random, versions: list[dict[Dataset, list[dict]]]) -> list
         for record in _with_copies(random, [record for version in versions for record in version[dataset]]):
             partition = random.choice([0, 0, 1, 2])
             sent[dataset, partition] += random.choice([1, 1, 7])
-            position = dict(topic=dataset.name, partition_no=partition, msg_offset=5_000_000_000 + sent[dataset, partition])
-            log.append(
-                dict(position, msg_timestamp=random.choice(ANCHORS) + random.choice(DISTANCES), msg_value=encoded(record))
-            )
+            offset = 5_000_000_000 + sent[dataset, partition]
+            time = random.choice(ANCHORS) + random.choice(DISTANCES)
+            log.append(message(dataset, offset, time.isoformat(), encoded(record), partition))
     return log
 
 

@@ -161,7 +161,11 @@ def test_live_tables_equal_their_rules_after_every_batch_and_a_failure(spark, tm
     summary = live.read().toArrow()
 
     corrections = feed.batch(
-        "2024-05-03", order("a", "cancelled"), payment("b", -1), (CUSTOMERS, {"customer_id": "d"}), product("p", "tools")
+        "2024-05-03",
+        order("a", "cancelled"),
+        payment("b", -1),
+        product("p", "tools"),
+        (CUSTOMERS, {"customer_id": "d"}),
     )
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(SummingTable, "correct", fail)

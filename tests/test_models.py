@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_shop
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_data_folder
-from tillhouse.datasets import CUSTOMERS, DELIVERED, HANDED_OVER, ITEMS, ORDERS, PAYMENTS, PERSON, PRODUCTS, PURCHASED, SELLERS
+from tillhouse.datasets import (
+    CUSTOMERS,
+    DELIVERED,
+    HANDED_OVER,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PERSON,
+    PRODUCTS,
+    PURCHASED,
+    SELLERS,
+)
 from tillhouse.models import before
 from tillhouse.models.delivery_risk import late_delivery_risk
 from tillhouse.models.lifetime_value import lifetime_value_forecast
@@ -153,13 +164,17 @@ def test_later_purchases_change_no_prediction(spark, small_shop, model, lookup_t
 
 def test_recommendations_beat_the_best_sellers(spark, medium_shop):
     bought = {True: defaultdict(set), False: defaultdict(set)}
-    select = "SELECT purchased < '2024-10-01', customer_unique_id, product_id FROM purchases JOIN items USING (order_id)"
-    for is_past, person, product in rows_of(cleaned(medium_shop, f"{select} WHERE product_id IS NOT NULL")):
+    select = """
+    SELECT purchased < '2024-10-01', customer_unique_id, product_id
+    FROM purchases JOIN items USING (order_id) WHERE product_id IS NOT NULL
+    """
+    for is_past, person, product in rows_of(cleaned(medium_shop, select)):
         bought[is_past][person].add(product)
     owned, later = bought[True], bought[False]
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    naive_hits = sum(bool(later[person] & {*[p for p in best_sellers if p not in owned[person]][:10]}) for person in owned)
+    naive = {person: [product for product in best_sellers if product not in owned[person]][:10] for person in owned}
+    naive_hits = sum(not later[person].isdisjoint(naive[person]) for person in owned)
 
     result = rows_of(predictions.product_recommendations(spark, medium_shop))
     assert [row[:2] for row in result] == [(person, rank) for person in sorted(owned) for rank in range(1, 11)]
@@ -179,11 +194,12 @@ def test_recommendations_are_the_exact_top_even_for_who_owns_nearly_everything(s
     baskets = Counter(product for _, products in purchases for product in products)
     shared = Counter(pair for _, products in purchases for pair in permutations(products, 2))
 
+    def score(person, product):
+        suggested = [(shared[source, product] - 1) / (baskets[source] + 40) for source in owned[person]]
+        return max(buyers[product] / len(owned), *suggested)
+
     def best(person):
-        scores = {
-            product: max(buyers[product] / len(owned), *((shared[p, product] - 1) / (baskets[p] + 40) for p in owned[person]))
-            for product in set(catalog) - owned[person]
-        }
+        scores = {product: score(person, product) for product in set(catalog) - owned[person]}
         ranked = sorted(scores, key=lambda product: (-scores[product], product))[:count]
         return [(person, rank, product, scores[product]) for rank, product in enumerate(ranked, start=1)]
 
@@ -215,7 +231,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
     scores = payment_anomaly_scores(*(frame(spark, dataset, records) for dataset, records in tables))
     highest = rows_of(scores, "anomaly_score", "order_id", "main_signal")[-3:]
-    assert dict(row[1:] for row in highest) == {"huge": "amount", "overpaid": "order_mismatch", "stretched": "payment_plan"}
+    reasons = {order: signal for _, order, signal in highest}
+    assert reasons == {"huge": "amount", "overpaid": "order_mismatch", "stretched": "payment_plan"}
 
 
 def test_every_kept_payment_gets_a_finite_score(spark, odd_shop):

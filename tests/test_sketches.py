@@ -73,9 +73,8 @@ def test_estimates_hold_when_persons_outnumber_the_slots_of_a_sketch(spark):
         "order_id", "order_id AS customer_id", "'shipped' AS order_status", "timestamp(0) AS order_purchase_timestamp"
     )
     customers = persons.selectExpr("order_id AS customer_id", "order_id AS customer_unique_id")
-    items = persons.selectExpr(
-        "order_id", "posexplode(array(if(id < 100000, 'a', NULL), if(id >= 60000, 'b', NULL))) (order_item_id, product_id)"
-    )
+    basket = "array(if(id < 100000, 'a', NULL), if(id >= 60000, 'b', NULL))"
+    items = persons.selectExpr("order_id", f"posexplode({basket}) AS (order_item_id, product_id)")
     products = spark.sql("VALUES ('a', 'A'), ('b', 'B') AS products (product_id, product_category_name)")
     assert sketches.active_customers(orders, customers).first().active_persons == pytest.approx(150_000, rel=0.03)
     shared = sketches.category_overlap(orders, items, customers, products).first().shared_persons

@@ -37,7 +37,8 @@ def table(spark, points):
 
 
 def test_a_lookup_is_split_even_between_aggregations_by_its_key(spark):
-    facts = spark.range(0, 90_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id % 999) key", "md5(string(id)) text")
+    numbers = spark.range(0, 90_000, numPartitions=12)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "md5(string(id)) AS text")
     with session_settings(spark, MINIATURE_CLUSTER):
         result = skew.lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("text"))
         assert len(result.collect()) == 667

@@ -120,7 +120,8 @@ class UnpaidOrders:
     def _decided(self, purchases: DataFrame, payments: DataFrame) -> DataFrame:
         period = period_number(PURCHASED, self._deadline)
         probes = purchases.withColumn("period", F.explode(F.array(period, period + 1)))
-        first, last = (micros_between(PURCHASED, name).between(0, self._deadline) for name in ("first_paid", "last_paid"))
+        first = micros_between(PURCHASED, "first_paid").between(0, self._deadline)
+        last = micros_between(PURCHASED, "last_paid").between(0, self._deadline)
         return lookup(probes, payments, ["order_id", "period"], "left").select(
             "order_id", PURCHASED, F.coalesce(first | last, F.lit(False)).alias("paid")
         )

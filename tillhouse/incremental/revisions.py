@@ -70,7 +70,7 @@ class ShopRecords:
                 for parent, (child, column) in self._dimensions.items()
             ]
             order_ids = store({ORDERS: _distinct_union(named_orders + dependent_orders)})[ORDERS]
-            states = store({dataset: self._stores[dataset].around(batch_id, order_ids) for dataset in self._order_parts})
+            states = store({part: self._stores[part].around(batch_id, order_ids) for part in self._order_parts})
             for parent, (child, column) in self._dimensions.items():
                 mentioned = F.explode(F.array(f"before.{column}", f"after.{column}")).alias(column)
                 states[parent] = self._stores[parent].around(batch_id, states[child].select(mentioned).distinct())

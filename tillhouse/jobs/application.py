@@ -42,7 +42,9 @@ def ingest(spark: SparkSession, inputs: Mapping[Dataset, Input], broker: Broker)
         logger.info("Published data set %s", dataset.name)
         return start
 
-    tables = {dataset: read_files(spark, source.path, dataset.schema, source.format) for dataset, source in inputs.items()}
+    tables = {
+        dataset: read_files(spark, source.path, dataset.schema, source.format) for dataset, source in inputs.items()
+    }
     starts = in_parallel(spark, [partial(publish, dataset, rows) for dataset, rows in tables.items()])
     log = broker.read(*(dataset.name for dataset in inputs))
     return messages_after(log, {partition: offset for start in starts for partition, offset in start.items()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,11 @@ def customer_clusters(
     if not any(spreads):
         return persons.withColumn("cluster_id", F.lit(0))
 
-    points = persons.withColumn("features", feature_vector(*(log / (spread or 1) for log, spread in zip(logs, spreads))))
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]
-    models = in_parallel(orders.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
+    scaled = [log / (spread or 1) for log, spread in zip(logs, spreads)]
+    points = persons.withColumn("features", feature_vector(*scaled))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+
+    models = in_parallel(orders.sparkSession, [partial(fit, seed) for seed in range(starts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -38,17 +38,19 @@ def late_delivery_risk(
     records of its slowest seller and route. It learns from the orders purchased and delivered before the cutoff.
     """
     is_history = F.coalesce(before(PURCHASED, cutoff) & before(DELIVERED, cutoff), F.lit(False))
+    relevant = orders.where(F.col(ESTIMATED).isNotNull() & (is_history | ~before(PURCHASED, cutoff)))
     cases = facts.dated_orders(
-        orders.where(F.col(ESTIMATED).isNotNull() & (is_history | ~before(PURCHASED, cutoff))),
-        "customer_id",
+        facts.with_customer(relevant, customers, "customer_state"),
+        "customer_state",
         is_history.alias("is_history"),
         before(ESTIMATED, cutoff - _SETTLING_TIME).alias("is_settled"),
         (days_late() > 0).alias("was_late"),
         _log_days(PURCHASED, ESTIMATED).alias("promised"),
         F.when(is_history, _log_days(PURCHASED, HANDED_OVER)).alias("handover"),
         F.when(is_history, _log_days(HANDED_OVER, DELIVERED)).alias("transit"),
-    ).join(facts.distinct_customers(customers, "customer_state"), "customer_id", "left")
-    examples = materialized(_examples(materialized(_shipments(cases, items, sellers, products), "shipments")), "examples")
+    )
+    shipments = materialized(_shipments(cases, items, sellers, products), "shipments")
+    examples = materialized(_examples(shipments), "examples")
 
     training = examples.where("is_history AND is_settled").withColumn("label", F.col("was_late").cast("double"))
     upcoming = examples.where(~F.col("is_history"))
@@ -63,16 +65,17 @@ def late_delivery_risk(
 
 def _shipments(cases: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order and seller, or a single one for an order without items."""
+    weighed = items.join(products.select("product_id", "product_weight_g").distinct(), "product_id", "left")
     parcels = (
-        facts.distinct_items(items, "seller_id", "product_id")
-        .join(products.select("product_id", "product_weight_g").distinct(), "product_id", "left")
+        facts.distinct_items(weighed, "seller_id", "product_weight_g")
         .groupBy("order_id", "seller_id")
         .agg(F.sum("product_weight_g").alias("grams"))
     )
-    seller_counts = parcels.groupBy("order_id").agg(F.count("*").alias("sellers"), F.sum("grams").alias("order_grams"))
-    located = parcels.drop("grams").join(facts.seller_states(sellers), "seller_id", "left")
-    sized = cases.join(seller_counts, "order_id", "left")
-    return sized.join(located, "order_id").unionByName(sized.where(F.col("sellers").isNull()), allowMissingColumns=True)
+    parcels = materialized(parcels.join(facts.seller_states(sellers), "seller_id", "left"), "parcels")
+    loads = parcels.groupBy("order_id").agg(F.count("*").alias("sellers"), F.sum("grams").alias("order_grams"))
+    loaded = cases.join(loads, "order_id", "left")
+    shipped = lookup(parcels.drop("grams"), loaded, ["order_id"])
+    return shipped.unionByName(loaded.where(F.col("sellers").isNull()), allowMissingColumns=True)
 
 
 def _examples(shipments: DataFrame) -> DataFrame:

@@ -28,48 +28,53 @@ def product_recommendations(
     A product's score is its strongest suggestion, and the result is the exact top by that score, ties by id.
     """
     earlier = orders.where(before(PURCHASED, cutoff))
-    lines = baskets.basket_lines(earlier, items)
-    bought = lines.join(facts.purchases(earlier, customers), "order_id").select(PERSON, "product_id").distinct()
-    owned = materialized(bought, "owned")
-    suggestions = materialized(_suggestions(lines, owned), "suggestions")
-    scored = _candidates(owned, suggestions, count).groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
-    return _best(scored, PERSON, count).select(PERSON, "rank", "product_id", "score")
+    history = baskets.product_baskets(earlier, items)
+    bought = lookup(history, facts.purchases(earlier, customers), ["order_id"])
+    owned = materialized(bought.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
+    suggestions = materialized(_suggestions(history, owned), "suggestions")
+
+    # A short head of each source settles nearly everyone. The others get longer heads, and in the end everything.
+    settled = []
+    for depth in (2 * count, 100 * count, None):
+        best = materialized(_best_within(owned, suggestions, depth, count), "recommendations")
+        unsettled = materialized(best.where("is_frontier").select(PERSON).distinct(), "unsettled")
+        settled.append(best.join(unsettled, PERSON, "left_anti"))
+        if unsettled.isEmpty():
+            break
+        owned = owned.join(unsettled, PERSON, "left_semi")
+    return reduce(DataFrame.unionByName, settled).select(PERSON, "rank", "product_id", "score")
 
 
-def _suggestions(lines: DataFrame, owned: DataFrame) -> DataFrame:
+def _suggestions(history: DataFrame, owned: DataFrame) -> DataFrame:
     """``source, product_id, score``. The source is a product, or null for the shop as a whole."""
-    from_products = lookup(
-        baskets.both_directions(baskets.product_links(lines)), baskets.baskets_per_product(lines), ["product_id"]
-    ).select("product_id", "partner_id", (F.col("order_count") - 1) / (F.col("product_baskets") + _PRIOR_BASKETS))
+    links = baskets.both_directions(baskets.product_links(history))
+    from_products = lookup(links, baskets.baskets_per_product(history), ["product_id"]).select(
+        "product_id", "partner_id", (F.col("order_count") - 1) / (F.col("basket_count") + _PRIOR_BASKETS)
+    )
     persons = owned.agg(F.count_distinct(PERSON)).scalar()
     from_shop = owned.groupBy("product_id").count().select(F.lit(None), "product_id", F.col("count") / persons)
     return from_products.union(from_shop).toDF("source", "product_id", "score")
 
 
-def _candidates(owned: DataFrame, suggestions: DataFrame, count: int) -> DataFrame:
-    """From each of a person's sources, at least its best ``count`` suggestions that the person doesn't own.
+def _best_within(owned: DataFrame, suggestions: DataFrame, depth: int | None, count: int) -> DataFrame:
+    """Each person's top when only the first ``depth`` suggestions of every source are read.
 
-    Nothing further down a source can reach the person's top. A short head of each source nearly always holds that
-    many. Only where a person owns most of it is a longer head read, and in the end the whole source.
+    The last one read is the source's frontier: it stands for all unread ones, none of which is better, and stays in
+    the race even if the person owns it. A top without a frontier is final (Fagin, Lotem and Naor, 2001).
     """
-    sources = owned.select(PERSON, F.explode(F.array("product_id", F.lit(None))).alias("source")).distinct()
-    ownership = owned.withColumn("owned", F.lit(True))
-    is_new = F.col("owned").isNull()
-    found = []
-    for depth in (2 * count, 100 * count, None):
-        heads = _best(suggestions, "source", depth) if depth else suggestions
-        offers = lookup(lookup(sources, heads, ["source"]), ownership, [PERSON, "product_id"], "left")
-        offers = materialized(offers, "offers")
-        found.append(offers.where(is_new).select(PERSON, "product_id", "score"))
-        sources = (
-            offers.groupBy(PERSON, "source")
-            .agg(((F.count("*") == F.lit(depth)) & (F.count_if(is_new) < count)).alias("read_on"))
-            .where("read_on")
-            .drop("read_on")
-        )
-        if depth is None or sources.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, found)
+    if depth is None:
+        heads = suggestions.withColumn("is_frontier", F.lit(False))
+    else:
+        heads = _best(suggestions, "source", depth).withColumn("is_frontier", F.col("rank") == depth)
+    shop = owned.select(PERSON).distinct().withColumn("product_id", F.lit(None))
+    offers = lookup(owned.unionByName(shop).withColumnRenamed("product_id", "source"), heads, ["source"])
+    vetoes = owned.withColumn("is_frontier", F.lit(False))
+    scored = (
+        offers.unionByName(vetoes, allowMissingColumns=True)
+        .groupBy(PERSON, "product_id", "is_frontier")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
+    )
+    return _best(scored.where(~F.col("is_owned")).drop("is_owned"), PERSON, count)
 
 
 def _best(scored: DataFrame, key: str, count: int) -> DataFrame:

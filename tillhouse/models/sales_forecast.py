@@ -12,6 +12,7 @@ from tillhouse.datasets import CATEGORY, PURCHASED
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.times import utc_date
 from tillhouse.operators import facts
+from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized
 
 # The weeks from which the shop's trend and weekly rhythm are learned.
@@ -32,9 +33,9 @@ def category_sales_forecast(
     One category's daily sales are mostly noise, so the forecast works top-down: it projects the whole shop's trend
     and weekly rhythm, and splits that by the categories' recent shares.
     """
+    order_days = facts.dated_orders(orders, F.datediff(utc_date(PURCHASED), F.lit(cutoff)).alias("day"))
     daily = materialized(
-        facts.distinct_items(items, "product_id", "price")
-        .join(facts.dated_orders(orders, F.datediff(utc_date(PURCHASED), F.lit(cutoff)).alias("day")), "order_id")
+        lookup(facts.distinct_items(items, "product_id", "price"), order_days, ["order_id"])
         .join(facts.product_categories(products), "product_id")
         .groupBy(CATEGORY, "day")
         .agg(total_amount("price").alias("sales")),

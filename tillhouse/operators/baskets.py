@@ -10,34 +10,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CATEGORY
+from tillhouse.functions.times import floor_div
 from tillhouse.operators import facts, graph
-from tillhouse.operators.skew import lookup, pairs_in_blocks
+from tillhouse.operators.skew import lookup, pairs_in_blocks, with_group_size
 from tillhouse.runtime import materialized
 
-# Baskets with more products than this are bulk orders. The value changes how pairs are found, never which.
+# An order with this many item positions or more is a bulk order. The value changes how pairs are found, never which.
 BULK_BASKET = 256
 
+_OVERLAP = ("order_id", "other_order")
 
-def basket_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per basket and product: ``order_id, product_id, basket_size``. Computed once, here and now."""
-    lines = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    sizes = lines.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    return materialized(lookup(lines, sizes.join(facts.distinct_orders(orders), "order_id"), ["order_id"]), "baskets")
 
+def product_baskets(orders: DataFrame, items: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
+    """``order_id, products, is_bulk`` for all baskets, computed once, here and now.
 
-def product_links(lines: DataFrame, min_orders: int = 2, bulk_basket: int = BULK_BASKET) -> DataFrame:
+    Products are gathered per run of ``bulk_basket`` item positions, which bounds every array. An ordinary basket is
+    therefore one row, while a bulk basket is spread over several, which may repeat a product.
+    """
+    position = F.col("order_item_id")
+    parts = (
+        items.where(F.col("product_id").isNotNull())
+        .groupBy("order_id", floor_div(position, bulk_basket))
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
+    long_orders = (
+        items.where(position.isNull() | ~position.between(0, bulk_basket - 1))
+        .groupBy("order_id")
+        .agg(F.lit(True).alias("is_long"))
+    )
+    labelled = lookup(parts, facts.distinct_orders(orders).join(long_orders, "order_id", "left"), ["order_id"])
+    is_bulk = F.col("is_long").isNotNull() | (F.size("products") > bulk_basket)
+    return materialized(labelled.select("order_id", "products", is_bulk.alias("is_bulk")), "baskets")
+
+
+def basket_lines(baskets: DataFrame) -> DataFrame:
+    """``order_id, product_id``: each product of each basket once."""
+    lines = baskets.select("order_id", F.explode("products").alias("product_id"), "is_bulk")
+    return lines.where(~F.col("is_bulk")).union(lines.where("is_bulk").distinct()).drop("is_bulk")
+
+
+def product_links(baskets: DataFrame, min_orders: int = 2) -> DataFrame:
     """``product_a < product_b, order_count`` for all pairs that share at least ``min_orders`` baskets.
 
-    An ordinary basket lists its pairs directly, at a bounded cost per line. A bulk basket would list
+    An ordinary basket lists its pairs directly, at a bounded cost per product. A bulk basket would list
     quadratically many, nearly all of them bought together only that once, so it is searched for the pairs that
     recur elsewhere instead. The counts are exact either way.
     """
     if min_orders < 2:
         raise ValueError("A link needs at least two baskets.")
-    is_bulk = F.col("basket_size") > bulk_basket
-    pairs = _ordinary_pairs(lines.where(~is_bulk))
-    if not lines.where(is_bulk).isEmpty():
-        pairs = pairs.unionByName(_bulk_pairs(lines.where(is_bulk), lines, bulk_basket))
+    pairs = _ordinary_pairs(baskets.where(~F.col("is_bulk")))
+    if not baskets.where("is_bulk").isEmpty():
+        pairs = pairs.union(_bulk_pairs(baskets))
     counts = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("order_count"))
     return counts.where(F.col("order_count") >= min_orders)
 
@@ -51,31 +74,31 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(ends)), "order_count")
 
 
-def baskets_per_product(lines: DataFrame) -> DataFrame:
-    """``product_id, product_baskets``: how many baskets hold each product."""
-    return lines.groupBy("product_id").agg(F.count("*").alias("product_baskets"))
+def baskets_per_product(baskets: DataFrame) -> DataFrame:
+    """``product_id, basket_count``: how many baskets hold each product."""
+    return basket_lines(baskets).groupBy("product_id").agg(F.count("*").alias("basket_count"))
 
 
 def co_purchased_products(
     orders: DataFrame, items: DataFrame, min_orders: int = 2, bulk_basket: int = BULK_BASKET
 ) -> DataFrame:
     """Count the orders that hold each pair of products, for the pairs in at least ``min_orders``."""
-    return product_links(basket_lines(orders, items), min_orders, bulk_basket)
+    return product_links(product_baskets(orders, items, bulk_basket), min_orders)
 
 
 def bought_together(orders: DataFrame, items: DataFrame, count: int = 5, min_orders: int = 2) -> DataFrame:
     """Each product's ``count`` most frequent companions, with the confidence and lift of offering them."""
-    lines = basket_lines(orders, items)
-    frequency = baskets_per_product(lines)
+    baskets = product_baskets(orders, items)
+    frequency = baskets_per_product(baskets)
     by_strength = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "partner_id")
     best = (
-        both_directions(product_links(lines, min_orders))
+        both_directions(product_links(baskets, min_orders))
         .withColumn("rank", F.row_number().over(by_strength))
         .where(F.col("rank") <= count)
         .join(frequency, "product_id")
     )
-    confidence = F.col("order_count") / F.col("product_baskets")
-    partner_share = F.col("partner_baskets") / lines.agg(F.count_distinct("order_id")).scalar()
+    confidence = F.col("order_count") / F.col("basket_count")
+    partner_share = F.col("partner_baskets") / baskets.agg(F.count_distinct("order_id")).scalar()
     return lookup(best, frequency.toDF("partner_id", "partner_baskets"), ["partner_id"]).select(
         "product_id",
         "partner_id",
@@ -94,7 +117,8 @@ def co_purchase_groups(orders: DataFrame, items: DataFrame, min_orders: int = 2)
 
 def co_purchase_centrality(orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Score linked products by weighted PageRank, to find those that anchor many baskets. Scores average 1."""
-    return graph.page_rank(co_purchased_products(orders, items, min_orders)).toDF("product_id", "partner_count", "score")
+    links = co_purchased_products(orders, items, min_orders)
+    return graph.page_rank(links).toDF("product_id", "partner_count", "score")
 
 
 def frequent_category_sets(
@@ -129,66 +153,52 @@ def frequent_category_sets(
     )
 
 
-def _ordinary_pairs(lines: DataFrame) -> DataFrame:
-    baskets = (
-        lines.where(F.col("basket_size") > 1)
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    )
-    later_products = F.slice("products", F.col("at") + 2, F.size("products"))
+def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    later_products = F.slice("products", F.col("at") + 2, F.size("products"))
     return firsts.select("product_a", F.explode(later_products).alias("product_b"))
 
 
-def _bulk_pairs(bulk: DataFrame, lines: DataFrame, block_size: int) -> DataFrame:
+def _bulk_pairs(baskets: DataFrame) -> DataFrame:
     """One row per bulk basket and pair, for at least every pair that also occurs in another basket.
 
     Each line takes the shorter way to its partners (after Chiba and Nishizeki, 1985). A product that is in more
     baskets than this basket has products is paired within the basket. The others visit their other baskets.
     """
-    recurring = materialized(
-        lookup(bulk, baskets_per_product(lines), ["product_id"])
-        .where(F.col("product_baskets") > 1)
-        .withColumn("popular", F.col("product_baskets") >= F.col("basket_size")),
-        "bulk-baskets",
-    )
+    bulk = basket_lines(baskets.where("is_bulk"))
+    recurring = lookup(bulk, baskets_per_product(baskets), ["product_id"]).where(F.col("basket_count") > 1)
+    lines = with_group_size(recurring, ["order_id"], "basket_size")
+    is_popular = F.col("basket_count") >= F.col("basket_size")
+
+    anchors = materialized(lines.where(is_popular).select("order_id", F.col("product_id").alias("anchor")), "anchors")
     with_popular = (
-        recurring.where("popular")
-        .select("order_id", F.col("product_id").alias("anchor"))
-        .join(recurring, "order_id")
-        .where(~F.col("popular") | (F.col("anchor") < F.col("product_id")))
-        .select(F.least("anchor", "product_id").alias("product_a"), F.greatest("anchor", "product_id").alias("product_b"))
+        lines.join(anchors, "order_id")
+        .where(~is_popular | (F.col("anchor") < F.col("product_id")))
+        .select(F.least("anchor", "product_id"), F.greatest("anchor", "product_id"))
     )
-    overlaps = _overlaps(recurring.where(~F.col("popular")), lines)
+    overlaps = with_group_size(_overlaps(lines.where(~is_popular), baskets), _OVERLAP, "overlap_size")
     among_the_rest = (
-        pairs_in_blocks(overlaps, ["order_id", "other_order"], "product_id", "overlap_size", block_size)
+        pairs_in_blocks(overlaps.where(F.col("overlap_size") > 1), _OVERLAP, "product_id", "overlap_size", BULK_BASKET)
         .select("order_id", F.col("low.product_id").alias("product_a"), F.col("high.product_id").alias("product_b"))
         .distinct()
-        .drop("order_id")
     )
-    return with_popular.unionByName(among_the_rest)
+    return among_the_rest.drop("order_id").union(with_popular)
 
 
-def _overlaps(bulk: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each bulk basket shares with each other basket. Any two products of an overlap are linked.
+def _overlaps(lines: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Which of a bulk basket's ``lines`` it shares with each other basket. Any two products of an overlap are linked.
 
     Where the overlaps repeat each other so much that pairing their union is less work, as with a standing order
     placed every week, they are merged into one.
     """
-    overlap = ["order_id", "other_order"]
-    shared = materialized(
-        bulk.join(lines.select("product_id", F.col("order_id").alias("other_order")), "product_id")
-        .where(F.col("order_id") != F.col("other_order"))
-        .select(*overlap, "basket_size", "product_id"),
-        "overlaps",
-    )
+    elsewhere = lines.join(basket_lines(baskets).toDF("other_order", "product_id"), "product_id")
+    shared = materialized(elsewhere.where(F.col("order_id") != F.col("other_order")), "overlaps")
     choices = (
-        shared.groupBy(*overlap, "basket_size")
+        shared.groupBy(*_OVERLAP, "basket_size")
         .count()
         .groupBy("order_id")
         .agg((F.sum(F.pow("count", 2)) <= F.pow(F.max("basket_size"), 2)).alias("keep_apart"))
     )
-    label = F.when(F.col("keep_apart"), F.col("other_order")).otherwise(F.col("order_id")).alias("other_order")
-    groups = lookup(shared, choices, ["order_id"]).select("order_id", label, "product_id").distinct()
-    sizes = groups.groupBy(*overlap).agg(F.count("*").alias("overlap_size"))
-    return lookup(groups, sizes.where(F.col("overlap_size") > 1), overlap)
+    label = F.when(F.col("keep_apart"), F.col("other_order")).otherwise(F.col("order_id"))
+    labelled = shared.join(materialized(choices, "overlap-choices"), "order_id").withColumn("other_order", label)
+    return labelled.select(*_OVERLAP, "product_id").distinct()

@@ -22,7 +22,7 @@ _VALUES_PER_SLICE = 4096
 
 def lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per person: their orders, undated ones too, the total value, and the first and last purchase."""
-    persons_orders = facts.with_person(facts.distinct_orders(orders, "customer_id", PURCHASED), customers)
+    persons_orders = facts.distinct_orders(facts.with_person(orders, customers), PERSON, PURCHASED)
     return (
         facts.with_order_value(persons_orders, items)
         .groupBy(PERSON)

@@ -1,7 +1,10 @@
 """The cleaned building blocks that reports share.
 
 Loads deliver at least once, so every table holds exact copies of some rows. Each function here removes them
-after narrowing the table to the columns it needs, so copies collapse before the shuffle and never meet in a join.
+after narrowing the table to the columns it needs, so copies collapse before the shuffle and never multiply in a join.
+
+Tables with one row per order come out partitioned by ``order_id``, and join each other without a further shuffle.
+Items or payments, of which one order may have very many, should meet them through ``skew.lookup``.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def purchase_hour() -> Column:
 
 def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per valid order: ``order_id`` and the given columns."""
-    return valid_orders(orders).select("order_id", *columns).distinct()
+    return valid_orders(orders).select("order_id", *columns).dropDuplicates(["order_id"])
 
 
 def dated_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
@@ -72,13 +75,18 @@ def with_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Replace the account, ``customer_id``, by the person who holds it. Orders without a person drop."""
-    return orders.join(account_holders(customers), "customer_id").drop("customer_id")
+    """Add to order rows the person who holds their account. Orders without a person drop."""
+    return orders.join(account_holders(customers), "customer_id")
+
+
+def with_customer(orders: DataFrame, customers: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Add to order rows the given columns of their account."""
+    return orders.join(distinct_customers(customers, *columns), "customer_id", how)
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per valid order with a person and a time: ``order_id``, its purchase time and its person."""
-    return with_person(dated_orders(orders, "customer_id", PURCHASED), customers)
+    return dated_orders(with_person(orders, customers), PURCHASED, PERSON)
 
 
 def valued_purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:

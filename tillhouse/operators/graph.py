@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component, size`` for a table whose two columns are the ends of each link.
 
     A component is named after its lowest node. The graph is shrunk by randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into its neighbour with the lowest hash. That removes a constant share of the
+    Todor, 2020): every node merges toward its neighbour with the lowest hash. That removes a constant share of the
     nodes per pass whatever the graph's shape, so a chain of n nodes takes about log n passes, not n.
     """
     edges = materialized(links.toDF("a", "b"), "edges")
     passes = []
     while True:
-        parents = materialized(_lowest_hashed_neighbours(edges, seed=len(passes)), "parents")
+        parents = materialized(_parents(edges, seed=len(passes)), "parents")
         passes.append(parents)
         edges = materialized(_contracted(edges, parents), "edges")
         if edges.isEmpty():
@@ -45,14 +45,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005,
     by weight. Iteration stops when no node misses that rule by more than ``tolerance * (1 - damping)``, which
     proves that every score is within the fraction ``tolerance`` of the solution.
     """
-    ends = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialized(links.toDF("a", "b", "weight"), "edges")
-    directed = edges.select(F.inline(ends), "weight").toDF("node", "target", "weight")
-    nodes = directed.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    shares = lookup(directed, nodes, ["node"]).select("node", "target", F.col("weight") / F.col("strength"))
-    # An arc from each node to itself carries its own last scores along, so that a step reads the scores only once.
-    loops = nodes.select("node", "node", F.lit(None))
-    arcs = materialized(shares.union(loops).toDF("node", "target", "share"), "arcs")
+    totals = (
+        edges.select(F.explode(F.array("a", "b")).alias("name"), "weight")
+        .groupBy("name")
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    )
+    nodes = materialized(totals.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    arcs = materialized(_arcs(edges, nodes), "arcs")
 
     guess = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     scores = nodes.select("node", guess.alias("score")).withColumn("previous", F.col("score"))
@@ -62,15 +62,16 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005,
             scores = _rank_step(arcs, scores, damping, weight)
         scores = materialized(scores, "scores")
         if scores.where(F.col("previous_miss") > tolerance * (1 - damping)).isEmpty():
-            return nodes.join(scores, "node").select("node", "degree", F.col("previous").alias("score"))
+            return nodes.join(scores, "node").select("name", "degree", "previous").toDF("node", "degree", "score")
     raise RuntimeError(f"Scores didn't settle within {max_steps} steps.")
 
 
-def _lowest_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``node, parent``, where a node counts as its own neighbour."""
+def _parents(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, parent``: two steps along the lowest hashes, where a node counts as its own neighbour."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
+    step = offers.groupBy("node").agg(F.min("offer")["node"].alias("via"))
+    return lookup(step, step.toDF("via", "parent"), ["via"]).drop("via")
 
 
 def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
@@ -83,6 +84,20 @@ def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, target, share`` in both directions of each link, between node numbers, which are cheap to shuffle.
+
+    An arc without a share leads from each node to itself. It carries the node's own last scores along, so that a
+    step reads the scores only once.
+    """
+    ends = nodes.select("name", "node", "strength")
+    numbered = edges.join(ends.toDF("a", "node_a", "strength_a"), "a").join(ends.toDF("b", "node_b", "strength_b"), "b")
+    forth = ["node_a", "node_b", F.col("weight") / F.col("strength_a")]
+    back = ["node_b", "node_a", F.col("weight") / F.col("strength_b")]
+    loops = nodes.select("node", "node", F.lit(None))
+    return numbered.select(F.stack(F.lit(2), *forth, *back)).union(loops).toDF("node", "target", "share")
+
+
 def _rank_step(arcs: DataFrame, scores: DataFrame, damping: float, weight: float) -> DataFrame:
     is_loop = F.col("share").isNull()
     implied = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))

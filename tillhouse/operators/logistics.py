@@ -13,6 +13,7 @@ from tillhouse.functions.times import DAY, HOUR, MINUTE, days_late, micros_betwe
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import PRODUCT_DEFAULTS
 from tillhouse.operators.skew import exact_quantiles, lookup
+from tillhouse.runtime import materialized
 
 # The stages of fulfilment, each with the milestones at which it starts and ends.
 STAGES = {
@@ -38,12 +39,12 @@ def average_delivery_delay(orders: DataFrame) -> DataFrame:
 
 def seller_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: sales, the shares of late handovers and late deliveries, and the exact median handover time."""
-    sold = facts.distinct_items(items.where(F.col("seller_id").isNotNull()), "seller_id", "shipping_limit_date", "price")
+    sold = facts.distinct_items(items.dropna(subset="seller_id"), "seller_id", "shipping_limit_date", "price")
     milestones = facts.distinct_orders(
         orders, HANDED_OVER, micros_between(PURCHASED, HANDED_OVER).alias("handover"), (days_late() > 0).alias("late")
     )
     missed_limit = F.col(HANDED_OVER) > F.col("shipping_limit_date")
-    shipments = (
+    shipments = materialized(
         lookup(sold, milestones, ["order_id"])
         .groupBy("seller_id", "order_id", "handover", "late")
         .agg(
@@ -52,6 +53,8 @@ def seller_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.count(missed_limit).alias("timed_items"),
             F.count_if(missed_limit).alias("late_items"),
         )
+        .drop("order_id"),
+        "shipments",
     )
     totals = shipments.groupBy("seller_id").agg(
         F.sum("item_count").alias("item_count"),
@@ -73,23 +76,14 @@ def delivery_lane_performance(
     An order counts once on each of its routes, however many of its items take it.
     """
     lane = ["seller_state", "customer_state"]
-    origins = (
-        items.select("order_id", "seller_id")
-        .join(facts.seller_states(sellers), "seller_id")
-        .select("order_id", "seller_state")
-        .distinct()
-    )
+    origins = items.join(facts.seller_states(sellers), "seller_id").select("order_id", "seller_state").distinct()
     deliveries = facts.dated_orders(
-        orders.where(days_late().isNotNull()),
-        "customer_id",
+        facts.with_customer(orders.where(days_late().isNotNull()), customers, "customer_state"),
+        "customer_state",
         micros_between(PURCHASED, DELIVERED).alias("duration"),
         (days_late() > 0).alias("late"),
     )
-    trips = (
-        deliveries.join(facts.distinct_customers(customers, "customer_state"), "customer_id")
-        .join(origins, "order_id")
-        .where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
-    )
+    trips = materialized(lookup(origins, deliveries, ["order_id"]).dropna(subset=lane).drop("order_id"), "trips")
     totals = trips.groupBy(*lane).agg(F.count("*").alias("order_count"), _share(F.col("late")).alias("late_share"))
     durations = exact_quantiles(trips, lane, "duration", {"median": _MEDIAN, "p90": Fraction(9, 10)}, MINUTE)
     return totals.join(durations, lane).select(

@@ -22,20 +22,27 @@ from tillhouse.operators.skew import lookup, top_values
 CREDIT_CARD = "credit_card"
 CARD_DISCOUNT = Decimal("0.05")
 
+_CUSTOMER_PLACE = ("customer_id", "customer_city", "customer_state")
+_SELLER_PLACE = ("seller_id", "seller_city", "seller_state")
+
+
+def order_destinations(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``order_id`` and the customer's id, city and state, for all pairs of an order row and its customer's rows."""
+    return orders.join(customers, "customer_id").select("order_id", *_CUSTOMER_PLACE)
+
+
+def with_places(items: DataFrame, destinations: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Join items to their ``order_destinations`` and their sellers."""
+    joined = items.join(sellers, "seller_id").join(destinations, "order_id")
+    return joined.select("order_id", "product_id", "price", *_CUSTOMER_PLACE, *_SELLER_PLACE)
+
 
 def enriched_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Give each item its customer's and its seller's city and state. Items that lack any partner drop.
 
     Orders meet customers first, so that items, the largest table, take part in two joins rather than three.
     """
-    customer = ["customer_id", "customer_city", "customer_state"]
-    seller = ["seller_id", "seller_city", "seller_state"]
-    placed_orders = orders.select("order_id", "customer_id").join(customers.select(customer), "customer_id")
-    return (
-        items.join(sellers.select(seller), "seller_id")
-        .join(placed_orders, "order_id")
-        .select("order_id", "product_id", "price", *customer, *seller)
-    )
+    return with_places(items, order_destinations(orders, customers), sellers)
 
 
 def order_totals(items: DataFrame) -> DataFrame:

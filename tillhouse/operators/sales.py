@@ -45,8 +45,7 @@ def top_categories(orders: DataFrame, items: DataFrame, products: DataFrame, dep
 def top_categories_hourly(orders: DataFrame, items: DataFrame, products: DataFrame, depth: int = 3) -> DataFrame:
     """The categories with the ``depth`` highest sales of each purchase hour. Ties all stay."""
     totals = (
-        _priced_items(items)
-        .join(facts.dated_orders(orders, facts.purchase_hour()), "order_id")
+        lookup(_priced_items(items), facts.dated_orders(orders, facts.purchase_hour()), ["order_id"])
         .join(facts.product_categories(products), "product_id")
         .groupBy("window_start", CATEGORY)
         .agg(to_amount(F.sum("cents")).alias("total_selling_value"))
@@ -56,13 +55,10 @@ def top_categories_hourly(orders: DataFrame, items: DataFrame, products: DataFra
 
 def regional_sales(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Count and total the items sold between each customer state and seller state. Null is a state of its own."""
-    destinations = facts.distinct_orders(orders, "customer_id").join(
-        facts.distinct_customers(customers, "customer_state"), "customer_id"
-    )
+    sold = facts.distinct_items(items.join(facts.seller_states(sellers), "seller_id"), "seller_state", "price")
+    placed = facts.with_customer(orders, customers, "customer_state", how="inner")
     return (
-        facts.distinct_items(items, "seller_id", "price")
-        .join(facts.seller_states(sellers), "seller_id")
-        .join(destinations, "order_id")
+        lookup(sold, facts.distinct_orders(placed, "customer_state"), ["order_id"])
         .groupBy("customer_state", "seller_state")
         .agg(F.count("*").alias("item_count"), total_amount("price").alias("total_price"))
     )
@@ -86,8 +82,7 @@ def sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
     level can then count its distinct orders by counting rows, and no order id enters the final shuffle.
     """
     per_order = (
-        facts.distinct_items(items, "product_id", "price")
-        .join(facts.product_categories(products), "product_id", "left")
+        facts.distinct_items(items.join(facts.product_categories(products), "product_id", "left"), CATEGORY, "price")
         .groupingSets([["order_id", CATEGORY], ["order_id"]], "order_id", CATEGORY)
         .agg(
             F.when(F.grouping(CATEGORY) == 0, F.lit([3])).otherwise(F.lit([2, 1, 0])).alias("levels"),
@@ -95,15 +90,13 @@ def sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
             F.sum(to_cents("price")).alias("cents"),
         )
     )
-    placed_orders = facts.dated_orders(orders, "customer_id", facts.purchase_month()).join(
-        facts.distinct_customers(customers, "customer_state"), "customer_id", "left"
-    )
+    placed = facts.with_customer(orders, customers, "customer_state")
     dimensions = [
         F.when(F.col("detail_level") >= level, F.col(name)).alias(name)
         for level, name in enumerate(["purchase_month", "customer_state", CATEGORY], start=1)
     ]
     return (
-        per_order.join(placed_orders, "order_id")
+        lookup(per_order, facts.dated_orders(placed, facts.purchase_month(), "customer_state"), ["order_id"])
         .withColumn("detail_level", F.explode("levels"))
         .groupBy("detail_level", *dimensions)
         .agg(

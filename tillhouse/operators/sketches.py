@@ -11,7 +11,7 @@ from tillhouse.datasets import CATEGORY, PERSON, PURCHASED
 from tillhouse.functions.times import utc_date
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import has_payment_type, kept_payments
-from tillhouse.operators.skew import pairs_in_blocks
+from tillhouse.operators.skew import lookup, pairs_in_blocks
 from tillhouse.runtime import materialized
 
 # Sketches of persons have 2**14 slots, for a standard error of 0.8%.
@@ -60,10 +60,9 @@ def category_overlap(orders: DataFrame, items: DataFrame, customers: DataFrame,
     Each category's buyers become one Theta sketch, and sketches are intersected. No person's categories are
     ever paired up, so the cost of the pairs doesn't grow with the sales.
     """
-    buyers = facts.with_person(facts.distinct_orders(orders, "customer_id"), customers)
+    buyers = facts.distinct_orders(facts.with_person(orders, customers), F.xxhash64(PERSON).alias("person"))
     sketches = materialized(
-        items.join(facts.product_categories(products), "product_id")
-        .join(buyers.select("order_id", F.xxhash64(PERSON).alias("person")), "order_id")
+        lookup(items.join(facts.product_categories(products), "product_id"), buyers, ["order_id"])
         .groupBy(CATEGORY)
         .agg(F.theta_sketch_agg("person", _SKETCH_BITS).alias("persons")),
         "category-buyers",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import floor_div
+from tillhouse.runtime import materialized
 
 
 def lookup(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +28,12 @@ def lookup(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return facts.join(summary.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add each key's number of rows. The counts are stored first, so a few huge keys need no shuffle of the rows."""
+    stored = materialized(rows, "members")
+    return lookup(stored, materialized(stored.groupBy(*keys).agg(F.count("*").alias(name)), "sizes"), keys)
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in a total order, after their ``rank``. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(count)
@@ -105,18 +112,14 @@ def order_statistics(
     """One row per key: its ``size`` and ``picks``, the values at given positions of its ascending values.
 
     ``value`` is an integer column whose nulls are ignored, and ``positions`` maps a key's size to positions
-    counted from 0. A histogram with bins of ``slice_width`` shows which bins hold them; only those are sorted.
+    counted from 0. The rows are read twice: a histogram with bins of ``slice_width`` shows which bins hold these
+    positions, and then only the distinct values of those bins are sorted.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_slice", floor_div(value, slice_width))
-    )
+    sliced = rows.where(F.col(value).isNotNull()).select(*keys, value, floor_div(value, slice_width).alias("_slice"))
     whole_key = Window.partitionBy(*keys)
     histogram = (
-        counts.groupBy(*keys, "_slice")
-        .agg(F.sum("_count").alias("_in_slice"))
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_in_slice"))
         .withColumn("_below", F.sum("_in_slice").over(whole_key.orderBy("_slice")) - F.col("_in_slice"))
         .withColumn("size", F.sum("_in_slice").over(whole_key))
     )
@@ -125,11 +128,14 @@ def order_statistics(
         histogram.select("*", F.posexplode(F.array(wanted)).alias("_pick", "_position"))
         .withColumn("_offset", F.col("_position") - F.col("_below"))
         .where((F.col("_offset") >= 0) & (F.col("_offset") < F.col("_in_slice")))
+        .select(*keys, "_slice", "size", "_pick", "_offset")
     )
-    reached = F.sum("_count").over(Window.partitionBy(*keys, "_pick").orderBy(value)) > F.col("_offset")
+    reached = F.sum("count").over(Window.partitionBy(*keys, "_pick").orderBy(value)) > F.col("_offset")
     picks = [F.min(F.when(F.col("_pick") == number, F.col(value))) for number in range(len(wanted))]
     return (
-        lookup(counts, targets, [*keys, "_slice"])
+        lookup(sliced, materialized(targets, "wanted-slices"), [*keys, "_slice"])
+        .groupBy(*keys, "size", "_pick", "_offset", value)
+        .count()
         .withColumn("_reached", reached)
         .where("_reached")
         .groupBy(*keys, "size")

@@ -45,7 +45,8 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 RFM_SEGMENTS_SQL = f"""
 WITH {CLEAN_TABLES},
 persons AS (
-    SELECT customer_unique_id, ((SELECT max(purchased)::DATE FROM purchases) - max(purchased)::DATE)::INT AS recency_days,
+    SELECT customer_unique_id,
+           ((SELECT max(purchased)::DATE FROM purchases) - max(purchased)::DATE)::INT AS recency_days,
            count(*) AS order_count, sum(order_value)::DOUBLE AS total_value
     FROM purchases GROUP BY customer_unique_id)
 SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,

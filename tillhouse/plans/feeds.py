@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.datasets import CUSTOMERS, DATASETS, DATE, ITEMS, ORDERS, PAYMENTS, TEXT, Dataset, extended
 from tillhouse.jobs import quarantine
@@ -109,9 +110,11 @@ def publish_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_TOPIC_SQL = "SELECT * FROM order_items"
 
 
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole archived item topic as a flat, typed table."""
-    return messages.records_of(read_message_log(spark, data_dir), ITEMS)
+def read_topic(
+    spark: SparkSession, data_dir: str, topic: str = ITEMS.name, schema: StructType = ITEMS.schema
+) -> DataFrame:
+    """An archived topic from its earliest offsets, by default that of the items, as a flat, typed table."""
+    return messages.decode(messages.messages_of(read_message_log(spark, data_dir), topic), schema)
 
 
 READ_TOPIC_SQL = sql.decoded_messages(ITEMS)

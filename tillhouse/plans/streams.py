@@ -1,10 +1,11 @@
 """The streaming jobs, replayed over a data folder's history with a restart between portions.
 
-History arrives in any order, so the jobs run here without a limit on lateness and drop nothing.
+History arrives in any order, so by default the jobs run here without a limit on lateness and drop nothing.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def stream_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all six topics in typed tables, and count each table's rows, ids and nulls."""
     broker = new_broker(spark)
     jobs = topic_jobs.landing(broker, new_work_folder(spark, "landing"))
-    for _ in deliver_log(read_message_log(spark, data_dir), broker):
+    for _ in deliver_log(read_message_log(spark, data_dir), broker, portions=3):
         catch_up(jobs.values())
     return topic_jobs.landing_report({dataset: job.read() for dataset, job in jobs.items()})
 
@@ -81,9 +82,9 @@ STREAM_FILLED_PRODUCTS_SQL = sql.over_tables(
 )
 
 
-def stream_deduplicated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicated_payments(spark: SparkSession, data_dir: str, memory: timedelta | None = None) -> DataFrame:
     """Append each payment to a table once, as its first message describes it."""
-    job = partial(topic_jobs.deduplicated_payments, memory=None)
+    job = partial(topic_jobs.deduplicated_payments, memory=memory)
     return replay_log(read_message_log(spark, data_dir), [PAYMENTS], job)
 
 
@@ -119,19 +120,19 @@ def stream_card_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CARD_DISCOUNTS_SQL = rules.CARD_DISCOUNTS_SQL
 
 
-def stream_customer_hourly_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_hourly_value(spark: SparkSession, data_dir: str, lateness: timedelta | None = None) -> DataFrame:
     """Keep each customer's hourly order value current as orders arrive."""
     orders, items = read_tables(spark, data_dir, ORDERS, ITEMS)
-    return replay_table(orders, partial(table_jobs.customer_hourly_value, items=items, lateness=None))
+    return replay_table(orders, partial(table_jobs.customer_hourly_value, items=items, lateness=lateness))
 
 
 STREAM_CUSTOMER_HOURLY_VALUE_SQL = rules.CUSTOMER_HOURLY_VALUE_SQL
 
 
-def stream_category_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_hourly_sales(spark: SparkSession, data_dir: str, lateness: timedelta | None = None) -> DataFrame:
     """Keep each category's hourly sales current as orders arrive."""
     orders, items, products = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
-    job = partial(table_jobs.category_hourly_sales, items=items, products=products, lateness=None)
+    job = partial(table_jobs.category_hourly_sales, items=items, products=products, lateness=lateness)
     return replay_table(orders, job)
 
 
@@ -154,10 +155,10 @@ def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PAYMENT_TOTALS_SQL = PAYMENT_TOTALS_BY_TYPE_SQL
 
 
-def stream_rapid_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rapid_repeats(spark: SparkSession, data_dir: str, lateness: timedelta | None = None) -> DataFrame:
     """Append an alert for every two orders of one person within 24 hours, as the second of them arrives."""
     orders, customers = read_tables(spark, data_dir, ORDERS, CUSTOMERS)
-    return replay_table(orders, partial(table_jobs.rapid_repeats, customers=customers, lateness=None))
+    return replay_table(orders, partial(table_jobs.rapid_repeats, customers=customers, lateness=lateness))
 
 
 STREAM_RAPID_REPEATS_SQL = f"""

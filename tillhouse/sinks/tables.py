@@ -49,7 +49,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         given, declared = offered[column.name], column.dataType.simpleString()
         if declared != given and declared not in _WIDER_TYPES.get(given, ()):
             raise SchemaMismatch(f"Column {column.name} is declared as {declared}, but holds {given}.")
-    return rows.select([column_named(column.name).cast(column.dataType) for column in schema])
+    return rows.to(schema.toNullable())
 
 
 def arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -21,7 +21,7 @@ def as_text(schema: StructType) -> StructType:
 
 def is_header(first_field: Column, first_name: str) -> Column:
     """Recognise a header line that concatenating exports left in the middle of a file. Never null."""
-    return F.coalesce(first_field.isin(first_name, f'"{first_name}"'), F.lit(False))
+    return first_field.eqNullSafe(first_name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

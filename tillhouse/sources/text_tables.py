@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import CSV_FILE_OPTIONS, is_header
+from tillhouse.sources.files import CSV_FILE_OPTIONS
 
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
@@ -27,10 +27,10 @@ def declare_text_table(spark: SparkSession, name: str, path: str, schema: Struct
 def copy_without_header_rows(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Create table ``target`` from text table ``source``, unless it exists, and open it by name.
 
-    Rows stay behind if their first column is null, or holds its own name as a header inside a file does.
+    Rows stay behind if their first column is null, or holds its own name, quoted or not, as a stray header does.
     """
     rows = spark.table(source)
     first = rows.columns[0]
-    records = rows.where(F.col(first).isNotNull() & ~is_header(F.col(first), first))
+    records = rows.where(~F.col(first).isin(first, f'"{first}"'))
     records.write.mode("ignore").saveAsTable(target)
     return spark.table(target)

@@ -1,6 +1,6 @@
 """Run a streaming job over stored history, to backfill it or to try it before it goes live.
 
-All rows are delivered, unchanged, in several portions. The job stops after each portion and resumes from its
+All rows are delivered, unchanged, in portions. The job stops after each portion and resumes from its
 checkpoint for the next, as it would when a scheduler starts it every so often.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.runtime import new_work_folder
@@ -17,7 +18,8 @@ from tillhouse.sources.messages import messages_of
 from tillhouse.sources.offsets import messages_between, offset_steps
 from tillhouse.streaming.runs import StreamJob
 
-PORTIONS = 3
+# The fewest portions that include a restart. Each further one costs another scan of the history.
+PORTIONS = 2
 
 
 def deliver_log(log: DataFrame, broker: FolderBroker, portions: int = PORTIONS) -> Iterator[None]:
@@ -47,7 +49,8 @@ def replay_table(
     """Send the rows of a stored table through a table job in no particular order, and return its final result."""
     folder = new_work_folder(table.sparkSession, "replay")
     job = make_job(folder_stream(table.sparkSession, f"{folder}/inbox", table.schema), f"{folder}/job")
-    for portion in table.randomSplit([1.0] * portions, seed=0):
-        portion.write.mode("append").parquet(f"{folder}/inbox")
+    portion_of_row = F.width_bucket(F.hash(*table.columns), F.lit(-(2**31)), F.lit(2**31), portions)
+    for portion in range(1, portions + 1):
+        table.where(portion_of_row == portion).write.mode("append").parquet(f"{folder}/inbox")
         job.catch_up()
     return job.read()

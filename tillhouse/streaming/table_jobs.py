@@ -1,5 +1,8 @@
 """Streaming jobs over a stream of typed rows, such as a decoded topic, with static tables beside it.
 
+Static tables are joined and summed once, when a job is built, and not in every micro-batch. Build the job again to
+pick up newer ones.
+
 ``lateness`` is how far an order's purchase time may lag behind the newest one seen. State older than that is
 released, and later orders may be dropped; ``operators.topic_health.lateness`` helps to choose it. With ``None``
 no order is ever dropped and no state is released.
@@ -26,7 +29,8 @@ def enriched_items(
     items: DataFrame, folder: str, *, orders: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> StreamJob:
     """Append each arriving item with its customer's and its seller's place."""
-    return AppendJob(rules.enriched_items(items, orders, customers, sellers), folder)
+    destinations = materialized(rules.order_destinations(orders, customers), "destinations")
+    return AppendJob(rules.with_places(items, destinations, sellers), folder)
 
 
 def card_discounts(payments: DataFrame, folder: str, *, items: DataFrame) -> StreamJob:
@@ -91,7 +95,6 @@ def rapid_repeats(
 def _hourly_totals(
     orders: DataFrame, folder: str, totals: DataFrame, group: str, name: str, lateness: timedelta | None
 ) -> StreamJob:
-    """The static side is summed per order once, rather than in every micro-batch."""
     windowed = rules.in_purchase_windows(_allowing(orders, PURCHASED, lateness), materialized(totals, "order-totals"))
     return UpdateJob(rules.total_per_window(windowed, group, name), folder, [group, "window_start"])
 
