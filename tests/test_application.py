@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from tillhouse import cli
@@ -16,6 +17,7 @@ from tillhouse.jobs import application, quarantine
 from tillhouse.jobs.result_tables import AUDIT_TABLES, RESULT_TABLES, summarize, write_result_tables
 from tillhouse.plans import audits, sql
 from tillhouse.plans.application import CLEAN_RESULT_TABLES_SQL, FILES_TO_RESULT_TABLES_SQL
+from tillhouse.plans.streams import STREAM_RESULT_TABLES_SQL
 from tillhouse.runtime import new_database
 from tillhouse.settings import SettingsError, load_settings
 from tillhouse.sinks.tables import CatalogTarget, FolderTarget
@@ -60,8 +62,7 @@ def test_the_steps_run_separately_and_leave_sorted_tables_and_audits(spark, smal
     path = saved(document, tmp_path)
     cli.main(["ingest", path])
     cli.main(["transform", path, "--clean"])
-    cli.main(["stream", path, str(tmp_path / "live")])
-    assert capsys.readouterr().out.count("credit_card_dscns") == 2
+    assert "credit_card_dscns" in capsys.readouterr().out
 
     target = load_settings(spark, path).target
     for result in RESULT_TABLES:
@@ -79,6 +80,14 @@ def test_the_steps_run_separately_and_leave_sorted_tables_and_audits(spark, smal
         assert_same_rows(target.read(report.spec), run_sql(small_shop, sql.over_tables(statement, raw)))
 
 
+def test_the_stream_command_exports_the_live_tables(spark, small_shop, document, tmp_path):
+    log = read_message_log(spark, small_shop).withColumn("topic", F.concat(F.lit("shop."), "topic"))
+    FolderBroker(spark, document["broker"]["folder"]).mirror(log)
+    cli.main(["stream", saved(document, tmp_path), str(tmp_path / "live"), "--export"])
+    exported = summarize(FolderTarget(spark, document["target"]["folder"]).read)
+    assert_same_rows(exported, run_sql(small_shop, STREAM_RESULT_TABLES_SQL))
+
+
 def test_doubled_inputs_change_no_cleaned_result(spark, small_shop, tmp_path):
     doubled = {dataset: rows.union(rows) for dataset, rows in read_shop(spark, small_shop).items()}
     target = FolderTarget(spark, str(tmp_path))

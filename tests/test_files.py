@@ -102,7 +102,7 @@ def test_archived_exports_come_back_line_for_line(spark, small_shop, tmp_path):
     lines = read_export_lines(spark, small_shop)
     restore_exports(lines, str(tmp_path / "exports"))
     restored = [
-        (file.parents[1].name.removeprefix("file_name="), number, text)
+        (file.parent.name.removeprefix("file=").removesuffix(".0"), number, text)
         for file in tmp_path.rglob("part-*")
         for number, text in enumerate(file.read_text().split("\n")[:-1], start=1)
     ]

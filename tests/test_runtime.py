@@ -34,6 +34,18 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_tables_are_removed_at_exit(spark, monkeypatch):
+    exit_handlers = []
+    monkeypatch.setattr("atexit.register", exit_handlers.append)
+    session = spark.newSession()
+    output, scratch = runtime.new_work_folder(session, "output"), runtime.new_scratch_folder(session, "step")
+    for folder in (output, scratch):
+        session.range(1).write.parquet(folder)
+    for handler in exit_handlers:
+        handler()
+    assert Path(output).exists() and not Path(scratch).exists()
+
+
 def test_scratch_tables_are_gone_after_their_block_even_if_it_fails(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

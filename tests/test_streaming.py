@@ -122,6 +122,14 @@ def test_each_payment_is_passed_on_as_one_of_its_messages(spark, tmp_path):
     assert [row[:2] for row in passed_on] == sorted({row[:2] for row in sent})
 
 
+def test_a_job_can_have_its_own_number_of_partitions(spark, inbox, tmp_path, hourly_value):
+    inbox.receive(a="2024-05-01")
+    query = hourly_value(inbox.stream(), str(tmp_path / "job"), lateness=None).start(partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_job_can_keep_running(inbox, tmp_path):
     job = AppendJob(inbox.stream(), str(tmp_path / "job"))
     query = job.start(interval="100 milliseconds")

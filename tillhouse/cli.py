@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -49,8 +49,11 @@ def _transform(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep the result tables current from the topics, resuming where the last run stopped."""
-    job = topic_jobs.result_tables(load_settings(_session(), options.settings).broker, options.folder)
+    settings = load_settings(_session(), options.settings)
+    job = topic_jobs.result_tables(settings.broker, options.folder)
     job.start(options.every).awaitTermination()
+    if options.export:
+        job.view.export(settings.target)
     job.read().show(truncate=False)
 
 
@@ -77,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Order analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -92,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
         subparser.add_argument("--clean", action="store_true", help="remove copies and invalid orders first")
     stream.add_argument("folder", help="shared folder for the checkpoint and the live tables")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--export", action="store_true", help="after catching up, copy the tables to the target")
+    ending.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
     query.add_argument("name", choices=named_queries(), metavar="name", help="a name from the list command")
     query.add_argument("data_dir", help="folder with the Parquet tables")
     query.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder instead of showing some")

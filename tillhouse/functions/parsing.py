@@ -47,11 +47,15 @@ def parse_field(text: Column, data_type: DataType) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Convert an ISO 8601 time. Its offset is honoured; without one it is in UTC."""
-    with_zero_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0)
+    """Convert an ISO 8601 time. Its offset is honoured; without one it is in UTC.
+
+    Nearly all times are full ones in UTC. Those are recognised without a pattern, which is faster.
+    """
+    is_usual = text.endswith("Z") & (F.substring(text, len("yyyy-MM-ddTHH:mm:"), 1) == ":")
+    with_zero_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm:"), 0)
     in_full = text.try_cast("timestamp_ntz").cast(TEXT)
     return (
-        F.when(_is(text, f"{_DATE}[T ]{_MINUTES}{_SECONDS}{_ZONE}"), text.try_cast(TIME))
+        F.when(is_usual | _is(text, f"{_DATE}[T ]{_MINUTES}{_SECONDS}{_ZONE}"), text.try_cast(TIME))
         .when(_is(text, f"{_DATE}[T ]{_MINUTES}{_ZONE}"), with_zero_seconds.try_cast(TIME))
         .when(_is(text, f"{_DATE}(?:[T ]{_MINUTES}(?:{_SECONDS})?)?"), _as_utc(in_full))
     )

@@ -17,7 +17,7 @@ from tillhouse.jobs.result_tables import ResultTable
 from tillhouse.operators import rules
 from tillhouse.runtime import in_parallel
 from tillhouse.sinks.merging import ReplacingTable, SummingTable
-from tillhouse.sinks.tables import TableSpec
+from tillhouse.sinks.tables import TableSpec, Target
 
 
 class LiveResultTables:
@@ -54,6 +54,10 @@ class LiveResultTables:
         complete = min(table.last_batch() for table in self._tables.values())
         return {spec: table.read(complete) for spec, table in self._tables.items()}
 
+    def export(self, target: Target) -> None:
+        """Replace the plain, sorted tables in ``target`` by the present ones, for readers outside this library."""
+        in_parallel(self._spark, [partial(target.write, spec, rows) for spec, rows in self.tables().items()])
+
     def read(self) -> DataFrame:
         """The row count and control total of each table."""
         return result_tables.summarize(self.tables().__getitem__)
@@ -120,9 +124,9 @@ class _Ranking(ReplacingTable):
     def update(self, revision: Revision, batch_id: int) -> None:
         columns = ["order_id", "payment_type", "payment_value"]
         ranked = self.read(batch_id - 1).select(columns)
-        before, after = revision.before[PAYMENTS].select(columns), revision.after[PAYMENTS].select(columns)
-        if batch_id == 0 or before.exceptAll(after).intersect(ranked).isEmpty():
-            contenders = ranked.join(revision.order_ids, "order_id", "left_anti").unionByName(after)
+        before, after = revision.before[PAYMENTS], revision.after[PAYMENTS]
+        if batch_id == 0 or before.subtract(after).select(columns).intersect(ranked).isEmpty():
+            contenders = ranked.join(revision.order_ids, "order_id", "left_anti").unionByName(after.select(columns))
         else:
             contenders = self._records.current(PAYMENTS)
         self.replace(self.result.rule(contenders), batch_id, ranked.select("payment_type").distinct())

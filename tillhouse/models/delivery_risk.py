@@ -40,8 +40,8 @@ def late_delivery_risk(
     is_history = F.coalesce(before(PURCHASED, cutoff) & before(DELIVERED, cutoff), F.lit(False))
     relevant = orders.where(F.col(ESTIMATED).isNotNull() & (is_history | ~before(PURCHASED, cutoff)))
     cases = facts.dated_orders(
-        facts.with_customer(relevant, customers, "customer_state"),
-        "customer_state",
+        relevant,
+        "customer_id",
         is_history.alias("is_history"),
         before(ESTIMATED, cutoff - _SETTLING_TIME).alias("is_settled"),
         (days_late() > 0).alias("was_late"),
@@ -49,7 +49,8 @@ def late_delivery_risk(
         F.when(is_history, _log_days(PURCHASED, HANDED_OVER)).alias("handover"),
         F.when(is_history, _log_days(HANDED_OVER, DELIVERED)).alias("transit"),
     )
-    shipments = materialized(_shipments(cases, items, sellers, products), "shipments")
+    located = facts.with_customer(cases, customers, "customer_state")
+    shipments = materialized(_shipments(located, items, sellers, products), "shipments")
     examples = materialized(_examples(shipments), "examples")
 
     training = examples.where("is_history AND is_settled").withColumn("label", F.col("was_late").cast("double"))
@@ -65,9 +66,9 @@ def late_delivery_risk(
 
 def _shipments(cases: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order and seller, or a single one for an order without items."""
-    weighed = items.join(products.select("product_id", "product_weight_g").distinct(), "product_id", "left")
     parcels = (
-        facts.distinct_items(weighed, "seller_id", "product_weight_g")
+        facts.distinct_items(items, "seller_id", "product_id")
+        .join(products.select("product_id", "product_weight_g").distinct(), "product_id", "left")
         .groupBy("order_id", "seller_id")
         .agg(F.sum("product_weight_g").alias("grams"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
-from tillhouse.functions.money import sum_or_zero, to_amount
+from tillhouse.functions.money import sum_or_zero, to_amount, total_amount
 from tillhouse.functions.times import utc_date
 from tillhouse.operators import facts
 from tillhouse.runtime import materialized
@@ -42,7 +42,7 @@ def lifetime_value_forecast(
         "persons",
     )
     base, slope = _order_line(persons, days)
-    shop_average = persons.agg(F.sum("past_value") / F.sum("past_orders")).scalar()
+    shop_average = persons.agg(total_amount("past_value") / F.sum("past_orders")).scalar()
     expected_orders = F.greatest(base + slope * F.col("past_orders"), F.lit(0))
     usual_value = (F.col("past_value") + _PRIOR_ORDERS * shop_average) / (F.col("past_orders") + _PRIOR_ORDERS)
     predicted = expected_orders * F.greatest(usual_value, F.lit(0))

@@ -27,10 +27,8 @@ def product_recommendations(
     with the one holds the other. The shop as a whole suggests each product with the share of persons who bought it.
     A product's score is its strongest suggestion, and the result is the exact top by that score, ties by id.
     """
-    earlier = orders.where(before(PURCHASED, cutoff))
-    history = baskets.product_baskets(earlier, items)
-    bought = lookup(history, facts.purchases(earlier, customers), ["order_id"])
-    owned = materialized(bought.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
+    history = baskets.product_baskets(facts.purchases(orders.where(before(PURCHASED, cutoff)), customers), items)
+    owned = materialized(history.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
     suggestions = materialized(_suggestions(history, owned), "suggestions")
 
     # A short head of each source settles nearly everyone. The others get longer heads, and in the end everything.
@@ -62,12 +60,7 @@ def _best_within(owned: DataFrame, suggestions: DataFrame, depth: int | None, co
     The last one read is the source's frontier: it stands for all unread ones, none of which is better, and stays in
     the race even if the person owns it. A top without a frontier is final (Fagin, Lotem and Naor, 2001).
     """
-    if depth is None:
-        heads = suggestions.withColumn("is_frontier", F.lit(False))
-    else:
-        heads = _best(suggestions, "source", depth).withColumn("is_frontier", F.col("rank") == depth)
-    shop = owned.select(PERSON).distinct().withColumn("product_id", F.lit(None))
-    offers = lookup(owned.unionByName(shop).withColumnRenamed("product_id", "source"), heads, ["source"])
+    offers = _all_offers(owned, suggestions) if depth is None else _leading_offers(owned, suggestions, depth)
     vetoes = owned.withColumn("is_frontier", F.lit(False))
     scored = (
         offers.unionByName(vetoes, allowMissingColumns=True)
@@ -77,6 +70,22 @@ def _best_within(owned: DataFrame, suggestions: DataFrame, depth: int | None, co
     return _best(scored.where(~F.col("is_owned")).drop("is_owned"), PERSON, count)
 
 
+def _leading_offers(owned: DataFrame, suggestions: DataFrame, depth: int) -> DataFrame:
+    """The shop's head, which is the same ``depth`` rows for everyone, travels as one value instead of being joined."""
+    offer = ["product_id", "score", "is_frontier"]
+    heads = _best(suggestions, "source", depth).withColumn("is_frontier", F.col("rank") == depth)
+    shop_head = heads.where(F.col("source").isNull()).agg(F.collect_list(F.struct(offer))).scalar()
+    from_shop = owned.select(PERSON).distinct().withColumn("head", shop_head).select(PERSON, F.inline("head"))
+    from_products = owned.withColumnRenamed("product_id", "source").join(heads, "source")
+    return from_products.select(PERSON, *offer).unionByName(from_shop)
+
+
+def _all_offers(owned: DataFrame, suggestions: DataFrame) -> DataFrame:
+    sources = owned.select(PERSON, F.explode(F.array("product_id", F.lit(None))).alias("source")).distinct()
+    offers = lookup(suggestions, materialized(sources, "sources"), ["source"])
+    return offers.select(PERSON, "product_id", "score", F.lit(False).alias("is_frontier"))
+
+
 def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
     """Spark trims each task's rows to ``count`` per key before the shuffle, so a large key does no harm."""
     by_score = Window.partitionBy(key).orderBy(F.desc("score"), "product_id")

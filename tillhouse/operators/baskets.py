@@ -21,8 +21,8 @@ BULK_BASKET = 256
 _OVERLAP = ("order_id", "other_order")
 
 
-def product_baskets(orders: DataFrame, items: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
-    """``order_id, products, is_bulk`` for all baskets, computed once, here and now.
+def product_baskets(chosen_orders: DataFrame, items: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
+    """Add ``products`` and ``is_bulk`` to a table with one row per order. Computed once, here and now.
 
     Products are gathered per run of ``bulk_basket`` item positions, which bounds every array. An ordinary basket is
     therefore one row, while a bulk basket is spread over several, which may repeat a product.
@@ -30,7 +30,7 @@ def product_baskets(orders: DataFrame, items: DataFrame, bulk_basket: int = BULK
     position = F.col("order_item_id")
     parts = (
         items.where(F.col("product_id").isNotNull())
-        .groupBy("order_id", floor_div(position, bulk_basket))
+        .groupBy("order_id", floor_div(position, bulk_basket).alias("run"))
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     )
     long_orders = (
@@ -38,9 +38,9 @@ def product_baskets(orders: DataFrame, items: DataFrame, bulk_basket: int = BULK
         .groupBy("order_id")
         .agg(F.lit(True).alias("is_long"))
     )
-    labelled = lookup(parts, facts.distinct_orders(orders).join(long_orders, "order_id", "left"), ["order_id"])
+    labelled = lookup(parts, chosen_orders.join(long_orders, "order_id", "left"), ["order_id"])
     is_bulk = F.col("is_long").isNotNull() | (F.size("products") > bulk_basket)
-    return materialized(labelled.select("order_id", "products", is_bulk.alias("is_bulk")), "baskets")
+    return materialized(labelled.select(*chosen_orders.columns, "products", is_bulk.alias("is_bulk")), "baskets")
 
 
 def basket_lines(baskets: DataFrame) -> DataFrame:
@@ -83,12 +83,12 @@ def co_purchased_products(
     orders: DataFrame, items: DataFrame, min_orders: int = 2, bulk_basket: int = BULK_BASKET
 ) -> DataFrame:
     """Count the orders that hold each pair of products, for the pairs in at least ``min_orders``."""
-    return product_links(product_baskets(orders, items, bulk_basket), min_orders)
+    return product_links(product_baskets(facts.distinct_orders(orders), items, bulk_basket), min_orders)
 
 
 def bought_together(orders: DataFrame, items: DataFrame, count: int = 5, min_orders: int = 2) -> DataFrame:
     """Each product's ``count`` most frequent companions, with the confidence and lift of offering them."""
-    baskets = product_baskets(orders, items)
+    baskets = product_baskets(facts.distinct_orders(orders), items)
     frequency = baskets_per_product(baskets)
     by_strength = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "partner_id")
     best = (
@@ -133,7 +133,7 @@ def frequent_category_sets(
     A basket holds each category once, so it can't outgrow the list of categories however large the order.
     """
     baskets = materialized(
-        items.join(facts.product_categories(products), "product_id")
+        facts.order_categories(items, products)
         .groupBy("order_id")
         .agg(F.collect_set(CATEGORY).alias("items"))
         .join(facts.distinct_orders(orders), "order_id")

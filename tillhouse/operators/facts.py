@@ -1,7 +1,8 @@
 """The cleaned building blocks that reports share.
 
 Loads deliver at least once, so every table holds exact copies of some rows. Each function here removes them
-after narrowing the table to the columns it needs, so copies collapse before the shuffle and never multiply in a join.
+after narrowing the table to the columns it needs, so copies collapse before the shuffle. That should happen before
+any join: copies compress so well that adaptive execution, which goes by bytes, overlooks even a huge group of them.
 
 Tables with one row per order come out partitioned by ``order_id``, and join each other without a further shuffle.
 Items or payments, of which one order may have very many, should meet them through ``skew.lookup``.
@@ -63,6 +64,12 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.where(has_category()).select("product_id", CATEGORY).distinct()
 
 
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_id, product_category_name``: one row for each different product of an order that has a real category."""
+    lines = items.select("order_id", "product_id").distinct()
+    return lines.join(product_categories(products), "product_id").drop("product_id")
+
+
 def order_values(items: DataFrame) -> DataFrame:
     """``order_id, order_cents``: price plus freight over the items that have both, for orders with such items."""
     valued = distinct_items(items.where(item_cents().isNotNull()), item_cents().alias("cents"))
@@ -75,18 +82,18 @@ def with_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add to order rows the person who holds their account. Orders without a person drop."""
-    return orders.join(account_holders(customers), "customer_id")
+    """Replace the orders' account, ``customer_id``, by the person who holds it. Orders without a person drop."""
+    return orders.join(account_holders(customers), "customer_id").drop("customer_id")
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Add to order rows the given columns of their account."""
-    return orders.join(distinct_customers(customers, *columns), "customer_id", how)
+    """Replace the orders' account, ``customer_id``, by some of its columns."""
+    return orders.join(distinct_customers(customers, *columns), "customer_id", how).drop("customer_id")
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per valid order with a person and a time: ``order_id``, its purchase time and its person."""
-    return dated_orders(with_person(orders, customers), PURCHASED, PERSON)
+    return with_person(dated_orders(orders, "customer_id", PURCHASED), customers)
 
 
 def valued_purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:

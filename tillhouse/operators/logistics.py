@@ -76,14 +76,16 @@ def delivery_lane_performance(
     An order counts once on each of its routes, however many of its items take it.
     """
     lane = ["seller_state", "customer_state"]
-    origins = items.join(facts.seller_states(sellers), "seller_id").select("order_id", "seller_state").distinct()
+    shipments = items.select("order_id", "seller_id").distinct()
+    origins = shipments.join(facts.seller_states(sellers), "seller_id").select("order_id", "seller_state").distinct()
     deliveries = facts.dated_orders(
-        facts.with_customer(orders.where(days_late().isNotNull()), customers, "customer_state"),
-        "customer_state",
+        orders.where(days_late().isNotNull()),
+        "customer_id",
         micros_between(PURCHASED, DELIVERED).alias("duration"),
         (days_late() > 0).alias("late"),
     )
-    trips = materialized(lookup(origins, deliveries, ["order_id"]).dropna(subset=lane).drop("order_id"), "trips")
+    routed = lookup(origins, facts.with_customer(deliveries, customers, "customer_state"), ["order_id"])
+    trips = materialized(routed.dropna(subset=lane).drop("order_id"), "trips")
     totals = trips.groupBy(*lane).agg(F.count("*").alias("order_count"), _share(F.col("late")).alias("late_share"))
     durations = exact_quantiles(trips, lane, "duration", {"median": _MEDIAN, "p90": Fraction(9, 10)}, MINUTE)
     return totals.join(durations, lane).select(

@@ -51,10 +51,9 @@ def order_facts(orders: DataFrame, items: DataFrame, payments: DataFrame, custom
             F.sum("cents").alias("order_cents"),
         )
     )
+    headers = orders.select("order_id", "customer_id", "order_status", PURCHASED, days_late().alias("delivery_delay"))
     return (
-        facts.with_customer(orders, customers, PERSON, "customer_state")
-        .select("order_id", "order_status", PURCHASED, PERSON, "customer_state", days_late().alias("delivery_delay"))
-        .dropDuplicates(["order_id"])
+        facts.with_customer(headers.dropDuplicates(["order_id"]), customers, PERSON, "customer_state")
         .join(contents, "order_id", "left")
         .join(paid_per_order(payments), "order_id", "left")
         .fillna(0, ["item_count", "seller_count", "order_cents", "payment_count", "paid_cents"])

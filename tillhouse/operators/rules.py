@@ -1,8 +1,8 @@
 """The business rules behind the result tables.
 
 Together with ``cleaning.valid_orders`` and ``cleaning.filled_products`` there are nine. A rule never cleans its
-inputs: every status counts and repeated rows multiply in joins, so the caller decides what it is fed. The row-level
-and hourly rules also accept a stream in place of one input.
+inputs: every status counts and repeated rows multiply in joins, so the caller decides what it is fed. The streaming
+jobs use the same rules, or the parts that they are made of.
 """
 
 from __future__ import annotations
@@ -52,16 +52,17 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 
 def order_category_totals(items: DataFrame, products: DataFrame) -> DataFrame:
-    """``order_id, product_category_name, cents``: prices over all pairs of an item row and a product row.
+    """``order_id, product_category_name, cents``: the prices of each of an order's products, under its category.
 
     Copies of a product row enter as a factor instead of multiplying the items.
     """
     catalog = products.where(has_category()).groupBy("product_id", CATEGORY).agg(F.count("*").alias("copies"))
     return (
         items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum(to_cents("price")).alias("cents"))
         .join(catalog, "product_id")
-        .groupBy("order_id", CATEGORY)
-        .agg(F.sum(to_cents("price") * F.col("copies")).alias("cents"))
+        .select("order_id", CATEGORY, (F.col("cents") * F.col("copies")).alias("cents"))
     )
 
 
@@ -80,7 +81,7 @@ def total_per_window(windowed: DataFrame, group: str, name: str) -> DataFrame:
 
 def customer_hourly_value(items: DataFrame, orders: DataFrame, window: str = "1 hour") -> DataFrame:
     """Total price plus freight per customer and purchase hour, to find high-value customers."""
-    windowed = in_purchase_windows(orders, order_totals(items), window)
+    windowed = _weighted_by_copies(orders.select("order_id", "customer_id", PURCHASED), order_totals(items), window)
     return total_per_window(windowed, "customer_id", "total_order_value")
 
 
@@ -88,7 +89,7 @@ def category_hourly_sales(
     items: DataFrame, products: DataFrame, orders: DataFrame, window: str = "1 hour"
 ) -> DataFrame:
     """Total prices, without freight, per real category and purchase hour."""
-    windowed = in_purchase_windows(orders, order_category_totals(items, products), window)
+    windowed = _weighted_by_copies(orders.select("order_id", PURCHASED), order_category_totals(items, products), window)
     return total_per_window(windowed, CATEGORY, "total_selling_value")
 
 
@@ -126,3 +127,9 @@ def card_discounts(items: DataFrame, payments: DataFrame, rate: Decimal = CARD_D
 def deduplicated_payments(payments: DataFrame) -> DataFrame:
     """One row per payment with its highest value. ``row_count``, the rows left per key, is always 1."""
     return payment_values(payments).withColumn("row_count", F.lit(1).cast("long"))
+
+
+def _weighted_by_copies(orders: DataFrame, totals: DataFrame, window: str) -> DataFrame:
+    """``in_purchase_windows`` with equal order rows counted before the join and entering as a factor."""
+    counted = orders.groupBy(orders.columns).agg(F.count("*").alias("copies"))
+    return in_purchase_windows(counted, totals, window).withColumn("cents", F.col("cents") * F.col("copies"))

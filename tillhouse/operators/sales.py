@@ -55,10 +55,10 @@ def top_categories_hourly(orders: DataFrame, items: DataFrame, products: DataFra
 
 def regional_sales(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Count and total the items sold between each customer state and seller state. Null is a state of its own."""
-    sold = facts.distinct_items(items.join(facts.seller_states(sellers), "seller_id"), "seller_state", "price")
-    placed = facts.with_customer(orders, customers, "customer_state", how="inner")
+    sold = facts.distinct_items(items, "seller_id", "price").join(facts.seller_states(sellers), "seller_id")
+    placed = facts.with_customer(facts.distinct_orders(orders, "customer_id"), customers, "customer_state", how="inner")
     return (
-        lookup(sold, facts.distinct_orders(placed, "customer_state"), ["order_id"])
+        lookup(sold, placed, ["order_id"])
         .groupBy("customer_state", "seller_state")
         .agg(F.count("*").alias("item_count"), total_amount("price").alias("total_price"))
     )
@@ -82,7 +82,8 @@ def sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
     level can then count its distinct orders by counting rows, and no order id enters the final shuffle.
     """
     per_order = (
-        facts.distinct_items(items.join(facts.product_categories(products), "product_id", "left"), CATEGORY, "price")
+        facts.distinct_items(items, "product_id", "price")
+        .join(facts.product_categories(products), "product_id", "left")
         .groupingSets([["order_id", CATEGORY], ["order_id"]], "order_id", CATEGORY)
         .agg(
             F.when(F.grouping(CATEGORY) == 0, F.lit([3])).otherwise(F.lit([2, 1, 0])).alias("levels"),
@@ -90,13 +91,13 @@ def sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
             F.sum(to_cents("price")).alias("cents"),
         )
     )
-    placed = facts.with_customer(orders, customers, "customer_state")
+    dated = facts.dated_orders(orders, "customer_id", facts.purchase_month())
     dimensions = [
         F.when(F.col("detail_level") >= level, F.col(name)).alias(name)
         for level, name in enumerate(["purchase_month", "customer_state", CATEGORY], start=1)
     ]
     return (
-        lookup(per_order, facts.dated_orders(placed, facts.purchase_month(), "customer_state"), ["order_id"])
+        lookup(per_order, facts.with_customer(dated, customers, "customer_state"), ["order_id"])
         .withColumn("detail_level", F.explode("levels"))
         .groupBy("detail_level", *dimensions)
         .agg(

@@ -60,9 +60,10 @@ def category_overlap(orders: DataFrame, items: DataFrame, customers: DataFrame,
     Each category's buyers become one Theta sketch, and sketches are intersected. No person's categories are
     ever paired up, so the cost of the pairs doesn't grow with the sales.
     """
-    buyers = facts.distinct_orders(facts.with_person(orders, customers), F.xxhash64(PERSON).alias("person"))
+    buyers = facts.with_person(facts.distinct_orders(orders, "customer_id"), customers)
+    hashed_buyers = buyers.select("order_id", F.xxhash64(PERSON).alias("person"))
     sketches = materialized(
-        lookup(items.join(facts.product_categories(products), "product_id"), buyers, ["order_id"])
+        lookup(facts.order_categories(items, products), hashed_buyers, ["order_id"])
         .groupBy(CATEGORY)
         .agg(F.theta_sketch_agg("person", _SKETCH_BITS).alias("persons")),
         "category-buyers",

@@ -14,21 +14,18 @@ from tillhouse.datasets import CUSTOMERS, DATASETS, ITEMS, ORDERS, PAYMENTS, PRO
 from tillhouse.plans import rules, sql
 from tillhouse.plans.application import RESULT_SUMMARY_SQL
 from tillhouse.plans.revenue import PAYMENT_TOTALS_BY_TYPE_SQL
-from tillhouse.plans.workspace import new_broker
 from tillhouse.runtime import new_work_folder
 from tillhouse.sources.messages import POSITION
 from tillhouse.sources.snapshot import read_message_log, read_table, read_tables
 from tillhouse.streaming import table_jobs, topic_jobs
-from tillhouse.streaming.replay import deliver_log, replay_log, replay_table
-from tillhouse.streaming.runs import catch_up
+from tillhouse.streaming.replay import deliver_log, replay_broker, replay_log, replay_table
 
 
 def stream_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all six topics in typed tables, and count each table's rows, ids and nulls."""
-    broker = new_broker(spark)
-    jobs = topic_jobs.landing(broker, new_work_folder(spark, "landing"))
-    for _ in deliver_log(read_message_log(spark, data_dir), broker, portions=3):
-        catch_up(jobs.values())
+    with replay_broker(spark) as broker:
+        jobs = topic_jobs.landing(broker, new_work_folder(spark, "landing"))
+        deliver_log(read_message_log(spark, data_dir), broker, jobs.values(), portions=3)
     return topic_jobs.landing_report({dataset: job.read() for dataset, job in jobs.items()})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.jobs.result_tables import ResultTable
-from tillhouse.runtime import new_work_folder
+from tillhouse.runtime import new_scratch_folder, new_work_folder
 from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.brokers import FolderBroker
 from tillhouse.sources.export_archive import restore_exports
@@ -27,7 +27,7 @@ def new_broker(spark: SparkSession) -> FolderBroker:
 
 def export_files(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, str]:
     """Restore a data folder's archived exports as CSV files, and return where each data set's lie."""
-    return restore_exports(read_export_lines(spark, data_dir), new_work_folder(spark, "exports"), datasets)
+    return restore_exports(read_export_lines(spark, data_dir), new_scratch_folder(spark, "exports"), datasets)
 
 
 def stored_result(spark: SparkSession, data_dir: str, result: ResultTable) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import partial
+from contextlib import ExitStack, contextmanager
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,10 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """Name a folder on shared storage that no other run uses."""
+    """Name a folder on shared storage that no other run uses, for output that is meant to stay."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, label: str) -> str:
+    """Name a folder on shared storage that lasts until this process exits, for what a returned DataFrame reads."""
+    return f"{_folder_until_exit(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def new_database(spark: SparkSession, label: str) -> str:
     """Create a catalog database on shared storage that no other run uses, and return its name."""
     name = f"{label}_{uuid.uuid4().hex}"
@@ -61,7 +67,7 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     Unlike ``checkpoint()``, a table has its true size on record. Spark picks later joins by that, whereas the
     estimate that a checkpoint inherits multiplies with every join of an iterative job.
     """
-    return _stored(rows, new_work_folder(rows.sparkSession, label))
+    return _stored(rows, new_scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -86,6 +92,13 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
     return [future.result() for future in futures]
 
 
+@cache
+def _folder_until_exit(spark: SparkSession) -> str:
+    cleanup = ExitStack()
+    atexit.register(cleanup.close)
+    return cleanup.enter_context(storage.temporary_folder(spark, shared_folder(spark)))
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -99,6 +99,7 @@ class KafkaBroker:
         values.write.format("kafka").options(**self._connection(), topic=topic).save()
 
     def position(self, topic: str) -> Offsets:
+        """The connector can't ask for end offsets, so this scans what the topic retains."""
         return end_offsets(self.read(topic))
 
     def read(self, *topics: str) -> DataFrame:

@@ -26,13 +26,13 @@ def restore_exports(
     in_parts = wanted.withColumn("part", floor_div(F.col("line_no") - 1, lines_per_file))
     later_parts = in_parts.where(F.col("line_no") > lines_per_file).select("file_name", "part").distinct()
     repeated_headers = later_parts.join(wanted.where(F.col("line_no") == 1), "file_name")
-    file = ["dataset", "file_name", "part"]
     (
         in_parts.unionByName(repeated_headers)
-        .repartition(*file)
-        .sortWithinPartitions(*file, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*file)
+        .withColumn("file", F.concat_ws(".", "file_name", "part"))
+        .repartition("dataset", "file")
+        .sortWithinPartitions("dataset", "file", "line_no")
+        .select("dataset", "file", "line_text")
+        .write.partitionBy("dataset", "file")
         .text(folder)
     )
     paths = {dataset: f"{folder}/dataset={dataset.name}" for dataset in datasets}

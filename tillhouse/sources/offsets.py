@@ -1,18 +1,25 @@
 """Positions in a message log.
 
-A position holds one number per topic partition, so its size follows the broker's layout and not the data.
+A position holds one number per topic partition, so its size follows the broker's layout and not the number of
+messages. That is why it can be collected and broadcast.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tillhouse.datasets import BIGINT, INT, TEXT, schema_of
 
 # The last offset of each (topic, partition_no).
 Offsets = Mapping[tuple[str, int], int]
 
+_RANGE_SCHEMA = schema_of(topic=TEXT, partition_no=INT, _start=BIGINT, _end=BIGINT)
+
 
 def offset_steps(log: DataFrame, steps: int) -> list[Offsets]:
     """Cut every partition's range of offsets into equal steps. The last position is the end of the log."""
@@ -28,11 +35,9 @@ def end_offsets(log: DataFrame) -> Offsets:
     return offset_steps(log, 1)[0]
 
 
-def messages_after(log: DataFrame, position: Offsets) -> DataFrame:
-    """The messages beyond ``position``, including all of the partitions that it doesn't know."""
-    if not position:
-        return log
-    return log.where(F.coalesce(F.col("msg_offset") > _offset_in(position), F.lit(True)))
+def messages_after(log: DataFrame, start: Offsets) -> DataFrame:
+    """The messages beyond ``start``, including all of the partitions that it doesn't know."""
+    return _beyond_start(log, start, {}).select(log.columns) if start else log
 
 
 def messages_between(log: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
@@ -43,13 +48,15 @@ def messages_between(log: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
     if not end:
         return log.where(F.lit(False))
     offset = F.col("msg_offset")
-    in_range = (offset <= max(end.values())) & (offset <= _offset_in(end))
-    if all(partition in start for partition in end):
-        in_range &= offset > min(start.values())
-    return messages_after(log.where(in_range), start)
-
-
-def _offset_in(position: Offsets) -> Column:
-    names = [f"{topic}/{partition}" for topic, partition in position]
-    offsets = F.map_from_arrays(F.lit(names), F.lit(list(position.values())))
-    return F.try_element_at(offsets, F.concat_ws("/", "topic", "partition_no"))
+    roughly = offset <= max(end.values())
+    if end.keys() <= start.keys():
+        roughly &= offset > min(start.values())
+    return _beyond_start(log.where(roughly), start, end).where(offset <= F.col("_end")).select(log.columns)
+
+
+def _beyond_start(log: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
+    """The messages beyond ``start``, each with the ``_end`` of its partition."""
+    ranges = [dict(zip(_RANGE_SCHEMA.names, (*key, start.get(key), end.get(key)))) for key in {**start, **end}]
+    rows = F.inline(F.from_json(F.lit(json.dumps(ranges)), ArrayType(_RANGE_SCHEMA)))
+    bounded = log.join(F.broadcast(log.sparkSession.range(1).select(rows)), ["topic", "partition_no"], "left")
+    return bounded.where(F.col("_start").isNull() | (F.col("msg_offset") > F.col("_start")))

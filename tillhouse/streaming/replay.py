@@ -6,40 +6,46 @@ checkpoint for the next, as it would when a scheduler starts it every so often.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.datasets import Dataset
-from tillhouse.runtime import new_work_folder
+from tillhouse.runtime import new_work_folder, shared_folder
 from tillhouse.sources.brokers import Broker, FolderBroker, folder_stream
 from tillhouse.sources.messages import messages_of
 from tillhouse.sources.offsets import messages_between, offset_steps
-from tillhouse.streaming.runs import StreamJob
+from tillhouse.streaming.runs import StreamJob, catch_up
 
 # The fewest portions that include a restart. Each further one costs another scan of the history.
 PORTIONS = 2
 
 
-def deliver_log(log: DataFrame, broker: FolderBroker, portions: int = PORTIONS) -> Iterator[None]:
-    """Copy ``log`` into the broker's topics by rising offsets, pausing after each portion."""
-    delivered = {}
-    for position in offset_steps(log, portions):
-        broker.mirror(messages_between(log, delivered, position))
-        delivered = position
-        yield
+@contextmanager
+def replay_broker(spark: SparkSession) -> Iterator[FolderBroker]:
+    """Empty topics that last as long as the block."""
+    with storage.temporary_folder(spark, shared_folder(spark)) as topics:
+        yield FolderBroker(spark, topics)
+
+
+def deliver_log(log: DataFrame, broker: FolderBroker, jobs: Collection[StreamJob], portions: int = PORTIONS) -> None:
+    """Copy ``log`` into the broker's topics by rising offsets, and let ``jobs`` catch up after each portion."""
+    for start, end in pairwise([{}, *offset_steps(log, portions)]):
+        broker.mirror(messages_between(log, start, end))
+        catch_up(jobs, _partitions_for(log))
 
 
 def replay_log(
     log: DataFrame, datasets: Sequence[Dataset], make_job: Callable[[Broker, str], StreamJob], portions: int = PORTIONS
 ) -> DataFrame:
     """Send the archived messages of some data sets through a topic job, and return its final result."""
-    folder = new_work_folder(log.sparkSession, "replay")
-    broker = FolderBroker(log.sparkSession, f"{folder}/topics")
-    job = make_job(broker, f"{folder}/job")
-    for _ in deliver_log(messages_of(log, *(dataset.name for dataset in datasets)), broker, portions):
-        job.catch_up()
+    with replay_broker(log.sparkSession) as broker:
+        job = make_job(broker, new_work_folder(log.sparkSession, "stream"))
+        deliver_log(messages_of(log, *(dataset.name for dataset in datasets)), broker, [job], portions)
     return job.read()
 
 
@@ -47,10 +53,18 @@ def replay_table(
     table: DataFrame, make_job: Callable[[DataFrame, str], StreamJob], portions: int = PORTIONS
 ) -> DataFrame:
     """Send the rows of a stored table through a table job in no particular order, and return its final result."""
-    folder = new_work_folder(table.sparkSession, "replay")
-    job = make_job(folder_stream(table.sparkSession, f"{folder}/inbox", table.schema), f"{folder}/job")
+    spark = table.sparkSession
     portion_of_row = F.width_bucket(F.hash(*table.columns), F.lit(-(2**31)), F.lit(2**31), portions)
-    for portion in range(1, portions + 1):
-        table.where(portion_of_row == portion).write.mode("append").parquet(f"{folder}/inbox")
-        job.catch_up()
+    with storage.temporary_folder(spark, shared_folder(spark)) as inbox:
+        job = make_job(folder_stream(spark, inbox, table.schema), new_work_folder(spark, "stream"))
+        for portion in range(1, portions + 1):
+            table.where(portion_of_row == portion).write.mode("append").parquet(inbox)
+            job.catch_up(_partitions_for(table))
     return job.read()
+
+
+def _partitions_for(history: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a short history: each one writes state files in every batch."""
+    spark = history.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
+    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.incremental import View
 from tillhouse.sinks.merging import ReplacingTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream bound to a folder. All progress lies in the folder, so a job can be started any number of times."""
@@ -19,15 +24,20 @@ class StreamJob(ABC):
         self.stream = stream
         self.folder = folder
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a micro-batch every ``interval``, such as "1 minute"; without one, process the backlog and stop."""
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a micro-batch every ``interval``, such as "1 minute"; without one, process the backlog and stop.
+
+        ``partitions`` overrides the session's number of shuffle partitions for this job. Its state keeps the number
+        of the first start for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return self._with_sink(writer.trigger(**trigger)).start()
+        with _shuffle_partitions(self.stream.sparkSession, partitions):
+            return self._with_sink(writer.trigger(**trigger)).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, and wait for it."""
-        catch_up([self])
+        catch_up([self], partitions)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -38,11 +48,12 @@ class StreamJob(ABC):
         """Tell ``writer`` where its rows go."""
 
 
-def catch_up(jobs: Iterable[StreamJob]) -> None:
+def catch_up(jobs: Iterable[StreamJob], partitions: int | None = None) -> None:
     """Let several jobs process their backlogs side by side. If one fails, the others are stopped."""
     queries = []
     try:
-        queries.extend(job.start() for job in jobs)
+        for job in jobs:
+            queries.append(job.start(partitions=partitions))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -93,3 +104,15 @@ class ViewJob(StreamJob):
 
     def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.view.apply)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to differ only for that moment."""
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
