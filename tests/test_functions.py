@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows_of
 from tillhouse.datasets import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, schema_of
 from tillhouse.functions import money, parsing, times
+from tillhouse.functions.numbers import floor_div
 
 
 def evaluate(spark, function, data_type, inputs) -> dict:
@@ -37,7 +38,7 @@ def test_totals_are_exact_to_the_cent(spark):
 
 def test_floor_division_is_exact_for_negative_and_huge_numbers(spark):
     numbers = [-7, -6, -1, 0, 5, 6, 2**62 + 1]
-    assert evaluate(spark, lambda number: times.floor_div(number, 3), BIGINT, numbers) == {n: n // 3 for n in numbers}
+    assert evaluate(spark, lambda number: floor_div(number, 3), BIGINT, numbers) == {n: n // 3 for n in numbers}
 
 
 @pytest.mark.parametrize(

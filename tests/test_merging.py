@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tillhouse.datasets import BIGINT, TEXT, schema_of
-from tillhouse.sinks.merging import MergingTable, ReplacingTable, SummingTable
+from tillhouse.sinks.merging import MergingTable, ReplacingTable, SummingTable, superseded_folders
 
 SCHEMA = schema_of(key=TEXT, cents=BIGINT)
 
@@ -28,7 +28,8 @@ def folders_read(rows) -> set[str]:
 
 @pytest.mark.parametrize(("fold_every", "folders"), [(1, 1), (2, 2), (3, 2), (16, 6)])
 def test_folding_keeps_every_batch_once(spark, tmp_path, fold_every, folders):
-    table = MergingTable(spark, str(tmp_path), SCHEMA, summed, fold_every)
+    home = tmp_path / "view" / "table"
+    table = MergingTable(spark, str(home), SCHEMA, summed, fold_every)
     assert (table.last_batch(), rows_of(table.read())) == (-1, [])
     for batch_id in range(6):
         table.append(entries(spark, ("a", 10**batch_id)), batch_id)
@@ -37,7 +38,9 @@ def test_folding_keeps_every_batch_once(spark, tmp_path, fold_every, folders):
     assert len(folders_read(table.read())) == folders
 
     needed = folders_read(table.read()) | folders_read(table.read(through=4))
-    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - needed
+    (tmp_path / "note.txt").write_text("")
+    superseded = {Path(path).name for path in superseded_folders(spark, str(tmp_path))}
+    assert superseded == {path.name for path in home.iterdir()} - needed
 
 
 def test_a_retried_batch_adds_nothing(spark, tmp_path):

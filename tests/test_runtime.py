@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse import runtime
+from tillhouse import runtime, storage
 
 
 def session_without_shared_folder(master):
@@ -29,6 +29,14 @@ def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
     assert runtime.shared_folder(session) == runtime.shared_folder(session) == str(*tmp_path.iterdir())
 
 
+def test_listings_keep_awkward_names(spark, tmp_path):
+    names = ["a b", "a,b", "topic=é", "{50%}"]
+    assert storage.child_names(spark, str(tmp_path)) == storage.child_names(spark, str(tmp_path / "absent")) == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert storage.child_names(spark, str(tmp_path)) == names
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = runtime.materialized(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

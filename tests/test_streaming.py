@@ -87,6 +87,15 @@ def test_orders_within_the_lateness_count_and_later_ones_do_not(inbox, tmp_path,
     assert rows_of(job.read(), "total_order_value") == [(1,), (1010,)]
 
 
+def test_an_order_that_comes_again_in_a_later_batch_is_counted_once(inbox, tmp_path):
+    job = table_jobs.hourly_order_counts(inbox.stream(), str(tmp_path / "job"), lateness=timedelta(days=1))
+    inbox.receive(a="2024-05-01 10:00")
+    job.catch_up()
+    inbox.receive(a="2024-05-01 10:00", b="2024-05-01 10:59")
+    job.catch_up()
+    assert rows_of(job.read()) == [(at("2024-05-01 10:00"), 2)]
+
+
 def test_repeats_pair_across_batches_and_old_state_is_released(inbox, tmp_path, rapid_repeats):
     # The session's clocks go forward within these 24 hours.
     job = rapid_repeats(inbox.stream(), str(tmp_path / "job"), lateness=timedelta(days=3))

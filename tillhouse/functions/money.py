@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions import as_column
+from tillhouse.functions.numbers import floor_div, sum_or_zero
 
 
 def to_cents(amount: Column | str) -> Column:
@@ -25,11 +26,6 @@ def to_amount(cents: Column | str) -> Column:
     return as_column(cents) / 100
 
 
-def sum_or_zero(number: Column | str) -> Column:
-    """Aggregate: the sum, which is 0 rather than null without values."""
-    return F.zeroifnull(F.sum(number))
-
-
 def total_amount(amount: Column | str) -> Column:
     """Aggregate: the sum of amounts, exact to the cent and 0 without values."""
     return to_amount(sum_or_zero(to_cents(amount)))
@@ -45,6 +41,5 @@ def discounted_cents(cents: Column, rate: Decimal | float) -> Column:
     kept = 1 - Fraction(str(rate))
     if not 0 <= kept <= 1:
         raise ValueError(f"A discount rate lies between 0 and 1, not at {rate}.")
-    doubled = F.abs(cents) * (2 * kept.numerator) + kept.denominator
-    magnitude = F.call_function("div", doubled, F.lit(2 * kept.denominator))
+    magnitude = floor_div(F.abs(cents) * (2 * kept.numerator) + kept.denominator, 2 * kept.denominator)
     return F.when(cents < 0, -magnitude).otherwise(magnitude)

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DELIVERED, ESTIMATED
-from tillhouse.functions import as_column
+from tillhouse.functions.numbers import floor_div
 
 # Lengths of time in microseconds, the resolution of Spark's timestamps.
 SECOND = 1_000_000
@@ -22,12 +22,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_div(number: Column | str, divisor: int) -> Column:
-    """Integer division toward minus infinity, exact for every bigint."""
-    number = as_column(number)
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def period_number(time: Column | str, length: int) -> Column:
     """Number the period of ``length`` microseconds that holds ``time``, counting from the epoch."""
     return floor_div(F.unix_micros(time), length)

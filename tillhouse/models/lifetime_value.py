@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
-from tillhouse.functions.money import sum_or_zero, to_amount, total_amount
+from tillhouse.functions.money import to_amount, total_amount
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import utc_date
 from tillhouse.operators import facts
 from tillhouse.runtime import materialized

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
 from tillhouse.models import before
-from tillhouse.operators import baskets, facts
+from tillhouse.operators import co_purchase, facts
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized
 
@@ -27,7 +27,7 @@ def product_recommendations(
     with the one holds the other. The shop as a whole suggests each product with the share of persons who bought it.
     A product's score is its strongest suggestion, and the result is the exact top by that score, ties by id.
     """
-    history = baskets.product_baskets(facts.purchases(orders.where(before(PURCHASED, cutoff)), customers), items)
+    history = co_purchase.product_baskets(facts.purchases(orders.where(before(PURCHASED, cutoff)), customers), items)
     owned = materialized(history.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
     suggestions = materialized(_suggestions(history, owned), "suggestions")
 
@@ -45,8 +45,8 @@ def product_recommendations(
 
 def _suggestions(history: DataFrame, owned: DataFrame) -> DataFrame:
     """``source, product_id, score``. The source is a product, or null for the shop as a whole."""
-    links = baskets.both_directions(baskets.product_links(history))
-    from_products = lookup(links, baskets.baskets_per_product(history), ["product_id"]).select(
+    links = co_purchase.both_directions(co_purchase.product_links(history))
+    from_products = lookup(links, co_purchase.baskets_per_product(history), ["product_id"]).select(
         "product_id", "partner_id", (F.col("order_count") - 1) / (F.col("basket_count") + _PRIOR_BASKETS)
     )
     persons = owned.agg(F.count_distinct(PERSON)).scalar()

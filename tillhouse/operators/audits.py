@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import FOREIGN_KEYS, ITEMS, PAYMENTS, PURCHASED, Dataset
-from tillhouse.functions.money import item_cents, sum_or_zero, to_amount
+from tillhouse.functions.money import item_cents, to_amount
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.cleaning import PRODUCT_DEFAULTS, filled_products, has_valid_status, valid_orders
 from tillhouse.operators.facts import purchase_month
 

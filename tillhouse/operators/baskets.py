@@ -10,74 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CATEGORY
-from tillhouse.functions.times import floor_div
 from tillhouse.operators import facts, graph
-from tillhouse.operators.skew import lookup, pairs_in_blocks, with_group_size
+from tillhouse.operators.co_purchase import (
+    BULK_BASKET,
+    baskets_per_product,
+    both_directions,
+    product_baskets,
+    product_links,
+)
+from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized
 
-# An order with this many item positions or more is a bulk order. The value changes how pairs are found, never which.
-BULK_BASKET = 256
-
-_OVERLAP = ("order_id", "other_order")
-
-
-def product_baskets(chosen_orders: DataFrame, items: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
-    """Add ``products`` and ``is_bulk`` to a table with one row per order. Computed once, here and now.
-
-    Products are gathered per run of ``bulk_basket`` item positions, which bounds every array. An ordinary basket is
-    therefore one row, while a bulk basket is spread over several, which may repeat a product.
-    """
-    position = F.col("order_item_id")
-    parts = (
-        items.where(F.col("product_id").isNotNull())
-        .groupBy("order_id", floor_div(position, bulk_basket).alias("run"))
-        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    )
-    long_orders = (
-        items.where(position.isNull() | ~position.between(0, bulk_basket - 1))
-        .groupBy("order_id")
-        .agg(F.lit(True).alias("is_long"))
-    )
-    labelled = lookup(parts, chosen_orders.join(long_orders, "order_id", "left"), ["order_id"])
-    is_bulk = F.col("is_long").isNotNull() | (F.size("products") > bulk_basket)
-    return materialized(labelled.select(*chosen_orders.columns, "products", is_bulk.alias("is_bulk")), "baskets")
-
-
-def basket_lines(baskets: DataFrame) -> DataFrame:
-    """``order_id, product_id``: each product of each basket once."""
-    lines = baskets.select("order_id", F.explode("products").alias("product_id"), "is_bulk")
-    return lines.where(~F.col("is_bulk")).union(lines.where("is_bulk").distinct()).drop("is_bulk")
-
-
-def product_links(baskets: DataFrame, min_orders: int = 2) -> DataFrame:
-    """``product_a < product_b, order_count`` for all pairs that share at least ``min_orders`` baskets.
-
-    An ordinary basket lists its pairs directly, at a bounded cost per product. A bulk basket would list
-    quadratically many, nearly all of them bought together only that once, so it is searched for the pairs that
-    recur elsewhere instead. The counts are exact either way.
-    """
-    if min_orders < 2:
-        raise ValueError("A link needs at least two baskets.")
-    pairs = _ordinary_pairs(baskets.where(~F.col("is_bulk")))
-    if not baskets.where("is_bulk").isEmpty():
-        pairs = pairs.union(_bulk_pairs(baskets))
-    counts = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("order_count"))
-    return counts.where(F.col("order_count") >= min_orders)
-
-
-def both_directions(links: DataFrame) -> DataFrame:
-    """List each link from both of its ends: ``product_id, partner_id, order_count``."""
-    ends = [
-        F.struct(F.col(near).alias("product_id"), F.col(far).alias("partner_id"))
-        for near, far in (("product_a", "product_b"), ("product_b", "product_a"))
-    ]
-    return links.select(F.inline(F.array(ends)), "order_count")
-
-
-def baskets_per_product(baskets: DataFrame) -> DataFrame:
-    """``product_id, basket_count``: how many baskets hold each product."""
-    return basket_lines(baskets).groupBy("product_id").agg(F.count("*").alias("basket_count"))
-
 
 def co_purchased_products(
     orders: DataFrame, items: DataFrame, min_orders: int = 2, bulk_basket: int = BULK_BASKET
@@ -151,54 +94,3 @@ def frequent_category_sets(
         F.col("freq").alias("order_count"),
         (F.col("freq") / basket_count).alias("support"),
     )
-
-
-def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
-    firsts = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
-    later_products = F.slice("products", F.col("at") + 2, F.size("products"))
-    return firsts.select("product_a", F.explode(later_products).alias("product_b"))
-
-
-def _bulk_pairs(baskets: DataFrame) -> DataFrame:
-    """One row per bulk basket and pair, for at least every pair that also occurs in another basket.
-
-    Each line takes the shorter way to its partners (after Chiba and Nishizeki, 1985). A product that is in more
-    baskets than this basket has products is paired within the basket. The others visit their other baskets.
-    """
-    bulk = basket_lines(baskets.where("is_bulk"))
-    recurring = lookup(bulk, baskets_per_product(baskets), ["product_id"]).where(F.col("basket_count") > 1)
-    lines = with_group_size(recurring, ["order_id"], "basket_size")
-    is_popular = F.col("basket_count") >= F.col("basket_size")
-
-    anchors = materialized(lines.where(is_popular).select("order_id", F.col("product_id").alias("anchor")), "anchors")
-    with_popular = (
-        lines.join(anchors, "order_id")
-        .where(~is_popular | (F.col("anchor") < F.col("product_id")))
-        .select(F.least("anchor", "product_id"), F.greatest("anchor", "product_id"))
-    )
-    overlaps = with_group_size(_overlaps(lines.where(~is_popular), baskets), _OVERLAP, "overlap_size")
-    among_the_rest = (
-        pairs_in_blocks(overlaps.where(F.col("overlap_size") > 1), _OVERLAP, "product_id", "overlap_size", BULK_BASKET)
-        .select("order_id", F.col("low.product_id").alias("product_a"), F.col("high.product_id").alias("product_b"))
-        .distinct()
-    )
-    return among_the_rest.drop("order_id").union(with_popular)
-
-
-def _overlaps(lines: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Which of a bulk basket's ``lines`` it shares with each other basket. Any two products of an overlap are linked.
-
-    Where the overlaps repeat each other so much that pairing their union is less work, as with a standing order
-    placed every week, they are merged into one.
-    """
-    elsewhere = lines.join(basket_lines(baskets).toDF("other_order", "product_id"), "product_id")
-    shared = materialized(elsewhere.where(F.col("order_id") != F.col("other_order")), "overlaps")
-    choices = (
-        shared.groupBy(*_OVERLAP, "basket_size")
-        .count()
-        .groupBy("order_id")
-        .agg((F.sum(F.pow("count", 2)) <= F.pow(F.max("basket_size"), 2)).alias("keep_apart"))
-    )
-    label = F.when(F.col("keep_apart"), F.col("other_order")).otherwise(F.col("order_id"))
-    labelled = shared.join(materialized(choices, "overlap-choices"), "order_id").withColumn("other_order", label)
-    return labelled.select(*_OVERLAP, "product_id").distinct()

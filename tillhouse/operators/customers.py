@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
 from tillhouse.functions.money import to_amount
-from tillhouse.functions.times import HOUR, SECOND, floor_div, micros, utc_date, utc_month
+from tillhouse.functions.numbers import floor_div
+from tillhouse.functions.times import HOUR, SECOND, micros, utc_date, utc_month
 from tillhouse.operators import facts
 from tillhouse.operators.skew import order_statistics, with_earlier
 from tillhouse.runtime import materialized

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
-from tillhouse.functions.money import sum_or_zero, to_amount, to_cents, total_amount
+from tillhouse.functions.money import to_amount, to_cents, total_amount
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import DAY, HOUR, MINUTE, days_late, micros_between
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import PRODUCT_DEFAULTS
@@ -121,6 +122,23 @@ def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
     )
 
 
+def status_history(order_messages: DataFrame) -> DataFrame:
+    """Per order and status: ``entered_at``, its first report, and the ``next_status`` that ended it at ``left_at``.
+
+    The input is the decoded order topic with ``msg_timestamp``. Unlike an order's milestones, this also dates
+    cancellations. Resends don't matter, and statuses first reported at the same time follow in alphabetical order.
+    """
+    stays = (
+        order_messages.dropna(subset=["order_id", "order_status"])
+        .groupBy("order_id", "order_status")
+        .agg(F.min("msg_timestamp").alias("entered_at"))
+    )
+    in_sequence = Window.partitionBy("order_id").orderBy("entered_at", "order_status")
+    return stays.withColumns(
+        {"left_at": F.lead("entered_at").over(in_sequence), "next_status": F.lead("order_status").over(in_sequence)}
+    )
+
+
 def freight_by_weight(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Freight per started kilogram of product weight, keeping apart the items whose weight is only a default."""
     grams = F.col("product_weight_g")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENTS, PERSON, PURCHASED
-from tillhouse.functions.money import discounted_cents, item_cents, sum_or_zero, to_amount, to_cents, total_amount
+from tillhouse.functions.money import discounted_cents, item_cents, to_amount, to_cents, total_amount
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import days_late
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import kept_payments, payment_values

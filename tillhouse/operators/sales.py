@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CATEGORY
-from tillhouse.functions.money import sum_or_zero, to_amount, to_cents, total_amount
+from tillhouse.functions.money import to_amount, to_cents, total_amount
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import DAY, period_number
 from tillhouse.operators import facts
 from tillhouse.operators.skew import first_rows, lookup
@@ -108,16 +109,17 @@ def sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame, prod
     )
 
 
-def hourly_order_spikes(orders: DataFrame, days: int = 28, factor: int = 3, min_orders: int = 5) -> DataFrame:
-    """Compare each hour's orders with the mean of the same clock hour on the ``days`` before.
+def hourly_order_counts(orders: DataFrame) -> DataFrame:
+    """``window_start, order_count`` for every purchase hour that has orders."""
+    hours = facts.dated_orders(orders, facts.purchase_hour())
+    return hours.groupBy("window_start").agg(F.count("*").alias("order_count"))
+
+
+def order_spikes(hourly: DataFrame, days: int = 28, factor: int = 3, min_orders: int = 5) -> DataFrame:
+    """Compare each row of ``hourly_order_counts`` with the mean of the same clock hour on the ``days`` before.
 
     Hours without orders count as 0. There is no baseline, and so no spike, until ``days`` of history exist.
     """
-    hourly = (
-        facts.dated_orders(orders, facts.purchase_hour())
-        .groupBy("window_start")
-        .agg(F.count("*").alias("order_count"))
-    )
     start = F.unix_micros("window_start")
     same_hour_before = (
         Window.partitionBy(F.pmod(start, F.lit(DAY)))

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import floor_div
+from tillhouse.functions.numbers import floor_div
 from tillhouse.runtime import materialized
 
 

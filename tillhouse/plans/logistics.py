@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS
 from tillhouse.operators import logistics
-from tillhouse.plans.sql import CLEAN_TABLES
-from tillhouse.sources.snapshot import read_table, read_tables
+from tillhouse.plans.sql import CLEAN_TABLES, decoded_messages
+from tillhouse.sources.messages import records_of
+from tillhouse.sources.snapshot import read_message_log, read_table, read_tables
 
 
 def average_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,20 @@ FROM stages GROUP BY ALL
 """
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order entered and left each of its statuses, according to the order topic."""
+    return logistics.status_history(records_of(read_message_log(spark, data_dir), ORDERS, keep=["msg_timestamp"]))
+
+
+ORDER_STATUS_HISTORY_SQL = f"""
+SELECT order_id, order_status, min(msg_timestamp) AS entered_at,
+       lead(min(msg_timestamp)) OVER statuses AS left_at, lead(order_status) OVER statuses AS next_status
+FROM ({decoded_messages(ORDERS, "msg_timestamp")})
+WHERE order_id IS NOT NULL AND order_status IS NOT NULL GROUP BY order_id, order_status
+WINDOW statuses AS (PARTITION BY order_id ORDER BY min(msg_timestamp), order_status)
+"""
+
+
 def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight charges by product weight, with default weights kept apart."""
     return logistics.freight_by_weight(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS))

@@ -95,7 +95,7 @@ GROUP BY ROLLUP (purchase_month, customer_state, product_category_name) HAVING i
 
 def hourly_order_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's orders against the same hour of the four weeks before, with a flag on spikes."""
-    return sales.hourly_order_spikes(read_table(spark, data_dir, ORDERS))
+    return sales.order_spikes(sales.hourly_order_counts(read_table(spark, data_dir, ORDERS)))
 
 
 HOURLY_ORDER_SPIKES_SQL = f"""

@@ -11,9 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
+from tillhouse.operators.sales import order_spikes
 from tillhouse.plans import rules, sql
 from tillhouse.plans.application import RESULT_SUMMARY_SQL
 from tillhouse.plans.revenue import PAYMENT_TOTALS_BY_TYPE_SQL
+from tillhouse.plans.sales import HOURLY_ORDER_SPIKES_SQL
 from tillhouse.runtime import new_work_folder
 from tillhouse.sources.messages import POSITION
 from tillhouse.sources.snapshot import read_message_log, read_table, read_tables
@@ -136,6 +138,15 @@ def stream_category_hourly_sales(spark: SparkSession, data_dir: str, lateness: t
 STREAM_CATEGORY_HOURLY_SALES_SQL = rules.CATEGORY_HOURLY_SALES_SQL
 
 
+def stream_hourly_order_spikes(spark: SparkSession, data_dir: str, lateness: timedelta | None = None) -> DataFrame:
+    """Keep each hour's number of orders current as orders arrive, and flag the hours that spike."""
+    job = partial(table_jobs.hourly_order_counts, lateness=lateness)
+    return order_spikes(replay_table(read_table(spark, data_dir, ORDERS), job))
+
+
+STREAM_HOURLY_ORDER_SPIKES_SQL = HOURLY_ORDER_SPIKES_SQL
+
+
 def stream_top_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten highest values of each payment type current as payments arrive."""
     return replay_table(read_table(spark, data_dir, PAYMENTS), table_jobs.top_payments)

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tillhouse import storage
 from tillhouse.datasets import BIGINT, extended
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import empty_table
 from tillhouse.sinks.tables import conform
@@ -88,12 +88,6 @@ class MergingTable:
         """Tell whether a batch is stored already."""
         return batch_id <= self.last_batch()
 
-    def superseded(self) -> list[str]:
-        """The folders that neither readers nor a retry of the last batch need. A retention job may clear them."""
-        last = self.last_batch()
-        needed = {*self._current(), *self._current(last - 1)}
-        return [folder.path for folder in self._folders() if folder.last <= last and folder not in needed]
-
     def _first_folded_by(self, batch_id: int) -> int:
         if self._fold_every == 1:
             return 0
@@ -102,18 +96,8 @@ class MergingTable:
             span *= self._fold_every
         return batch_id + 1 - span
 
-    def _folders(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, storage.child_names(self._spark, self._path))
-        return [_Folder(int(match[1]), int(match[2]), f"{self._path}/{match[0]}") for match in matches if match]
-
     def _current(self, through: int | None = None) -> list[_Folder]:
-        """The complete folders that between them hold each batch once, newest first."""
-        chosen = []
-        for folder in sorted(self._folders(), key=lambda folder: -folder.last):
-            if (through is None or folder.last <= through) and storage.is_complete(self._spark, folder.path):
-                chosen.append(folder)
-                through = folder.first - 1
-        return chosen
+        return _covering(self._spark, _batch_folders(self._spark, self._path), through)
 
     def _open(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
@@ -177,3 +161,34 @@ class SummingTable(MergingTable):
         figures = ["row_count", "valued_count", "cents"]
         totals = corrections.groupBy(self._key).agg(*(sum_or_zero(name).alias(name) for name in figures))
         return totals.where(F.greatest(*map(F.abs, figures)) > 0)
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """In all merging tables under ``root``, the folders that neither readers nor a retry of the last batch need.
+
+    A retention job may clear them, once reads that began before the last batch have ended.
+    """
+    folders = _batch_folders(spark, root)
+    if not folders:
+        children = [f"{root}/{name}" for name in storage.child_names(spark, root)]
+        tables = [child for child in children if storage.is_folder(spark, child)]
+        return [path for table in tables for path in superseded_folders(spark, table)]
+    current = _covering(spark, folders, None)
+    last = max((folder.last for folder in current), default=-1)
+    needed = {*current, *_covering(spark, folders, last - 1)}
+    return [folder.path for folder in folders if folder.last <= last and folder not in needed]
+
+
+def _batch_folders(spark: SparkSession, table: str) -> list[_Folder]:
+    matches = map(_FOLDER_NAME.fullmatch, storage.child_names(spark, table))
+    return [_Folder(int(match[1]), int(match[2]), f"{table}/{match[0]}") for match in matches if match]
+
+
+def _covering(spark: SparkSession, folders: Sequence[_Folder], through: int | None) -> list[_Folder]:
+    """The complete folders that between them hold each batch up to ``through`` once, newest first."""
+    chosen = []
+    for folder in sorted(folders, key=lambda folder: -folder.last):
+        if (through is None or folder.last <= through) and storage.is_complete(spark, folder.path):
+            chosen.append(folder)
+            through = folder.first - 1
+    return chosen

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.datasets import BIGINT, DATASETS, TEXT, Dataset, schema_of
-from tillhouse.functions.times import floor_div
+from tillhouse.functions.numbers import floor_div
 
 EXPORT_LINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, dataset=TEXT, line_text=TEXT)
 

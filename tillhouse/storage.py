@@ -19,7 +19,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # The paths leave the JVM as one text, "{path,path}": a call for each is slow once a table has thousands of folders.
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is an existing folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

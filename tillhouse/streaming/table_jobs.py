@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CATEGORY, PERSON, PURCHASED
-from tillhouse.functions.times import SECOND, floor_div, micros, micros_between, period_number
+from tillhouse.functions.numbers import floor_div
+from tillhouse.functions.times import SECOND, micros, micros_between, period_number
 from tillhouse.incremental.payments import PaymentRanking, PaymentTotals
 from tillhouse.operators import facts, rules
 from tillhouse.operators.cleaning import valid_orders
@@ -51,6 +52,13 @@ def category_hourly_sales(
     return _hourly_totals(orders, folder, totals, CATEGORY, "total_selling_value", lateness)
 
 
+def hourly_order_counts(orders: DataFrame, folder: str, *, lateness: timedelta | None) -> StreamJob:
+    """Keep the number of valid orders per purchase hour up to date, for ``sales.order_spikes``. Copies count once."""
+    placed = _allowing(valid_orders(orders).select("order_id", PURCHASED).dropna(), PURCHASED, lateness).distinct()
+    counts = placed.groupBy(F.window(PURCHASED, "1 hour")).agg(F.count("*").alias("order_count"))
+    return UpdateJob(counts.selectExpr("window.start AS window_start", "order_count"), folder, ["window_start"])
+
+
 def top_payments(payments: DataFrame, folder: str, depth: int = 10) -> StreamJob:
     """Keep a table of the payments with the ``depth`` highest values per type among all seen so far."""
     return ViewJob(payments, folder, PaymentRanking(payments.sparkSession, f"{folder}/table", depth))
