@@ -226,6 +226,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         orders.append({"order_id": order, "customer_id": customer, "order_status": "shipped", PURCHASED: bought})
         items.append({"order_id": order, "order_item_id": 1, "price": price, "freight_value": 0})
         payments.append(dict(zip(PAYMENTS.columns, (order, 1, "credit_card", installments, price * markup))))
+    # A missing value is a gap in the data, and must not outrank the frauds.
+    payments[0]["payment_value"] = None
     customers = [{"customer_id": row[1], PERSON: row[1]} for row in rows]
     tables = zip((PAYMENTS, ORDERS, ITEMS, CUSTOMERS), (payments, orders, items, customers))
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tillhouse.datasets import DATASETS
 from tillhouse.jobs import application
 from tillhouse.plans.index import named_queries
+from tillhouse.runtime import SESSION_SETTINGS
 from tillhouse.settings import SettingsError, load_settings
 from tillhouse.streaming import topic_jobs
 
@@ -68,12 +69,12 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:30} {inspect.getdoc(query).splitlines()[0]}\n" for name, query in named_queries().items()]
+    print("".join(lines), end="")
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillhouse").getOrCreate()
+    return SparkSession.builder.appName("tillhouse").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENTS
-from tillhouse.functions.money import to_amount
+from tillhouse.functions.money import to_amount, total_amount
 from tillhouse.operators import facts
-from tillhouse.operators.cleaning import kept_payments
+from tillhouse.operators.cleaning import kept_payments, payment_values
 from tillhouse.operators.customers import history_features
-from tillhouse.operators.revenue import paid_per_order
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized
 
-# Signals on a log scale, whose usual range is learned per payment type.
-_MEASURES = ("amount", "order_mismatch", "buyer_spend")
+# Signals on a log scale about a payment's order. Their usual range is learned from the whole shop.
+_ORDER_MEASURES = ("order_mismatch", "buyer_spend")
 
 # Signals whose usual values are learned by counting, each with the columns that it combines.
 _PATTERNS = {"payment_plan": ["payment_type", "payment_installments"], "buyer_pace": ["recent_orders"]}
@@ -45,14 +44,16 @@ def payment_anomaly_scores(payments: DataFrame, orders: DataFrame, items: DataFr
     the anomalies themselves hardly move.
     """
     signals = materialized(_signals(payments, orders, items, customers), "payment-signals")
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _MEASURES]
-    norms = [(["payment_type"], quartiles), *((keys, [F.count("*").alias(name)]) for name, keys in _PATTERNS.items())]
+    norms = [(keys, F.count("*").alias(name)) for name, keys in _PATTERNS.items()]
+    norms.append((["payment_type"], _quartiles("amount")))
     compared = signals
-    for keys, figures in norms:
-        compared = lookup(compared, materialized(signals.groupBy(keys).agg(*figures), "payment-norms"), keys)
+    for keys, figure in norms:
+        compared = lookup(compared, materialized(signals.groupBy(keys).agg(figure), "payment-norms"), keys)
 
-    total = signals.count()
-    surprises = {name: _distance_surprise(F.col(name), F.col(f"{name}_quartiles")) for name in _MEASURES}
+    total, *shop_quartiles = signals.agg(F.count("*"), *map(_quartiles, _ORDER_MEASURES)).first()
+    ranges = {name: F.lit(values).cast("array<double>") for name, values in zip(_ORDER_MEASURES, shop_quartiles)}
+    ranges["amount"] = F.col("amount_quartiles")
+    surprises = {name: _distance_surprise(F.col(name), quartiles) for name, quartiles in ranges.items()}
     surprises |= {name: F.log(total / F.col(name)) for name in _PATTERNS}
     strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in surprises))
     return compared.withColumns(surprises).select(
@@ -61,10 +62,16 @@ def payment_anomaly_scores(payments: DataFrame, orders: DataFrame, items: DataFr
 
 
 def _signals(payments: DataFrame, orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """``asinh`` serves as a logarithm that also takes zero and negative amounts."""
-    paid = F.asinh(to_amount("paid_cents"))
+    """``asinh`` serves as a logarithm that also takes zero and negative amounts.
+
+    A refund is compared with its order by size. If any of an order's payments lacks a value, its total is unknown.
+    """
+    value = F.col("payment_value")
+    paid = F.asinh(F.abs("paid"))
     per_order = (
-        paid_per_order(payments)
+        payment_values(payments)
+        .groupBy("order_id")
+        .agg(F.when(F.bool_and(value.isNotNull()), total_amount(value)).alias("paid"))
         .join(facts.order_values(items), "order_id", "left")
         .join(history_features(orders, items, customers), "order_id", "left")
         .select(
@@ -77,6 +84,10 @@ def _signals(payments: DataFrame, orders: DataFrame, items: DataFrame, customers
     return lookup(kept_payments(payments), per_order, ["order_id"]).withColumn("amount", F.asinh("payment_value"))
 
 
+def _quartiles(measure: str) -> Column:
+    return F.percentile_approx(measure, [0.25, 0.5, 0.75]).alias(f"{measure}_quartiles")
+
+
 def _distance_surprise(measure: Column, quartiles: Column) -> Column:
     spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS, F.lit(_MIN_SPREAD))
     distance = (measure - quartiles[1]) / spread

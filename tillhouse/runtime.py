@@ -21,6 +21,13 @@ from tillhouse import storage
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# Settings for a new session that save time and change no result. One micro-batch of the result tables generates
+# more classes than Spark's default cache holds, and tracking call sites makes building each expression slower.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -44,7 +51,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a folder on shared storage that lasts until this process exits, for what a returned DataFrame reads."""
-    return f"{_folder_until_exit(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_folder_until_exit(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def new_database(spark: SparkSession, label: str) -> str:
@@ -93,10 +100,10 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
 
 
 @cache
-def _folder_until_exit(spark: SparkSession) -> str:
+def _folder_until_exit(spark: SparkSession, parent: str) -> str:
     cleanup = ExitStack()
     atexit.register(cleanup.close)
-    return cleanup.enter_context(storage.temporary_folder(spark, shared_folder(spark)))
+    return cleanup.enter_context(storage.temporary_folder(spark, parent))
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
