@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.awkward_shop import awkward_shop
 from tests.support import assert_same_rows, at, frame, message, rows_of, run_sql, write_data_folder
 from tillhouse.datasets import CUSTOMERS, DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, PURCHASED, SELLERS
 from tillhouse.incremental.category_sales import DailyCategorySales
@@ -13,7 +14,7 @@ from tillhouse.incremental.payments import PaymentRanking, PaymentTotals, Unpaid
 from tillhouse.incremental.records import LatestRecords, ProductCatalog
 from tillhouse.plans import sql
 from tillhouse.plans.application import RULE_STATEMENTS
-from tillhouse.plans.merges import UPSERT_ORDER_STATE_SQL
+from tillhouse.plans.merges import REFRESH_CATEGORY_SALES_SQL, UPSERT_ORDER_STATE_SQL
 from tillhouse.sinks.merging import SummingTable
 from tillhouse.sources.messages import LOG_SCHEMA
 from tillhouse.sources.snapshot import read_message_log
@@ -131,6 +132,13 @@ def test_category_sales_follow_corrections_and_leave_other_days_alone(spark, tmp
     assert {day.month for (day,) in rows_of(spark.read.parquet(*later_writes), "purchase_date")} == {5}
 
 
+def test_category_sales_stay_right_when_loads_are_folded(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, awkward_shop(seed=5))
+    sales = DailyCategorySales(spark, str(tmp_path / "view"), fold_every=2)
+    OffsetLoader(spark, str(tmp_path / "loads"), sales).backfill(read_message_log(spark, data_dir), loads=5)
+    assert_same_rows(sales.read(), run_sql(data_dir, REFRESH_CATEGORY_SALES_SQL))
+
+
 def test_live_tables_equal_their_rules_after_every_batch_and_a_failure(spark, tmp_path, feed, monkeypatch):
     live = LiveResultTables(spark, str(tmp_path / "live"))
     latest = {dataset: sql.latest_records(dataset) for dataset in DATASETS}

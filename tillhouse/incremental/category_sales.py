@@ -10,7 +10,7 @@ from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.functions.times import utc_date
 from tillhouse.incremental.revisions import ShopRecords, Tables
 from tillhouse.operators.cleaning import has_category
-from tillhouse.sinks.merging import SummingTable
+from tillhouse.sinks.merging import FOLD_EVERY, SummingTable
 
 
 class DailyCategorySales:
@@ -21,9 +21,10 @@ class DailyCategorySales:
 
     DATASETS = (ORDERS, ITEMS, PRODUCTS)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._records = ShopRecords(spark, f"{folder}/records", self.DATASETS)
-        self._sales = SummingTable(spark, f"{folder}/sales", schema_of(product_category_name=TEXT, purchase_date=DATE))
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
+        key = schema_of(product_category_name=TEXT, purchase_date=DATE)
+        self._records = ShopRecords(spark, f"{folder}/records", self.DATASETS, fold_every)
+        self._sales = SummingTable(spark, f"{folder}/sales", key, fold_every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sales.has(batch_id):

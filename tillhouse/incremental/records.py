@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import BIGINT, INT, PRODUCTS, TIME, Dataset, extended, schema_of
 from tillhouse.operators.cleaning import filled_products
-from tillhouse.sinks.merging import MergingTable
+from tillhouse.sinks.merging import FOLD_EVERY, MergingTable
 from tillhouse.sources.messages import records_of
 
 # Of two messages about one record, the one that is greater in these columns is the later.
@@ -21,10 +21,10 @@ _PRODUCT_ATTRIBUTES = [name for name in PRODUCTS.columns if name not in PRODUCTS
 class LatestRecords:
     """A view with the latest message of each key of a data set, whatever the order in which messages arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset) -> None:
+    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset, fold_every: int = FOLD_EVERY) -> None:
         self._dataset = dataset
         schema = extended(dataset.schema, version=_VERSION, batch=BIGINT)
-        self._table = MergingTable(spark, folder, schema, partial(_latest, key=dataset.key))
+        self._table = MergingTable(spark, folder, schema, partial(_latest, key=dataset.key), fold_every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.append(_versions(batch, self._dataset).withColumn("batch", F.lit(batch_id)), batch_id)

@@ -18,6 +18,7 @@ from tillhouse.datasets import FOREIGN_KEYS, ORDERS, Dataset
 from tillhouse.incremental.records import LatestRecords
 from tillhouse.operators.cleaning import valid_orders
 from tillhouse.runtime import in_parallel, scratch_tables
+from tillhouse.sinks.merging import FOLD_EVERY
 
 Tables = Mapping[Dataset, DataFrame]
 
@@ -40,9 +41,13 @@ class Revision:
 class ShopRecords:
     """The latest records of several data sets, stored under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, datasets: Sequence[Dataset]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, datasets: Sequence[Dataset], fold_every: int = FOLD_EVERY
+    ) -> None:
         self._spark = spark
-        self._stores = {dataset: LatestRecords(spark, f"{folder}/{dataset.table}", dataset) for dataset in datasets}
+        self._stores = {
+            dataset: LatestRecords(spark, f"{folder}/{dataset.table}", dataset, fold_every) for dataset in datasets
+        }
         self._order_parts = [dataset for dataset in datasets if "order_id" in dataset.key]
         self._dimensions = {
             parent: (child, column) for child, column, parent in FOREIGN_KEYS if parent != ORDERS and parent in datasets

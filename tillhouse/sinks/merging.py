@@ -23,6 +23,9 @@ from tillhouse.operators.skew import lookup
 from tillhouse.runtime import empty_table
 from tillhouse.sinks.tables import conform
 
+# How many folders of one size are folded into one of the next. More make writing cheaper and reading slower.
+FOLD_EVERY = 16
+
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
 
@@ -46,7 +49,7 @@ class MergingTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 16,
+        fold_every: int = FOLD_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -108,7 +111,9 @@ class MergingTable:
 class ReplacingTable(MergingTable):
     """A table in which a batch replaces all the rows of the keys that it names."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = FOLD_EVERY
+    ) -> None:
         super().__init__(spark, path, extended(schema, _batch=BIGINT, _is_row=BooleanType()), self._newest, fold_every)
         self._key = list(key)
 
@@ -131,7 +136,7 @@ class ReplacingTable(MergingTable):
 class SummingTable(MergingTable):
     """Row counts and cent totals per key, to which a batch adds corrections that may be negative."""
 
-    def __init__(self, spark: SparkSession, path: str, key: StructType, fold_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: StructType, fold_every: int = FOLD_EVERY) -> None:
         schema = extended(key, row_count=BIGINT, valued_count=BIGINT, cents=BIGINT)
         super().__init__(spark, path, schema, self._net, fold_every)
         self._key = key.fieldNames()
