@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of, session_settings
 from tillhouse.datasets import BIGINT, TEXT, schema_of
-from tillhouse.operators import skew
+from tillhouse.operators import salting, skew
 
 # Settings under which a few hundred kilobytes count as a hot partition and nothing is broadcast.
 MINIATURE_CLUSTER = {
@@ -45,6 +47,22 @@ def test_a_lookup_is_split_even_between_aggregations_by_its_key(spark):
         assert "skew=true" in physical_plan(result)
 
 
+def test_a_salted_join_spreads_the_copies_of_both_sides_and_loses_none(spark):
+    def side(hot_key, name):
+        """All copies of the hot key lie in the first task."""
+        key = f"CASE WHEN id < 100000 THEN {hot_key} WHEN id < 200000 THEN id END"
+        return spark.range(0, 300_000, numPartitions=3).selectExpr(f"{key} AS key", f"{key} + 1 AS {name}")
+
+    left, right = side(100_001, "ours"), side(100_002, "theirs")
+    assert salting.hot_keys([left, right], "key") == [[100_001], [100_002]]
+    with session_settings(spark, {**MINIATURE_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        salted = salting.salted_join(left, right, "key").withColumn("task", F.spark_partition_id())
+        joined = salted.toArrow()
+    assert rows_of(joined.drop_columns("task")) == rows_of(left.join(right, "key"))
+    assert max(Counter(rows_of(joined, "key", "task")).values()) < 40_000
+    assert re.search(r"Sort \[key#\w+ ASC NULLS FIRST, ours#", physical_plan(salted))
+
+
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 @pytest.mark.parametrize("tie_breaker", [None, "id"])
 def test_earlier_rows_are_found_across_slices(points, table, slice_width, tie_breaker):

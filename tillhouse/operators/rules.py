@@ -16,6 +16,7 @@ from tillhouse.datasets import CATEGORY, DELIVERED, ESTIMATED, PURCHASED
 from tillhouse.functions.money import discounted_cents, item_cents, to_amount, to_cents
 from tillhouse.functions.times import days_late
 from tillhouse.operators.cleaning import has_category, has_payment_type, payment_values
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.skew import lookup, top_values
 
 # The payment type that earns a discount, and the share of the price that is taken off.
@@ -28,13 +29,18 @@ _SELLER_PLACE = ("seller_id", "seller_city", "seller_state")
 
 def order_destinations(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``order_id`` and the customer's id, city and state, for all pairs of an order row and its customer's rows."""
-    return orders.join(customers, "customer_id").select("order_id", *_CUSTOMER_PLACE)
+    accounts = orders.select("order_id", "customer_id")
+    return salted_join(accounts, customers.select(*_CUSTOMER_PLACE), "customer_id")
 
 
-def with_places(items: DataFrame, destinations: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Join items to their ``order_destinations`` and their sellers."""
-    joined = items.join(sellers, "seller_id").join(destinations, "order_id")
-    return joined.select("order_id", "product_id", "price", *_CUSTOMER_PLACE, *_SELLER_PLACE)
+def with_places(
+    items: DataFrame, destinations: DataFrame, sellers: DataFrame, orders: DataFrame | None = None
+) -> DataFrame:
+    """Join items to their sellers and ``order_destinations``. Pass the ``orders`` if the latter aren't stored."""
+    sold = items.select("order_id", "product_id", "seller_id", "price")
+    sourced = salted_join(sold, sellers.select(*_SELLER_PLACE), "seller_id")
+    placed = salted_join(sourced, destinations, "order_id", origins=(items, destinations if orders is None else orders))
+    return placed.select("order_id", "product_id", "price", *_CUSTOMER_PLACE, *_SELLER_PLACE)
 
 
 def enriched_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def enriched_items(items: DataFrame, orders: DataFrame, customers: DataFrame, se
 
     Orders meet customers first, so that items, the largest table, take part in two joins rather than three.
     """
-    return with_places(items, order_destinations(orders, customers), sellers)
+    return with_places(items, order_destinations(orders, customers), sellers, orders)
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def card_discounts(items: DataFrame, payments: DataFrame, rate: Decimal = CARD_D
     """
     offers = items.select("order_id", "price", to_amount(discounted_cents(to_cents("price"), rate)).alias("by_card"))
     price_paid = F.when(F.col("payment_type") == CREDIT_CARD, F.col("by_card")).otherwise(F.col("price"))
-    return offers.join(payments, "order_id").select(
+    return salted_join(offers, payments.select("order_id", "payment_type"), "order_id").select(
         "order_id", "price", "payment_type", price_paid.alias("discount_price")
     )
 

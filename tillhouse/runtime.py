@@ -68,6 +68,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).where(F.lit(False))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether Spark knows ``rows`` to be small enough to broadcast in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a table on shared storage, which outlives any executor.
 
