@@ -95,6 +95,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[Mapping[Key, DataF
         yield store
 
 
+@contextmanager
+def scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that materializes one step of a long job, for use within the block only.
+
+    Spark would keep each step's shuffle files until its next garbage collection. Within the block it releases them
+    as soon as the step is stored, so the job needs the disk space of its largest step, not that of all of them.
+    """
+    release_shuffles = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as cleanup:
+        if spark.conf.get(release_shuffles) != "true":
+            spark.conf.set(release_shuffles, "true")
+            cleanup.callback(spark.conf.set, release_shuffles, "false")
+        folder = cleanup.enter_context(storage.temporary_folder(spark, shared_folder(spark)))
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 
