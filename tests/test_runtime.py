@@ -63,6 +63,26 @@ def test_scratch_tables_are_gone_after_their_block_even_if_it_fails(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, numbers = set(shared.iterdir()), spark.range(3)
+    with runtime.scratch_passes(spark) as advance:
+        for _ in range(3):
+            numbers = advance(numbers.selectExpr("id + 1 AS id"))
+            assert len(set(shared.iterdir()) - before) == 1
+        assert sorted(numbers.collect()) == [(3,), (4,), (5,)]
+    assert set(shared.iterdir()) == before
+
+
+def test_steps_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with runtime.scratch_steps(spark):
+        with runtime.scratch_steps(spark):
+            pass
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_parallel_actions_keep_their_order_and_all_finish_before_an_error_is_raised(spark):
     assert runtime.in_parallel(spark, [spark.range(n).count for n in range(4)]) == [0, 1, 2, 3]
     done = []

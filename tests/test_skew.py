@@ -54,7 +54,7 @@ def test_a_salted_join_spreads_the_copies_of_both_sides_and_loses_none(spark):
         return spark.range(0, 300_000, numPartitions=3).selectExpr(f"{key} AS key", f"{key} + 1 AS {name}")
 
     left, right = side(100_001, "ours"), side(100_002, "theirs")
-    assert salting.hot_keys([left, right], "key") == [[100_001], [100_002]]
+    assert [list(hot) for hot in salting.hot_keys([left, right], "key")] == [[100_001], [100_002]]
     with session_settings(spark, {**MINIATURE_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
         salted = salting.salted_join(left, right, "key").withColumn("task", F.spark_partition_id())
         joined = salted.toArrow()
@@ -63,6 +63,14 @@ def test_a_salted_join_spreads_the_copies_of_both_sides_and_loses_none(spark):
     assert re.search(r"Sort \[key#\w+ ASC NULLS FIRST, ours#", physical_plan(salted))
 
 
+def test_every_key_above_a_fair_share_is_salted_by_its_size(spark):
+    rows = spark.range(24_000_000).selectExpr("if(id % 3 = 0, -1, id div 3 % 150) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        (salts,) = salting.hot_keys([rows], "key")
+    assert len(salts) == 151
+    assert salts.pop(-1) > 40 * max(salts.values())
+
+
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 @pytest.mark.parametrize("tie_breaker", [None, "id"])
 def test_earlier_rows_are_found_across_slices(points, table, slice_width, tie_breaker):

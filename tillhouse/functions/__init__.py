@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,11 @@ def as_column(column: Column | str) -> Column:
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it comes from a file's header and holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Join conditions by OR, as a balanced tree so that thousands of them don't exhaust the optimizer's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])

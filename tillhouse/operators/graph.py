@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.runtime import materialized
+from tillhouse.runtime import materialized, scratch_passes
 
 _STEPS_PER_CHECK = 5
 
@@ -21,14 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Todor, 2020): every node merges toward its neighbour with the lowest hash. That removes a constant share of the
     nodes per pass whatever the graph's shape, so a chain of n nodes takes about log n passes, not n.
     """
-    edges = materialized(links.toDF("a", "b"), "edges")
     passes = []
-    while True:
-        parents = materialized(_parents(edges, seed=len(passes)), "parents")
-        passes.append(parents)
-        edges = materialized(_contracted(edges, parents), "edges")
-        if edges.isEmpty():
-            break
+    with scratch_passes(links.sparkSession) as advance:
+        edges = advance(links.toDF("a", "b"))
+        while not passes or not edges.isEmpty():
+            passes.append(materialized(_parents(edges, seed=len(passes)), "parents"))
+            edges = advance(_contracted(edges, passes[-1]))
 
     roots = passes.pop()
     for parents in reversed(passes):
@@ -57,12 +55,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005,
     guess = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     scores = nodes.select("node", guess.alias("score")).withColumn("previous", F.col("score"))
     weights = _chebyshev_weights(damping)
-    for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        for weight in islice(weights, _STEPS_PER_CHECK):
-            scores = _rank_step(arcs, scores, damping, weight)
-        scores = materialized(scores, "scores")
-        if scores.where(F.col("previous_miss") > tolerance * (1 - damping)).isEmpty():
-            return nodes.join(scores, "node").select("name", "degree", "previous").toDF("node", "degree", "score")
+    with scratch_passes(links.sparkSession) as advance:
+        for _ in range(0, max_steps, _STEPS_PER_CHECK):
+            for weight in islice(weights, _STEPS_PER_CHECK):
+                scores = _rank_step(arcs, scores, damping, weight)
+            scores = advance(scores)
+            if scores.where(F.col("previous_miss") > tolerance * (1 - damping)).isEmpty():
+                settled = nodes.join(scores, "node").select("name", "degree", "previous")
+                return materialized(settled.toDF("node", "degree", "score"), "scores")
     raise RuntimeError(f"Scores didn't settle within {max_steps} steps.")
 
 

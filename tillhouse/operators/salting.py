@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import fits_broadcast
@@ -17,18 +17,21 @@ from tillhouse.runtime import fits_broadcast
 # The share of rows in which hot keys are looked for. It decides how a join is spread, never what it returns.
 _PROBED_SHARE = 0.001
 
-# A key is hot from about this many rows. Only the hottest are salted; each of the others holds under 1% of the rows.
+# A key is hot if it has more rows than a task's fair share, and at least about this many.
 _HOT_ROWS = 20_000
-_HOTTEST = 100
+
+# Salts land on tasks at random, so each gets only this part of a fair share.
+_SALTS_PER_SHARE = 4
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, origins: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """Join on ``key``, spreading the rows of either side's hot keys over all tasks and repeating their partners.
+    """Join on ``key``, spreading the rows of either side's hot keys over many tasks and repeating their partners.
 
     Where the sides are costly to compute, ``origins`` names the tables that their keys come from, to be probed
-    instead. Nothing is probed if one side is small enough to broadcast, or is a stream, whose batches are bounded.
+    instead. Nothing is probed if one side is small enough to broadcast. A stream can't be probed, and so isn't salted;
+    the streaming jobs call this for each micro-batch.
     """
     if left.isStreaming or right.isStreaming or fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, key)
@@ -43,19 +46,41 @@ def salted_join(
     return left.join(right, [key, *salts]).drop(*salts)
 
 
-def hot_keys(tables: Sequence[DataFrame], key: str) -> list[list]:
-    """For each table, the few values of ``key`` that appear to have very many rows. One job probes all tables."""
+def rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``columns`` together, but spread a hot group over as many tasks as its rows call for."""
+    keyed = rows.withColumn("_group", F.xxhash64(*columns))
+    (hot,) = hot_keys([keyed], "_group")
+    if not hot:
+        return rows.hint("rebalance", *columns)
+    return _dealt(keyed, "_group", hot, "_salt").hint("rebalance", "_group", "_salt").drop("_group", "_salt")
+
+
+def hot_keys(tables: Sequence[DataFrame], key: str) -> list[dict]:
+    """For each table, its hot values of ``key``, each with the number of salts that it needs.
+
+    A table can't have more of them than there are shuffle partitions. One query probes all tables.
+    """
     keys = reduce(DataFrame.union, [rows.select(F.lit(n).alias("table"), key) for n, rows in enumerate(tables)])
     counts = keys.dropna().sample(_PROBED_SHARE, seed=0).groupBy("table", key).count()
-    hottest = counts.where(F.col("count") >= _HOT_ROWS * _PROBED_SHARE).orderBy(F.desc("count")).take(_HOTTEST)
-    return [[row[key] for row in hottest if row["table"] == n] for n in range(len(tables))]
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = counts.agg(F.array([F.sum(F.when(F.col("table") == n, F.col("count"))) for n in range(len(tables))]))
+    shares = F.col("count") * tasks / totals.scalar()[F.col("table")]
+    is_hot = (shares > 1) & (F.col("count") >= _HOT_ROWS * _PROBED_SHARE)
+    hot = counts.where(is_hot).select("table", key, F.ceil(shares * _SALTS_PER_SHARE)).collect()
+    return [{value: salts for table, value, salts in hot if table == n} for n in range(len(tables))]
 
 
-def _salted(crowded: DataFrame, partners: DataFrame, key: str, hot: list, salt: str) -> tuple[DataFrame, DataFrame]:
+def _salted(crowded: DataFrame, partners: DataFrame, key: str, hot: dict, salt: str) -> tuple[DataFrame, DataFrame]:
+    every_salt = F.explode(F.sequence(F.lit(0), _salt_count(key, hot) - 1))
+    return _dealt(crowded, key, hot, salt), partners.withColumn(salt, every_salt)
+
+
+def _dealt(rows: DataFrame, key: str, hot: dict, salt: str) -> DataFrame:
     """Only its position tells a row from its copies. Sorting first gives a retried task the same salts again."""
-    salt_count = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts_of_key = F.when(F.col(key).isin(hot), salt_count).otherwise(1)
-    return (
-        crowded.sortWithinPartitions(crowded.columns).withColumn(salt, F.monotonically_increasing_id() % salts_of_key),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts_of_key - 1))),
-    )
+    in_fixed_order = rows.sortWithinPartitions(rows.columns)
+    return in_fixed_order.withColumn(salt, F.monotonically_increasing_id() % _salt_count(key, hot))
+
+
+def _salt_count(key: str, hot: dict) -> Column:
+    counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(F.col(key).isin(list(hot)), counts[F.col(key)]).otherwise(1)

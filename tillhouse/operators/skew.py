@@ -181,5 +181,25 @@ def pairs_in_blocks(rows: DataFrame, keys: Sequence[str], member: str, size: str
     return paired.where(F.col("low")[member] < F.col("high")[member]).select(*keys, "low", "high")
 
 
+def joined_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """Like ``pairs_in_blocks``, for the pairs of a ``left`` and a ``right`` row. Rows on one side must differ."""
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias(f"_{side}_blocks"))
+
+    sizes = blocks(left, "left").join(blocks(right, "right"), list(keys))
+
+    def placed(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return lookup(rows.select(*keys, F.struct("*").alias(side)), sizes, keys).select(
+            *keys,
+            side,
+            F.pmod(F.xxhash64(side), f"_{side}_blocks").alias(f"_{side}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)).alias(f"_{other}_block"),
+        )
+
+    paired = placed(left, "left", "right").join(placed(right, "right", "left"), [*keys, "_left_block", "_right_block"])
+    return paired.select(*keys, "left", "right")
+
+
 def _add(first: Column, second: Column) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)

@@ -6,15 +6,12 @@ null for an acceptable input and otherwise names the first fault found.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import TEXT, Dataset, extended
+from tillhouse.functions import any_of
 from tillhouse.functions.parsing import evaluated_once, parse_field
 from tillhouse.sources.files import CSV_DIALECT, as_text, is_header
 from tillhouse.sources.messages import field_value, parse_object, wire_schema
@@ -65,15 +62,11 @@ def _typed_columns(dataset: Dataset) -> StructType:
 
 def _text_if_incomplete(message: Column, columns: StructType) -> Column:
     """Read ``columns`` again as text, but only if the typed record lacks one of them."""
-    incomplete = _any(F.col("record")[name].isNull() for name in columns.fieldNames())
+    incomplete = any_of([F.col("record")[name].isNull() for name in columns.fieldNames()])
     return F.when(incomplete, parse_object(message, as_text(columns)))
 
 
 def _content_fault(dataset: Dataset) -> Column:
     fields, record = F.col("fields"), F.col("record")
-    lost = _any(fields[name].isNotNull() & record[name].isNull() for name in _typed_columns(dataset).fieldNames())
-    return F.when(lost, "bad_value").when(_any(record[name].isNull() for name in dataset.key), "missing_key")
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    lost = any_of([fields[name].isNotNull() & record[name].isNull() for name in _typed_columns(dataset).fieldNames()])
+    return F.when(lost, "bad_value").when(any_of([record[name].isNull() for name in dataset.key]), "missing_key")

@@ -84,20 +84,22 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[Mapping[Key, DataFrame]], dict[Key, DataFrame]]]:
-    """Provide a function that materializes several tables side by side, for use within the block only."""
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that materializes a table, for use within the block only."""
     with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
-        def store(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
-            writes = [partial(_stored, rows, f"{folder}/{uuid.uuid4().hex}") for rows in tables.values()]
-            return dict(zip(tables, in_parallel(spark, writes)))
 
-        yield store
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[Mapping[Key, DataFrame]], dict[Key, DataFrame]]]:
+    """Like ``scratch_space``, for several tables side by side."""
+    with scratch_space(spark) as store:
+        yield lambda tables: dict(zip(tables, in_parallel(spark, [partial(store, rows) for rows in tables.values()])))
 
 
 @contextmanager
 def scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Provide a function that materializes one step of a long job, for use within the block only.
+    """Like ``scratch_space``, for the steps of a job with large shuffles.
 
     Spark would keep each step's shuffle files until its next garbage collection. Within the block it releases them
     as soon as the step is stored, so the job needs the disk space of its largest step, not that of all of them.
@@ -107,8 +109,19 @@ def scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         if spark.conf.get(release_shuffles) != "true":
             spark.conf.set(release_shuffles, "true")
             cleanup.callback(spark.conf.set, release_shuffles, "false")
-        folder = cleanup.enter_context(storage.temporary_folder(spark, shared_folder(spark)))
-        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield cleanup.enter_context(scratch_space(spark))
+
+
+@contextmanager
+def scratch_passes(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``scratch_space``, for a loop: storing a pass releases the one before it."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(scratch_space(spark))(rows)
+
+        yield advance
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

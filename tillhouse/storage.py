@@ -90,10 +90,31 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the file exists."""
+    """Create a small file, which no reader sees half written. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    _rename(file_system, draft, location)
+
+
+def publish_files(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the data files of a finished write into ``folder``, keeping their subfolders. Safe to repeat."""
+    for name in child_names(spark, staged):
+        if name.startswith(("_", ".")):
+            continue
+        if is_folder(spark, f"{staged}/{name}"):
+            make_folder(spark, f"{folder}/{name}")
+            publish_files(spark, f"{staged}/{name}", f"{folder}/{name}")
+        else:
+            _rename(*_locate(spark, f"{staged}/{name}"), _locate(spark, f"{folder}/{name}")[1])
+
+
+def _rename(file_system, source, destination) -> None:
+    if not file_system.rename(source, destination):
+        raise OSError(f"Can't move {source} to {destination}.")
