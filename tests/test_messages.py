@@ -66,6 +66,7 @@ def test_a_text_column_takes_any_value_as_json_text(spark):
 def test_anything_but_one_whole_object_is_malformed(spark):
     whole = '{"order_id":"a","order_item_id":"7","source":{"tags":[1,2]},"price":1.5}'
     others = [None, "null", "7", f"[{whole}]", f"{whole} x", f"{whole},{whole}", whole * 2, "{'order_id':'a'}"]
+    others += [f"{whole}]", f"{whole}\n] junk", f"{whole}],[{whole}", '{"order_id":"\\q"}']
     log = log_of(spark, ITEMS, [whole[:length] for length in range(len(whole))] + others)
     assert set(rows_of(decode(log, ITEMS.schema))) == {(None,) * 7}
     assert set(rows_of(check_messages(log, ITEMS), "reason")) == {("malformed",)}
@@ -100,6 +101,18 @@ def test_drift_counts_the_last_value_of_a_repeated_name(spark):
     ]
 
 
+def test_drift_tells_strings_from_what_they_spell_and_ignores_nested_names(spark):
+    spelled = {"a": "7", "b": "true", "c": '{"x": [1]}]', "d": "", 'e":': '\\"' * 20_000}
+    log = log_of(spark, ITEMS, [spelled, '{"source":{"k":1,"k":2},"tags" : [{"b":"]"}],"n":-1e999,"ok":false}'])
+    assert dict(rows_of(topic_health.schema_drift(log), "field_name", "json_type")) == {
+        **dict.fromkeys(spelled, "string"),
+        "source": "object",
+        "tags": "array",
+        "n": "number",
+        "ok": "boolean",
+    }
+
+
 def test_lateness_is_the_same_however_partitions_are_cut(spark, small_shop):
     log = read_message_log(spark, small_shop)
     assert_same_rows(topic_health.lateness(log, offsets_per_task=3), topic_health.lateness(log))

@@ -7,16 +7,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+from pyspark.sql.types import MapType, StructField
 
-from tillhouse.datasets import DATASETS, TEXT, Dataset
+from tillhouse.datasets import DATASETS, DOUBLE, INT, TEXT, Dataset
+from tillhouse.functions.money import total_amount
 from tillhouse.functions.parsing import evaluated_once
 from tillhouse.functions.times import DAY, HOUR, SECOND
 from tillhouse.operators.skew import with_earlier
-from tillhouse.sources.messages import messages_of, parse_object
+from tillhouse.sources.messages import messages_of, parse_object, records_of
 
-# The start of Spark's name for a variant's type, and the JSON type that it stands for. All others are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+# How a value's JSON text begins, once strings are emptied, and the type that it then has. All others are numbers.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+
+# Matches a name, as group 1, or a string value, whose opening quote is group 2.
+_NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+"'
 
 
 def schema_drift(log: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -24,7 +28,9 @@ def schema_drift(log: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Data
 
     Only complete JSON objects are looked at. Where one repeats a name, its last value counts.
     """
-    fields = parse_object(F.col("msg_value"), MapType(TEXT, VariantType()))
+    text, as_texts = F.col("msg_value"), MapType(TEXT, TEXT)
+    with_empty_strings = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$2")
+    fields = F.when(parse_object(text, as_texts).isNotNull(), parse_object(with_empty_strings, as_texts))
     entries = (
         log.select("topic", "msg_timestamp", evaluated_once(fields).alias("fields"))
         .withColumn("names_from_end", F.reverse(F.map_keys("fields")))
@@ -36,8 +42,7 @@ def schema_drift(log: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Data
     ]
     return (
         entries.where(F.col("at") == last_mention)
-        .withColumn("spark_type", F.schema_of_variant("value"))
-        .groupBy("topic", "field_name", _json_type(F.col("spark_type")).alias("json_type"))
+        .groupBy("topic", "field_name", _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.coalesce(*declared, F.lit(False)).alias("declared"),
             F.count("*").alias("message_count"),
@@ -66,6 +71,30 @@ def field_presence(log: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     return reduce(DataFrame.unionByName, map(count, datasets))
 
 
+def field_profile(log: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Per topic and declared column: the messages, their decoded values, the different ones, and a number's total."""
+
+    def profile(dataset: Dataset) -> DataFrame:
+        def total(field: StructField) -> Column:
+            is_number = field.dataType in (INT, DOUBLE)
+            return total_amount(F.col(field.name).cast(DOUBLE)) if is_number else F.lit(None).cast(DOUBLE)
+
+        per_field = [
+            F.struct(
+                F.lit(dataset.name).alias("topic"),
+                F.lit(field.name).alias("field_name"),
+                F.count("*").alias("message_count"),
+                F.count(field.name).alias("present_count"),
+                F.count_distinct(field.name).alias("distinct_count"),
+                total(field).alias("value_total"),
+            )
+            for field in dataset.schema
+        ]
+        return records_of(log, dataset).agg(F.array(per_field).alias("fields")).select(F.inline("fields"))
+
+    return reduce(DataFrame.unionByName, map(profile, datasets))
+
+
 def lateness(log: DataFrame, offsets_per_task: int = 100_000) -> DataFrame:
     """Measure per topic partition how far messages lag behind the newest one that arrived before them.
 
@@ -85,6 +114,6 @@ def lateness(log: DataFrame, offsets_per_task: int = 100_000) -> DataFrame:
     )
 
 
-def _json_type(spark_type: Column) -> Column:
-    named = [F.when(spark_type.startswith(prefix), name) for prefix, name in _JSON_TYPES.items()]
-    return F.coalesce(*named, F.lit("number"))
+def _json_type(text: Column) -> Column:
+    named = [F.when(F.substring(text, 1, 1) == start, name) for start, name in _JSON_TYPES.items()]
+    return F.coalesce(F.when(text.isNull(), "null"), *named, F.lit("number"))

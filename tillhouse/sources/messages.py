@@ -16,6 +16,9 @@ LOG_SCHEMA = schema_of(topic=TEXT, partition_no=INT, msg_offset=BIGINT, msg_time
 # The columns that identify a message within its topic.
 POSITION = ("partition_no", "msg_offset")
 
+# Of two messages about one record, the one that is greater in these columns is the later.
+VERSION = schema_of(msg_timestamp=TIME, partition_no=INT, msg_offset=BIGINT)
+
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
     "timeZone": "UTC",
@@ -39,9 +42,12 @@ def parse_object(text: Column, data_type: DataType) -> Column:
     """Parse text that is exactly one JSON object into a struct or map. Anything else gives null.
 
     ``from_json`` stops at the first closing brace. Reading the text as the only element of an array makes it
-    notice what follows, in the same pass.
+    notice what follows, in the same pass. Only a text that could close that array early is checked a second time.
     """
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(data_type), _READ_OPTIONS)
+    may_close_array = text.contains("]") & text.rlike(r"\}\s*\]")
+    is_one_value = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    array = F.when(~may_close_array | is_one_value, F.concat(F.lit("["), text, F.lit("]")))
+    objects = F.from_json(array, ArrayType(data_type), _READ_OPTIONS)
     return F.get(F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
@@ -77,3 +83,15 @@ def messages_of(log: DataFrame, *topics: str) -> DataFrame:
 def records_of(log: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """Decode the messages of a data set's topic from a log that may hold other topics too."""
     return decode(messages_of(log, dataset.name), dataset.schema, keep)
+
+
+def versions_of(log: DataFrame, dataset: Dataset) -> DataFrame:
+    """The data set's messages that have a whole key, decoded, each with its ``version``."""
+    records = records_of(log, dataset, keep=VERSION.fieldNames()).dropna(subset=list(dataset.key))
+    return records.select(*dataset.columns, F.struct(VERSION.fieldNames()).alias("version"))
+
+
+def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``version`` of each key."""
+    details = F.struct([name for name in versions.columns if name not in key])
+    return versions.groupBy(*key).agg(F.max_by(details, "version").alias("latest")).select(*key, "latest.*")
