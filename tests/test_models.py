@@ -26,6 +26,7 @@ from tillhouse.datasets import (
     SELLERS,
 )
 from tillhouse.models import before
+from tillhouse.models.delivery_promise import delivery_promise_days
 from tillhouse.models.delivery_risk import late_delivery_risk
 from tillhouse.models.lifetime_value import lifetime_value_forecast
 from tillhouse.models.payment_anomalies import payment_anomaly_scores
@@ -85,19 +86,53 @@ def test_delivery_risk_scores_every_later_order(spark, odd_shop):
     assert all(0 <= probability <= 1 for probability in result["late_probability"].to_pylist())
 
 
-def test_delivery_risk_ignores_what_happens_after_the_cutoff(spark, small_shop):
+@pytest.mark.parametrize(
+    ("model", "prediction"), [(late_delivery_risk, "late_probability"), (delivery_promise_days, "promised_days")]
+)
+def test_delivery_models_ignore_what_happens_after_the_cutoff(spark, small_shop, model, prediction):
     orders, *others = read_tables(spark, small_shop, ORDERS, ITEMS, CUSTOMERS, SELLERS, PRODUCTS)
     postponed = {
         name: F.when(before(name, CUTOFF), F.col(name)).otherwise(F.col(name) + F.lit(timedelta(days=40)))
         for name in (HANDED_OVER, DELIVERED)
     }
     original, changed = (
-        dict(rows_of(late_delivery_risk(variant, *others, CUTOFF), "order_id", "late_probability"))
+        dict(rows_of(model(variant, *others, CUTOFF), "order_id", prediction))
         for variant in (orders, orders.withColumns(postponed))
     )
     assert changed == pytest.approx(original)
 
 
+def test_promises_hold_for_nine_in_ten_and_beat_any_constant(spark, medium_shop):
+    result = predictions.delivery_promise_days(spark, medium_shop).toPandas().dropna()
+    actual = result.actual_days
+
+    def cost(promise):
+        return (9 * np.maximum(actual - promise, 0) + np.maximum(promise - actual, 0)).mean()
+
+    assert (result.expected_days - actual).abs().mean() < 0.8 * (actual.median() - actual).abs().mean()
+    assert (actual <= result.promised_days).mean() == pytest.approx(0.9, abs=0.04)
+    assert cost(result.promised_days) < 0.85 * min(map(cost, range(100)))
+
+
+def test_every_later_order_gets_a_promise(spark, odd_shop):
+    result = predictions.delivery_promise_days(spark, odd_shop).toArrow()
+    expected = """
+    SELECT order_id, (order_delivered_customer_date::DATE - purchased::DATE)::INT AS actual_days
+    FROM dated WHERE purchased >= '2024-10-01'
+    """
+    assert_same_rows(result.select(["order_id", "actual_days"]), cleaned(odd_shop, expected))
+    assert all(0 <= usual <= promised < np.inf for usual, promised in rows_of(result, "expected_days", "promised_days"))
+
+
+def test_sales_older_than_half_a_year_move_the_forecast(spark, small_shop):
+    orders, *others = read_tables(spark, small_shop, ORDERS, ITEMS, PRODUCTS)
+    with_all, with_recent = (
+        category_sales_forecast(variant, *others, CUTOFF).agg(F.sum("predicted_sales")).first()[0]
+        for variant in (orders, orders.where(~before(PURCHASED, CUTOFF - timedelta(weeks=26))))
+    )
+    assert with_all != pytest.approx(with_recent, rel=1e-3)
+
+
 def test_the_sales_forecast_beats_repeating_the_last_week(spark, large_shop):
     sales = defaultdict(float, {row[:2]: row[2] or 0 for row in rows_of(cleaned(large_shop, DAILY_SALES))})
     error = naive_error = 0

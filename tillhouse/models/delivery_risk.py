@@ -6,54 +6,41 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
-from tillhouse.functions.times import DAY, days_late, micros_between
+from tillhouse.datasets import ESTIMATED, PURCHASED
+from tillhouse.functions.times import days_late
 from tillhouse.models import before, feature_vector
-from tillhouse.operators import facts
-from tillhouse.operators.skew import lookup
-from tillhouse.runtime import materialized
-
-# Track records: for each, the duration that it averages and what it is kept for.
-_TRACK_RECORDS = {
-    "seller_pace": ("handover", ["seller_id"]),
-    "lane_pace": ("transit", ["seller_state", "customer_state"]),
-}
-
-# A track record starts as this many shipments of average pace, so that a few odd ones don't define it.
-_PRIOR_SHIPMENTS = 2
-
-# Orders due this close to the cutoff are left out of the fit: their late ones are mostly still under way.
-_SETTLING_TIME = timedelta(days=14)
+from tillhouse.models.shipments import FEATURES, log_days, order_features
 
 
 def late_delivery_risk(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame, cutoff: date
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    *,
+    settling_time: timedelta | None = timedelta(days=14),
 ) -> DataFrame:
     """``order_id, late_probability, was_late`` for the valid orders with an estimate, purchased from ``cutoff`` on.
 
     A logistic regression weighs the time promised against the order's weight, its number of sellers, and the track
-    records of its slowest seller and route. It learns from the orders purchased and delivered before the cutoff.
+    records of its slowest seller and route. It learns from all orders purchased and delivered before the cutoff.
+
+    Of the orders due within ``settling_time`` of the cutoff, the late ones are mostly still under way, so the
+    delivered ones look too punctual. They stay in the fit, with a feature of their own that absorbs this bias and is
+    off in predictions. ``None`` treats them like all others.
     """
-    is_history = F.coalesce(before(PURCHASED, cutoff) & before(DELIVERED, cutoff), F.lit(False))
-    relevant = orders.where(F.col(ESTIMATED).isNotNull() & (is_history | ~before(PURCHASED, cutoff)))
-    cases = facts.dated_orders(
-        relevant,
-        "customer_id",
-        is_history.alias("is_history"),
-        before(ESTIMATED, cutoff - _SETTLING_TIME).alias("is_settled"),
-        (days_late() > 0).alias("was_late"),
-        _log_days(PURCHASED, ESTIMATED).alias("promised"),
-        F.when(is_history, _log_days(PURCHASED, HANDED_OVER)).alias("handover"),
-        F.when(is_history, _log_days(HANDED_OVER, DELIVERED)).alias("transit"),
-    )
-    located = facts.with_customer(cases, customers, "customer_state")
-    shipments = materialized(_shipments(located, items, sellers, products), "shipments")
-    examples = materialized(_examples(shipments), "examples")
+    is_unsettled = ~before(ESTIMATED, cutoff - settling_time) if settling_time else F.lit(False)
+    details = {"was_late": days_late() > 0, "promised": log_days(PURCHASED, ESTIMATED), "is_unsettled": is_unsettled}
+    known_facts = order_features(orders.dropna(subset=ESTIMATED), items, customers, sellers, products, cutoff, details)
+    features = feature_vector(F.col("promised"), F.col("is_history") & F.col("is_unsettled"), *map(F.col, FEATURES))
+    examples = known_facts.withColumn("features", features)
 
-    training = examples.where("is_history AND is_settled").withColumn("label", F.col("was_late").cast("double"))
+    training = examples.where("is_history").withColumn("label", F.col("was_late").cast("double"))
     upcoming = examples.where(~F.col("is_history"))
     known, late = training.agg(F.count("*"), F.count_if("was_late")).first()
     if 0 < late < known:
@@ -62,56 +49,3 @@ def late_delivery_risk(
     else:
         probability = F.lit((late + 1) / (known + 2))
     return upcoming.select("order_id", probability.alias("late_probability"), "was_late")
-
-
-def _shipments(cases: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order and seller, or a single one for an order without items."""
-    parcels = (
-        facts.distinct_items(items, "seller_id", "product_id")
-        .join(products.select("product_id", "product_weight_g").distinct(), "product_id", "left")
-        .groupBy("order_id", "seller_id")
-        .agg(F.sum("product_weight_g").alias("grams"))
-    )
-    parcels = materialized(parcels.join(facts.seller_states(sellers), "seller_id", "left"), "parcels")
-    loads = parcels.groupBy("order_id").agg(F.count("*").alias("sellers"), F.sum("grams").alias("order_grams"))
-    loaded = cases.join(loads, "order_id", "left")
-    shipped = lookup(parcels.drop("grams"), loaded, ["order_id"])
-    return shipped.unionByName(loaded.where(F.col("sellers").isNull()), allowMissingColumns=True)
-
-
-def _examples(shipments: DataFrame) -> DataFrame:
-    """One row per order with its ``features``."""
-    rated = shipments
-    for name, (duration, keys) in _TRACK_RECORDS.items():
-        rated = _with_track_record(rated, shipments, name, duration, keys)
-    features = feature_vector(
-        F.max("promised"),
-        F.log(F.max("sellers")),
-        F.log1p(F.greatest(F.max("order_grams"), F.lit(0)) / 1000),
-        F.bool_and(F.col("seller_state") == F.col("customer_state")),
-        *map(F.max, _TRACK_RECORDS),
-    )
-    return rated.groupBy("order_id", "is_history", "is_settled", "was_late").agg(features.alias("features"))
-
-
-def _with_track_record(rows: DataFrame, shipments: DataFrame, name: str, duration: str, keys: list[str]) -> DataFrame:
-    """Add how much slower than average the other past shipments with the same keys were.
-
-    A row's own duration is left out, or the model would learn to trust records that contain the answer. An order is
-    as slow as its slowest seller, so one with several says little about each and gets less weight.
-    """
-    weight = F.when(F.col(duration).isNotNull(), F.pow("sellers", -2))
-    weighted = weight * F.col(duration)
-    records = materialized(
-        shipments.groupBy(keys).agg(F.sum(weight).alias("weight"), F.sum(weighted).alias("weighted")), name
-    )
-    average = records.agg(F.sum("weighted") / F.sum("weight")).scalar()
-    others = F.col("weight") - F.zeroifnull(weight)
-    excess = F.col("weighted") - F.zeroifnull(weighted) - others * average
-    pace = F.zeroifnull(excess / (others + _PRIOR_SHIPMENTS))
-    return lookup(rows, records, keys).withColumn(name, pace).drop("weight", "weighted")
-
-
-def _log_days(start: str, end: str) -> Column:
-    days = micros_between(start, end) / DAY
-    return F.log1p(F.when(days >= 0, days))

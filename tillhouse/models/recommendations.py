@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import PERSON, PURCHASED
 from tillhouse.models import before
 from tillhouse.operators import co_purchase, facts
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import first_rows, lookup
 from tillhouse.runtime import materialized
 
 # A product's suggestions are weighed as if it were in this many more baskets, so rare products suggest weakly.
@@ -31,7 +31,7 @@ def product_recommendations(
     owned = materialized(history.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
     suggestions = materialized(_suggestions(history, owned), "suggestions")
 
-    # A short head of each source settles nearly everyone. The others get longer heads, and in the end everything.
+    # A short head of each source settles nearly everyone. The others get longer ones, and last a length of their own.
     settled = []
     for depth in (2 * count, 100 * count, None):
         best = materialized(_best_within(owned, suggestions, depth, count), "recommendations")
@@ -60,7 +60,7 @@ def _best_within(owned: DataFrame, suggestions: DataFrame, depth: int | None, co
     The last one read is the source's frontier: it stands for all unread ones, none of which is better, and stays in
     the race even if the person owns it. A top without a frontier is final (Fagin, Lotem and Naor, 2001).
     """
-    offers = _all_offers(owned, suggestions) if depth is None else _leading_offers(owned, suggestions, depth)
+    offers = _leading_offers(owned, suggestions, depth) if depth else _sufficient_offers(owned, suggestions, count)
     vetoes = owned.withColumn("is_frontier", F.lit(False))
     scored = (
         offers.unionByName(vetoes, allowMissingColumns=True)
@@ -80,10 +80,19 @@ def _leading_offers(owned: DataFrame, suggestions: DataFrame, depth: int) -> Dat
     return from_products.select(PERSON, *offer).unionByName(from_shop)
 
 
-def _all_offers(owned: DataFrame, suggestions: DataFrame) -> DataFrame:
-    sources = owned.select(PERSON, F.explode(F.array("product_id", F.lit(None))).alias("source")).distinct()
-    offers = lookup(suggestions, materialized(sources, "sources"), ["source"])
-    return offers.select(PERSON, "product_id", "score", F.lit(False).alias("is_frontier"))
+def _sufficient_offers(owned: DataFrame, suggestions: DataFrame, count: int) -> DataFrame:
+    """Each source's first suggestions, as many as a person owns products and ``count`` more.
+
+    At least ``count`` of those are new to the person, so no later one can reach their top.
+    """
+    depths = materialized(owned.groupBy(PERSON).agg((F.count("*") + count).alias("depth")), "depths")
+    deepest = depths.agg(F.max("depth")).first()[0]
+    best_sellers = first_rows(suggestions.where(F.col("source").isNull()), [F.desc("score"), "product_id"], deepest)
+    from_shop = depths.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(best_sellers, "rank")
+    heads = _best(suggestions.dropna(subset="source"), "source", deepest)
+    sources = lookup(owned.withColumnRenamed("product_id", "source"), depths, [PERSON])
+    from_products = sources.join(heads, "source").where(F.col("rank") <= F.col("depth"))
+    return from_products.unionByName(from_shop).select(PERSON, "product_id", "score", F.lit(False).alias("is_frontier"))
 
 
 def _best(scored: DataFrame, key: str, count: int) -> DataFrame:

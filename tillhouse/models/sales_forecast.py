@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,23 +15,29 @@ from tillhouse.operators import facts
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized
 
-# The weeks from which the shop's trend and weekly rhythm are learned.
-_TREND_WEEKS = 26
-
-# A day above this multiple of its week's median is taken for a sale day, and counts only up to there.
-_SALE_DAY_FACTOR = 2
+TREND_HALF_LIFE = timedelta(weeks=26)
+SALE_DAY_FACTOR = 2
 
 # The age in days at which a sale counts half toward its category's share.
 _SHARE_HALF_LIFE = 60
 
 
 def category_sales_forecast(
-    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, days: int = 28
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    days: int = 28,
+    *,
+    half_life: timedelta = TREND_HALF_LIFE,
+    sale_day_factor: float | None = SALE_DAY_FACTOR,
 ) -> DataFrame:
     """``predicted_sales`` and ``actual_sales`` of every category sold before ``cutoff``, for the ``days`` from then.
 
     One category's daily sales are mostly noise, so the forecast works top-down: it projects the whole shop's trend
-    and weekly rhythm, and splits that by the categories' recent shares.
+    and weekly rhythm, and splits that by the categories' recent shares. Every earlier day enters the fit, with a
+    weight that halves each ``half_life``. A day above ``sale_day_factor`` times its week's median is taken for a sale
+    day and counts only up to there; with ``None`` it counts in full.
     """
     order_days = facts.dated_orders(orders, F.datediff(utc_date(PURCHASED), F.lit(cutoff)).alias("day"))
     daily = materialized(
@@ -46,7 +52,7 @@ def category_sales_forecast(
         F.sum(F.col("sales") * F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE)).alias("weight")
     )
     share = F.zeroifnull(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
-    shop_sales = project_daily_totals(_recent_totals(history), days)
+    shop_sales = project_daily_totals(_daily_totals(history), days, half_life, sale_day_factor)
     return (
         weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(shop_sales)).alias("day", "shop_sales"))
         .join(daily, [CATEGORY, "day"], "left")
@@ -59,25 +65,32 @@ def category_sales_forecast(
     )
 
 
-def project_daily_totals(totals: list[float], days: int) -> list[float]:
+def project_daily_totals(
+    totals: list[float],
+    days: int,
+    half_life: timedelta = TREND_HALF_LIFE,
+    sale_day_factor: float | None = SALE_DAY_FACTOR,
+) -> list[float]:
     """Continue whole weeks of daily totals for ``days`` more: a straight trend times a factor per weekday.
 
     Weeks before the first sale are ignored, and fewer than four weeks show no trend.
     """
     weeks = np.array(totals, dtype=float).reshape(-1, 7)
     weeks = weeks[np.cumsum(weeks.sum(axis=1)) > 0]
-    if len(weeks) == 0:
+    numbers = np.arange(-len(weeks), 0)
+    weights = 2.0 ** (numbers * (timedelta(weeks=1) / half_life))
+    if not (weights @ weeks).any():
         return [0.0] * days
-    typical = np.median(weeks, axis=1, keepdims=True)
-    weeks = np.where(typical > 0, np.minimum(weeks, _SALE_DAY_FACTOR * typical), weeks)
-    levels = weeks.mean(axis=1)
-    trend = np.polyfit(np.arange(-len(weeks), 0), levels, deg=1 if len(weeks) >= 4 else 0)
+    if sale_day_factor is not None:
+        typical = np.median(weeks, axis=1, keepdims=True)
+        weeks = np.where(typical > 0, np.minimum(weeks, sale_day_factor * typical), weeks)
+    trend = np.polyfit(numbers, weeks.mean(axis=1), deg=1 if len(weeks) >= 4 else 0, w=np.sqrt(weights))
+    rhythm = weights @ weeks
     week, weekday = np.divmod(np.arange(days), 7)
-    return (np.maximum(np.polyval(trend, week), 0) * weeks.mean(axis=0)[weekday] / levels.mean()).tolist()
+    return (np.maximum(np.polyval(trend, week), 0) * rhythm[weekday] / rhythm.mean()).tolist()
 
 
-def _recent_totals(history: DataFrame) -> list[float]:
-    """The shop's sales on each of the last days before the cutoff: a fixed, small number of values."""
-    first_day = -7 * _TREND_WEEKS
-    totals = dict(history.where(F.col("day") >= first_day).groupBy("day").sum("sales").collect())
-    return [totals.get(day, 0.0) for day in range(first_day, 0)]
+def _daily_totals(history: DataFrame) -> list[float]:
+    """The shop's sales on every day before the cutoff, in whole weeks. The calendar bounds their number."""
+    totals = dict(history.groupBy("day").sum("sales").collect())
+    return [totals.get(day, 0.0) for day in range(min(totals, default=0) // 7 * 7, 0)]

@@ -7,7 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
-from tillhouse.models import clusters, delivery_risk, lifetime_value, payment_anomalies, recommendations, sales_forecast
+from tillhouse.models import (
+    clusters,
+    delivery_promise,
+    delivery_risk,
+    lifetime_value,
+    payment_anomalies,
+    recommendations,
+    sales_forecast,
+)
 from tillhouse.sources.snapshot import read_tables
 
 # Unless told otherwise, forecasts learn from the time before this day and are judged on the time from it.
@@ -25,6 +33,12 @@ def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     return delivery_risk.late_delivery_risk(*tables, cutoff)
 
 
+def delivery_promise_days(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """For each order from the cutoff on, the days that it should take, those to promise, and those that it took."""
+    tables = read_tables(spark, data_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS, PRODUCTS)
+    return delivery_promise.delivery_promise_days(*tables, cutoff)
+
+
 def category_sales_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each category's predicted and actual sales on the 28 days from the cutoff."""
     return sales_forecast.category_sales_forecast(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS), cutoff)
