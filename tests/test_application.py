@@ -14,13 +14,15 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from tillhouse import cli
 from tillhouse.datasets import DATASETS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.jobs import application, quarantine
+from tillhouse.jobs.reconciliation import differences
 from tillhouse.jobs.result_tables import AUDIT_TABLES, RESULT_TABLES, summarize, write_result_tables
 from tillhouse.plans import audits, sql
 from tillhouse.plans.application import CLEAN_RESULT_TABLES_SQL, FILES_TO_RESULT_TABLES_SQL
 from tillhouse.plans.streams import STREAM_RESULT_TABLES_SQL
 from tillhouse.runtime import new_database
 from tillhouse.settings import SettingsError, load_settings
-from tillhouse.sinks.tables import CatalogTarget, FolderTarget
+from tillhouse.sinks.catalogs import CatalogTarget
+from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.brokers import FolderBroker, KafkaBroker
 from tillhouse.sources.export_archive import restore_exports
 from tillhouse.sources.snapshot import read_export_lines, read_message_log, read_shop
@@ -54,15 +56,19 @@ def test_a_second_run_replaces_and_an_appending_run_adds(spark, small_shop, docu
     once = run_sql(small_shop, FILES_TO_RESULT_TABLES_SQL)
     cli.main(["run", path])
     assert_same_rows(application.run(spark, path), once)
-    twice = rows_of(application.run(spark, path, append=True))
+    cli.main(["run", path, "--append", "second"])
+    twice = rows_of(application.run(spark, path, append=True, run_id="second"))
     assert twice == [(name, 2 * rows, 2 * total) for name, rows, total in rows_of(once)]
 
 
 def test_the_steps_run_separately_and_leave_sorted_tables_and_audits(spark, small_shop, document, tmp_path, capsys):
     path = saved(document, tmp_path)
     cli.main(["ingest", path])
-    cli.main(["transform", path, "--clean"])
-    assert "credit_card_dscns" in capsys.readouterr().out
+    cli.main(["transform", path, "--clean", "--payment-reports"])
+    assert "overall_top_transactions" in capsys.readouterr().out
+    cli.main(["reconcile", path, str(tmp_path / "findings"), "--clean", "--payment-reports"])
+    findings = [pq.read_table(folder).num_rows for folder in (tmp_path / "findings").glob("*/v*")]
+    assert findings == [0] * 11
 
     target = load_settings(spark, path).target
     for result in RESULT_TABLES:
@@ -88,6 +94,13 @@ def test_the_stream_command_exports_the_live_tables(spark, small_shop, document,
     assert_same_rows(exported, run_sql(small_shop, STREAM_RESULT_TABLES_SQL))
 
 
+def test_differences_count_repeats_and_compare_nulls_and_cents(spark):
+    stored = spark.sql("VALUES ('a', 0.3D), ('a', 0.3D), (NULL, NULL), ('b', 1D) AS t(name, amount)")
+    expected = spark.sql("VALUES (NULL, NULL), (1.01D, 'b') AS t(amount, name)")
+    found = differences(stored, expected.union(spark.range(5).selectExpr("0.1D + 0.2D", "'a'")))
+    assert rows_of(found) == [("a", 0.3, "missing", 3), ("b", 1, "surplus", 1), ("b", 1.01, "missing", 1)]
+
+
 def test_doubled_inputs_change_no_cleaned_result(spark, small_shop, tmp_path):
     doubled = {dataset: rows.union(rows) for dataset, rows in read_shop(spark, small_shop).items()}
     target = FolderTarget(spark, str(tmp_path))

@@ -32,6 +32,13 @@ def test_publishing_appends_at_rising_offsets(spark, tmp_path):
     assert_same_rows(decode(messages_after(log, after_first), SELLERS.schema), sellers(spark, *"bcdef"))
 
 
+def test_messages_that_no_publisher_noted_still_move_the_position(spark, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path))
+    broker.publish(sellers(spark, "a"), "sellers")
+    broker.mirror(frame(spark, LOG_SCHEMA, [message(SELLERS, 41, "2024-01-01", None, partition=99)]))
+    assert broker.position("sellers")["sellers", 99] == 41
+
+
 def test_failures_are_raised(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         FolderBroker(spark, str(tmp_path)).read("absent")
@@ -73,6 +80,12 @@ def test_kafka_is_read_from_the_earliest_offsets(spark):
     }
 
 
+def test_kafka_can_be_read_from_a_position(spark):
+    position = {("orders", 0): 6, ("orders", 1): -1}
+    options = KafkaBroker(spark, "kafka.example:9092").subscription("orders", after=position)
+    assert options["startingOffsets"] == '{"orders": {"0": 7, "1": 0}}'
+
+
 def test_kafka_records_become_a_message_log(spark):
     schema = schema_of(key=BinaryType(), value=BinaryType(), topic=TEXT, partition=INT, offset=BIGINT, timestamp=TIME)
     record = {"value": "é".encode(), "topic": "orders", "partition": 2, "offset": 7, "timestamp": at("2024-01-01")}

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, session_settings
 from tillhouse.datasets import CUSTOMERS, ORDERS, SELLERS
 from tillhouse.jobs.discovery import load_undeclared
 from tillhouse.runtime import new_database
 from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.export_archive import restore_exports
-from tillhouse.sources.files import read_csv, read_files
+from tillhouse.sources.files import read_csv, read_csv_by_header, read_files
 from tillhouse.sources.inference import open_undeclared
 from tillhouse.sources.snapshot import read_export_lines
 from tillhouse.sources.text_tables import copy_without_header_rows, declare_text_table
@@ -42,6 +42,20 @@ def test_csv_fields_map_by_position_and_fail_alone(spark, tmp_path):
     ]
 
 
+def test_each_file_can_be_read_by_its_own_header(spark, tmp_path):
+    header = '"a, note",seller_state,"seller_id",SELLER_CITY,seller_state'
+    write_csv(tmp_path, ["", header, "x,AA,a,ignored,ZZ", header, ",,,,"], "a b.csv")
+    write_csv(tmp_path / "later", ["\ufeffseller_zip_code,seller_id", "n/a,b,surplus", *["007,c"] * 300])
+    write_csv(tmp_path, [], "empty.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(read_csv_by_header(spark, str(tmp_path), SELLERS.schema)) == [
+            (None, None, None, None),
+            ("a", None, None, "AA"),
+            ("b", None, None, None),
+            *[("c", 7, None, None)] * 300,
+        ]
+
+
 @pytest.mark.parametrize("file_format", ["json", "orc", "parquet"])
 def test_other_formats_are_read_by_name(spark, tmp_path, file_format):
     orders = frame(spark, ORDERS, [{"order_id": "a", "order_approved_at": at("2024-03-05 10:11:12")}])

@@ -6,16 +6,21 @@ import pytest
 
 from tests.awkward_shop import awkward_shop
 from tests.support import assert_same_rows, at, frame, message, rows_of, run_sql, write_data_folder
-from tillhouse.datasets import CUSTOMERS, DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, PURCHASED, SELLERS
+from tillhouse.datasets import CUSTOMERS, ESTIMATED, ITEMS, ORDERS, PAYMENTS, PERSON, PRODUCTS, PURCHASED, SELLERS
+from tillhouse.incremental import Exported
+from tillhouse.incremental.alerts import FraudAlerts, OverdueOrders
 from tillhouse.incremental.category_sales import DailyCategorySales
 from tillhouse.incremental.live_results import LiveResultTables
 from tillhouse.incremental.loads import OffsetLoader
 from tillhouse.incremental.payments import PaymentRanking, PaymentTotals, UnpaidOrders
 from tillhouse.incremental.records import LatestRecords, ProductCatalog
+from tillhouse.jobs.result_tables import WAREHOUSE_TABLES
+from tillhouse.jobs.sales_history import sales_as_of_purchase, versions_table
 from tillhouse.plans import sql
 from tillhouse.plans.application import RULE_STATEMENTS
 from tillhouse.plans.merges import REFRESH_CATEGORY_SALES_SQL, UPSERT_ORDER_STATE_SQL
 from tillhouse.sinks.merging import SummingTable
+from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.messages import LOG_SCHEMA
 from tillhouse.sources.snapshot import read_message_log
 
@@ -140,14 +145,12 @@ def test_category_sales_stay_right_when_loads_are_folded(spark, tmp_path):
 
 
 def test_live_tables_equal_their_rules_after_every_batch_and_a_failure(spark, tmp_path, feed, monkeypatch):
-    live = LiveResultTables(spark, str(tmp_path / "live"))
-    latest = {dataset: sql.latest_records(dataset) for dataset in DATASETS}
-    latest[ORDERS] = f"SELECT * FROM ({latest[ORDERS]}) WHERE {sql.IS_VALID}"
+    live = LiveResultTables(spark, str(tmp_path / "live"), WAREHOUSE_TABLES)
 
     def assert_current():
         data_dir = write_data_folder(tmp_path, {"topic_messages": feed.sent})
         for spec, rows in live.tables().items():
-            assert_same_rows(rows, run_sql(data_dir, sql.over_tables(RULE_STATEMENTS[spec.name], latest)))
+            assert_same_rows(rows, run_sql(data_dir, sql.over_tables(RULE_STATEMENTS[spec.name], sql.LIVE_INPUTS)))
 
     def fail(*_):
         raise ConnectionError("storage went away")
@@ -220,3 +223,65 @@ def test_unpaid_orders_respect_both_ends_of_the_day_and_late_messages(spark, tmp
     alerts.apply(feed.batch("2024-05-01 12:00", payment("delayed"), order("at once")), 2)
     assert rows_of(alerts.read(), "order_id") == [("recent",), ("too early",), ("too late",)]
     assert rows_of(alerts.overdue(), PURCHASED) == [(at("2024-05-01 10:00"),)] * 2
+
+
+def test_an_exported_view_is_a_plain_table_after_every_load(spark, tmp_path, feed):
+    view = Exported(LatestRecords(spark, str(tmp_path / "state"), ORDERS), FolderTarget(spark, str(tmp_path / "out")))
+    for version, status in enumerate(["created", "shipped"], start=1):
+        feed.batch(f"2024-05-0{version}", order("o", status))
+        OffsetLoader(spark, str(tmp_path), view).load(feed.log())
+        plain = spark.read.parquet(str(tmp_path / "out" / "shop_orders" / f"v{version:08d}"))
+        assert rows_of(plain, "order_id", "order_status") == [("o", status)]
+
+
+def test_fraud_alerts_are_raised_and_withdrawn_on_orders_that_no_message_names(spark, tmp_path, feed):
+    alerts = FraudAlerts(spark, str(tmp_path), depth=1)
+
+    def after(batch_id, *records):
+        batch = feed.batch(f"2024-06-0{batch_id + 1}", *records)
+        alerts.apply(batch, batch_id)
+        alerts.apply(batch, batch_id)
+        return rows_of(alerts.read())
+
+    orders = [order("a"), order("b", bought="2024-05-02T10:00:00Z", customer="d"), order("z", bought=None)]
+    accounts = [(CUSTOMERS, {"customer_id": "c", PERSON: "u"}), (CUSTOMERS, {"customer_id": "d", PERSON: "v"})]
+    of_unknown_orders = [payment(str(n), 90 + n) for n in range(6)]
+    opening = after(0, *orders, *accounts, *of_unknown_orders, payment("a", 100), payment("z", 50))
+    assert opening == [("a", "u", 100, True, False)]
+
+    corrections = [payment("a", 1), *(payment(str(n), 1) for n in range(6))]
+    assert after(1, *corrections, (CUSTOMERS, {"customer_id": "d", PERSON: "u"})) == [
+        ("b", "u", 0, False, True),
+        ("z", "u", 50, True, False),
+    ]
+    assert after(2, order("a", "cancelled"), payment("unknown", 51)) == []
+
+
+def test_orders_become_overdue_as_time_passes_and_leave_when_delivered(spark, tmp_path, feed):
+    overdue = OverdueOrders(spark, str(tmp_path))
+
+    def after(batch_id, time, *records):
+        overdue.apply(feed.batch(time, *records), batch_id)
+        return rows_of(overdue.read(), "order_id", "days_overdue", "stage")
+
+    due = {ESTIMATED: "2024-05-10T00:00:00Z"}
+    assert after(0, "2024-05-10 23:59", order("a", **due), order("b", **due, order_approved_at="2024-05-02")) == []
+    assert after(1, "2024-05-11", (ORDERS, "not even JSON")) == [("a", 1, "approval"), ("b", 1, "handover")]
+    assert after(2, "2024-05-14", order("a", "delivered", **due)) == [("b", 4, "handover")]
+    assert after(3, "2024-05-12", order("a", **due)) == [("b", 4, "handover")]
+
+
+def test_a_sale_takes_the_version_in_force_or_else_the_first(spark, tmp_path, feed):
+    feed.batch("2024-05-02", product("p", "first"), product("p", "same time"))
+    feed.batch("2024-05-09", product("p", None))
+    times = ["2024-05-01", "2024-05-02", "2024-05-08T23:59:59.999999Z", "2024-05-09"]
+    for number, time in enumerate(times):
+        feed.batch("2024-06-01", order(str(number), bought=time), item(str(number), 1, "p", 5))
+    target = FolderTarget(spark, str(tmp_path))
+    sales = rows_of(sales_as_of_purchase(feed.log(), target), "order_id", "product_category_name", "seller_city")
+    assert sales == [("0", "first", None), ("1", "same time", None), ("2", "same time", None), ("3", None, None)]
+    assert rows_of(target.read(versions_table(PRODUCTS)), "valid_from", "valid_to", "product_category_name") == [
+        (None, at("2024-05-02"), "first"),
+        (at("2024-05-02"), at("2024-05-09"), "same time"),
+        (at("2024-05-09"), None, None),
+    ]

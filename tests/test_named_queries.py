@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward_shop import awkward_shop
-from tests.support import assert_same_rows, physical_plan, run_sql, write_data_folder
+from tests.events import recorded
+from tests.support import assert_same_rows, run_sql, write_data_folder
 from tillhouse.plans.index import equivalent_sql, named_queries
 
 QUERIES = named_queries()
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 @pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
@@ -24,23 +25,26 @@ def data_dir(request, tmp_path_factory, small_shop):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
-    """The plan and rows of each selected query. Small queries leave most cores idle, so several run at once."""
+def run(request, spark, data_dir, tmp_path_factory):
+    """The rows of each selected query, and a recording of all. Several run at once, since each leaves cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_query]
+    with recorded(spark, tmp_path_factory.mktemp("events") / "log") as recording, ThreadPoolExecutor(4) as pool:
+        outcomes = {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in dict.fromkeys(selected)
+        }
+    return outcomes, recording
 
-    def run(name):
-        result = QUERIES[name](spark, data_dir)
-        return physical_plan(result), result.toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_query]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+def test_no_step_of_any_query_pairs_all_rows_or_calls_python(run):
+    _, recording = run
+    assert [name for name in recording.operators() if any(part in name for part in UNSCALABLE_OPERATORS)] == []
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(outcomes, data_dir, name):
-    plan, rows = outcomes[name].result()
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+def test_query(run, data_dir, name):
+    outcomes, _ = run
+    rows = outcomes[name].result()
     # Estimates and models have no SQL. Their own tests judge them; here they only have to cope with the data.
     if statement := equivalent_sql(QUERIES[name]):
         assert_same_rows(rows, run_sql(data_dir, statement))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_shop
+from tests.events import recorded
 from tests.support import at, frame, message, rows_of, run_sql, write_data_folder
 from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, PURCHASED
 from tillhouse.plans import sql, streams
@@ -96,16 +97,20 @@ def test_an_order_that_comes_again_in_a_later_batch_is_counted_once(inbox, tmp_p
     assert rows_of(job.read()) == [(at("2024-05-01 10:00"), 2)]
 
 
-def test_repeats_pair_across_batches_and_old_state_is_released(inbox, tmp_path, rapid_repeats):
+def test_repeats_pair_across_batches_and_old_purchases_are_not_read_again(spark, inbox, tmp_path, rapid_repeats):
     # The session's clocks go forward within these 24 hours.
     job = rapid_repeats(inbox.stream(), str(tmp_path / "job"), lateness=timedelta(days=3))
     inbox.receive(b="2024-03-10 12:00", c="2024-03-10 12:00:01")
     job.catch_up()
     inbox.receive(a="2024-03-09 12:00", b="2024-03-10 12:00", d="2024-06-01")
-    query = job.start()
-    query.awaitTermination()
+    job.catch_up()
     assert rows_of(job.read()) == [("a", "b", "u", 86400), ("b", "c", "u", 1)]
-    assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 3
+
+    inbox.receive(too_late="2024-03-10 12:00", e="2024-06-01")
+    with recorded(spark, tmp_path / "events") as run:
+        job.catch_up()
+    assert rows_of(job.read())[2:] == [("d", "e", "u", 0)]
+    assert 0 < run.rows_scanned("/purchases/") <= 2
 
 
 @pytest.mark.parametrize(("memory", "values"), [(None, [1, 2]), (timedelta(days=2), [1, 2, 4])])
@@ -131,9 +136,9 @@ def test_each_payment_is_passed_on_as_one_of_its_messages(spark, tmp_path):
     assert [row[:2] for row in passed_on] == sorted({row[:2] for row in sent})
 
 
-def test_a_job_can_have_its_own_number_of_partitions(spark, inbox, tmp_path, hourly_value):
+def test_a_job_can_have_its_own_number_of_partitions(spark, inbox, tmp_path):
     inbox.receive(a="2024-05-01")
-    query = hourly_value(inbox.stream(), str(tmp_path / "job"), lateness=None).start(partitions=3)
+    query = table_jobs.hourly_order_counts(inbox.stream(), str(tmp_path / "job"), lateness=None).start(partitions=3)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

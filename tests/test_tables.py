@@ -11,11 +11,14 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from tillhouse import storage
 from tillhouse.datasets import BIGINT, INT, ORDERS, TEXT, schema_of
 from tillhouse.operators.facts import purchase_month
 from tillhouse.plans.feeds import MONTHLY_ORDERS
 from tillhouse.runtime import new_database
-from tillhouse.sinks.tables import CatalogTarget, FolderTarget, SchemaMismatch, TableSpec, append_by_name, conform
+from tillhouse.sinks import catalogs
+from tillhouse.sinks.catalogs import CatalogTarget, SessionCatalogTarget, UnfinishedRun
+from tillhouse.sinks.tables import FolderTarget, SchemaMismatch, TableSpec, append_by_name, conform
 from tillhouse.sources.snapshot import read_table
 
 COUNTS = TableSpec("counts", schema_of(name=TEXT, number=BIGINT), sort_key="name")
@@ -25,11 +28,16 @@ def counts(spark, **numbers):
     return frame(spark, schema_of(number=INT, name=TEXT), [{"name": k, "number": v} for k, v in numbers.items()])
 
 
-@pytest.fixture(params=["folder", "catalog"])
+@pytest.fixture(params=["folder", "catalog", "session catalog"])
 def target(request, spark, tmp_path):
     if request.param == "folder":
         return FolderTarget(spark, str(tmp_path))
-    return CatalogTarget(spark, f"spark_catalog.{new_database(spark, 'results')}")
+    kind = CatalogTarget if request.param == "catalog" else SessionCatalogTarget
+    return kind(spark, f"spark_catalog.{new_database(spark, 'results')}", engine="MergeTree()")
+
+
+def failing_counts(spark):
+    return spark.range(9).selectExpr("if(id < 8, 'b', raise_error('disk full')) name", "id number")
 
 
 def test_columns_match_by_name_and_widen(spark):
@@ -89,17 +97,83 @@ def test_each_month_has_a_folder_of_sorted_files(spark, medium_shop, tmp_path):
         assert ids == sorted(ids)
 
 
-def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path):
-    target = FolderTarget(spark, str(tmp_path))
+def test_a_missing_folder_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        target.read(COUNTS)
+        FolderTarget(spark, str(tmp_path)).read(COUNTS)
+
+
+def test_a_failed_write_leaves_the_old_rows_readable(spark, target):
     target.write(COUNTS, counts(spark, a=1))
-    first_version = target.location(COUNTS)
-    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        target.write(COUNTS, spark.range(9).selectExpr("if(id < 8, 'b', raise_error('disk full')) name", "id number"))
-    assert rows_of(target.read(COUNTS)) == [("a", 1)]
+    for options in ({}, {"append": True}, {"append": True, "run_id": "x"}):
+        with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+            target.write(COUNTS, failing_counts(spark), **options)
+        assert rows_of(target.read(COUNTS)) == [("a", 1)]
     assert target.superseded(COUNTS) == []
 
     target.write(COUNTS, counts(spark, c=3))
     assert rows_of(target.read(COUNTS)) == [("c", 3)]
-    assert first_version in target.superseded(COUNTS)
+    first_version = target.superseded(COUNTS)[0]
+    assert rows_of(spark.read.parquet(first_version) if "/" in first_version else spark.table(first_version)) == [
+        ("a", 1)
+    ]
+
+
+@pytest.mark.parametrize("steps_before_the_crash", [0, 1, 2])
+def test_a_run_is_appended_once_wherever_it_is_interrupted(spark, target, monkeypatch, steps_before_the_crash):
+    rows, steps = spark.range(0, 3, numPartitions=3).selectExpr("'a' AS name", "1 AS number"), []
+
+    def crashing(step):
+        def run(*arguments):
+            if len(steps) == steps_before_the_crash:
+                raise ConnectionError("storage went away")
+            steps.append(step(*arguments))
+
+        return run
+
+    target.write(COUNTS, rows, append=True, run_id="2024/05")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "_rename", crashing(storage._rename))
+        patch.setattr(catalogs, "append_by_name", crashing(append_by_name))
+        target.write(COUNTS, rows, append=True, run_id="2024/06")
+    for run_id in ("2024/06", "2024/05", "2024/06"):
+        target.create(COUNTS)
+        target.write(COUNTS, rows, append=True, run_id=run_id)
+    assert rows_of(target.read(COUNTS)) == [("a", 1)] * 6
+
+
+def test_an_unsettled_insert_blocks_other_runs(spark, monkeypatch):
+    target = CatalogTarget(spark, new_database(spark, "results"))
+
+    def insert_one_row_and_fail(rows, table):
+        append_by_name(rows.limit(1), table)
+        if table.endswith(COUNTS.name):
+            raise ConnectionError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(catalogs, "append_by_name", insert_one_row_and_fail)
+        target.write(COUNTS, counts(spark, a=1, b=2), append=True, run_id="x")
+    for run_id, complaint in [("y", "Start run x again"), ("x", "only part of run x")]:
+        with pytest.raises(UnfinishedRun, match=complaint):
+            target.write(COUNTS, counts(spark, a=1, b=2), append=True, run_id=run_id)
+
+
+@pytest.mark.parametrize("target", ["catalog", "session catalog"], indirect=True)
+def test_engine_and_sort_key_reach_the_catalog_and_outlast_a_replacement(spark, target):
+    target.create(COUNTS)
+    assert target.read(COUNTS).isEmpty()
+    target.write(COUNTS, counts(spark, a=1))
+    assert target.properties(COUNTS) == {"engine": "MergeTree()", "order_by": "name"}
+
+
+def test_a_table_that_was_made_elsewhere_keeps_its_rows_and_format(spark):
+    target = SessionCatalogTarget(spark, new_database(spark, "results"))
+    conform(counts(spark, a=1), COUNTS.schema).write.saveAsTable(f"{target.database}.counts", format="orc")
+    for _ in range(2):
+        target.write(COUNTS, counts(spark, b=2), append=True, run_id="x")
+    assert rows_of(target.read(COUNTS)) == [("a", 1), ("b", 2)]
+    assert all(file.endswith(".orc") for file in target.read(COUNTS).inputFiles())
+
+
+def test_a_sort_key_must_be_a_column():
+    with pytest.raises(SchemaMismatch, match="no such column"):
+        TableSpec("counts", COUNTS.schema, sort_key="absent")

@@ -11,9 +11,12 @@ from pyspark.sql import SparkSession
 
 from tillhouse.datasets import DATASETS
 from tillhouse.jobs import application
+from tillhouse.jobs.reconciliation import reconcile
+from tillhouse.jobs.result_tables import RESULT_TABLES, WAREHOUSE_TABLES
 from tillhouse.plans.index import named_queries
 from tillhouse.runtime import SESSION_SETTINGS
 from tillhouse.settings import SettingsError, load_settings
+from tillhouse.sinks.tables import FolderTarget
 from tillhouse.streaming import topic_jobs
 
 
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Publish the input files to their topics, then build the result tables from those messages."""
-    application.run(_session(), options.settings, options.append, options.clean).show(truncate=False)
+    application.run(_session(), options.settings, **_transform_options(options)).show(truncate=False)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -45,19 +48,29 @@ def _transform(options: argparse.Namespace) -> None:
     """Build the result tables from all messages that the topics hold."""
     settings = load_settings(_session(), options.settings)
     log = settings.broker.read(*(dataset.name for dataset in DATASETS))
-    application.transform(log, settings.target, options.append, options.clean).show(truncate=False)
+    application.transform(log, settings.target, **_transform_options(options)).show(truncate=False)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep the result tables current from the topics, resuming where the last run stopped."""
     settings = load_settings(_session(), options.settings)
-    job = topic_jobs.result_tables(settings.broker, options.folder)
-    job.start(options.every).awaitTermination()
-    if options.export:
+    job = topic_jobs.result_tables(settings.broker, options.folder, options.results)
+    query = (job.exporting(settings.target) if options.export else job).start(options.every)
+    query.awaitTermination()
+    if options.export and not any(progress.numInputRows for progress in query.recentProgress):
         job.view.export(settings.target)
     job.read().show(truncate=False)
 
 
+def _reconcile(options: argparse.Namespace) -> None:
+    """Compare the stored result tables, row by row, with what all messages of the topics give."""
+    spark = _session()
+    settings = load_settings(spark, options.settings)
+    log = settings.broker.read(*(dataset.name for dataset in DATASETS))
+    report = reconcile(log, settings.target, FolderTarget(spark, options.folder), options.clean, options.results)
+    report.show(truncate=False)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over a data folder."""
     result = named_queries()[options.name](_session(), options.data_dir)
@@ -73,6 +86,10 @@ def _list(options: argparse.Namespace) -> None:
     print("".join(lines), end="")
 
 
+def _transform_options(options: argparse.Namespace) -> dict:
+    return dict(append=options.append is not None, run_id=options.append, clean=options.clean, results=options.results)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tillhouse").config(map=SESSION_SETTINGS).getOrCreate()
 
@@ -87,18 +104,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run, ingest, transform = add("run", _run), add("ingest", _ingest), add("transform", _transform)
-    stream, query = add("stream", _stream), add("query", _query)
+    stream, audit, query = add("stream", _stream), add("reconcile", _reconcile), add("query", _query)
     add("list", _list)
 
-    for subparser in (run, ingest, transform, stream):
+    for subparser in (run, ingest, transform, stream, audit):
         subparser.add_argument("settings", help="path of the settings file")
     for subparser in (run, transform):
-        subparser.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
+        subparser.add_argument("--append", metavar="RUN_ID", help="add this run to each table that doesn't have it yet")
+    for subparser in (run, transform, audit):
         subparser.add_argument("--clean", action="store_true", help="remove copies and invalid orders first")
+    for subparser in (run, transform, stream, audit):
+        choice = dict(dest="results", action="store_const", const=WAREHOUSE_TABLES, default=RESULT_TABLES)
+        subparser.add_argument("--payment-reports", **choice, help="include the two payment reports")
     stream.add_argument("folder", help="shared folder for the checkpoint and the live tables")
-    ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--export", action="store_true", help="after catching up, copy the tables to the target")
-    ending.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
+    stream.add_argument("--export", action="store_true", help="refresh the target's tables after every batch")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or the like')
+    audit.add_argument("folder", help="shared folder for the tables of differing rows")
     query.add_argument("name", choices=named_queries(), metavar="name", help="a name from the list command")
     query.add_argument("data_dir", help="folder with the Parquet tables")
     query.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder instead of showing some")

@@ -6,16 +6,54 @@ a message log (``incremental.loads.OffsetLoader``).
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.runtime import in_parallel
+from tillhouse.sinks.tables import TableSpec, Target
 
-class View(Protocol):
-    """A result that lives entirely on storage, so that a new process can take over from an old one."""
 
+class View(ABC):
+    """A result that lives entirely on storage, so that a new process can take over from an old one.
+
+    Its folders hold changes, which ``read`` merges. Other programs get plain tables from ``export``.
+    """
+
+    name: str
+
+    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Work in a batch. Ids rise from 0. Applying a batch again, also after a failure midway, is safe."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result over all batches so far."""
+
+    def tables(self) -> dict[TableSpec, DataFrame]:
+        """The tables to export. By default that is the result, under the view's name."""
+        rows = self.read()
+        return {TableSpec.for_rows(self.name, rows): rows}
+
+    def export(self, target: Target) -> None:
+        """Replace the view's plain, sorted tables in ``target`` by the present ones."""
+        in_parallel(target.spark, [partial(target.write, spec, rows) for spec, rows in self.tables().items()])
+
+
+class Exported(View):
+    """A view that refreshes its plain tables in a target after every batch. Each refresh writes them whole."""
+
+    def __init__(self, view: View, target: Target) -> None:
+        self._view = view
+        self._target = target
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._view.apply(batch, batch_id)
+        self.export(self._target)
+
+    def read(self) -> DataFrame:
+        return self._view.read()
+
+    def tables(self) -> dict[TableSpec, DataFrame]:
+        return self._view.tables()

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import CATEGORY, DATE, ITEMS, ORDERS, PRODUCTS, PURCHASED, TEXT, schema_of
 from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.functions.times import utc_date
+from tillhouse.incremental import View
 from tillhouse.incremental.revisions import ShopRecords, Tables
 from tillhouse.operators.cleaning import has_category
 from tillhouse.sinks.merging import FOLD_EVERY, SummingTable
 
 
-class DailyCategorySales:
+class DailyCategorySales(View):
     """A view with the items and sales of valid orders per category and UTC purchase date.
 
     A batch writes corrections for the categories and days whose figures it changes, and for no others.
     """
 
+    name = "daily_category_sales"
     DATASETS = (ORDERS, ITEMS, PRODUCTS)
 
     def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:

@@ -1,135 +1,115 @@
-"""The nine result tables, kept current from the six topics."""
+"""The result tables and the payment reports, kept current from the six topics."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.datasets import DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tillhouse.functions.money import to_amount
+from tillhouse.incremental import View
+from tillhouse.incremental.hourly import HourlyTable
+from tillhouse.incremental.leaders import LeadingPayments
+from tillhouse.incremental.payments import TypeTotals
 from tillhouse.incremental.revisions import Revision, ShopRecords, Tables
 from tillhouse.jobs import result_tables
-from tillhouse.jobs.result_tables import ResultTable
+from tillhouse.jobs.result_tables import RESULT_TABLES, ResultTable
 from tillhouse.operators import rules
 from tillhouse.runtime import in_parallel
-from tillhouse.sinks.merging import ReplacingTable, SummingTable
-from tillhouse.sinks.tables import TableSpec, Target
+from tillhouse.sinks.merging import ReplacingTable
+from tillhouse.sinks.tables import TableSpec
 
 
-class LiveResultTables:
-    """A view in which each result table equals its rule applied to the latest record of every key.
+class LiveResultTables(View):
+    """A view in which each of ``results`` equals its rule applied to the latest record of every key.
 
     Orders whose latest status isn't valid feed no rule. A batch recomputes only the orders that it affects, with
-    the same rule functions that the batch job uses.
+    the same rule functions that the batch job uses. The payment reports are always kept, so they can be added to
+    ``results`` at any restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, results: Sequence[ResultTable] = RESULT_TABLES) -> None:
         self._spark = spark
+        self._results = results
         self._records = ShopRecords(spark, f"{folder}/records", DATASETS)
-        upkeep = [
-            _PerOrder(spark, folder, result_tables.VALID_ORDERS),
-            _PerOrder(spark, folder, result_tables.ENRICHED_ITEMS),
-            _PerOrder(spark, folder, result_tables.DELIVERY_DELAYS),
-            _PerOrder(spark, folder, result_tables.CARD_DISCOUNTS),
-            _PerOrder(spark, folder, result_tables.DEDUPLICATED_PAYMENTS),
-            _PerProduct(spark, folder, result_tables.FILLED_PRODUCTS),
-            _Hourly(spark, folder, result_tables.CUSTOMER_HOURLY_VALUE, _customer_totals),
-            _Hourly(spark, folder, result_tables.CATEGORY_HOURLY_SALES, _category_totals),
-            _Ranking(spark, folder, result_tables.TOP_PAYMENTS, self._records),
-        ]
-        self._tables = {table.result.spec: table for table in upkeep}
+        self._leaders = LeadingPayments(spark, f"{folder}/leading_payments", self._records)
+        upkeep = {
+            result_tables.VALID_ORDERS: _PerOrder,
+            result_tables.ENRICHED_ITEMS: _PerOrder,
+            result_tables.DELIVERY_DELAYS: _PerOrder,
+            result_tables.CARD_DISCOUNTS: _PerOrder,
+            result_tables.DEDUPLICATED_PAYMENTS: _PerOrder,
+            result_tables.FILLED_PRODUCTS: _PerProduct,
+            result_tables.CUSTOMER_HOURLY_VALUE: partial(_Hourly, order_totals=_customer_totals),
+            result_tables.CATEGORY_HOURLY_SALES: partial(_Hourly, order_totals=_category_totals),
+            result_tables.PAYMENT_TOTALS: _PerPaymentType,
+        }
+        self._tables = {result: keep(spark, f"{folder}/{result.spec.name}", result) for result, keep in upkeep.items()}
+        self._stores = [self._leaders, *self._tables.values()]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pending = [table for table in self._tables.values() if not table.has(batch_id)]
+        pending = [store for store in self._stores if not store.has(batch_id)]
         if pending:
             with self._records.revise(batch, batch_id) as revision:
-                in_parallel(self._spark, [partial(table.update, revision, batch_id) for table in pending])
+                in_parallel(self._spark, [partial(store.update, revision, batch_id) for store in pending])
 
     def tables(self) -> dict[TableSpec, DataFrame]:
-        """All nine tables as of the last batch that reached them all, so that they agree with each other."""
-        complete = min(table.last_batch() for table in self._tables.values())
-        return {spec: table.read(complete) for spec, table in self._tables.items()}
-
-    def export(self, target: Target) -> None:
-        """Replace the plain, sorted tables in ``target`` by the present ones, for readers outside this library."""
-        in_parallel(self._spark, [partial(target.write, spec, rows) for spec, rows in self.tables().items()])
+        """The tables as of the last batch that reached them all, so that they agree with each other."""
+        complete = min(store.last_batch() for store in self._stores)
+        leaders = self._leaders.read(complete)
+        return {
+            result.spec: self._tables[result].read(complete) if result in self._tables else result.rule(leaders)
+            for result in self._results
+        }
 
     def read(self) -> DataFrame:
         """The row count and control total of each table."""
-        return result_tables.summarize(self.tables().__getitem__)
+        return result_tables.summarize(self.tables().__getitem__, self._results)
 
 
 class _PerOrder(ReplacingTable):
     """A result whose rows each belong to one order: the rows of affected orders are replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, result: ResultTable) -> None:
-        super().__init__(spark, f"{folder}/{result.spec.name}", result.spec.schema, ORDERS.key)
-        self.result = result
+        super().__init__(spark, folder, result.spec.schema, ORDERS.key)
+        self._result = result
 
     def update(self, revision: Revision, batch_id: int) -> None:
-        self.replace(self.result.compute(revision.after), batch_id, revision.order_ids if batch_id else None)
+        self.replace(self._result.compute(revision.after), batch_id, revision.order_ids if batch_id else None)
 
 
 class _PerProduct(ReplacingTable):
     """A result with one row per product: the rows of changed products are replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, result: ResultTable) -> None:
-        super().__init__(spark, f"{folder}/{result.spec.name}", result.spec.schema, PRODUCTS.key)
-        self.result = result
+        super().__init__(spark, folder, result.spec.schema, PRODUCTS.key)
+        self._result = result
 
     def update(self, revision: Revision, batch_id: int) -> None:
-        self.replace(self.result.compute(revision.changed), batch_id)
+        self.replace(self._result.compute(revision.changed), batch_id)
 
 
-class _Hourly(SummingTable):
+class _Hourly(HourlyTable):
     """An hourly total: what the affected orders used to add is taken out, and what they add now is put in."""
 
     def __init__(
         self, spark: SparkSession, folder: str, result: ResultTable, order_totals: Callable[[Tables], DataFrame]
     ) -> None:
-        *key, total = result.spec.schema
-        super().__init__(spark, f"{folder}/{result.spec.name}", StructType(key))
-        self.result = result
-        self._total_name = total.name
+        super().__init__(spark, folder, result.spec)
         self._order_totals = order_totals
 
     def update(self, revision: Revision, batch_id: int) -> None:
-        self.correct(self._contributions(revision.before), self._contributions(revision.after), batch_id)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        totals = super().read(through).withColumn(self._total_name, to_amount("cents"))
-        return totals.select(self.result.spec.schema.fieldNames())
-
-    def _contributions(self, tables: Tables) -> DataFrame:
-        windowed = rules.in_purchase_windows(tables[ORDERS], self._order_totals(tables))
-        return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        sides = (revision.before, revision.after)
+        self.correct(*(self.contributions(tables[ORDERS], self._order_totals(tables)) for tables in sides), batch_id)
 
 
-class _Ranking(ReplacingTable):
-    """The top payments per type.
-
-    New payments only have to compete with the ranked ones. But if a ranked payment is corrected, one from further
-    down may move up, and all payments are ranked again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, result: ResultTable, records: ShopRecords) -> None:
-        super().__init__(spark, f"{folder}/{result.spec.name}", result.spec.schema, ["payment_type"])
-        self.result = result
-        self._records = records
+class _PerPaymentType(TypeTotals):
+    def __init__(self, spark: SparkSession, folder: str, _: ResultTable) -> None:
+        super().__init__(spark, folder)
 
     def update(self, revision: Revision, batch_id: int) -> None:
-        columns = ["order_id", "payment_type", "payment_value"]
-        ranked = self.read(batch_id - 1).select(columns)
-        before, after = revision.before[PAYMENTS], revision.after[PAYMENTS]
-        if batch_id == 0 or before.subtract(after).select(columns).intersect(ranked).isEmpty():
-            contenders = ranked.join(revision.order_ids, "order_id", "left_anti").unionByName(after.select(columns))
-        else:
-            contenders = self._records.current(PAYMENTS)
-        self.replace(self.result.rule(contenders), batch_id, ranked.select("payment_type").distinct())
+        self.exchange(revision.before[PAYMENTS], revision.after[PAYMENTS], batch_id)
 
 
 def _customer_totals(tables: Tables) -> DataFrame:

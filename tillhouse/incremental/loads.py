@@ -3,59 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.datasets import BIGINT, INT, TEXT, schema_of
 from tillhouse.incremental import View
-from tillhouse.sinks.merging import MergingTable
-from tillhouse.sources.offsets import Offsets, messages_after, messages_between, offset_steps
-
-_OFFSET_SCHEMA = schema_of(topic=TEXT, partition_no=INT, msg_offset=BIGINT)
+from tillhouse.sources.offsets import (
+    Offsets,
+    messages_after,
+    messages_between,
+    offset_steps,
+    read_offsets,
+    write_offsets,
+)
 
 
 class OffsetLoader:
     """Feeds a view the messages that it hasn't had, and keeps the consumed offsets in ``folder``.
 
     A load records where it will end before it touches the view. After a failure, the next load first repeats
-    exactly that range, so no message is skipped or counted twice even if the log has grown since.
+    exactly that range, so no message is skipped or counted twice even if the log has grown since. Every scan of the
+    log starts beyond the consumed offsets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, view: View) -> None:
         self._spark = spark
         self._folder = folder
         self._view = view
-        self._ends = MergingTable(spark, f"{folder}/offsets", _OFFSET_SCHEMA, _highest_offsets, fold_every=1)
 
     def load(self, log: DataFrame) -> None:
         """Apply all new messages of ``log`` as one batch."""
-        last = self._ends.last_batch()
-        consumed = self._end_of(last)
-        if last >= 0 and not storage.exists(self._spark, self._receipt(last)):
-            self._apply(messages_between(log, self._end_of(last - 1), consumed), last)
-        self._ends.append(messages_after(log, consumed).select(_OFFSET_SCHEMA.fieldNames()), last + 1)
-        self._apply(messages_between(log, consumed, self._end_of(last + 1)), last + 1)
+        self.backfill(log, loads=1)
 
     def backfill(self, log: DataFrame, loads: int) -> None:
-        """Work through a long log in several loads of rising offsets, so that a failure costs only one of them."""
-        for position in offset_steps(log, loads):
-            self.load(messages_between(log, {}, position))
+        """Work through the new messages in several loads of rising offsets, so that a failure costs only one."""
+        last = self._last_load()
+        if last >= 0 and not storage.exists(self._spark, self._receipt(last)):
+            self._apply(log, last)
+        consumed = self._end_of(last)
+        for load_id, step in enumerate(offset_steps(messages_after(log, consumed), loads), start=last + 1):
+            write_offsets(self._spark, f"{self._folder}/ends/{load_id}", {**consumed, **step})
+            self._apply(log, load_id)
 
     def position(self) -> Offsets:
         """Where the latest load ends."""
-        return self._end_of(self._ends.last_batch())
+        return self._end_of(self._last_load())
 
-    def _apply(self, messages: DataFrame, load_id: int) -> None:
-        self._view.apply(messages, load_id)
+    def _apply(self, log: DataFrame, load_id: int) -> None:
+        self._view.apply(messages_between(log, self._end_of(load_id - 1), self._end_of(load_id)), load_id)
         storage.write_text(self._spark, self._receipt(load_id), "")
 
+    def _last_load(self) -> int:
+        names = storage.child_names(self._spark, f"{self._folder}/ends")
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
     def _end_of(self, load_id: int) -> Offsets:
-        ends = self._ends.read(through=load_id).collect()
-        return {(end.topic, end.partition_no): end.msg_offset for end in ends}
+        return read_offsets(self._spark, f"{self._folder}/ends/{load_id}") if load_id >= 0 else {}
 
     def _receipt(self, load_id: int) -> str:
         return f"{self._folder}/applied/{load_id}"
-
-
-def _highest_offsets(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("topic", "partition_no").agg(F.max("msg_offset").alias("msg_offset"))

@@ -12,8 +12,10 @@ from pyspark.sql.types import BooleanType
 from tillhouse.datasets import BIGINT, INT, ORDERS, PAYMENTS, PURCHASED, TEXT, TIME, schema_of
 from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.functions.times import micros, micros_between, period_number
-from tillhouse.jobs.result_tables import TOP_PAYMENTS
+from tillhouse.incremental import View
+from tillhouse.jobs.result_tables import PAYMENT_TOTALS, TOP_PAYMENTS
 from tillhouse.operators.cleaning import kept_payments
+from tillhouse.operators.narrowing import KeySet
 from tillhouse.operators.rules import top_payments_by_type
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import in_parallel, scratch_tables
@@ -21,13 +23,15 @@ from tillhouse.sinks.merging import MergingTable, SummingTable
 from tillhouse.sources.messages import records_of
 
 
-class PaymentRanking:
+class PaymentRanking(View):
     """A view with the top payments per type among all payment rows so far.
 
     Rows are only ever added, so one that has left the top never returns: each batch competes with the stored
     ranking alone.
     """
 
+    name = TOP_PAYMENTS.spec.name
+
     def __init__(self, spark: SparkSession, folder: str, depth: int = 10) -> None:
         rank = partial(top_payments_by_type, depth=depth)
         self._ranking = MergingTable(spark, folder, TOP_PAYMENTS.spec.schema, rank, fold_every=1)
@@ -40,37 +44,47 @@ class PaymentRanking:
         return self._ranking.read()
 
 
-class PaymentTotals:
+class TypeTotals(SummingTable):
+    """The stored count and total of payments per type."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, schema_of(payment_type=TEXT), fold_every=1)
+
+    def exchange(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Take out some payments and put in others."""
+        self.correct(*(rows.withColumn("cents", to_cents("payment_value")) for rows in (before, after)), batch_id)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        total = to_amount(F.zeroifnull("cents")).alias("total_value")
+        return super().read(through).select("payment_type", F.col("row_count").alias("payment_count"), total)
+
+
+class PaymentTotals(View):
     """A view with the count and total of the kept payments per type.
 
     When a better copy of a payment arrives, the old one is taken out of its type's totals and the new one put in.
     """
 
+    name = PAYMENT_TOTALS.spec.name
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._payments = MergingTable(spark, f"{folder}/payments", PAYMENTS.schema, kept_payments)
-        self._totals = SummingTable(spark, f"{folder}/totals", schema_of(payment_type=TEXT), fold_every=1)
+        self._kept = MergingTable(spark, f"{folder}/payments", PAYMENTS.schema, kept_payments, lookup_by=["order_id"])
+        self._totals = TypeTotals(spark, f"{folder}/totals")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._payments.unmerged(batch_id - 1).join(batch.select(*PAYMENTS.key).distinct(), list(PAYMENTS.key))
-        before, after = (
-            kept_payments(copies).withColumn("cents", to_cents("payment_value"))
-            for copies in (known, known.unionByName(batch))
-        )
+        known = KeySet(batch, "order_id").narrow(self._kept.unmerged(batch_id - 1))
+        before, after = kept_payments(known), kept_payments(known.unionByName(batch))
         in_parallel(
             self._spark,
-            [partial(self._payments.append, batch, batch_id), partial(self._totals.correct, before, after, batch_id)],
+            [partial(self._kept.append, batch, batch_id), partial(self._totals.exchange, before, after, batch_id)],
         )
 
     def read(self) -> DataFrame:
-        return self._totals.read().select(
-            "payment_type",
-            F.col("row_count").alias("payment_count"),
-            to_amount(F.zeroifnull("cents")).alias("total_value"),
-        )
+        return self._totals.read()
 
 
-class UnpaidOrders:
+class UnpaidOrders(View):
     """A view with the purchases that no payment message follows within ``deadline``, both ends included.
 
     Orders and payments may arrive in any order and however late; a late payment message withdraws the alert.
@@ -80,13 +94,16 @@ class UnpaidOrders:
     deadline. So it meets two rows at most, however many messages its order has.
     """
 
+    name = "unpaid_orders"
+
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=24)) -> None:
         self._spark = spark
         self._deadline = micros(deadline)
         payment_schema = schema_of(order_id=TEXT, period=BIGINT, first_paid=TIME, last_paid=TIME)
         purchase_schema = schema_of(order_id=TEXT, order_purchase_timestamp=TIME, paid=BooleanType())
-        self._payments = MergingTable(spark, f"{folder}/payments", payment_schema, _first_and_last_payments)
-        self._purchases = MergingTable(spark, f"{folder}/purchases", purchase_schema, _ever_paid)
+        by_order = partial(MergingTable, spark, lookup_by=["order_id"])
+        self._payments = by_order(f"{folder}/payments", payment_schema, _first_and_last_payments)
+        self._purchases = by_order(f"{folder}/purchases", purchase_schema, _ever_paid)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._purchases.has(batch_id):
@@ -94,11 +111,10 @@ class UnpaidOrders:
         with scratch_tables(self._spark) as store:
             new = store({ORDERS: _purchases_in(batch), PAYMENTS: self._payments_in(batch)})
             self._payments.append(new[PAYMENTS], batch_id, merged=True)
-            waiting = self._purchases.unmerged().where(~F.col("paid")).drop("paid")
-            undecided = new[ORDERS].unionByName(waiting.join(new[PAYMENTS], "order_id", "left_semi"))
-            mentioned = new[ORDERS].select("order_id").unionByName(new[PAYMENTS].select("order_id"))
-            payments = _first_and_last_payments(self._payments.unmerged().join(mentioned, "order_id", "left_semi"))
-            self._purchases.append(self._decided(undecided, payments), batch_id)
+            mentioned = KeySet(new[ORDERS].select("order_id").union(new[PAYMENTS].select("order_id")), "order_id")
+            waiting = mentioned.narrow(self._purchases.unmerged()).where(~F.col("paid")).drop("paid")
+            decided = self._decided(new[ORDERS].unionByName(waiting), self._payments.read(within=mentioned))
+            self._purchases.append(decided, batch_id)
 
     def read(self) -> DataFrame:
         """All purchases without a timely payment so far. When the input has ended, this is the final list."""

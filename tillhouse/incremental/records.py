@@ -7,27 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import BIGINT, INT, PRODUCTS, TIME, Dataset, extended, schema_of
+from tillhouse.datasets import BIGINT, FOREIGN_KEYS, PRODUCTS, Dataset, extended
+from tillhouse.incremental import View
 from tillhouse.operators.cleaning import filled_products
+from tillhouse.operators.narrowing import KeySet
 from tillhouse.sinks.merging import FOLD_EVERY, MergingTable
-from tillhouse.sources.messages import records_of
-
-# Of two messages about one record, the one that is greater in these columns is the later.
-_VERSION = schema_of(msg_timestamp=TIME, partition_no=INT, msg_offset=BIGINT)
+from tillhouse.sources.messages import VERSION, latest_versions, versions_of
 
 _PRODUCT_ATTRIBUTES = [name for name in PRODUCTS.columns if name not in PRODUCTS.key]
 
 
-class LatestRecords:
+class LatestRecords(View):
     """A view with the latest message of each key of a data set, whatever the order in which messages arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset, fold_every: int = FOLD_EVERY) -> None:
+        self.name = dataset.table
         self._dataset = dataset
-        schema = extended(dataset.schema, version=_VERSION, batch=BIGINT)
-        self._table = MergingTable(spark, folder, schema, partial(_latest, key=dataset.key), fold_every)
+        schema = extended(dataset.schema, version=VERSION, batch=BIGINT)
+        references = [column for child, column, _ in FOREIGN_KEYS if child == dataset and column not in dataset.key]
+        latest = partial(latest_versions, key=dataset.key)
+        self._table = MergingTable(spark, folder, schema, latest, fold_every, lookup_by=[dataset.key[0], *references])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(_versions(batch, self._dataset).withColumn("batch", F.lit(batch_id)), batch_id)
+        self._table.append(versions_of(batch, self._dataset).withColumn("batch", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         """One row per key: the data set's columns and ``updated_at``, the time of the message."""
@@ -37,19 +39,20 @@ class LatestRecords:
         """The records that a batch brought, one per key. Some may be older than what was known."""
         return self._table.written_by(batch_id).where(F.col("batch") == batch_id).select(self._dataset.columns)
 
-    def known_before(self, batch_id: int) -> DataFrame:
-        """The records stored before a batch, together with any outdated versions that are still on storage."""
-        return self._table.unmerged(batch_id - 1).select(self._dataset.columns)
+    def current(self, scope: KeySet) -> DataFrame:
+        """The latest state of the records whose first key column is in ``scope``."""
+        return self._table.read(within=scope).select(self._dataset.columns)
 
-    def around(self, batch_id: int, scope: DataFrame) -> DataFrame:
-        """The key and structs ``before`` and ``after`` a batch, for the records that match a row of ``scope``.
+    def versions(self, through: int | None = None) -> DataFrame:
+        """The records stored up to a batch, together with any outdated versions that are still on storage."""
+        return self._table.unmerged(through).select(self._dataset.columns)
 
-        ``scope`` has some or all of the key columns. It is applied first, so only its records are merged.
-        """
+    def around(self, batch_id: int, scope: KeySet) -> DataFrame:
+        """The key and structs ``before`` and ``after`` a batch, for the records whose first key is in ``scope``."""
         versions = self._table.unmerged(batch_id - 1).unionByName(self._table.written_by(batch_id))
         record = F.struct(self._dataset.columns)
         return (
-            versions.join(scope, scope.columns, "left_semi")
+            scope.narrow(versions)
             .groupBy(*self._dataset.key)
             .agg(
                 F.max_by(record, F.when(F.col("batch") < batch_id, F.col("version"))).alias("before"),
@@ -58,36 +61,27 @@ class LatestRecords:
         )
 
 
-class ProductCatalog:
+class ProductCatalog(View):
     """A view with the latest non-null value of each product attribute, so that a partial update erases nothing.
 
     Every attribute remembers the message that it came from. Defaults are filled in on reading and never stored,
     so they can't displace a value that was sent earlier but arrives later.
     """
 
+    name = "product_catalog"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = extended(PRODUCTS.schema, **{f"{name}_version": _VERSION for name in _PRODUCT_ATTRIBUTES})
+        schema = extended(PRODUCTS.schema, **{f"{name}_version": VERSION for name in _PRODUCT_ATTRIBUTES})
         self._table = MergingTable(spark, folder, schema, _latest_attributes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         origins = {f"{name}_version": F.when(F.col(name).isNotNull(), F.col("version")) for name in _PRODUCT_ATTRIBUTES}
-        self._table.append(_versions(batch, PRODUCTS).withColumns(origins).drop("version"), batch_id)
+        self._table.append(versions_of(batch, PRODUCTS).withColumns(origins).drop("version"), batch_id)
 
     def read(self) -> DataFrame:
         return filled_products(self._table.read().select(PRODUCTS.columns))
 
 
-def _versions(log: DataFrame, dataset: Dataset) -> DataFrame:
-    """The data set's messages that have a whole key, decoded, each with its ``version``."""
-    records = records_of(log, dataset, keep=_VERSION.fieldNames()).dropna(subset=list(dataset.key))
-    return records.select(*dataset.columns, F.struct(_VERSION.fieldNames()).alias("version"))
-
-
-def _latest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    details = F.struct([name for name in versions.columns if name not in key])
-    return versions.groupBy(*key).agg(F.max_by(details, "version").alias("latest")).select(*key, "latest.*")
-
-
 def _latest_attributes(products: DataFrame) -> DataFrame:
     return products.groupBy(*PRODUCTS.key).agg(
         *(F.max_by(name, f"{name}_version").alias(name) for name in _PRODUCT_ATTRIBUTES),

@@ -6,7 +6,7 @@ affects, directly or through a customer, product or seller, and to compute their
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import FOREIGN_KEYS, ORDERS, Dataset
 from tillhouse.incremental.records import LatestRecords
 from tillhouse.operators.cleaning import valid_orders
-from tillhouse.runtime import in_parallel, scratch_tables
+from tillhouse.operators.narrowing import KeySet
+from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.sinks.merging import FOLD_EVERY
 
 Tables = Mapping[Dataset, DataFrame]
@@ -39,7 +40,10 @@ class Revision:
 
 
 class ShopRecords:
-    """The latest records of several data sets, stored under one folder."""
+    """The latest records of several data sets, stored under one folder.
+
+    The stores are only ever read through a ``KeySet``, so a batch shuffles its own orders and not the history.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, datasets: Sequence[Dataset], fold_every: int = FOLD_EVERY
@@ -53,9 +57,21 @@ class ShopRecords:
             parent: (child, column) for child, column, parent in FOREIGN_KEYS if parent != ORDERS and parent in datasets
         }
 
-    def current(self, dataset: Dataset) -> DataFrame:
-        """All records of a data set in their latest state."""
-        return self._stores[dataset].read().select(dataset.columns)
+    def current(self, dataset: Dataset, scope: KeySet) -> DataFrame:
+        """Some records of a data set in their latest state."""
+        return self._stores[dataset].current(scope)
+
+    def versions(self, dataset: Dataset) -> DataFrame:
+        """All stored versions of a data set's records, outdated or not."""
+        return self._stores[dataset].versions()
+
+    def of_orders(self, order_ids: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Tables:
+        """Like ``Revision.after``, for any orders."""
+        scope = KeySet(order_ids, "order_id")
+        tables = self._for_each(self._order_parts, lambda part: store(self.current(part, scope)))
+        for parent, (child, column) in self._dimensions.items():
+            tables[parent] = self.current(parent, KeySet(tables[child], column))
+        return _only_valid_orders(tables)
 
     @contextmanager
     def revise(self, messages: DataFrame, batch_id: int) -> Iterator[Revision]:
@@ -68,24 +84,34 @@ class ShopRecords:
             yield Revision(_distinct_union(named_orders), nothing, _only_valid_orders(sent), sent)
             return
 
-        with scratch_tables(self._spark) as store:
-            changed = store({dataset: self._changed(dataset, sent[dataset], batch_id) for dataset in self._dimensions})
-            dependent_orders = [
-                self._stores[child].known_before(batch_id).join(changed[parent], column, "left_semi").select("order_id")
-                for parent, (child, column) in self._dimensions.items()
-            ]
-            order_ids = store({ORDERS: _distinct_union(named_orders + dependent_orders)})[ORDERS]
-            states = store({part: self._stores[part].around(batch_id, order_ids) for part in self._order_parts})
-            for parent, (child, column) in self._dimensions.items():
-                mentioned = F.explode(F.array(f"before.{column}", f"after.{column}")).alias(column)
-                states[parent] = self._stores[parent].around(batch_id, states[child].select(mentioned).distinct())
+        with scratch_space(self._spark) as store:
+            parents = self._dimensions
+            changed = self._for_each(parents, lambda parent: store(self._changed(parent, sent[parent], batch_id)))
+            dependent = self._for_each(parents, lambda parent: self._dependent_orders(parent, changed, batch_id))
+            order_ids = store(_distinct_union([*named_orders, *dependent.values()]))
+            scope = KeySet(order_ids, "order_id")
+            states = self._for_each(self._order_parts, lambda part: store(self._stores[part].around(batch_id, scope)))
+            states |= self._for_each(parents, lambda parent: store(self._mentioned(parent, states, batch_id)))
             yield Revision(order_ids, _side(states, "before"), _side(states, "after"), changed)
 
-    def _changed(self, dataset: Dataset, sent: DataFrame, batch_id: int) -> DataFrame:
+    def _changed(self, parent: Dataset, sent: DataFrame, batch_id: int) -> DataFrame:
         """Leave out resent and outdated records, or a busy seller's resend would touch all their orders."""
-        states = self._stores[dataset].around(batch_id, sent.select(*dataset.key))
+        states = self._stores[parent].around(batch_id, KeySet(sent, parent.key[0]))
         return states.where(~F.col("before").eqNullSafe(F.col("after"))).select("after.*")
 
+    def _dependent_orders(self, parent: Dataset, changed: Tables, batch_id: int) -> DataFrame:
+        """The stored orders that refer to a changed record. If none changed, nothing is read."""
+        child, column = self._dimensions[parent]
+        return KeySet(changed[parent], column).narrow(self._stores[child].versions(batch_id - 1)).select("order_id")
+
+    def _mentioned(self, parent: Dataset, states: Tables, batch_id: int) -> DataFrame:
+        child, column = self._dimensions[parent]
+        mentions = states[child].select(F.explode(F.array(f"before.{column}", f"after.{column}")).alias(column))
+        return self._stores[parent].around(batch_id, KeySet(mentions.dropna(), column))
+
+    def _for_each(self, datasets: Collection[Dataset], step: Callable[[Dataset], DataFrame]) -> dict:
+        return dict(zip(datasets, in_parallel(self._spark, [partial(step, dataset) for dataset in datasets])))
+
 
 def _distinct_union(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables).distinct()

@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATASETS, Dataset
-from tillhouse.jobs.result_tables import summarize, write_result_tables
+from tillhouse.jobs.result_tables import RESULT_TABLES, ResultTable, summarize, write_result_tables
 from tillhouse.runtime import in_parallel, scratch_tables
 from tillhouse.settings import Input, load_settings
 from tillhouse.sinks.tables import Target
 from tillhouse.sources.brokers import Broker
 from tillhouse.sources.files import read_files
 from tillhouse.sources.messages import records_of
-from tillhouse.sources.offsets import Offsets, messages_after
+from tillhouse.sources.offsets import Offsets
 
 logger = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, settings_path: str, append: bool = False, clean: bool = False) -> DataFrame:
+def run(spark: SparkSession, settings_path: str, **options) -> DataFrame:
     """Run both steps as a settings file describes them, and return the summary of the result tables.
 
     Only the messages that this run published are transformed, so the figures don't grow with the topics' history.
+    The ``options`` are those of ``transform``.
     """
     settings = load_settings(spark, settings_path)
-    return transform(ingest(spark, settings.inputs, settings.broker), settings.target, append, clean)
+    return transform(ingest(spark, settings.inputs, settings.broker), settings.target, **options)
 
 
 def ingest(spark: SparkSession, inputs: Mapping[Dataset, Input], broker: Broker) -> DataFrame:
@@ -43,14 +44,23 @@ def ingest(spark: SparkSession, inputs: Mapping[Dataset, Input], broker: Broker)
         return start
 
     tables = {
-        dataset: read_files(spark, source.path, dataset.schema, source.format) for dataset, source in inputs.items()
+        dataset: read_files(spark, source.path, dataset.schema, source.format, source.columns == "header")
+        for dataset, source in inputs.items()
     }
     starts = in_parallel(spark, [partial(publish, dataset, rows) for dataset, rows in tables.items()])
-    log = broker.read(*(dataset.name for dataset in inputs))
-    return messages_after(log, {partition: offset for start in starts for partition, offset in start.items()})
-
-
-def transform(log: DataFrame, target: Target, append: bool = False, clean: bool = False) -> DataFrame:
+    before = {partition: offset for start in starts for partition, offset in start.items()}
+    return broker.read(*(dataset.name for dataset in inputs), after=before)
+
+
+def transform(
+    log: DataFrame,
+    target: Target,
+    *,
+    append: bool = False,
+    run_id: str | None = None,
+    clean: bool = False,
+    results: Sequence[ResultTable] = RESULT_TABLES,
+) -> DataFrame:
     """Decode the six topics of ``log``, write the result and audit tables, and return the results' summary.
 
     Every message is one input row, unless ``clean`` asks to remove copies and invalid orders first. The topics
@@ -58,5 +68,7 @@ def transform(log: DataFrame, target: Target, append: bool = False, clean: bool
     """
     records = {dataset: records_of(log, dataset) for dataset in DATASETS}
     with scratch_tables(log.sparkSession) as store:
-        write_result_tables(log.sparkSession, store(records), target, append=append, clean=clean)
-    return summarize(target.read)
+        write_result_tables(
+            log.sparkSession, store(records), target, append=append, run_id=run_id, clean=clean, results=results
+        )
+    return summarize(target.read, results)

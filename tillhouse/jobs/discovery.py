@@ -31,7 +31,7 @@ def load_undeclared(
         files = open_undeclared(spark, path, file_format)
         description = materialized(files.describe(), "columns")
         typed = files.table(description)
-        target.write(TableSpec(name, typed.schema, sort_key=typed.columns[0]), typed)
+        target.write(TableSpec.for_rows(name, typed), typed)
         return description.select(F.lit(name).alias("dataset"), "*")
 
     return reduce(DataFrame.unionByName, in_parallel(spark, [partial(load, *entry) for entry in paths.items()]))

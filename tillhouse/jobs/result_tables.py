@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -188,18 +188,23 @@ PAYMENT_TOTALS = ResultTable(
     ),
     rule=revenue.payment_totals_by_type,
     inputs=(PAYMENTS,),
+    control_column="total_value",
 )
 
 LARGEST_PAYMENTS = ResultTable(
     TableSpec(
         "overall_top_transactions",
         schema_of(rank=INT, **{column.name: column.dataType for column in PAYMENTS.schema}),
-        sort_key="rank",
+        sort_key="order_id",
     ),
     rule=revenue.top_payments_overall,
     inputs=(PAYMENTS,),
+    control_column="payment_value",
 )
 
+# The nine tables and the two payment reports, which a run writes on request.
+WAREHOUSE_TABLES = (*RESULT_TABLES, PAYMENT_TOTALS, LARGEST_PAYMENTS)
+
 
 def cleaned(tables: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
     """Remove repeated rows, invalid orders and all but one copy of each payment."""
@@ -216,29 +221,31 @@ def write_result_tables(
     target: Target,
     *,
     append: bool = False,
+    run_id: str | None = None,
     clean: bool = False,
     audit: bool = True,
+    results: Sequence[ResultTable] = RESULT_TABLES,
 ) -> None:
-    """Replace the nine result tables in ``target``, or append to them.
+    """Replace the ``results`` in ``target``, or append to them; with a ``run_id``, only those that lack that run.
 
     With ``clean``, the six tables are cleaned once before any rule sees them. With ``audit``, the audit tables are
     written too; they always describe the rows as given.
     """
 
     def write(result: ResultTable, inputs: Mapping[Dataset, DataFrame]) -> None:
-        target.write(result.spec, result.compute(inputs), append)
+        target.write(result.spec, result.compute(inputs), append, run_id)
         logger.info("Wrote table %s", result.spec.name)
 
     with scratch_tables(spark) as store:
         rule_inputs = store(cleaned(tables)) if clean else tables
-        writes = [partial(write, result, rule_inputs) for result in RESULT_TABLES]
+        writes = [partial(write, result, rule_inputs) for result in results]
         if audit:
             writes += [partial(write, report, tables) for report in AUDIT_TABLES]
         in_parallel(spark, writes)
 
 
-def summarize(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """``table_name, row_count, control_total`` of the nine tables as ``read`` finds them, to reconcile runs."""
+def summarize(read: Callable[[TableSpec], DataFrame], results: Sequence[ResultTable] = RESULT_TABLES) -> DataFrame:
+    """``table_name, row_count, control_total`` of the ``results`` as ``read`` finds them, to reconcile runs."""
 
     def control_values(result: ResultTable) -> DataFrame:
         value = F.col(result.control_column) if result.control_column else F.lit(None)
@@ -248,4 +255,4 @@ def summarize(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
             total_amount(value.cast(DOUBLE)).alias("control_total"),
         )
 
-    return reduce(DataFrame.unionByName, map(control_values, RESULT_TABLES))
+    return reduce(DataFrame.unionByName, map(control_values, results))

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PERSON, PURCHASED
-from tillhouse.functions.money import to_amount
+from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.functions.numbers import floor_div
-from tillhouse.functions.times import HOUR, SECOND, micros, micros_between
+from tillhouse.functions.times import HOUR, SECOND, micros, micros_between, period_number
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import kept_payments
-from tillhouse.operators.revenue import paid_per_order
 from tillhouse.operators.rules import top_payments_by_type
-from tillhouse.operators.skew import with_earlier
+from tillhouse.operators.skew import joined_in_blocks, with_earlier
+from tillhouse.runtime import in_parallel, materialized
 
 REPEAT_GAP = timedelta(hours=24)
 
@@ -25,8 +26,13 @@ def rapid_repeat_purchases(orders: DataFrame, customers: DataFrame, gap: timedel
 
     Of two orders at the same time, the one with the lower id is the earlier.
     """
+    return rapid_repeats(facts.purchases(orders, customers), gap)
+
+
+def rapid_repeats(purchases: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
+    """``rapid_repeat_purchases`` among rows like those of ``facts.purchases``."""
     sequenced = with_earlier(
-        facts.purchases(orders, customers),
+        purchases,
         [PERSON],
         F.unix_micros(PURCHASED),
         HOUR,
@@ -43,22 +49,51 @@ def rapid_repeat_purchases(orders: DataFrame, customers: DataFrame, gap: timedel
     )
 
 
+def repeat_pairs(new: DataFrame, known: DataFrame, gap: timedelta = REPEAT_GAP, block_size: int = 1000) -> DataFrame:
+    """Every two purchases of one person at most ``gap`` apart, of which one or both are ``new``.
+
+    Time is cut into periods as long as the gap, so a purchase meets only those of its own and the neighbouring
+    periods. A busy period is cut further into blocks, and its pairs spread over many tasks.
+    """
+    period = period_number(PURCHASED, micros(gap))
+    everything = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    probes = new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    pairs = joined_in_blocks(probes, everything.withColumn("period", period), [PERSON, "period"], block_size)
+    ours, theirs = (F.struct(f"{side}.{PURCHASED}", f"{side}.order_id") for side in ("left", "right"))
+    earlier, later = F.least(ours, theirs), F.greatest(ours, theirs)
+    waited = micros_between(earlier[PURCHASED], later[PURCHASED])
+    return pairs.where((waited <= micros(gap)) & (~F.col("right.is_new") | (theirs < ours))).select(
+        earlier["order_id"].alias("earlier_order_id"),
+        later["order_id"].alias("later_order_id"),
+        PERSON,
+        floor_div(waited, SECOND).alias("gap_seconds"),
+    )
+
+
 def fraud_alerts(
     orders: DataFrame, payments: DataFrame, customers: DataFrame, depth: int = 10, gap: timedelta = REPEAT_GAP
 ) -> DataFrame:
     """List the valid orders that have a top payment of its type, or that rapidly follow another order."""
-    large = top_payments_by_type(kept_payments(payments.where(F.col("payment_value").isNotNull())), depth)
-    rapid = rapid_repeat_purchases(orders, customers, gap)
-    flagged = (
+    with_persons = facts.with_customer(facts.distinct_orders(orders, "customer_id", PURCHASED), customers, PERSON)
+    writes = [partial(materialized, with_persons, "orders"), partial(materialized, kept_payments(payments), "payments")]
+    placed, kept = in_parallel(orders.sparkSession, writes)
+    large = top_payments_by_type(kept.dropna(subset="payment_value"), depth)
+    return flagged_orders(with_paid_cents(placed, kept), large, rapid_repeats(placed.dropna(), gap))
+
+
+def with_paid_cents(orders: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add ``cents``, the sum of an order's kept payments, to a table with one row per order."""
+    paid = kept.groupBy("order_id").agg(F.sum(to_cents("payment_value")).alias("cents"))
+    return orders.join(paid, "order_id", "left").fillna({"cents": 0})
+
+
+def flagged_orders(orders: DataFrame, large: DataFrame, rapid: DataFrame) -> DataFrame:
+    """The alerts for those of ``orders`` (id, person and paid ``cents``) that either list names."""
+    flags = (
         large.select("order_id", F.lit(True).alias("is_large"))
         .unionByName(rapid.select("order_id", F.lit(False).alias("is_large")))
         .groupBy("order_id")
         .agg(F.bool_or("is_large").alias("high_value"), F.bool_or(~F.col("is_large")).alias("rapid_repeat"))
     )
-    return (
-        flagged.join(facts.distinct_orders(orders, "customer_id"), "order_id")
-        .join(paid_per_order(payments), "order_id", "left")
-        .join(facts.distinct_customers(customers, PERSON), "customer_id", "left")
-        .withColumn("paid_value", to_amount(F.zeroifnull("paid_cents")))
-        .select("order_id", PERSON, "paid_value", "high_value", "rapid_repeat")
-    )
+    paid_value = to_amount("cents").alias("paid_value")
+    return orders.join(flags, "order_id").select("order_id", PERSON, paid_value, "high_value", "rapid_repeat")

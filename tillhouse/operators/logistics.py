@@ -7,12 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
+from tillhouse.datasets import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
 from tillhouse.functions.money import to_amount, to_cents, total_amount
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.times import DAY, HOUR, MINUTE, days_late, micros_between
 from tillhouse.operators import facts
-from tillhouse.operators.cleaning import PRODUCT_DEFAULTS
+from tillhouse.operators.cleaning import PRODUCT_DEFAULTS, has_valid_status
 from tillhouse.operators.skew import exact_quantiles, lookup
 from tillhouse.runtime import materialized
 
@@ -122,6 +122,19 @@ def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
     )
 
 
+def is_under_way() -> Column:
+    """Whether an order row is valid and neither its status nor a date says that it has arrived."""
+    return has_valid_status() & (F.col("order_status") != "delivered") & F.col(DELIVERED).isNull()
+
+
+def open_orders(orders: DataFrame) -> DataFrame:
+    """The order rows under way, with their estimate and the ``stage`` they wait in: the last one that has begun."""
+    first, *later = STAGES
+    begun = [F.when(F.col(STAGES[stage][0]).isNotNull(), stage) for stage in reversed(later)]
+    stage = F.coalesce(*begun, F.lit(first)).alias("stage")
+    return orders.where(is_under_way()).select("order_id", "customer_id", "order_status", ESTIMATED, stage)
+
+
 def status_history(order_messages: DataFrame) -> DataFrame:
     """Per order and status: ``entered_at``, its first report, and the ``next_status`` that ended it at ``left_at``.
 

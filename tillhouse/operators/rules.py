@@ -73,8 +73,13 @@ def order_category_totals(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def in_purchase_windows(orders: DataFrame, totals: DataFrame, window: str = "1 hour") -> DataFrame:
-    """Pair order rows with per-order ``totals`` and add the ``window`` of purchase. Undated orders drop."""
-    return lookup(orders, totals, ["order_id"]).select("*", F.window(PURCHASED, window))
+    """Pair order rows with per-order ``totals`` and add the ``window`` of purchase. Undated orders drop.
+
+    Equal order rows are counted before the join, and enter the ``cents`` as a factor.
+    """
+    counted = orders.groupBy(orders.columns).agg(F.count("*").alias("copies"))
+    paired = lookup(counted, totals, ["order_id"]).withColumn("cents", F.col("cents") * F.col("copies"))
+    return paired.select("*", F.window(PURCHASED, window))
 
 
 def total_per_window(windowed: DataFrame, group: str, name: str) -> DataFrame:
@@ -87,7 +92,7 @@ def total_per_window(windowed: DataFrame, group: str, name: str) -> DataFrame:
 
 def customer_hourly_value(items: DataFrame, orders: DataFrame, window: str = "1 hour") -> DataFrame:
     """Total price plus freight per customer and purchase hour, to find high-value customers."""
-    windowed = _weighted_by_copies(orders.select("order_id", "customer_id", PURCHASED), order_totals(items), window)
+    windowed = in_purchase_windows(orders.select("order_id", "customer_id", PURCHASED), order_totals(items), window)
     return total_per_window(windowed, "customer_id", "total_order_value")
 
 
@@ -95,7 +100,7 @@ def category_hourly_sales(
     items: DataFrame, products: DataFrame, orders: DataFrame, window: str = "1 hour"
 ) -> DataFrame:
     """Total prices, without freight, per real category and purchase hour."""
-    windowed = _weighted_by_copies(orders.select("order_id", PURCHASED), order_category_totals(items, products), window)
+    windowed = in_purchase_windows(orders.select("order_id", PURCHASED), order_category_totals(items, products), window)
     return total_per_window(windowed, CATEGORY, "total_selling_value")
 
 
@@ -133,9 +138,3 @@ def card_discounts(items: DataFrame, payments: DataFrame, rate: Decimal = CARD_D
 def deduplicated_payments(payments: DataFrame) -> DataFrame:
     """One row per payment with its highest value. ``row_count``, the rows left per key, is always 1."""
     return payment_values(payments).withColumn("row_count", F.lit(1).cast("long"))
-
-
-def _weighted_by_copies(orders: DataFrame, totals: DataFrame, window: str) -> DataFrame:
-    """``in_purchase_windows`` with equal order rows counted before the join and entering as a factor."""
-    counted = orders.groupBy(orders.columns).agg(F.count("*").alias("copies"))
-    return in_purchase_windows(counted, totals, window).withColumn("cents", F.col("cents") * F.col("copies"))

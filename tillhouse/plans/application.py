@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import DATASETS, ORDERS, PAYMENTS
+from tillhouse.datasets import DATASETS
 from tillhouse.jobs import application
-from tillhouse.jobs.result_tables import RESULT_TABLES, summarize, write_result_tables
+from tillhouse.jobs.result_tables import RESULT_TABLES, WAREHOUSE_TABLES, summarize, write_result_tables
 from tillhouse.operators.topic_health import field_presence
-from tillhouse.plans import rules, sql
+from tillhouse.plans import revenue, rules, sql
 from tillhouse.plans.workspace import export_files, new_target
 from tillhouse.runtime import new_work_folder
 from tillhouse.settings import load_settings, write_folder_settings
@@ -24,16 +24,21 @@ RULE_STATEMENTS = {
     "credit_card_dscns": rules.CARD_DISCOUNTS_SQL,
     "order_pymnts_dedup": rules.DEDUPLICATED_PAYMENTS_SQL,
     "products_cleaned": rules.FILLED_PRODUCTS_SQL,
+    "total_payment_by_type": revenue.PAYMENT_TOTALS_BY_TYPE_SQL,
+    "overall_top_transactions": revenue.TOP_PAYMENTS_OVERALL_SQL,
 }
 
-RESULT_SUMMARY_SQL = " UNION ALL ".join(
-    f"""
+_SUMMARIES = {
+    result: f"""
     SELECT '{result.spec.name}' AS table_name, count(*) AS row_count,
            coalesce(sum({result.control_column or 0}::DECIMAL(18, 2)), 0)::DOUBLE AS control_total
     FROM ({RULE_STATEMENTS[result.spec.name]})
     """
-    for result in RESULT_TABLES
-)
+    for result in WAREHOUSE_TABLES
+}
+
+RESULT_SUMMARY_SQL = " UNION ALL ".join(_SUMMARIES[result] for result in RESULT_TABLES)
+WAREHOUSE_SUMMARY_SQL = " UNION ALL ".join(_SUMMARIES.values())
 
 
 def files_to_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +84,7 @@ def clean_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(target.read)
 
 
-CLEAN_RESULT_TABLES_SQL = sql.over_tables(
-    RESULT_SUMMARY_SQL,
-    {
-        **{dataset: f"SELECT DISTINCT * FROM {dataset.table}" for dataset in DATASETS},
-        ORDERS: f"SELECT DISTINCT * FROM shop_orders WHERE {sql.IS_VALID}",
-        PAYMENTS: sql.KEPT_PAYMENTS,
-    },
-)
+CLEAN_RESULT_TABLES_SQL = sql.over_tables(RESULT_SUMMARY_SQL, sql.CLEANED_INPUTS)
 
 
 def _settings_for_exports(spark: SparkSession, data_dir: str) -> str:

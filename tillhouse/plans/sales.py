@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS
-from tillhouse.operators import sales
-from tillhouse.plans.sql import CLEAN_TABLES
-from tillhouse.sources.snapshot import read_table, read_tables
+from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Dataset
+from tillhouse.jobs import sales_history
+from tillhouse.operators import dashboard, sales
+from tillhouse.plans.customers import FRAUD_ALERTS_SQL
+from tillhouse.plans.sql import CLEAN_TABLES, LIVE_INPUTS, decoded_messages
+from tillhouse.plans.workspace import new_target
+from tillhouse.sinks.tables import TableSpec
+from tillhouse.sources.snapshot import read_message_log, read_table, read_tables
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +118,58 @@ SELECT window_start, order_count, earlier / 28 AS baseline,
        coalesce(order_count >= 5 AND 28 * order_count > 3 * earlier, false) AS is_spike
 FROM compared
 """
+
+
+def daily_kpis(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), last_day: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Store the dashboard's table: each day's orders, sales, fraud alerts, new buyers and backlog."""
+    tables = read_tables(spark, data_dir, ORDERS, ITEMS, PAYMENTS, CUSTOMERS)
+    figures = dashboard.daily_kpis(*tables, first_day, last_day)
+    target, spec = new_target(spark), TableSpec.for_rows("daily_kpis", figures)
+    target.write(spec, figures)
+    return target.read(spec)
+
+
+DAILY_KPIS_SQL = f"""
+WITH {CLEAN_TABLES},
+days AS (SELECT DATE '2024-01-01' + unnest(range(366))::INT AS kpi_date),
+firsts AS (SELECT min(purchased)::DATE AS day FROM purchases GROUP BY customer_unique_id),
+so_far AS (
+    SELECT kpi_date, kpi_date - purchased::DATE AS age, order_value, alerts.order_id AS alert,
+           coalesce(order_delivered_customer_date::DATE > kpi_date, order_status <> 'delivered') AS is_open,
+           order_estimated_delivery_date::DATE <= kpi_date AS is_due
+    FROM dated LEFT JOIN order_values USING (order_id) LEFT JOIN ({FRAUD_ALERTS_SQL}) AS alerts USING (order_id)
+    RIGHT JOIN days ON purchased::DATE <= kpi_date)
+SELECT kpi_date, count(*) FILTER (age = 0) AS order_count, count(alert) FILTER (age = 0) AS alert_count,
+       coalesce(sum(order_value) FILTER (age = 0), 0)::DOUBLE AS total_value,
+       coalesce(sum(order_value) FILTER (age < 7), 0)::DOUBLE AS value_7d,
+       (SELECT count(*) FROM firsts WHERE day = kpi_date) AS new_persons,
+       count(*) FILTER (is_open) AS open_count, count(*) FILTER (is_open AND is_due) AS overdue_count
+FROM so_far GROUP BY kpi_date
+"""
+
+
+def sales_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item sold, with the places and the category that were in force when it was bought."""
+    return sales_history.sales_as_of_purchase(read_message_log(spark, data_dir), new_target(spark))
+
+
+def _in_force(dataset: Dataset) -> str:
+    sent = "(msg_timestamp, partition_no, msg_offset)"
+    return f"""
+    SELECT coalesce(max_by(sent, {sent}) FILTER (msg_timestamp <= order_purchase_timestamp), min_by(sent, {sent}))
+    FROM ({decoded_messages(dataset, "msg_timestamp", "partition_no", "msg_offset")}) AS sent
+    WHERE sent.{dataset.key[0]} = sold.{dataset.key[0]}
+    """
+
+
+SALES_AS_OF_PURCHASE_SQL = f"""
+WITH sold AS (
+    SELECT * FROM ({LIVE_INPUTS[ITEMS]}) JOIN ({LIVE_INPUTS[ORDERS]}) USING (order_id)
+    WHERE order_purchase_timestamp IS NOT NULL)
+SELECT order_id, order_item_id, order_purchase_timestamp, price, buyer.customer_city, buyer.customer_state,
+       seller.seller_city, seller.seller_state, product.product_category_name
+FROM (SELECT *, ({_in_force(CUSTOMERS)}) AS buyer, ({_in_force(SELLERS)}) AS seller, ({_in_force(PRODUCTS)}) AS product
+      FROM sold)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructField
 
-from tillhouse.datasets import DATASETS, DOUBLE, INT, TEXT, TIME, Dataset
+from tillhouse.datasets import DATASETS, DOUBLE, INT, ORDERS, PAYMENTS, TEXT, TIME, Dataset
 
 IS_VALID = "order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered')"
 
@@ -116,3 +116,14 @@ def over_tables(statement: str, selects: dict[Dataset, str]) -> str:
 DECLARED_COLUMNS = " UNION ALL ".join(
     f"SELECT '{dataset.name}' AS topic, unnest({dataset.columns}) AS field_name" for dataset in DATASETS
 )
+
+# What the rules are fed in a cleaned run, and in the live result tables.
+CLEANED_INPUTS = {
+    **{dataset: f"SELECT DISTINCT * FROM {dataset.table}" for dataset in DATASETS},
+    ORDERS: f"SELECT DISTINCT * FROM shop_orders WHERE {IS_VALID}",
+    PAYMENTS: KEPT_PAYMENTS,
+}
+LIVE_INPUTS = {
+    **{dataset: latest_records(dataset) for dataset in DATASETS},
+    ORDERS: f"SELECT * FROM ({latest_records(ORDERS)}) WHERE {IS_VALID}",
+}

@@ -11,16 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS, DATASETS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
+from tillhouse.jobs import warehouse
+from tillhouse.jobs.result_tables import WAREHOUSE_TABLES
 from tillhouse.operators.sales import order_spikes
 from tillhouse.plans import rules, sql
-from tillhouse.plans.application import RESULT_SUMMARY_SQL
+from tillhouse.plans.application import RESULT_SUMMARY_SQL, WAREHOUSE_SUMMARY_SQL
+from tillhouse.plans.customers import FRAUD_ALERTS_SQL
 from tillhouse.plans.revenue import PAYMENT_TOTALS_BY_TYPE_SQL
 from tillhouse.plans.sales import HOURLY_ORDER_SPIKES_SQL
+from tillhouse.plans.workspace import new_warehouse
 from tillhouse.runtime import new_work_folder
+from tillhouse.sources.brokers import Broker
 from tillhouse.sources.messages import POSITION
 from tillhouse.sources.snapshot import read_message_log, read_table, read_tables
 from tillhouse.streaming import table_jobs, topic_jobs
 from tillhouse.streaming.replay import deliver_log, replay_broker, replay_log, replay_table
+from tillhouse.streaming.runs import ViewJob
 
 
 def stream_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +52,51 @@ def stream_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_log(read_message_log(spark, data_dir), DATASETS, topic_jobs.result_tables)
 
 
-STREAM_RESULT_TABLES_SQL = sql.over_tables(
-    RESULT_SUMMARY_SQL,
-    {
-        **{dataset: sql.latest_records(dataset) for dataset in DATASETS},
-        ORDERS: f"SELECT * FROM ({sql.latest_records(ORDERS)}) WHERE {sql.IS_VALID}",
-    },
-)
+STREAM_RESULT_TABLES_SQL = sql.over_tables(RESULT_SUMMARY_SQL, sql.LIVE_INPUTS)
+
+
+def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the result tables and payment reports in a catalog after every batch, and measure them there."""
+    target = new_warehouse(spark)
+
+    def job(broker: Broker, folder: str) -> ViewJob:
+        return topic_jobs.result_tables(broker, folder, WAREHOUSE_TABLES).exporting(target)
+
+    warehouse.create_tables(target)
+    replay_log(read_message_log(spark, data_dir), DATASETS, job)
+    return warehouse.inventory(target).select("table_name", "column_count", "row_count", "control_total")
+
+
+_COLUMN_COUNTS = {result.spec.name: len(result.spec.schema) for result in WAREHOUSE_TABLES}
+
+STREAM_TO_WAREHOUSE_SQL = f"""
+SELECT table_name, (MAP {_COLUMN_COUNTS})[table_name] AS column_count, row_count, control_total
+FROM ({sql.over_tables(WAREHOUSE_SUMMARY_SQL, sql.LIVE_INPUTS)})
+"""
+
+
+def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the list of orders to check for fraud current as orders, payments and customers arrive and change."""
+    return replay_log(read_message_log(spark, data_dir), [ORDERS, PAYMENTS, CUSTOMERS], topic_jobs.fraud_alerts)
+
+
+STREAM_FRAUD_ALERTS_SQL = sql.over_tables(FRAUD_ALERTS_SQL, sql.LIVE_INPUTS)
+
+
+def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a list of the undelivered orders that are past their estimate, with the stage that they wait in."""
+    return replay_log(read_message_log(spark, data_dir), [ORDERS], topic_jobs.overdue_orders)
+
+
+STREAM_OVERDUE_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status, order_estimated_delivery_date,
+       ((SELECT max(msg_timestamp)::DATE FROM topic_messages WHERE topic = 'orders')
+        - order_estimated_delivery_date::DATE)::INT AS days_overdue,
+       CASE WHEN order_delivered_carrier_date IS NOT NULL THEN 'transit'
+            WHEN order_approved_at IS NOT NULL THEN 'handover' ELSE 'approval' END AS stage
+FROM ({sql.LIVE_INPUTS[ORDERS]})
+WHERE order_status <> 'delivered' AND order_delivered_customer_date IS NULL AND days_overdue > 0
+"""
 
 
 def stream_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

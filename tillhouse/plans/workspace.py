@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.jobs.result_tables import ResultTable
-from tillhouse.runtime import new_scratch_folder, new_work_folder
+from tillhouse.runtime import new_database, new_scratch_folder, new_work_folder
+from tillhouse.settings import load_settings, write_folder_settings
+from tillhouse.sinks.catalogs import CatalogTarget
 from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.brokers import FolderBroker
 from tillhouse.sources.export_archive import restore_exports
@@ -20,6 +22,12 @@ def new_target(spark: SparkSession) -> FolderTarget:
     return FolderTarget(spark, new_work_folder(spark, "results"))
 
 
+def new_warehouse(spark: SparkSession, engine: str = "MergeTree") -> CatalogTarget:
+    """An empty database of the session's catalog, set up through a settings file as a warehouse would be."""
+    target = {"database": new_database(spark, "warehouse"), "engine": engine}
+    return load_settings(spark, write_folder_settings(spark, new_work_folder(spark, "settings"), target=target)).target
+
+
 def new_broker(spark: SparkSession) -> FolderBroker:
     """An empty place for topics."""
     return FolderBroker(spark, new_work_folder(spark, "topics"))

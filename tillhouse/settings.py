@@ -3,8 +3,9 @@
 It is a JSON object on any file system that Spark can reach; ``conf/`` holds examples.
 
 - ``inputs``: for each of the six data sets a ``path``, and optionally a ``format`` (csv) and a ``topic`` (its name).
+  CSV fields match ``columns`` by "position", unless that is set to "header".
 - ``broker``: a ``folder``, or Kafka's ``servers`` with optional connector ``options``.
-- ``target``: a ``folder``, or a ``database`` given as ``[catalog.]database``.
+- ``target``: a ``folder``, or a ``database`` given as ``[catalog.]database`` with an optional table ``engine``.
 - ``spark``: optional session settings, such as those of a catalog plugin.
 """
 
@@ -19,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse import storage
 from tillhouse.datasets import DATASETS, Dataset
-from tillhouse.sinks.tables import CatalogTarget, FolderTarget, Target
+from tillhouse.sinks.catalogs import catalog_target
+from tillhouse.sinks.tables import FolderTarget, Target
 from tillhouse.sources.brokers import Broker, FolderBroker, KafkaBroker, RenamedTopics
 
 
@@ -34,6 +36,7 @@ class Input:
     path: str
     topic: str
     format: str = "csv"
+    columns: str = "position"
 
 
 @dataclass(frozen=True)
@@ -55,20 +58,28 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
     inputs = _inputs(document["inputs"])
     topics = {dataset.name: source.topic for dataset, source in inputs.items()}
     broker = RenamedTopics(_broker(spark, document["broker"]), topics)
-    settings = Settings(inputs, broker, _target(spark, document["target"]))
     for name, value in document.get("spark", {}).items():
         spark.conf.set(name, value)
-    return settings
-
-
-def write_folder_settings(spark: SparkSession, folder: str, csv_paths: Mapping[Dataset, str]) -> str:
-    """Create a settings file that keeps topics and results under ``folder``, and return its path."""
+    return Settings(inputs, broker, _target(spark, document["target"]))
+
+
+def write_folder_settings(
+    spark: SparkSession,
+    folder: str,
+    csv_paths: Mapping[Dataset, str] | None = None,
+    *,
+    columns: str = "position",
+    target: Mapping[str, str] | None = None,
+) -> str:
+    """Create a settings file and return its path. Topics, and inputs and a target not given, lie under ``folder``."""
+    paths = csv_paths or {dataset: f"{folder}/exports/{dataset.name}" for dataset in DATASETS}
     document = {
         "inputs": {
-            dataset.name: {"path": path, "format": "csv", "topic": dataset.name} for dataset, path in csv_paths.items()
+            dataset.name: {"path": path, "format": "csv", "columns": columns, "topic": dataset.name}
+            for dataset, path in paths.items()
         },
         "broker": {"folder": f"{folder}/topics"},
-        "target": {"folder": f"{folder}/results"},
+        "target": target or {"folder": f"{folder}/results"},
     }
     path = f"{folder}/settings.json"
     storage.write_text(spark, path, json.dumps(document, indent=2))
@@ -78,7 +89,9 @@ def write_folder_settings(spark: SparkSession, folder: str, csv_paths: Mapping[D
 def _inputs(section: dict[str, Any]) -> dict[Dataset, Input]:
     _check(section, "inputs", {dataset.name: dict for dataset in DATASETS})
     for name, entry in section.items():
-        _check(entry, f"inputs.{name}", {"path": str}, {"format": str, "topic": str})
+        _check(entry, f"inputs.{name}", {"path": str}, {"format": str, "topic": str, "columns": str})
+        if entry.get("columns", "position") not in ("position", "header"):
+            raise SettingsError(f'inputs.{name}.columns must be "position" or "header".')
     inputs = {dataset: Input(**{"topic": dataset.name, **section[dataset.name]}) for dataset in DATASETS}
     if len({source.topic for source in inputs.values()}) < len(inputs):
         raise SettingsError("Each data set needs a topic of its own.")
@@ -95,8 +108,8 @@ def _broker(spark: SparkSession, section: dict[str, Any]) -> Broker:
 
 def _target(spark: SparkSession, section: dict[str, Any]) -> Target:
     if "database" in section:
-        _check(section, "target", {"database": str})
-        return CatalogTarget(spark, section["database"])
+        _check(section, "target", {"database": str}, {"engine": str})
+        return catalog_target(spark, **section)
     _check(section, "target", {"folder": str})
     return FolderTarget(spark, section["folder"])
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 from tillhouse import storage
 from tillhouse.datasets import BIGINT, extended
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.operators.narrowing import KeySet, write_for_lookup
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import empty_table
 from tillhouse.sinks.tables import conform
@@ -41,6 +42,8 @@ class MergingTable:
     ``merge`` must give the same result if it is first applied to any part of its input, as "the latest row per
     key" or "the sum per key" do. That lets every ``fold_every``-th batch fold the folders before it into its own,
     in tiers, so that n batches leave about log n folders to read. With 1, each batch stores the whole table.
+
+    ``lookup_by`` names the columns by which a ``KeySet`` should be able to skip most of the stored rows.
     """
 
     def __init__(
@@ -50,12 +53,14 @@ class MergingTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = FOLD_EVERY,
+        lookup_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
         self._fold_every = fold_every
+        self._lookup_by = lookup_by
 
     def append(self, changes: DataFrame, batch_id: int, merged: bool = False) -> None:
         """Store a batch, unless that was done before. ``merged`` says that merging it alone would change nothing."""
@@ -68,12 +73,13 @@ class MergingTable:
             rows = self._merge(rows.unionByName(self._open(folded)))
         elif not merged:
             rows = self._merge(rows)
-        rows.write.parquet(f"{self._path}/{first:010d}-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+        write_for_lookup(rows, f"{self._path}/{first:010d}-{batch_id:010d}-{uuid.uuid4().hex[:8]}", self._lookup_by)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after batch ``through``."""
+    def read(self, through: int | None = None, within: KeySet | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after batch ``through``; all of it, or only ``within`` some keys."""
         folders = self._current(through)
-        return self._merge(self._open(folders)) if len(folders) > 1 else self._open(folders)
+        rows = self._open(folders) if within is None else within.narrow(self._open(folders))
+        return self._merge(rows) if len(folders) > 1 else rows
 
     def unmerged(self, through: int | None = None) -> DataFrame:
         """The stored rows before merging, so that a caller can narrow them to some keys first."""
@@ -108,6 +114,13 @@ class MergingTable:
         return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
 
+class GrowingTable(MergingTable):
+    """A table to which batches only add rows. Folding joins their small files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, lookup_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, schema, lambda rows: rows, lookup_by=lookup_by)
+
+
 class ReplacingTable(MergingTable):
     """A table in which a batch replaces all the rows of the keys that it names."""
 
@@ -125,8 +138,8 @@ class ReplacingTable(MergingTable):
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self.append(changes.withColumn("_batch", F.lit(batch_id)), batch_id, merged=True)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        return super().read(through).where("_is_row").drop("_batch", "_is_row")
+    def read(self, through: int | None = None, within: KeySet | None = None) -> DataFrame:
+        return super().read(through, within).where("_is_row").drop("_batch", "_is_row")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(self._key).agg(F.max("_batch").alias("_batch"))
@@ -136,11 +149,22 @@ class ReplacingTable(MergingTable):
 class SummingTable(MergingTable):
     """Row counts and cent totals per key, to which a batch adds corrections that may be negative."""
 
-    def __init__(self, spark: SparkSession, path: str, key: StructType, fold_every: int = FOLD_EVERY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: StructType,
+        fold_every: int = FOLD_EVERY,
+        lookup_by: Sequence[str] = (),
+    ) -> None:
         schema = extended(key, row_count=BIGINT, valued_count=BIGINT, cents=BIGINT)
-        super().__init__(spark, path, schema, self._net, fold_every)
+        super().__init__(spark, path, schema, self._net, fold_every, lookup_by)
         self._key = key.fieldNames()
 
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Put in rows that have the key and a nullable ``cents``."""
+        self.correct(rows.where(F.lit(False)), rows, batch_id)
+
     def correct(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         """Take out the rows ``before`` and put in the rows ``after``, both with the key and a nullable ``cents``.
 
@@ -157,10 +181,10 @@ class SummingTable(MergingTable):
 
         self.append(signed(after, 1).unionByName(signed(before, -1)), batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: int | None = None, within: KeySet | None = None) -> DataFrame:
         """The key, ``row_count`` and ``cents`` of every key that has rows. Without values, ``cents`` is null."""
         cents = F.when(F.col("valued_count") > 0, F.col("cents"))
-        return super().read(through).select(*self._key, "row_count", cents.alias("cents"))
+        return super().read(through, within).select(*self._key, "row_count", cents.alias("cents"))
 
     def _net(self, corrections: DataFrame) -> DataFrame:
         figures = ["row_count", "valued_count", "cents"]

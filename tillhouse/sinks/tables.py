@@ -1,16 +1,19 @@
-"""Result tables with a declared schema and sort key, stored in Parquet folders or in a catalog."""
+"""Result tables with a declared schema and sort key, and their storage in Parquet folders."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.functions import column_named
+from tillhouse.operators.salting import rebalanced
 
 # For each type, the wider types that hold all its values.
 _WIDER_TYPES = {
@@ -36,6 +39,15 @@ class TableSpec:
     sort_key: str
     partition_by: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if unknown := sorted({self.sort_key, *self.partition_by} - set(self.schema.fieldNames())):
+            raise SchemaMismatch(f"Table {self.name} can't be sorted or split by {unknown}: it has no such column.")
+
+    @classmethod
+    def for_rows(cls, name: str, rows: DataFrame) -> TableSpec:
+        """A table with the columns of ``rows``, sorted by the first."""
+        return cls(name, rows.schema, sort_key=rows.columns[0])
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match ``rows`` to ``schema`` by exact column name, widening numbers where nothing is lost.
@@ -55,12 +67,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform ``rows`` to a table and sort each future file by the table's key.
 
-    A split table is rebalanced first: Spark then spreads a large folder over many tasks and packs small ones
+    A split table is rebalanced first: a large folder is spread over many tasks and small ones are packed
     together, where every task would otherwise leave a file in every folder.
     """
     conformed = conform(rows, spec.schema)
     if spec.partition_by:
-        conformed = conformed.hint("rebalance", *spec.partition_by)
+        conformed = rebalanced(conformed, spec.partition_by)
     return conformed.sortWithinPartitions(*spec.partition_by, column_named(spec.sort_key))
 
 
@@ -72,8 +84,16 @@ def append_by_name(rows: DataFrame, table: str) -> None:
 class Target(Protocol):
     """A place that holds result tables."""
 
-    def write(self, spec: TableSpec, rows: DataFrame, append: bool = False) -> None:
-        """Replace the table's rows, or add to them. A missing table is created."""
+    spark: SparkSession
+
+    def create(self, spec: TableSpec) -> None:
+        """Create the table without rows, unless it exists."""
+
+    def write(self, spec: TableSpec, rows: DataFrame, append: bool = False, run_id: str | None = None) -> None:
+        """Replace the table's rows, or add to them. A missing table is created, and a failure keeps the old rows.
+
+        Appending with a ``run_id`` adds that run's rows once, however often it is started.
+        """
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Open the table as last written."""
@@ -90,14 +110,28 @@ class FolderTarget:
     spark: SparkSession
     root: str
 
-    def write(self, spec: TableSpec, rows: DataFrame, append: bool = False) -> None:
+    def create(self, spec: TableSpec) -> None:
+        if self.location(spec) is None:
+            storage.write_text(self.spark, f"{self._next_version(spec)}/_SUCCESS", "")
+
+    def write(self, spec: TableSpec, rows: DataFrame, append: bool = False, run_id: str | None = None) -> None:
+        """A run is written beside the table, and its files are moved in once it is complete.
+
+        Its emptied folder stays as the receipt, so a restart only moves whatever files are left there.
+        """
         writer = arrange(rows, spec).write.partitionBy(*spec.partition_by)
-        current = self.location(spec) if append else None
-        if current:
-            writer.mode("append").parquet(current)
-        else:
-            last_number = max((int(name[1:]) for name in self._versions(spec)), default=0)
-            writer.parquet(f"{self.root}/{spec.name}/v{last_number + 1:08d}")
+        if not append:
+            writer.parquet(self._next_version(spec))
+            return
+        self.create(spec)
+        current = self.location(spec)
+        run = f"{current}/_runs/run-{quote(run_id or uuid.uuid4().hex, safe='')}"
+        attempts = [f"{run}/{name}" for name in storage.child_names(self.spark, run)]
+        staged = next((folder for folder in attempts if storage.is_complete(self.spark, folder)), None)
+        if staged is None:
+            staged = f"{run}/{uuid.uuid4().hex}"
+            writer.parquet(staged)
+        storage.publish_files(self.spark, staged, current)
 
     def read(self, spec: TableSpec) -> DataFrame:
         current = self.location(spec)
@@ -115,28 +149,13 @@ class FolderTarget:
         current = self.location(spec)
         return [folder for folder in self._folders(spec) if current and folder < current]
 
+    def _next_version(self, spec: TableSpec) -> str:
+        last_number = max((int(name[1:]) for name in self._versions(spec)), default=0)
+        return f"{self.root}/{spec.name}/v{last_number + 1:08d}"
+
     def _versions(self, spec: TableSpec) -> list[str]:
         names = storage.child_names(self.spark, f"{self.root}/{spec.name}")
         return [name for name in names if _VERSION_NAME.fullmatch(name)]
 
     def _folders(self, spec: TableSpec) -> list[str]:
         return [f"{self.root}/{spec.name}/{name}" for name in self._versions(spec)]
-
-
-@dataclass(frozen=True)
-class CatalogTarget:
-    """Tables in ``[catalog.]database``: Spark's own catalog, or a warehouse behind a catalog plugin."""
-
-    spark: SparkSession
-    database: str
-
-    def write(self, spec: TableSpec, rows: DataFrame, append: bool = False) -> None:
-        table = f"{self.database}.{spec.name}"
-        arranged = arrange(rows, spec)
-        if self.spark.catalog.tableExists(table):
-            conform(arranged, self.spark.table(table).schema).write.insertInto(table, overwrite=not append)
-        else:
-            arranged.write.saveAsTable(table, partitionBy=list(spec.partition_by) or None)
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(f"{self.database}.{spec.name}").select(spec.schema.fieldNames())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
+from types import MappingProxyType
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.sources.messages import LOG_SCHEMA, decode, encode
-from tillhouse.sources.offsets import Offsets, end_offsets
+from tillhouse.sources.offsets import Offsets, end_offsets, messages_after, read_offsets, write_offsets
 
 _STORED_SCHEMA = StructType([column for column in LOG_SCHEMA if column.name != "topic"])
 
 # The lower 33 bits of monotonically_increasing_id() number the rows of a task.
-_ROW_NUMBER_MASK = (1 << 33) - 1
+_ROW_NUMBER_BITS = 33
+
+_NO_OFFSETS: Offsets = MappingProxyType({})
 
 
 class Broker(Protocol):
@@ -30,8 +35,8 @@ class Broker(Protocol):
     def position(self, topic: str) -> Offsets:
         """Where ``topic`` ends now."""
 
-    def read(self, *topics: str) -> DataFrame:
-        """All messages of ``topics``, from the earliest offsets."""
+    def read(self, *topics: str, after: Offsets = _NO_OFFSETS) -> DataFrame:
+        """The messages of ``topics``, from the earliest offsets or ``after`` their positions."""
 
     def stream(self, *topics: str) -> DataFrame:
         """The messages of ``topics`` as a stream that starts at the earliest offsets."""
@@ -54,26 +59,36 @@ class FolderBroker:
 
     spark: SparkSession
     root: str
+    partitions: int = 16
 
     def publish(self, rows: DataFrame, topic: str) -> None:
-        """Each task fills one partition, so that publishing needs no shuffle."""
-        first_offset = max(self.position(topic).values(), default=-1) + 1
+        """Each task fills a range of offsets of its own in one of the partitions, so publishing needs no shuffle."""
+        start = self.position(topic)
+        last_offset, task = max(start.values(), default=-1), F.spark_partition_id()
+        task_range = F.shiftleft(F.floor(task / self.partitions), _ROW_NUMBER_BITS)
+        row_number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
         encode(rows).select(
-            F.spark_partition_id().alias("partition_no"),
-            (F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK) + first_offset).alias("msg_offset"),
+            (task % self.partitions).alias("partition_no"),
+            (last_offset + 1 + task_range + row_number).alias("msg_offset"),
             F.current_timestamp().alias("msg_timestamp"),
             "msg_value",
         ).write.mode("append").parquet(self._folder(topic))
+        write_offsets(self.spark, self._end_note(topic), {**start, **end_offsets(self.read(topic, after=start))})
 
     def mirror(self, log: DataFrame) -> None:
         """Append messages from another log, keeping their topics, offsets and timestamps."""
         log.select(LOG_SCHEMA.fieldNames()).write.mode("append").partitionBy("topic").parquet(self.root)
 
     def position(self, topic: str) -> Offsets:
-        return end_offsets(self.read(topic)) if storage.child_names(self.spark, self._folder(topic)) else {}
+        """As the last publisher noted it. Only after a crash or a ``mirror`` are the offsets scanned instead."""
+        if not storage.exists(self.spark, self._folder(topic)):
+            return {}
+        note = self._end_note(topic)
+        return read_offsets(self.spark, note) if storage.exists(self.spark, note) else end_offsets(self.read(topic))
 
-    def read(self, *topics: str) -> DataFrame:
-        return _as_log({name: self.spark.read.schema(_STORED_SCHEMA).parquet(self._folder(name)) for name in topics})
+    def read(self, *topics: str, after: Offsets = _NO_OFFSETS) -> DataFrame:
+        stored = {name: self.spark.read.schema(_STORED_SCHEMA).parquet(self._folder(name)) for name in topics}
+        return messages_after(_as_log(stored), after)
 
     def stream(self, *topics: str) -> DataFrame:
         return _as_log({name: folder_stream(self.spark, self._folder(name), _STORED_SCHEMA) for name in topics})
@@ -81,6 +96,11 @@ class FolderBroker:
     def _folder(self, topic: str) -> str:
         return f"{self.root}/topic={topic}"
 
+    def _end_note(self, topic: str) -> str:
+        """A note is named after the number of files that it covers, so an outdated one is never found."""
+        files = sum(name.endswith(".parquet") for name in storage.child_names(self.spark, self._folder(topic)))
+        return f"{self._folder(topic)}/_ends/{files}"
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -99,18 +119,28 @@ class KafkaBroker:
         values.write.format("kafka").options(**self._connection(), topic=topic).save()
 
     def position(self, topic: str) -> Offsets:
-        """The connector can't ask for end offsets, so this scans what the topic retains."""
-        return end_offsets(self.read(topic))
-
-    def read(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.subscription(*topics)).load())
+        """Asks the cluster through the Kafka client that comes with the connector, and reads no message."""
+        kafka = self.spark._jvm.org.apache.kafka
+        settings = {name[6:]: value for name, value in self._connection().items() if name.startswith("kafka.")}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            numbers = [found.partition() for found in consumer.partitionsFor(topic)]
+            ends = consumer.endOffsets([kafka.common.TopicPartition(topic, number) for number in numbers])
+            return {(topic, partition.partition()): ends[partition] - 1 for partition in ends}
+
+    def read(self, *topics: str, after: Offsets = _NO_OFFSETS) -> DataFrame:
+        return from_kafka(self.spark.read.format("kafka").options(**self.subscription(*topics, after=after)).load())
 
     def stream(self, *topics: str) -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.subscription(*topics)).load())
 
-    def subscription(self, *topics: str) -> dict[str, str]:
+    def subscription(self, *topics: str, after: Offsets = _NO_OFFSETS) -> dict[str, str]:
         """The connector options for reading ``topics``. Without a start, a stream would skip their history."""
-        return {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._connection()}
+        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._connection()}
+        starts: dict[str, dict[int, int]] = {}
+        for (topic, partition), offset in after.items():
+            starts.setdefault(topic, {})[partition] = offset + 1
+        return {**options, "startingOffsets": json.dumps(starts)} if starts else options
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -130,8 +160,13 @@ class RenamedTopics:
         ends = self.broker.position(self.topic_of[topic])
         return {(topic, partition): offset for (_, partition), offset in ends.items()}
 
-    def read(self, *topics: str) -> DataFrame:
-        return _as_log({name: self.broker.read(self.topic_of[name]).drop("topic") for name in topics})
+    def read(self, *topics: str, after: Offsets = _NO_OFFSETS) -> DataFrame:
+        def messages(name: str) -> DataFrame:
+            own = self.topic_of[name]
+            start = {(own, partition): offset for (topic, partition), offset in after.items() if topic == name}
+            return self.broker.read(own, after=start).drop("topic")
+
+        return _as_log({name: messages(name) for name in topics})
 
     def stream(self, *topics: str) -> DataFrame:
         return _as_log({name: self.broker.stream(self.topic_of[name]).drop("topic") for name in topics})

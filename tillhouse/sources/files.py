@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import TEXT, schema_of
 from tillhouse.functions.parsing import parse_field
+from tillhouse.runtime import materialized
 
 # The export dialect: comma-separated, untrimmed, maybe quoted, with quotes inside a field doubled.
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
@@ -32,12 +33,51 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     fields = spark.read.schema(as_text(schema)).options(**CSV_FILE_OPTIONS).csv(path)
     first = schema[0].name
-    values = [parse_field(F.col(column.name), column.dataType).alias(column.name) for column in schema]
-    return fields.where(~is_header(F.col(first), first)).select(values)
+    return _parsed(fields.where(~is_header(F.col(first), first)), schema)
 
 
-def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv``, but each file's own header says where its columns stand.
+
+    Names match exactly, and of a repeated name the first counts. Unknown columns are ignored and absent ones are
+    null. The headers are joined to the lines as a table, so any number of files can differ.
+    """
+    headers = materialized(_header_lines(spark, path), "headers")
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    places = schema_of(**{f"field_{place}": TEXT for place in range(width)})
+    split = F.from_csv("header", places.simpleString(), CSV_DIALECT)
+    layouts = headers.select("file", F.array([split[place] for place in places.names]).alias("names"))
+    positions = [F.nullifzero(F.array_position("names", name)).cast("int") for name in schema.names]
+
+    lines = spark.read.schema(places).options(**CSV_FILE_OPTIONS).csv(path)
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), F.array(places.names).alias("fields")).join(
+        layouts.withColumn("positions", F.array(positions)), "file"
+    )
+    texts = placed.where(F.col("fields") != F.col("names")).select(
+        [F.element_at("fields", F.col("positions")[number]).alias(name) for number, name in enumerate(schema.names)]
+    )
+    return _parsed(texts, schema)
+
+
+def read_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "csv", by_header: bool = False
+) -> DataFrame:
     """Read a data set from CSV, or from any format that names its columns, such as JSON, ORC or Parquet."""
     if file_format == "csv":
-        return read_csv(spark, path, schema)
+        return (read_csv_by_header if by_header else read_csv)(spark, path, schema)
     return spark.read.format(file_format).schema(schema).option("timeZone", "UTC").load(path)
+
+
+def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
+    return texts.select([parse_field(F.col(column.name), column.dataType).alias(column.name) for column in schema])
+
+
+def _header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header``: the first line of each file that isn't blank, which the CSV reader takes for its header."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return (
+        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+        .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("value", "place").alias("header"))
+    )

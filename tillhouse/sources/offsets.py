@@ -1,25 +1,25 @@
 """Positions in a message log.
 
 A position holds one number per topic partition, so its size follows the broker's layout and not the number of
-messages. That is why it can be collected and broadcast.
+messages. Ranges between positions are plain filters, which a Parquet scan uses to skip what lies outside them.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillhouse.datasets import BIGINT, INT, TEXT, schema_of
+from tillhouse import storage
+from tillhouse.functions import any_of
 
 # The last offset of each (topic, partition_no).
 Offsets = Mapping[tuple[str, int], int]
 
-_RANGE_SCHEMA = schema_of(topic=TEXT, partition_no=INT, _start=BIGINT, _end=BIGINT)
-
 
 def offset_steps(log: DataFrame, steps: int) -> list[Offsets]:
     """Cut every partition's range of offsets into equal steps. The last position is the end of the log."""
@@ -37,26 +37,48 @@ def end_offsets(log: DataFrame) -> Offsets:
 
 def messages_after(log: DataFrame, start: Offsets) -> DataFrame:
     """The messages beyond ``start``, including all of the partitions that it doesn't know."""
-    return _beyond_start(log, start, {}).select(log.columns) if start else log
+    if not start:
+        return log
+    return log.where(_within({key: (offset, None) for key, offset in start.items()}) | _in_other_partitions(start))
 
 
 def messages_between(log: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
-    """The messages beyond ``start`` up to and including ``end``.
-
-    The overall bounds are stated too, because a Parquet scan can use those to skip what lies outside.
-    """
-    if not end:
-        return log.where(F.lit(False))
-    offset = F.col("msg_offset")
-    roughly = offset <= max(end.values())
-    if end.keys() <= start.keys():
-        roughly &= offset > min(start.values())
-    return _beyond_start(log.where(roughly), start, end).where(offset <= F.col("_end")).select(log.columns)
-
-
-def _beyond_start(log: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
-    """The messages beyond ``start``, each with the ``_end`` of its partition."""
-    ranges = [dict(zip(_RANGE_SCHEMA.names, (*key, start.get(key), end.get(key)))) for key in {**start, **end}]
-    rows = F.inline(F.from_json(F.lit(json.dumps(ranges)), ArrayType(_RANGE_SCHEMA)))
-    bounded = log.join(F.broadcast(log.sparkSession.range(1).select(rows)), ["topic", "partition_no"], "left")
-    return bounded.where(F.col("_start").isNull() | (F.col("msg_offset") > F.col("_start")))
+    """The messages beyond ``start`` up to and including ``end``."""
+    return log.where(_within({key: (start.get(key), last) for key, last in end.items() if start.get(key) != last}))
+
+
+def write_offsets(spark: SparkSession, path: str, position: Offsets) -> None:
+    """Store a position in a new file."""
+    storage.write_text(spark, path, json.dumps([[*key, offset] for key, offset in sorted(position.items())]))
+
+
+def read_offsets(spark: SparkSession, path: str) -> Offsets:
+    """Read what ``write_offsets`` stored."""
+    return {(topic, partition): offset for topic, partition, offset in json.loads(storage.read_text(spark, path))}
+
+
+def _within(ranges: Mapping[tuple[str, int], tuple[int | None, int | None]]) -> Column:
+    """One condition for all the partitions of a topic that have the same range."""
+    alike = defaultdict(list)
+    for (topic, partition), bounds in sorted(ranges.items()):
+        alike[topic, bounds].append(partition)
+    conditions = []
+    for (topic, (after, through)), partitions in alike.items():
+        condition = (F.col("topic") == topic) & F.col("partition_no").isin(partitions)
+        if after is not None:
+            condition &= F.col("msg_offset") > after
+        if through is not None:
+            condition &= F.col("msg_offset") <= through
+        conditions.append(condition)
+    return any_of(conditions)
+
+
+def _in_other_partitions(known: Offsets) -> Column:
+    """Stated as the gaps between the known numbers, because a file's statistics can rule out a range but no NOT IN."""
+    number, topics = F.col("partition_no"), sorted({topic for topic, _ in known})
+    conditions = [~F.col("topic").isin(topics)]
+    for topic in topics:
+        taken = sorted(partition for name, partition in known if name == topic)
+        gaps = [number.between(low + 1, high - 1) for low, high in pairwise(taken) if high - low > 1]
+        conditions.append((F.col("topic") == topic) & any_of([number < taken[0], *gaps, number > taken[-1]]))
+    return any_of(conditions)

@@ -36,7 +36,7 @@ def deliver_log(log: DataFrame, broker: FolderBroker, jobs: Collection[StreamJob
     """Copy ``log`` into the broker's topics by rising offsets, and let ``jobs`` catch up after each portion."""
     for start, end in pairwise([{}, *offset_steps(log, portions)]):
         broker.mirror(messages_between(log, start, end))
-        catch_up(jobs, _partitions_for(log))
+        catch_up(jobs)
 
 
 def replay_log(
@@ -59,12 +59,5 @@ def replay_table(
         job = make_job(folder_stream(spark, inbox, table.schema), new_work_folder(spark, "stream"))
         for portion in range(1, portions + 1):
             table.where(portion_of_row == portion).write.mode("append").parquet(inbox)
-            job.catch_up(_partitions_for(table))
+            job.catch_up()
     return job.read()
-
-
-def _partitions_for(history: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a short history: each one writes state files in every batch."""
-    spark = history.sparkSession
-    enough = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
-    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.incremental import View
+from tillhouse.incremental import Exported, View
 from tillhouse.sinks.merging import ReplacingTable
+from tillhouse.sinks.tables import TableSpec, Target
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
@@ -39,6 +41,11 @@ class StreamJob(ABC):
         """Process everything that has arrived, and wait for it."""
         catch_up([self], partitions)
 
+    def export(self, target: Target, name: str) -> None:
+        """Replace the plain table ``name`` in ``target`` by the result so far, for readers outside this library."""
+        rows = self.read()
+        target.write(TableSpec.for_rows(name, rows), rows)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
@@ -61,6 +68,17 @@ def catch_up(jobs: Iterable[StreamJob], partitions: int | None = None) -> None:
             query.stop()
 
 
+def first_of_each(stream: DataFrame, key: Sequence[str], within_watermark: bool = False) -> DataFrame:
+    """Drop a stream's repeated keys without sending all copies of a key to one task.
+
+    Spark doesn't combine them before the shuffle. So the copies from each input task are collapsed first, in tasks
+    of their own, and at most one row per input task reaches the task that remembers the key.
+    """
+    drop = type(stream).dropDuplicatesWithinWatermark if within_watermark else type(stream).dropDuplicates
+    per_input_task = drop(stream.withColumn("_input_task", F.spark_partition_id()), [*key, "_input_task"])
+    return drop(per_input_task.drop("_input_task"), list(key))
+
+
 class AppendJob(StreamJob):
     """Appends final rows to a Parquet table. Spark's file sink logs each batch, so a retry adds nothing."""
 
@@ -99,6 +117,10 @@ class ViewJob(StreamJob):
         super().__init__(stream, folder)
         self.view = view
 
+    def exporting(self, target: Target) -> ViewJob:
+        """The same job, refreshing the view's plain tables in ``target`` after every micro-batch."""
+        return ViewJob(self.stream, self.folder, Exported(self.view, target))
+
     def read(self) -> DataFrame:
         return self.view.read()
 

@@ -1,11 +1,11 @@
 """Streaming jobs over a stream of typed rows, such as a decoded topic, with static tables beside it.
 
-Static tables are joined and summed once, when a job is built, and not in every micro-batch. Build the job again to
-pick up newer ones.
+Static tables are joined, summed and stored in key order when a job is built; build it again to pick up newer ones.
+Each micro-batch then fetches the stored rows of its own keys, so the static side is never shuffled as a whole.
 
-``lateness`` is how far an order's purchase time may lag behind the newest one seen. State older than that is
-released, and later orders may be dropped; ``operators.topic_health.lateness`` helps to choose it. With ``None``
-no order is ever dropped and no state is released.
+``lateness`` is how far an order's purchase time may lag behind the newest one of the earlier micro-batches. Later
+orders may be dropped, so that old results become final; ``operators.topic_health.lateness`` helps to choose it. With
+``None`` no order is ever dropped.
 """
 
 from __future__ import annotations
@@ -15,97 +15,86 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CATEGORY, PERSON, PURCHASED
-from tillhouse.functions.numbers import floor_div
-from tillhouse.functions.times import SECOND, micros, micros_between, period_number
+from tillhouse.datasets import PURCHASED
+from tillhouse.functions.times import micros
+from tillhouse.incremental import View
+from tillhouse.incremental.clock import Punctual
+from tillhouse.incremental.enrichment import HourlyTotals, JoinedRows, RepeatAlerts
 from tillhouse.incremental.payments import PaymentRanking, PaymentTotals
-from tillhouse.operators import facts, rules
+from tillhouse.jobs.result_tables import CARD_DISCOUNTS, CATEGORY_HOURLY_SALES, CUSTOMER_HOURLY_VALUE, ENRICHED_ITEMS
+from tillhouse.operators import rules
 from tillhouse.operators.cleaning import valid_orders
 from tillhouse.operators.fraud import REPEAT_GAP
-from tillhouse.runtime import materialized
-from tillhouse.streaming.runs import AppendJob, StreamJob, UpdateJob, ViewJob
+from tillhouse.operators.narrowing import StaticTables
+from tillhouse.streaming.runs import StreamJob, UpdateJob, ViewJob, first_of_each
 
 
 def enriched_items(
     items: DataFrame, folder: str, *, orders: DataFrame, customers: DataFrame, sellers: DataFrame
-) -> StreamJob:
+) -> ViewJob:
     """Append each arriving item with its customer's and its seller's place."""
-    destinations = materialized(rules.order_destinations(orders, customers), "destinations")
-    return AppendJob(rules.with_places(items, destinations, sellers), folder)
+    static = StaticTables(order_id=rules.order_destinations(orders, customers), seller_id=sellers)
+    view = JoinedRows(items.sparkSession, f"{folder}/table", ENRICHED_ITEMS.spec, rules.with_places, static)
+    return ViewJob(items, folder, view)
 
 
-def card_discounts(payments: DataFrame, folder: str, *, items: DataFrame) -> StreamJob:
+def card_discounts(payments: DataFrame, folder: str, *, items: DataFrame) -> ViewJob:
     """Append the prices of an order's items under each of its arriving payments."""
-    return AppendJob(rules.card_discounts(items, payments), folder)
 
+    def priced(batch: DataFrame, prices: DataFrame) -> DataFrame:
+        return rules.card_discounts(prices, batch)
 
-def customer_hourly_value(orders: DataFrame, folder: str, *, items: DataFrame, lateness: timedelta | None) -> StreamJob:
+    static = StaticTables(order_id=items.select("order_id", "price"))
+    view = JoinedRows(payments.sparkSession, f"{folder}/table", CARD_DISCOUNTS.spec, priced, static)
+    return ViewJob(payments, folder, view)
+
+
+def customer_hourly_value(orders: DataFrame, folder: str, *, items: DataFrame, lateness: timedelta | None) -> ViewJob:
     """Keep each customer's order value per purchase hour up to date."""
-    return _hourly_totals(orders, folder, rules.order_totals(items), "customer_id", "total_order_value", lateness)
+    view = HourlyTotals(orders.sparkSession, f"{folder}/table", CUSTOMER_HOURLY_VALUE.spec, rules.order_totals(items))
+    return _order_job(orders, folder, view, lateness)
 
 
 def category_hourly_sales(
     orders: DataFrame, folder: str, *, items: DataFrame, products: DataFrame, lateness: timedelta | None
-) -> StreamJob:
+) -> ViewJob:
     """Keep each category's sales per purchase hour up to date."""
     totals = rules.order_category_totals(items, products)
-    return _hourly_totals(orders, folder, totals, CATEGORY, "total_selling_value", lateness)
+    view = HourlyTotals(orders.sparkSession, f"{folder}/table", CATEGORY_HOURLY_SALES.spec, totals)
+    return _order_job(orders, folder, view, lateness)
 
 
 def hourly_order_counts(orders: DataFrame, folder: str, *, lateness: timedelta | None) -> StreamJob:
-    """Keep the number of valid orders per purchase hour up to date, for ``sales.order_spikes``. Copies count once."""
-    placed = _allowing(valid_orders(orders).select("order_id", PURCHASED).dropna(), PURCHASED, lateness).distinct()
-    counts = placed.groupBy(F.window(PURCHASED, "1 hour")).agg(F.count("*").alias("order_count"))
-    return UpdateJob(counts.selectExpr("window.start AS window_start", "order_count"), folder, ["window_start"])
+    """Keep the number of valid orders per purchase hour up to date, for ``sales.order_spikes``.
+
+    Copies count once. The state of orders and hours older than the lateness is released.
+    """
+    placed = valid_orders(orders).select("order_id", PURCHASED).dropna()
+    if lateness is not None:
+        placed = placed.withWatermark(PURCHASED, f"{micros(lateness)} microseconds")
+    counts = first_of_each(placed, placed.columns).groupBy(F.window(PURCHASED, "1 hour")).count()
+    hours = counts.selectExpr("window.start AS window_start", "count AS order_count")
+    return UpdateJob(hours, folder, ["window_start"])
 
 
-def top_payments(payments: DataFrame, folder: str, depth: int = 10) -> StreamJob:
+def top_payments(payments: DataFrame, folder: str, depth: int = 10) -> ViewJob:
     """Keep a table of the payments with the ``depth`` highest values per type among all seen so far."""
     return ViewJob(payments, folder, PaymentRanking(payments.sparkSession, f"{folder}/table", depth))
 
 
-def payment_totals(payments: DataFrame, folder: str) -> StreamJob:
+def payment_totals(payments: DataFrame, folder: str) -> ViewJob:
     """Keep totals per payment type that stay right when payments are resent or corrected."""
     return ViewJob(payments, folder, PaymentTotals(payments.sparkSession, f"{folder}/tables"))
 
 
 def rapid_repeats(
     orders: DataFrame, folder: str, *, customers: DataFrame, lateness: timedelta | None, gap: timedelta = REPEAT_GAP
-) -> StreamJob:
-    """Append an alert for every two valid orders of one person that lie at most ``gap`` apart.
+) -> ViewJob:
+    """Append an alert for every two valid orders of one person that lie at most ``gap`` apart."""
+    return _order_job(orders, folder, RepeatAlerts(orders.sparkSession, f"{folder}/tables", customers, gap), lateness)
 
-    The stream is joined to itself on the person and a period as long as the gap. An order therefore meets only
-    those of its own and a neighbouring period, the work stays in proportion to the alerts, and a busy person's
-    orders spread over many tasks.
-    """
-    dated = valid_orders(orders).where(F.col(PURCHASED).isNotNull()).select("order_id", "customer_id", PURCHASED)
-    holders = materialized(facts.account_holders(customers), "account-holders")
-
-    def side(role: str, periods_ahead: int) -> DataFrame:
-        """Each side needs a watermark of its own; with a shared one, Spark never releases the second's state."""
-        placed = _allowing(dated.toDF(f"{role}_order_id", "customer_id", f"{role}_at"), f"{role}_at", lateness)
-        period = period_number(f"{role}_at", micros(gap))
-        periods = F.explode(F.sequence(period, period + periods_ahead))
-        return placed.distinct().join(holders, "customer_id").drop("customer_id").withColumn("period", periods)
-
-    # A calendar interval of seconds is an exact length of time; a day-time interval follows daylight saving.
-    latest = F.col("earlier_at") + F.make_interval(secs=F.lit(gap.total_seconds()))
-    pairs = (
-        side("earlier", periods_ahead=1)
-        .join(side("later", periods_ahead=0), [PERSON, "period"])
-        .where((F.col("later_at") >= F.col("earlier_at")) & (F.col("later_at") <= latest))
-        .where((F.col("later_at") != F.col("earlier_at")) | (F.col("earlier_order_id") < F.col("later_order_id")))
-    )
-    gap_seconds = floor_div(micros_between("earlier_at", "later_at"), SECOND).alias("gap_seconds")
-    return AppendJob(pairs.select("earlier_order_id", "later_order_id", PERSON, gap_seconds), folder)
-
-
-def _hourly_totals(
-    orders: DataFrame, folder: str, totals: DataFrame, group: str, name: str, lateness: timedelta | None
-) -> StreamJob:
-    windowed = rules.in_purchase_windows(_allowing(orders, PURCHASED, lateness), materialized(totals, "order-totals"))
-    return UpdateJob(rules.total_per_window(windowed, group, name), folder, [group, "window_start"])
-
-
-def _allowing(orders: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    return orders if lateness is None else orders.withWatermark(time, f"{micros(lateness)} microseconds")
+
+def _order_job(orders: DataFrame, folder: str, view: View, lateness: timedelta | None) -> ViewJob:
+    if lateness is not None:
+        view = Punctual(orders.sparkSession, f"{folder}/clock", view, PURCHASED, lateness)
+    return ViewJob(orders, folder, view)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import DATASETS, ORDERS, PAYMENTS, PRODUCTS, Dataset
 from tillhouse.functions.times import micros
+from tillhouse.incremental.alerts import FraudAlerts, OverdueOrders
 from tillhouse.incremental.live_results import LiveResultTables
 from tillhouse.incremental.payments import UnpaidOrders
+from tillhouse.jobs.result_tables import RESULT_TABLES, ResultTable
 from tillhouse.operators import cleaning, rules
 from tillhouse.sources.brokers import Broker
 from tillhouse.sources.messages import POSITION, decode
-from tillhouse.streaming.runs import AppendJob, StreamJob, ViewJob
+from tillhouse.streaming.runs import AppendJob, StreamJob, ViewJob, first_of_each
 
 
 def landing(broker: Broker, folder: str) -> dict[Dataset, StreamJob]:
@@ -61,12 +63,9 @@ def deduplicated_payments(broker: Broker, folder: str, *, memory: timedelta | No
     """
     key = list(PAYMENTS.key)
     payments = _records(broker, PAYMENTS, "msg_timestamp").dropna(subset=key)
-    if memory is None:
-        firsts = payments.dropDuplicates(key)
-    else:
-        timed = payments.withWatermark("msg_timestamp", f"{micros(memory)} microseconds")
-        firsts = timed.dropDuplicatesWithinWatermark(key)
-    return AppendJob(firsts.select(PAYMENTS.columns), folder)
+    if memory is not None:
+        payments = payments.withWatermark("msg_timestamp", f"{micros(memory)} microseconds")
+    return AppendJob(first_of_each(payments, key, within_watermark=memory is not None).select(PAYMENTS.columns), folder)
 
 
 def unpaid_orders(broker: Broker, folder: str, deadline: timedelta = timedelta(hours=24)) -> ViewJob:
@@ -75,10 +74,22 @@ def unpaid_orders(broker: Broker, folder: str, deadline: timedelta = timedelta(h
     return ViewJob(messages, folder, UnpaidOrders(messages.sparkSession, f"{folder}/tables", deadline))
 
 
-def result_tables(broker: Broker, folder: str) -> ViewJob:
-    """Keep the nine result tables current from all six topics."""
+def overdue_orders(broker: Broker, folder: str) -> ViewJob:
+    """Keep a table of the orders that are past their estimate and still under way."""
+    messages = broker.stream(ORDERS.name)
+    return ViewJob(messages, folder, OverdueOrders(messages.sparkSession, f"{folder}/tables"))
+
+
+def fraud_alerts(broker: Broker, folder: str) -> ViewJob:
+    """Keep a table of the orders with a top payment of its type, or that rapidly follow another."""
+    messages = broker.stream(*(dataset.name for dataset in FraudAlerts.DATASETS))
+    return ViewJob(messages, folder, FraudAlerts(messages.sparkSession, f"{folder}/tables"))
+
+
+def result_tables(broker: Broker, folder: str, results: Sequence[ResultTable] = RESULT_TABLES) -> ViewJob:
+    """Keep the result tables current from all six topics."""
     messages = broker.stream(*(dataset.name for dataset in DATASETS))
-    return ViewJob(messages, folder, LiveResultTables(messages.sparkSession, f"{folder}/tables"))
+    return ViewJob(messages, folder, LiveResultTables(messages.sparkSession, f"{folder}/tables", results))
 
 
 def _records(broker: Broker, dataset: Dataset, *keep: str) -> DataFrame:
