@@ -27,6 +27,7 @@ from tillhouse.llm.documents import ROW_KEY, keyed_texts, with_findings
 from tillhouse.llm.tasks import unused_name, with_results
 from tillhouse.llm.tiles import connect_groups, crowded_lists
 from tillhouse.llm.words import Words, word_rule
+from tillhouse.operators.narrowing import fetched
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized, scratch_steps
 
@@ -143,7 +144,7 @@ def _verified(
 ) -> DataFrame:
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
     members = store(clusters.join(sets, "node").select(F.col("root").alias("group"), "node", weight, "first.*"))
-    contents = store(texts.join(members, ROW_KEY).select("node", "text").distinct())
+    contents = store(fetched(members, texts, ROW_KEY).select("node", "text").distinct())
     return connect_groups(members, contents, partial(_is_similar, similarity), similarity.block_size, store)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.components import Store, component_roots, lowest_reachable, with_roots
 from tillhouse.llm.tasks import map_groups
+from tillhouse.operators.narrowing import fetched
 from tillhouse.operators.skew import lookup
 
 TILE = ["low", "high"]
@@ -83,7 +84,7 @@ def connect_groups(
     """
 
     def links_in(tiled: DataFrame) -> DataFrame:
-        filled = lookup(tiled.select("group", *TILE, "block", "node"), contents, ["node"])
+        filled = fetched(tiled.select("group", *TILE, "block", "node"), contents, ["node"])
         links = map_groups(filled, ["group", *TILE], partial(_spanning_links, alike), "a long, b long", order=["node"])
         return store(links.distinct())
 
