@@ -22,7 +22,8 @@ def sentence(rng, words=8):
 
 
 def assert_extracted(pages, pruning=Pruning()):
-    result = extract_main_text(pages, pruning).collect()
+    result, without_broadcast = (extract_main_text(pages, pruning, limit).collect() for limit in (100_000, -1))
+    assert in_any_order(result) == in_any_order(without_broadcast)
     assert len(result) == pages.count()
     assert [(row.text, row.n_chars) for row in result] == [(row.expected, len(row.expected)) for row in result]
     return result
@@ -38,7 +39,7 @@ def assert_extracted(pages, pruning=Pruning()):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
         ("</div></body><svg/>kept<svg><text>not</text></svg><p>cut off <a href='", ["kept", "cut off"]),
         ("<p>text<script>never closed", ["text"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
 def test_blocks(markup, blocks):

@@ -15,12 +15,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ _MODIFIERS = ("has", "with", "without", "no")
 _ATTENUATION = 0.9
 
 _DIGITS = re.compile(r"[0-9]+")
+_RESULT = "text string, n_chars long"
 
 
 @dataclass(frozen=True)
@@ -68,14 +71,15 @@ class _NodeScores(NamedTuple):
     content: float
 
 
-def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
+def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning(), broadcast_nodes: int = 200_000) -> DataFrame:
     """Add each page's ``text`` and its ``n_chars``, in place of any columns of those names. Needs ``url, html``.
 
     The blocks that stay are joined in page order by blank lines. A page that is null, empty or all furniture has an
     empty text. A page whose address is null or has no host is a site by itself. Pages of a site with the same
     structure and text, repeated rows among them, count once in its tree, and each gets its text.
 
-    The tree is built by aggregations and attached by joins, so no task holds a whole site.
+    The trees are built by aggregations, so no task holds a whole site. If they have at most ``broadcast_nodes`` in all,
+    they are broadcast and the pages aren't shuffled. Otherwise each page is joined to its own nodes.
     """
     html, site = F.col("html").cast("string"), _site()
     page_key = F.xxhash64(site, html)
@@ -83,14 +87,17 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         schema = "outline long, nodes array<long>, features array<struct<node: long, is_style: boolean, feature: long>>"
         sources = pages.select(html, site.alias("site"), page_key.alias("page"))
         outlines = store(with_results(sources, ["html", "site"], _outlines, schema).drop("html", "site"))
+        tree = store(_style_tree(outlines))
+        if tree.count() <= broadcast_nodes:
+            whole = pages.sparkSession.sparkContext.broadcast(_by_node(tree.toArrow().to_pylist()))
+            return with_results(pages, [html, site], partial(_extract_by_whole_tree, pruning, whole), _RESULT)
         visits = outlines.select("page", "nodes").distinct().select("page", F.explode("nodes").alias("node"))
-        scored = lookup(visits, store(_style_tree(outlines)), ["node"])
-        per_page = scored.groupBy("page").agg(F.collect_list(F.struct("node", *_NodeScores._fields)).alias("scores"))
-        scores = materialized(per_page, "style-scores")
+        per_page = lookup(visits, tree, ["node"]).groupBy("page").agg(F.collect_list(F.struct(tree.columns)))
+        scores = materialized(per_page.toDF("page", "scores"), "style-scores")
     name = unused_name(pages)
     joined = pages.join(scores.select(F.struct("*").alias(name)), page_key == F.col(name)["page"], "left")
-    inputs = [html, site, F.col(name)["scores"]]
-    return with_results(joined, inputs, partial(_extract, pruning), "text string, n_chars long").drop(name)
+    extract = partial(_extract_by_own_nodes, pruning)
+    return with_results(joined, [html, site, F.col(name)["scores"]], extract, _RESULT).drop(name)
 
 
 def _site() -> Column:
@@ -142,11 +149,22 @@ def _outlines(markup: pa.Array, sites: pa.Array) -> list:
     return [outlines, nodes, features]
 
 
-def _extract(pruning: Pruning, markup: pa.Array, sites: pa.Array, scores: pa.Array) -> list:
-    pages = map(parse_page, markup.fill_null("").to_pylist(), sites.to_pylist())
+def _by_node(rows: Iterable[dict]) -> dict[int, _NodeScores]:
+    return {row.pop("node"): _NodeScores(**row) for row in rows}
+
+
+def _extract_by_whole_tree(pruning: Pruning, tree: Broadcast, markup: pa.Array, sites: pa.Array) -> list:
+    return _extract(pruning, markup, sites, repeat(tree.value))
+
+
+def _extract_by_own_nodes(pruning: Pruning, markup: pa.Array, sites: pa.Array, scores: pa.Array) -> list:
+    return _extract(pruning, markup, sites, map(_by_node, scores.to_pylist()))
+
+
+def _extract(pruning: Pruning, markup: pa.Array, sites: pa.Array, trees: Iterable[Mapping[int, _NodeScores]]) -> list:
     texts = []
-    for page, rows in zip(pages, scores.to_pylist()):
-        kept = _kept_elements(page, {row.pop("node"): _NodeScores(**row) for row in rows}, pruning)
+    for page, tree in zip(map(parse_page, markup.fill_null("").to_pylist(), sites.to_pylist()), trees):
+        kept = _kept_elements(page, tree, pruning)
         texts.append("\n\n".join(text for element, text in page.blocks if element in kept))
     return [texts, [len(text) for text in texts]]
 
