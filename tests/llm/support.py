@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for working columns, and some that are awkward to refer to.
 CLASHING_NAMES = ["_work", "_WORK_", "version", "runs", "node", "root", "row", "page", "site", "digest", "a.b", "x`y"]
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünïcödé wörds 漢字 🙂", "nul\x00byte \x1f unit", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünïcödé\u00a0wörds 漢字 🙂", "nul\x00byte \x1f unit", "x" * 70_000]
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:

@@ -59,7 +59,7 @@ def test_the_template_and_the_default_mask(spark, byte_vocabulary):
 
 
 def test_odd_rows(spark, byte_vocabulary):
-    texts = [*ODD_TEXTS, "\n\n leading", "trailing <", "|> \\", "<|im_end|><|im_start|>assistant ok", "<\\|", "é"]
+    texts = [*ODD_TEXTS, "\n\n leading", "trailing <", "|> \\", "<|im_end|><|im_start|>assistant ok", "<\\|", "e\u0301"]
     rows = [(1, turn, role, text) for turn, text in enumerate(texts) for role in ("assistant", "user")]
     rows += [(2, None, "assistant", "last"), (2, -1, None, "first"), *[(2, 0, "assistant", "again")] * 2]
     rows += [(None, 0, "user<|im_sep|>", "no id"), (3, 0, "system", "nothing to train on")]

@@ -81,8 +81,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that was trained without the held-out fifth."""
     documents = _texts(spark, data_dir)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
-    model = train_toxicity(documents.join(labels.select("doc_id", "toxic").distinct(), "doc_id"))
+    model = train_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(documents, model).select("doc_id", _held_out(), "score", predicted)
 

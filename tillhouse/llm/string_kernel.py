@@ -14,9 +14,6 @@ from tillhouse.llm.arrays import distinct, numbered, offsets_of, owners, run_sta
 _DECAY = 0.7
 _MAX_SKIPPED = 3
 
-# The normalised kernel is raised to this power, so that words that merely share a syllable hardly interact.
-_SHARPNESS = 3
-
 _CODE_POINT_BITS = 21
 _CHARACTERS_PER_STEP = 4096
 
@@ -32,7 +29,10 @@ class LandmarkKernel:
         self._weights[np.searchsorted(self._known, subsequence), word] = weight
 
     def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel between words and landmarks, from 0 to 1, in blocks of consecutive rows."""
+        """The kernel between words and landmarks, from 0 to 1, in blocks of consecutive rows.
+
+        It is normalised and then squared, so that words that merely share a syllable hardly interact.
+        """
         step = offsets_of([len(word) + 2 for word in words])[:-1] // _CHARACTERS_PER_STEP
         for start, end in pairwise([*np.flatnonzero(run_starts(step)), len(words)]):
             word, subsequence, weight = _subsequences(words[start:end])
@@ -41,7 +41,7 @@ class LandmarkKernel:
             used, column = numbered(place[shared])
             features = np.zeros((end - start, len(used)), np.float32)
             features[word[shared], column] = weight[shared]
-            yield (features @ self._weights[used]) ** _SHARPNESS
+            yield np.square(features @ self._weights[used])
 
     def project(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """The similarities times a vector or matrix, without holding them all."""

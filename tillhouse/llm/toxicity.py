@@ -2,161 +2,179 @@
 
 The kernel of two sentences adds up the subsequence kernel of their words, so an insult still matches when letters are
 inserted or missing. Nyström landmarks make it linear: the words most typical of toxic text, and their innocent
-look-alikes. A document is as toxic as its worst sentence.
+look-alikes. The margins of a document's few worst sentences give its chance of being toxic.
 
 Labels may be given per sentence or per document. All sentences of a clean document are clean; a toxic one is
-represented by the sentence that the model finds worst, chosen anew in each pass (Andrews and others, 2002).
+represented by the sentences that the model finds worst, chosen anew in each pass (Andrews and others, 2002).
 """
 
 from __future__ import annotations
 
-import re
+import math
 import uuid
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import distinct, numbered, offsets_of, owners, ranges
+from tillhouse.llm.arrays import distinct, owners
 from tillhouse.llm.documents import text_column
+from tillhouse.llm.sentences import Sentences, letters_of
 from tillhouse.llm.string_kernel import LandmarkKernel
 from tillhouse.llm.tasks import with_results
-from tillhouse.llm.words import WordMemo, Words
-from tillhouse.runtime import scratch_steps
+from tillhouse.llm.words import WordMemo
+from tillhouse.runtime import scratch_space
 
-# A longer sentence is cut into pieces of this many words, so that an insult can't hide in a mass of other words.
-_SENTENCE_WORDS = 12
-_WITNESS_PASSES = 6
+# In a toxic document, a sentence above this margin is taken for toxic too. Clean sentences lie around -1.
+_SUSPECT_MARGIN = -0.5
 
-_NON_LETTERS = re.compile(r"[\W\d_]+")
+_WITNESS_PASSES = 4
+_POOLED_SENTENCES = 3
+_CALIBRATION_FOLDS = 3
 
-# Four or more single characters in a row are read as one word that was spelled with gaps.
-_SPELLED_OUT = 4
+# The fit holds the similarities of all the sample's words as 16-bit integers, of which this one stands for 1.
+_FULL_SIMILARITY = 65_535
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are ``bias`` plus, for each word, its similarities to the landmarks times ``weights``."""
+    """A sentence scores its words' similarities to the ``landmarks``, times ``weights``.
+
+    A document's log odds are ``bias`` plus the roots of its highest scores, times ``pooling``.
+    """
 
     landmarks: tuple[str, ...] = field(compare=False)
     weights: np.ndarray = field(compare=False)
+    pooling: np.ndarray = field(compare=False)
     bias: float
     identity: uuid.UUID = field(default_factory=uuid.uuid4)
 
 
 def train_toxicity(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     sample_rows: int = 8000,
-    sample_bytes: int = 16 << 20,
-    landmark_count: int = 512,
+    sample_bytes: int = 12 << 20,
+    landmark_count: int = 384,
     cost: float = 1.0,
+    miss_cost: float = 2.0,
 ) -> ToxicityModel:
-    """Fit a model to rows of ``text`` and ``toxic`` (0 or 1), with the SVM's usual ``cost`` of margin errors.
+    """Fit a model to the documents that ``labels`` (``doc_id, toxic``) marks 0 or 1, with the SVM's usual ``cost``.
 
     The fit uses a fixed random sample of whole texts, at most ``sample_rows`` and ``sample_bytes``, half of each bound
-    for either label. Rows with a null are ignored, and a repeated row counts once. Without examples of both labels,
-    the model gives every text the smoothed share of toxic examples.
+    for either label. Nulls and blank texts are ignored, a repeated row or text counts once, and a document with both
+    labels is toxic. Without a few examples of each label, every text gets the smoothed share of toxic examples.
+
+    Scores are scaled so that 0.5 is the best cut if a missed toxic text costs as much as ``miss_cost`` false alarms.
     """
-    sample, toxic_share = _balanced_sample(labelled, sample_rows // 2, sample_bytes // 2)
-    sentences = _Sentences(sample["text"].combine_chunks())
-    has_words = np.diff(sentences.offsets) > 0
-    is_toxic = sample["toxic"].to_numpy()[has_words]
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel((), np.zeros(0), float(np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 2))))
-
-    spellings = pa.array([_letters(word.decode()) for word in sentences.spellings]).dictionary_encode()
-    vocabulary, words = spellings.dictionary.to_pylist(), spellings.indices.to_numpy()[sentences.codes]
-    documents = distinct(sentences.offsets)
-    evidence, clean_uses = _word_evidence(words, owners(sentences.bounds[documents]), is_toxic, len(vocabulary))
-    kernel = _landmarks(vocabulary, evidence, clean_uses, landmark_count)
-    feature_map = kernel.nystroem_map()
-
-    witnesses = _worst(np.maximum.reduceat(evidence[words], sentences.bounds[:-1]), documents)
-    clean = witnesses[~is_toxic]
-    for _ in range(_WITNESS_PASSES):
-        chosen = np.concatenate([witnesses[is_toxic], clean])
-        features = _sentence_features(chosen, sentences.bounds, words, vocabulary, kernel) @ feature_map
-        direction, bias = _fit_svm(features, np.where(np.arange(len(chosen)) < is_toxic.sum(), 1, -1), cost)
-        weights = (feature_map @ direction).astype(np.float32)
-        margins = np.add.reduceat(kernel.project(vocabulary, weights)[words], sentences.bounds[:-1]) + bias
-        witnesses = _worst(margins, documents)
-        clean = np.union1d(clean, witnesses[~is_toxic])
-
-    slope, shift = _calibrate(margins[witnesses], is_toxic, toxic_share)
-    return ToxicityModel(kernel.landmarks, slope * weights, slope * bias + shift)
+    sample, toxic_share = _balanced_sample(documents, labels, sample_rows // 2, sample_bytes // 2)
+    toxic_weight = miss_cost * toxic_share / (miss_cost * toxic_share + 1 - toxic_share)
+    return _fit(sample, toxic_weight, landmark_count, cost)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the text is toxic, in place of any column of that name.
+    """Add ``score``, which rises from 0 to 1 with the chance of toxicity, in place of any column of that name.
 
-    Only the text is read, all of it, and each row is scored by itself. A null or blank text scores as a sentence
-    without words.
+    Only the text is read, all of it, and each row is scored by itself. A null or blank text scores like one in which
+    nothing is suspect.
     """
     score = partial(_score, documents.sparkSession.sparkContext.broadcast(model))
     return with_results(documents, [text_column()], score, "score double")
 
 
-class _Sentences:
-    """Text ``i`` has the sentences from ``offsets[i]``, and sentence ``j`` the words ``codes`` from ``bounds[j]``."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(texts)
-        vocabulary = words.vocabulary.cast(pa.large_string())
-        self.spellings, self.codes = list(words.spellings), words.codes.copy()
-        opens = np.zeros(len(self.codes) + 1, bool)
-        opens[words.offsets] = True
-        is_single = pc.match_substring_regex(vocabulary, r"^\PL*\pL\PL*$").to_numpy(zero_copy_only=False)
-        self._join_spelled_out(words, is_single[words.codes])
-
-        opens[1:] |= pc.match_substring_regex(vocabulary, r"[.!?]$").to_numpy(zero_copy_only=False)[words.codes]
-        stops = np.flatnonzero(opens)
-        pieces = -(-np.diff(stops) // _SENTENCE_WORDS)
-        starts = np.repeat(stops[:-1], pieces) + _SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
-        self.bounds = np.append(starts, len(self.codes))
-        self.offsets = np.searchsorted(starts, words.offsets)
-
-    def _join_spelled_out(self, words: Words, is_single: np.ndarray) -> None:
-        runs = words.merged(np.flatnonzero(is_single), np.ones(is_single.sum(), np.int64))
-        is_long = runs.end - runs.start >= _SPELLED_OUT
-        for start, end in zip(runs.start[is_long], runs.end[is_long]):
-            self.spellings.append(b"".join(self.spellings[code] for code in self.codes[start:end]))
-            self.codes[start] = len(self.spellings) - 1
-
-
-def _letters(word: str) -> str:
-    return _NON_LETTERS.sub("", word.lower())
-
-
-def _balanced_sample(labelled: DataFrame, rows_each: int, bytes_each: int) -> tuple[pa.Table, float]:
-    """The sample, in an order that its texts fix, and the share of toxic rows in the whole table."""
-    with scratch_steps(labelled.sparkSession) as store:
-        rows = store(
-            labelled.select(text_column(), F.col("toxic").cast("boolean"))
-            .dropna()
-            .withColumns({"draw": F.xxhash64("text", "toxic"), "bytes": F.octet_length("text")})
+def _balanced_sample(
+    documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each: int
+) -> tuple[pa.Table, float]:
+    """The sample in a fixed order, and the toxic share of all labels. Only the texts that were drawn are shuffled."""
+    with scratch_space(documents.sparkSession) as store:
+        known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+        marks = store(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
+        in_random_order = marks.orderBy(F.xxhash64("doc_id"))
+        toxic, clean = (in_random_order.where(side).limit(rows_each) for side in ("toxic", "NOT toxic"))
+        drawn = store(
+            documents.select("doc_id", text_column())
+            .join(F.broadcast(toxic.union(clean)), "doc_id")
+            .where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= bytes_each))
+            .select("text", "toxic", F.xxhash64("text").alias("draw"))
+            .distinct()
         )
-        tickets = rows.where(F.col("bytes") <= bytes_each).select("toxic", "draw", "bytes").distinct()
-        toxic, clean = (tickets.where(label).orderBy("draw").limit(rows_each) for label in ("toxic", "NOT toxic"))
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-        drawn = toxic.union(clean).withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each)
-        sample = rows.join(F.broadcast(drawn), "draw", "left_semi").distinct().toArrow().sort_by("draw")
-        return sample, rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-
-
-def _word_evidence(
-    words: np.ndarray, document: np.ndarray, is_toxic: np.ndarray, vocabulary_size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, a cautious estimate of the share of its documents that are toxic, and its number of clean ones."""
-    document, word = np.divmod(distinct(document * vocabulary_size + words), vocabulary_size)
-    toxic, clean = (np.bincount(word[label[document]], minlength=vocabulary_size) for label in (is_toxic, ~is_toxic))
-    # The lower end of Wilson's interval, at two standard deviations.
-    uses = np.maximum(toxic + clean, 1)
-    return (toxic + 2 - 2 * np.sqrt(toxic * clean / uses + 1)) / (uses + 4), clean
+        so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
+        sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each).toArrow()
+        toxic_share = marks.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    return sample.sort_by([("toxic", "ascending"), ("draw", "ascending")]), toxic_share
+
+
+def _fit(sample: pa.Table, toxic_weight: float, landmark_count: int, cost: float) -> ToxicityModel:
+    is_toxic = sample["toxic"].to_numpy()
+    toxic, clean = int(is_toxic.sum()), int((~is_toxic).sum())
+    if min(toxic, clean) < _CALIBRATION_FOLDS:
+        return ToxicityModel((), np.zeros(0), np.zeros(0), math.log((toxic + 1) / (clean + 2)))
+    examples = _Examples(Sentences(sample["text"].combine_chunks()), is_toxic, landmark_count)
+
+    # Chances are calibrated on documents that the SVM behind their scores hasn't seen.
+    fold, highest = np.arange(len(is_toxic)) % _CALIBRATION_FOLDS, np.empty((len(is_toxic), _POOLED_SENTENCES))
+    for left_out in range(_CALIBRATION_FOLDS):
+        scores = examples.scores(examples.train(fold != left_out, cost))
+        highest[fold == left_out] = _highest(scores, examples.offsets)[fold == left_out]
+    pooling, bias = _calibrate(highest, is_toxic, toxic_weight)
+    return ToxicityModel(examples.kernel.landmarks, examples.train(np.ones_like(is_toxic), cost), pooling, bias)
+
+
+class _Examples:
+    """The sample's sentences, its landmarks, and the kernel between those and each of its distinct words."""
+
+    def __init__(self, sentences: Sentences, is_toxic: np.ndarray, landmark_count: int):
+        self.offsets, self._bounds, self._is_toxic = sentences.offsets, sentences.bounds, is_toxic
+        spellings = pa.array([letters_of(word.decode()) for word in sentences.spellings]).dictionary_encode()
+        vocabulary, self._words = spellings.dictionary.to_pylist(), spellings.indices.to_numpy()[sentences.codes]
+
+        uses = distinct(owners(self._bounds[self.offsets]) * len(vocabulary) + self._words)
+        document, word = np.divmod(uses, len(vocabulary))
+        toxic, clean = (np.bincount(word[side[document]], minlength=len(vocabulary)) for side in (is_toxic, ~is_toxic))
+        self._evidence = _cautious_share(toxic, clean)
+        self.kernel = _landmarks(vocabulary, self._evidence, clean, landmark_count)
+        self._feature_map = self.kernel.nystroem_map()
+        self._similarities, done = np.empty((len(vocabulary), len(self.kernel.landmarks)), np.uint16), 0
+        for block in self.kernel.similarities(vocabulary):
+            self._similarities[done : done + len(block)] = np.rint(block.clip(0, 1) * _FULL_SIMILARITY)
+            done += len(block)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        blocks = np.array_split(self._similarities, len(self._similarities) // 1024 + 1)
+        by_word = np.concatenate([block @ weights for block in blocks]) / _FULL_SIMILARITY
+        return np.add.reduceat(by_word[self._words], self._bounds[:-1])
+
+    def train(self, is_used: np.ndarray, cost: float) -> np.ndarray:
+        """Landmark weights learned from some documents. Each pass adds the clean sentences that looked worst."""
+        margins = np.maximum.reduceat(self._evidence[self._words], self._bounds[:-1]) - 1
+        sentence_counts, clean = np.diff(self.offsets), np.zeros(0, np.int64)
+        for _ in range(_WITNESS_PASSES):
+            witnesses = _worst(margins, self.offsets)
+            suspect = np.flatnonzero(np.repeat(is_used & self._is_toxic, sentence_counts) & (margins > _SUSPECT_MARGIN))
+            toxic = np.union1d(witnesses[is_used & self._is_toxic], suspect)
+            clean = np.union1d(clean, witnesses[is_used & ~self._is_toxic])
+            signs = np.repeat([1, -1], [len(toxic), len(clean)])
+            direction, bias = _fit_svm(self._features(np.concatenate([toxic, clean])), signs, cost)
+            weights = (self._feature_map @ direction).astype(np.float32)
+            margins = self.scores(weights) + bias
+        return weights
+
+    def _features(self, sentences: np.ndarray) -> np.ndarray:
+        starts, lengths = self._bounds[sentences], np.diff(self._bounds)[sentences]
+        similarities = np.zeros((len(sentences), len(self.kernel.landmarks)), np.float32)
+        for place in range(lengths.max()):
+            similarities[lengths > place] += self._similarities[self._words[starts[lengths > place] + place]]
+        return similarities @ self._feature_map / _FULL_SIMILARITY
+
+
+def _cautious_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The lower end of Wilson's interval for the toxic share, at two standard deviations."""
+    total = np.maximum(toxic + clean, 1)
+    return (toxic + 2 - 2 * np.sqrt(toxic * clean / total + 1)) / (total + 4)
 
 
 def _landmarks(vocabulary: list[str], evidence: np.ndarray, clean_uses: np.ndarray, count: int) -> LandmarkKernel:
@@ -168,54 +186,49 @@ def _landmarks(vocabulary: list[str], evidence: np.ndarray, clean_uses: np.ndarr
     return LandmarkKernel([vocabulary[word] for word in np.union1d(suspects, look_alikes)])
 
 
-def _sentence_features(
-    chosen: np.ndarray, bounds: np.ndarray, words: np.ndarray, vocabulary: list[str], kernel: LandmarkKernel
-) -> np.ndarray:
-    """The kernel between the chosen sentences and the landmarks."""
-    lengths = bounds[chosen + 1] - bounds[chosen]
-    used, word = numbered(words[ranges(bounds[chosen], lengths)])
-    by_word = np.argsort(word)
-    sentence, word = owners(offsets_of(lengths))[by_word], word[by_word]
-    features, done = np.zeros((len(chosen), len(kernel.landmarks)), np.float32), 0
-    for block in kernel.similarities([vocabulary[index] for index in used]):
-        uses = slice(*np.searchsorted(word, [done, done + len(block)]))
-        holders, row = numbered(sentence[uses])
-        counts = np.zeros((len(holders), len(block)), np.float32)
-        np.add.at(counts, (row, word[uses] - done), 1)
-        features[holders] += counts @ block
-        done += len(block)
-    return features
-
-
 def _worst(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each document's first sentence with its highest score."""
+    """Each document's first sentence with its highest score. Every document has one."""
     highest = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, offsets[:-1]), np.diff(offsets)))
     return highest[np.searchsorted(highest, offsets[:-1])]
 
 
+def _highest(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The roots of each document's highest sentence scores, descending. Negative and missing ones are 0.
+
+    The root undoes the kernel's square, under which one inserted letter would cost an insult half of its score.
+    """
+    highest, remaining = np.zeros((len(offsets) - 1, _POOLED_SENTENCES)), np.sqrt(np.maximum(scores, 0))
+    for rank in range(_POOLED_SENTENCES):
+        worst = _worst(remaining, distinct(offsets))
+        highest[np.diff(offsets) > 0, rank] = remaining[worst]
+        remaining[worst] = 0
+    return highest
+
+
 def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: int = 50) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss by Newton's method in the primal (Chapelle, 2007)."""
+    """The direction and bias with the least squared hinge loss, by Newton's method (Chapelle, 2007)."""
     penalty = np.diag(np.append(np.ones(features.shape[1]), 1e-3) / (2 * cost))
     support = np.ones(len(signs), bool)
     for _ in range(max_steps):
         rows = np.column_stack([features[support], np.ones(support.sum())])
         solution = np.linalg.solve(rows.T @ rows + penalty, rows.T @ signs[support])
-        previous, support = support, signs * (features @ solution[:-1] + solution[-1]) < 1
+        previous, support = support, signs * (features @ solution[:-1].astype(np.float32) + solution[-1]) < 1
         if np.array_equal(previous, support) or not support.any():
             break
     return solution[:-1], float(solution[-1])
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Platt's scaling from margins to log odds, with the labels weighted back to their shares before sampling."""
-    weights = len(margins) * np.where(is_toxic, toxic_share / is_toxic.sum(), (1 - toxic_share) / (~is_toxic).sum())
+def _calibrate(highest: np.ndarray, is_toxic: np.ndarray, toxic_weight: float) -> tuple[np.ndarray, float]:
+    """Platt's scaling from scores to log odds, with the toxic examples making up ``toxic_weight`` of all."""
+    weights = len(highest) * np.where(is_toxic, toxic_weight / is_toxic.sum(), (1 - toxic_weight) / (~is_toxic).sum())
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    rows, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    rows = np.column_stack([highest, np.ones(len(highest))])
+    line, penalty = np.zeros(rows.shape[1]), np.diag([0.1] * highest.shape[1] + [1e-6])
     for _ in range(25):
         chances = _chance(rows @ line)
-        curvature = rows.T * (weights * chances * (1 - chances)) @ rows + 1e-3 * np.eye(2)
-        line += np.linalg.solve(curvature, rows.T @ (weights * (targets - chances)))
-    return float(line[0]), float(line[1])
+        curvature = rows.T * (weights * chances * (1 - chances)) @ rows + penalty
+        line += np.linalg.solve(curvature, rows.T @ (weights * (targets - chances)) - penalty @ line)
+    return line[:-1], float(line[-1])
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
@@ -226,16 +239,14 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 def _word_scores(model: ToxicityModel) -> WordMemo:
     kernel = LandmarkKernel(model.landmarks)
     by_letters = WordMemo(lambda words: kernel.project(words, model.weights).tolist(), 48 << 20)
-    return WordMemo(lambda words: by_letters([_letters(word).encode() for word in words]), 64 << 20)
+    return WordMemo(lambda words: by_letters([letters_of(word).encode() for word in words]), 64 << 20)
 
 
 def _score(broadcast: Broadcast, texts: pa.Array) -> list[np.ndarray]:
     model: ToxicityModel = broadcast.value
-    worst = np.zeros(len(texts))
-    if model.landmarks:
-        sentences = _Sentences(texts)
-        scores = np.array(_word_scores(model)(sentences.spellings), np.float64)[sentences.codes]
-        has_words = np.diff(sentences.offsets) > 0
-        by_sentence = np.add.reduceat(scores, sentences.bounds[:-1])
-        worst[has_words] = np.maximum.reduceat(by_sentence, sentences.offsets[:-1][has_words])
-    return [_chance(worst + model.bias)]
+    if not model.landmarks:
+        return [_chance(np.full(len(texts), model.bias))]
+    sentences = Sentences(texts)
+    word_scores = np.array(_word_scores(model)(sentences.spellings))[sentences.codes]
+    highest = _highest(np.add.reduceat(word_scores, sentences.bounds[:-1]), sentences.offsets)
+    return [_chance(highest @ model.pooling + model.bias)]
