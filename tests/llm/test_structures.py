@@ -18,7 +18,7 @@ patiently = settings(deadline=None, database=None)
 
 
 @patiently
-@given(st.lists(st.none() | st.text("ab É\t\n\x0b\x1c \x00"), max_size=6))
+@given(st.lists(st.none() | st.text("ab É\t\n\x0b\x1c\u00a0\x00"), max_size=6))
 def test_words_lie_between_ascii_white_space(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     spelled = [words.spellings[code].decode() for code in words.codes]
@@ -33,11 +33,12 @@ def test_cuts_keep_all_other_bytes_and_stop_at_the_end_of_a_text():
     assert words.covered(spans).tolist() == [2, 0, 1, 0]
 
 
-def test_a_full_memo_starts_afresh_and_stays_right():
+def test_a_full_memo_forgets_its_newer_half_and_stays_right():
     computed = []
     memo = WordMemo(lambda words: computed.extend(words) or map(len, words), capacity_bytes=300)
-    assert [memo(words) for words in ([b"a", b"bb"], [b"bb", b"ccc"], [b"a"])] == [[1, 2], [2, 3], [1]]
-    assert computed == ["a", "bb", "ccc", "a"]
+    batches = [[b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"a", b"ccc"]]
+    assert [memo(words) for words in batches] == [[1, 2, 1], [2, 3], [1, 3]]
+    assert computed == ["a", "bb", "ccc", "ccc"]
 
 
 @patiently

@@ -25,7 +25,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.token_files import TokenFile, read_token_files, write_token_files
 from tillhouse.llm.tokenization import Vocabulary
 
-TRICKY = st.sampled_from([" ", "\n", "\x0b", "\x1c", " ", "́", "e", "Σ", "İ", "'s", "'", "12", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\x01\x0b\x1c\u00a0\u0301eΣİ'", "'s", "12", "<|endoftext|>"])
 
 
 @settings(deadline=None, database=None, max_examples=300)

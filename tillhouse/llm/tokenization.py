@@ -21,6 +21,7 @@ from tillhouse.llm.words import WordMemo, Words
 # Binary columns of token ids hold them as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+_WORD_MARK = "\x01"
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaced\r\nwords . "
 
 
@@ -90,12 +91,21 @@ def _word_memo(vocabulary: Vocabulary) -> WordMemo:
     return WordMemo(partial(_encode_words, vocabulary.tokenizer()))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str], per_call: int = 1024) -> list[bytes]:
-    encoded = []
+def _encode_words(tokenizer: Tokenizer, words: list[str], per_call: int = 256) -> list[bytes]:
+    """Each word's ids. One call for many words, with a mark after each, is twice as fast as tracking their offsets."""
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(text.ids, ID_TYPE) for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    (mark,), encoded = ids_of([_WORD_MARK]), []
     for start in range(0, len(words), per_call):
         some = words[start : start + per_call]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        encoded += [content[first:end] for first, end in pairwise(bounds.tolist())]
+        (ids,) = ids_of([f" {_WORD_MARK} ".join([*some, ""])])
+        ends = np.flatnonzero(ids == mark[0]) * ID_TYPE.itemsize if len(mark) == 1 else []
+        if len(ends) == len(some):
+            content, step = ids.tobytes(), ID_TYPE.itemsize
+            encoded += [content[last + step : end] for last, end in pairwise([-step, *ends.tolist()])]
+        else:
+            # A word holds the mark itself, or this vocabulary has no single token for it.
+            encoded += [ids.tobytes() for ids in ids_of(some)]
     return encoded

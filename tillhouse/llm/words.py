@@ -111,21 +111,30 @@ class Words:
 
 
 class WordMemo:
-    """Remembers a costly function of words from batch to batch, and starts afresh when it holds too many."""
+    """Remembers a costly function of words from batch to batch.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity_bytes: int = 96 << 20):
+    When it is full it forgets the newer half. Frequent words tend to come early, so they stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], capacity_bytes: int = 128 << 20):
         self._compute = compute
-        self._capacity = self._room = capacity_bytes
+        self._capacity, self._size = capacity_bytes, 0
         self._known: dict[bytes, object] = {}
 
     def __call__(self, words: Sequence[bytes]) -> list:
-        if self._room < 0:
-            self._known, self._room = {}, self._capacity
+        if self._size > self._capacity:
+            while self._size > self._capacity / 2:
+                self._size -= _entry_bytes(self._known.popitem()[0])
         values = list(map(self._known.get, words))
-        unknown = [index for index, value in enumerate(values) if value is None]
-        if unknown:
-            for index, value in zip(unknown, self._compute([words[index].decode() for index in unknown]), strict=True):
-                values[index] = self._known[words[index]] = value
-                # An entry takes about this many bytes, with its key and its value.
-                self._room -= 120 + 3 * len(words[index])
+        places = [place for place, value in enumerate(values) if value is None]
+        unknown = list(dict.fromkeys(words[place] for place in places))
+        self._known.update(zip(unknown, self._compute([word.decode() for word in unknown]), strict=True))
+        self._size += sum(map(_entry_bytes, unknown))
+        for place in places:
+            values[place] = self._known[words[place]]
         return values
+
+
+def _entry_bytes(word: bytes) -> int:
+    """About what a memo's entry takes, with its key and its value."""
+    return 120 + 3 * len(word)
