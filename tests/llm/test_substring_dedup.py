@@ -81,6 +81,7 @@ def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, passage), (20, f"{passage} and {passage}"), (21, other), (21, other)]
     rows += [(22, f"Intro:\n{passage.replace(' ', chr(9))}  end"), (22, "same id"), (23, passage.upper())]
     rows += [(24, f"{long_text} {other}"), *[(25, other)] * 50]
+    rows += [(doc_id, "again and " * 40 + f"{doc_id} " + "again and " * doc_id) for doc_id in range(30, 36)]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "N_WORDS")).collect()
     assert_exact(result, rows, 50)
     assert {row.text for row in result if row.doc_id == 22} == {"Intro:\nend", "same id"}

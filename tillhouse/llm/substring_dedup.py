@@ -14,10 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flattened, owner_of, owners, ranges, run_starts, window_hashes
+from tillhouse.llm.arrays import chained, flattened, owner_of, owners, ranges, run_starts, window_hashes
 from tillhouse.llm.documents import ROW_KEY, keyed_texts, text_column, with_findings
 from tillhouse.llm.tasks import map_slices, unused_name, with_results
 from tillhouse.llm.words import SPANS_TYPE, Words
@@ -100,9 +101,14 @@ def _runs(occurrences: DataFrame, is_found: Column) -> DataFrame:
     )
 
 
-def _unpacked(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _found_starts(words: Words, runs: pa.Array, width: int) -> np.ndarray:
+    """The positions of ``runs`` in a batch, and the others at which the same text repeats those ``width`` words."""
     offsets, packed = flattened(runs)
-    return owners(offsets), *np.divmod(packed.to_numpy(), 1 << 32)
+    position, length = np.divmod(packed.to_numpy(), 1 << 32)
+    reported = ranges(words.offsets[owners(offsets)] + position, length)
+    within_text = window_hashes(chained(owners(words.offsets).astype(np.uint64), words.hashes()), width)
+    starts = words.window_starts(width)
+    return starts[pc.is_in(within_text[starts], pa.array(within_text[reported])).to_numpy(zero_copy_only=False)]
 
 
 def _anchors(geometry: _Geometry, *columns: pa.Array) -> list[np.ndarray]:
@@ -114,8 +120,8 @@ def _anchors(geometry: _Geometry, *columns: pa.Array) -> list[np.ndarray]:
     chosen = on_cover[(starts - words.offsets[owner]) % geometry.period] & (words.counts >= geometry.window)[owner]
     starts, doc_ids = starts[chosen], batch.doc_ids[owner[chosen]]
     keys = [window_hashes(words.hashes(), geometry.anchor)[starts]]
-    first, last = _extreme_holders(keys, doc_ids)
-    return batch.occurrences(keys, starts, asked=doc_ids == first, settled=first < last)
+    first, last, is_delegate = _holders(keys, doc_ids, owner[chosen])
+    return batch.occurrences(keys, starts, asked=is_delegate, settled=first < last)
 
 
 def _extensions(geometry: _Geometry, *columns: pa.Array) -> list[np.ndarray]:
@@ -123,15 +129,15 @@ def _extensions(geometry: _Geometry, *columns: pa.Array) -> list[np.ndarray]:
     *row, runs = _without_repeated_rows(columns)
     batch = _Batch(*row)
     words = batch.words
-    owner, position, length = _unpacked(runs)
-    leftmost = np.maximum(position - geometry.period + 1, 0)
-    beyond = np.minimum(position + length, words.counts[owner] - geometry.window + 1)
-    reach = words.merged(words.offsets[owner] + leftmost, beyond - leftmost)
-    starts = ranges(reach.start, reach.end - reach.start)
-    doc_ids = np.repeat(batch.doc_ids[reach.owner], reach.end - reach.start)
+    anchors = _found_starts(words, runs, geometry.anchor)
+    owner = owner_of(words.offsets, anchors)
+    leftmost = np.maximum(anchors - geometry.period + 1, words.offsets[owner])
+    rightmost = np.minimum(anchors, words.offsets[owner + 1] - geometry.window)
+    reach = words.merged(leftmost, rightmost - leftmost + 1)
+    starts, owner = ranges(reach.start, reach.end - reach.start), np.repeat(reach.owner, reach.end - reach.start)
     keys = [window_hashes(words.hashes(seed), geometry.window)[starts] for seed in (1, 2)]
-    first, _ = _extreme_holders(keys, doc_ids)
-    return batch.occurrences(keys, starts, asked=doc_ids == first, settled=doc_ids > first)
+    first, _, is_delegate = _holders(keys, batch.doc_ids[owner], owner)
+    return batch.occurrences(keys, starts, asked=is_delegate, settled=batch.doc_ids[owner] > first)
 
 
 class _Batch:
@@ -143,7 +149,7 @@ class _Batch:
     ) -> list[np.ndarray]:
         """The rows to shuffle. What the batch has settled by itself travels under its document, not its fingerprint.
 
-        So however common a passage is, only one document of each batch sends it to the task that holds it.
+        So however common a passage is, each batch sends just one row to the task that holds its fingerprint.
         """
         runs = self.words.merged(starts[settled], np.ones(settled.sum(), np.int64))
         position = np.concatenate([starts[asked], runs.start])
@@ -163,17 +169,21 @@ def _without_repeated_rows(columns: Sequence[pa.Array]) -> list[pa.Array]:
     return [column.take(firsts) for column in columns]
 
 
-def _extreme_holders(keys: Sequence[np.ndarray], doc_ids: np.ndarray) -> list[np.ndarray]:
-    """For each occurrence, the smallest and the largest id among the batch's documents with the same fingerprint."""
-    order = np.argsort(keys[0])
+def _holders(keys: Sequence[np.ndarray], doc_ids: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each occurrence: the batch's smallest and largest id with its fingerprint, and whether it stands for them.
+
+    That is so for the first occurrence in each text with the smallest id.
+    """
+    order = np.argsort(keys[0], kind="stable")
     opens = run_starts(*(key[order] for key in keys))
-    group = np.empty(len(order), np.int64)
-    group[order] = np.cumsum(opens) - 1
-    return [extreme.reduceat(doc_ids[order], np.flatnonzero(opens))[group] for extreme in (np.minimum, np.maximum)]
+    group, is_first_in_text = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    group[order], is_first_in_text[order] = np.cumsum(opens) - 1, opens | run_starts(owner[order])
+    first, last = (fold.reduceat(doc_ids[order], np.flatnonzero(opens))[group] for fold in (np.minimum, np.maximum))
+    return first, last, is_first_in_text & (doc_ids == first)
 
 
 def _cut(window: int, texts: pa.Array, runs: pa.Array) -> list:
     words = Words(texts)
-    owner, position, length = _unpacked(runs)
-    spans = words.merged(words.offsets[owner] + position, length + window - 1)
+    starts = _found_starts(words, runs, window)
+    spans = words.merged(starts, np.full(len(starts), window))
     return [words.without(spans), words.counts, words.covered(spans), words.listed(spans)]
