@@ -82,6 +82,13 @@ def test_an_article_stays_if_every_page_of_its_site_has_it(spark):
     assert_extracted(table(spark, PAGES, rows))
 
 
+def test_a_declared_article_keeps_its_repeated_heading_but_not_its_repeated_box(spark):
+    stories = [sentence(random.Random(number)) for number in range(9)]
+    page = '<article><h1>Daily news</h1><p>{}<p class="tip">Tell your friends</article>'
+    rows = [(f"http://a.example/{story}", page.format(story), f"Daily news\n\n{story}") for story in stories]
+    assert_extracted(table(spark, PAGES, rows))
+
+
 def test_odd_rows(spark):
     long_text = "\n\n".join(f"{sentence(random.Random(n))} 🙂" for n in range(40_000))
     rows = [("http://a.example/", markup, "") for markup in (None, "", " ", "<nav>only a menu</nav>")]

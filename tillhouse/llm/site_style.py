@@ -56,7 +56,8 @@ class Pruning:
 
     A branch goes if its importance is below ``threshold`` times that of the page's main text. The importance of
     declared furniture is multiplied by ``furniture_prior``; at 1, entropy alone decides. Inside ``<article>`` or
-    ``<main>``, text goes only if its node has repeated itself over at least ``article_evidence`` different pages.
+    ``<main>``, plain headings and paragraphs always stay; a box or a classed element goes only if it has repeated
+    itself over at least ``article_evidence`` different pages.
     """
 
     threshold: float = 0.5
@@ -196,7 +197,8 @@ def _kept_elements(page: Page, tree: Mapping[int, _NodeScores], pruning: Pruning
         is_sheltered = element in leads_to_main or element in article
         if element.parent in standing and (is_sheltered or min(importance[element], ceiling) >= cutoff):
             standing.add(element)
-            if scores.content >= cutoff or element in article and scores.pages < pruning.article_evidence:
+            is_prose = element.tag in _ARTICLE_TAGS or element.tag != "div" and not element.names
+            if scores.content >= cutoff or element in article and (is_prose or scores.pages < pruning.article_evidence):
                 kept.add(element)
     return kept
 
