@@ -96,8 +96,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     survivors = _survivors(documents, similarity).where(F.col("survivor") == F.struct(*ROW_KEY))
     name = unused_name(documents)
-    chosen = with_findings(documents, survivors.select(*ROW_KEY).distinct(), name).where(F.col(name).isNotNull())
-    return chosen.dropDuplicates([name]).drop(name).union(documents.where(F.col("doc_id").isNull()))
+    chosen = with_findings(documents, survivors.groupBy(*ROW_KEY).count(), name)
+    # Only repeated rows need a second shuffle.
+    once, repeated = chosen.where(F.col(name)["count"] == 1), chosen.where(F.col(name)["count"] > 1)
+    return once.union(repeated.dropDuplicates([name])).drop(name).union(documents.where(F.col("doc_id").isNull()))
 
 
 def _survivors(documents: DataFrame, similarity: Similarity) -> DataFrame:
