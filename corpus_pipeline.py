@@ -19,13 +19,17 @@ from tillhouse.llm.minhash import drop_near_duplicates
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.queries import END_ID, SEQUENCE_TOKENS, read_corpus_table, training_vocabulary
 from tillhouse.llm.substring_dedup import remove_repeated_passages
-from tillhouse.runtime import materialized, scratch_steps
+from tillhouse.runtime import materialized, scratch_passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are no closer to any of the corpus's labelled languages than chance would make them."""
+    """Drop the documents that are no closer to any of the corpus's labelled languages than chance would make them.
+
+    A corpus without any labels loses only the documents that have no letter.
+    """
     profiles = learn_languages(docs)
-    return rewritten(docs, partial(identify_languages, profiles=profiles), F.col("score") > profiles.chance_score)
+    is_accepted = F.col("score") > profiles.chance_score if profiles.names else F.col("text").rlike(r"\p{L}")
+    return rewritten(docs, partial(identify_languages, profiles=profiles), is_accepted)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is written as Parquet to shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (name, last_stage) = STAGES
-    with scratch_steps(spark) as store:
+    with scratch_passes(spark) as advance:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = advance(stage(spark, docs, sf_dir))
         return materialized(last_stage(spark, docs, sf_dir), name)
