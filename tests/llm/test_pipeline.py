@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING_NAMES, table, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, in_any_order, table, with_clashing_columns
 from tillhouse.runtime import materialized
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -64,5 +64,19 @@ def test_the_whole_run_packs_what_is_left(spark, planted, plain_ids):
     assert sorted(packed) == [(doc_id, plain_ids(text)) for doc_id, text in after[-1].items()]
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = table(spark, DOCUMENTS, [(1, "some words"), (2, "123"), (3, None)])
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_later_stages_pass_on_rows_that_are_null_or_blank(spark, planted):
+    folder, _ = planted
+    docs = table(spark, DOCUMENTS, [(1, None), (2, ""), (3, " \n"), (None, None), (None, "no id")])
+    *cleaning, packing = (stage for _, stage in corpus_pipeline.STAGES[1:])
+    for stage in cleaning:
+        assert in_any_order(stage(spark, docs, folder).collect()) == in_any_order(docs.collect())
+    assert sorted(row.length for row in packing(spark, docs, folder).collect()) == [1, 1, 1, 1, 3]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).count() == 0

@@ -1,11 +1,13 @@
 """Each operator applied to a whole table of a corpus folder, with compact results that can be compared between runs.
 
 A corpus folder holds ``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations`` as
-``<table>.parquet``.
+``<table>.parquet``. The ``*_SQL`` constants state the same results for DuckDB, given ids that are unique and not null.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats FROM windows),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from newly written token files."""
     folder = new_scratch_folder(spark, "tokens")
@@ -55,11 +71,44 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), Similarity(threshold=0.85))
 
 
+_FOLDED_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS start FROM texts WHERE len(words) > 0)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS here, b.doc_id AS there FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY ALL HAVING 100 * count(*) >= 85 * (any_value(a.n_shingles + b.n_shingles) - count(*))),
+reach AS (SELECT doc_id, doc_id AS here FROM texts UNION SELECT doc_id, there FROM reach JOIN links USING (here))
+SELECT doc_id, n_shingles, min(here) AS component_id, doc_id = min(here) AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links and its group of near duplicates, at a cosine of 0.98 within its label."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0),
+links AS (
+    SELECT a.vec_id AS here, b.vec_id AS there FROM usable AS a JOIN usable AS b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98),
+reach AS (SELECT vec_id, vec_id AS here FROM embeddings UNION SELECT vec_id, there FROM reach JOIN links USING (here))
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.here = vec_id) AS n_links, min(here) AS component_id,
+       vec_id = min(here) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles that were learned without the held-out fifth."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -98,6 +147,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
+phrases AS (
+    SELECT item, width, array_to_string(words[start:start + width - 1], ' ') AS phrase
+    FROM (SELECT *, unnest(generate_series(1, len(words) - width + 1)) AS start FROM items WHERE width > 0)),
+windows AS (
+    SELECT doc_id, start, width, array_to_string(words[start:start + width - 1], ' ') AS phrase
+    FROM (SELECT *, generate_subscripts(words, 1) AS start FROM texts), (SELECT DISTINCT width FROM phrases)),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + width)) AS place FROM windows JOIN phrases USING (width, phrase))
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
