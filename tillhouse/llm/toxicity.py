@@ -29,16 +29,14 @@ from tillhouse.llm.tasks import with_results
 from tillhouse.llm.words import WordMemo
 from tillhouse.runtime import scratch_space
 
-# In a toxic document, a sentence above this margin is taken for toxic too. Clean sentences lie around -1.
-_SUSPECT_MARGIN = -0.5
+# Of a toxic document's worst sentences, those above this score are taken for toxic. Clean ones lie around 0, and the
+# SVM lifts toxic ones to about 2.
+_SUSPECT_SCORE = 0.5
 
 _WITNESS_PASSES = 4
 _POOLED_SENTENCES = 3
 _CALIBRATION_FOLDS = 3
 
-# The fit holds the similarities of all the sample's words as 16-bit integers, of which this one stands for 1.
-_FULL_SIMILARITY = 65_535
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -138,37 +136,41 @@ class _Examples:
         self._evidence = _cautious_share(toxic, clean)
         self.kernel = _landmarks(vocabulary, self._evidence, clean, landmark_count)
         self._feature_map = self.kernel.nystroem_map()
-        self._similarities, done = np.empty((len(vocabulary), len(self.kernel.landmarks)), np.uint16), 0
+        # One byte for each similarity's root keeps the table small, and the many low similarities precise.
+        self._roots, done = np.empty((len(vocabulary), len(self.kernel.landmarks)), np.uint8), 0
         for block in self.kernel.similarities(vocabulary):
-            self._similarities[done : done + len(block)] = np.rint(block.clip(0, 1) * _FULL_SIMILARITY)
+            self._roots[done : done + len(block)] = np.rint(255 * np.sqrt(block))
             done += len(block)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(self._similarities, len(self._similarities) // 1024 + 1)
-        by_word = np.concatenate([block @ weights for block in blocks]) / _FULL_SIMILARITY
+        blocks = (slice(start, start + 1024) for start in range(0, len(self._roots), 1024))
+        by_word = np.concatenate([self._similarities(block) @ weights for block in blocks])
         return np.add.reduceat(by_word[self._words], self._bounds[:-1])
 
     def train(self, is_used: np.ndarray, cost: float) -> np.ndarray:
         """Landmark weights learned from some documents. Each pass adds the clean sentences that looked worst."""
-        margins = np.maximum.reduceat(self._evidence[self._words], self._bounds[:-1]) - 1
-        sentence_counts, clean = np.diff(self.offsets), np.zeros(0, np.int64)
+        scores = np.maximum.reduceat(self._evidence[self._words], self._bounds[:-1])
+        clean = np.zeros(0, np.int64)
         for _ in range(_WITNESS_PASSES):
-            witnesses = _worst(margins, self.offsets)
-            suspect = np.flatnonzero(np.repeat(is_used & self._is_toxic, sentence_counts) & (margins > _SUSPECT_MARGIN))
-            toxic = np.union1d(witnesses[is_used & self._is_toxic], suspect)
-            clean = np.union1d(clean, witnesses[is_used & ~self._is_toxic])
+            worst = _worst(scores, self.offsets)
+            of_toxic = worst[is_used & self._is_toxic]
+            toxic = np.union1d(of_toxic[:, 0], of_toxic[scores[of_toxic] > _SUSPECT_SCORE])
+            clean = np.union1d(clean, worst[is_used & ~self._is_toxic, 0])
             signs = np.repeat([1, -1], [len(toxic), len(clean)])
-            direction, bias = _fit_svm(self._features(np.concatenate([toxic, clean])), signs, cost)
+            direction = _fit_svm(self._features(np.concatenate([toxic, clean])), signs, cost)
             weights = (self._feature_map @ direction).astype(np.float32)
-            margins = self.scores(weights) + bias
+            scores = self.scores(weights)
         return weights
 
     def _features(self, sentences: np.ndarray) -> np.ndarray:
         starts, lengths = self._bounds[sentences], np.diff(self._bounds)[sentences]
         similarities = np.zeros((len(sentences), len(self.kernel.landmarks)), np.float32)
         for place in range(lengths.max()):
-            similarities[lengths > place] += self._similarities[self._words[starts[lengths > place] + place]]
-        return similarities @ self._feature_map / _FULL_SIMILARITY
+            similarities[lengths > place] += self._similarities(self._words[starts[lengths > place] + place])
+        return similarities @ self._feature_map
+
+    def _similarities(self, words: np.ndarray | slice) -> np.ndarray:
+        return np.square(self._roots[words] * np.float32(1 / 255))
 
 
 def _cautious_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -187,9 +189,13 @@ def _landmarks(vocabulary: list[str], evidence: np.ndarray, clean_uses: np.ndarr
 
 
 def _worst(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each document's first sentence with its highest score. Every document has one."""
-    highest = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, offsets[:-1]), np.diff(offsets)))
-    return highest[np.searchsorted(highest, offsets[:-1])]
+    """Each document's few sentences with the highest scores, descending. If it runs out, its first one is repeated."""
+    remaining, worst = scores.copy(), []
+    for _ in range(_POOLED_SENTENCES):
+        top = np.flatnonzero(remaining == np.repeat(np.maximum.reduceat(remaining, offsets[:-1]), np.diff(offsets)))
+        worst.append(top[np.searchsorted(top, offsets[:-1])])
+        remaining[worst[-1]] = -np.inf
+    return np.column_stack(worst)
 
 
 def _highest(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -197,16 +203,13 @@ def _highest(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     The root undoes the kernel's square, under which one inserted letter would cost an insult half of its score.
     """
-    highest, remaining = np.zeros((len(offsets) - 1, _POOLED_SENTENCES)), np.sqrt(np.maximum(scores, 0))
-    for rank in range(_POOLED_SENTENCES):
-        worst = _worst(remaining, distinct(offsets))
-        highest[np.diff(offsets) > 0, rank] = remaining[worst]
-        remaining[worst] = 0
-    return highest
+    counts, highest = np.diff(offsets), np.zeros((len(offsets) - 1, _POOLED_SENTENCES))
+    highest[counts > 0] = np.sqrt(np.maximum(scores[_worst(scores, distinct(offsets))], 0))
+    return highest * (np.arange(_POOLED_SENTENCES) < counts[:, None])
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: int = 50) -> tuple[np.ndarray, float]:
-    """The direction and bias with the least squared hinge loss, by Newton's method (Chapelle, 2007)."""
+def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: int = 50) -> np.ndarray:
+    """The direction with the least squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
     penalty = np.diag(np.append(np.ones(features.shape[1]), 1e-3) / (2 * cost))
     support = np.ones(len(signs), bool)
     for _ in range(max_steps):
@@ -215,7 +218,7 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: in
         previous, support = support, signs * (features @ solution[:-1].astype(np.float32) + solution[-1]) < 1
         if np.array_equal(previous, support) or not support.any():
             break
-    return solution[:-1], float(solution[-1])
+    return solution[:-1]
 
 
 def _calibrate(highest: np.ndarray, is_toxic: np.ndarray, toxic_weight: float) -> tuple[np.ndarray, float]:
