@@ -22,7 +22,7 @@ from tillhouse.llm.documents import text_column
 from tillhouse.llm.fm_index import FMIndex
 from tillhouse.llm.tasks import SLICE_BYTES, with_results
 from tillhouse.llm.words import SPANS_TYPE, Words, word_rule
-from tillhouse.runtime import materialized
+from tillhouse.runtime import materialized, scratch_passes
 
 _LETTERS_AND_DIGITS = word_rule("".join(c for c in map(chr, range(128)) if not c.isalnum()), lower_case=True)
 
@@ -52,20 +52,24 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
+    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), text_column()).dropna(subset="text").distinct()
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     block_count = max(math.ceil(total_bytes / block_bytes), 1)
 
+    def scanned(rows: DataFrame, block: int, cut: bool = False) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block).toArrow()
+        scan = partial(_scan_shard, spark.sparkContext.broadcast(_Phrases.of(chosen, window)), cut)
+        return with_results(rows, [text_column(), "hit_spans", "item_ids"], scan, _RESULT, shard_bytes)
+
     nothing_yet = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
     marked = documents.withColumns(nothing_yet)
-    for block in range(block_count):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block).toArrow()
-        phrases = documents.sparkSession.sparkContext.broadcast(_Phrases.of(chosen, window))
-        is_last = block == block_count - 1
-        scan = partial(_scan_shard, phrases, is_last)
-        marked = with_results(marked, [text_column(), "hit_spans", "item_ids"], scan, _RESULT, shard_bytes)
-        if not is_last:
-            marked = materialized(marked, "marked")
+    if block_count > 1:
+        with scratch_passes(spark) as advance:
+            for block in range(block_count - 2):
+                marked = advance(scanned(marked, block))
+            marked = materialized(scanned(marked, block_count - 2), "marked")
+    marked = scanned(marked, block_count - 1, cut=True)
     return marked.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 

@@ -52,7 +52,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048, max_languages:
     """
     texts = labelled.select(text_column(), F.col("lang").cast("string")).dropna()
     counts = map_slices(texts, _count_by_language, "lang string, trigram long, count long")
-    totals = counts.groupBy("lang", "trigram").agg(F.sum("count"))
+    totals = counts.groupBy("lang", "trigram").agg(F.sum("count")).sortWithinPartitions("lang")
     bundles = map_slices(totals, partial(_bundle_languages, dimensions), "lang string, dimension int, value long")
     with scratch_steps(labelled.sparkSession) as store:
         sums = store(bundles.groupBy("lang", "dimension").agg(F.sum("value").alias("value")))
