@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import BIGINT, TEXT, schema_of
 from tillhouse.runtime import scratch_space
-from tillhouse.sinks.tables import FolderTarget, TableSpec, append_by_name, arrange, conform
+from tillhouse.sinks.tables import FolderTarget, TableSpec, append_by_name, arrange
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -158,7 +158,7 @@ class SessionCatalogTarget(CatalogTarget):
         if self._exists(spec) and not self._location(spec).startswith(folders.root):
             super().write(spec, rows, append, run_id)
             return
-        folders.write(spec, conform(rows, spec.schema), append, run_id)
+        folders.write(spec, rows, append, run_id)
         self._point_at_current_version(spec)
 
     def superseded(self, spec: TableSpec) -> list[str]:

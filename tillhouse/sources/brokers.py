@@ -121,7 +121,8 @@ class KafkaBroker:
     def position(self, topic: str) -> Offsets:
         """Asks the cluster through the Kafka client that comes with the connector, and reads no message."""
         kafka = self.spark._jvm.org.apache.kafka
-        settings = {name[6:]: value for name, value in self._connection().items() if name.startswith("kafka.")}
+        options = self._connection()
+        settings = {name.removeprefix("kafka."): options[name] for name in options if name.startswith("kafka.")}
         as_bytes = kafka.common.serialization.ByteArrayDeserializer()
         with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
             numbers = [found.partition() for found in consumer.partitionsFor(topic)]
