@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,30 +15,29 @@ _SENTENCE_WORDS = 12
 # This many single letters in a row, or more, are also read as one word that was spelled with gaps.
 _SPELLED_OUT = 4
 
-_NON_LETTERS = re.compile(r"[\W\d_]+")
-
 
 class Sentences:
     """Text ``i`` has the sentences from ``offsets[i]``, and sentence ``j`` has the words from ``bounds[j]``.
 
-    ``codes`` gives each word's index in ``spellings``. Where a sentence repeats a word, the repeat is blank.
+    ``codes`` gives each word's index in ``spellings``, which are in lower case and without the digits and signs around
+    and inside them. Where a sentence repeats a word, the repeat is blank.
     """
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
-        self.spellings, self.codes = list(words.spellings), words.codes.copy()
-
-        def matching(pattern: str) -> np.ndarray:
-            matches = pc.match_substring_regex(words.vocabulary.cast(pa.large_string()), pattern)
-            return matches.to_numpy(zero_copy_only=False)[words.codes]
+        written = words.vocabulary.cast(pa.large_string())
+        letters = pc.replace_substring_regex(pc.utf8_lower(written), r"\PL+", "").dictionary_encode()
+        self.spellings: list[bytes] = letters.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        self.codes = letters.indices.to_numpy()[words.codes]
 
-        opens = np.insert(matching(r"[.!?]$"), 0, True)
+        closes = pc.match_substring_regex(written, r"[.!?]$").to_numpy(zero_copy_only=False)
+        opens = np.insert(closes[words.codes], 0, True)
         opens[words.offsets] = True
         stops = np.flatnonzero(opens)
         pieces = -(-np.diff(stops) // _SENTENCE_WORDS)
         starts = np.repeat(stops[:-1], pieces) + _SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
         self.bounds, self.offsets = np.append(starts, len(self.codes)), np.searchsorted(starts, words.offsets)
-        self._join_spelled_out(words, matching(r"^\PL*\pL\PL*$"))
+        self._join_spelled_out(words, (pc.utf8_length(letters.dictionary).to_numpy() == 1)[self.codes])
         self._blank_repeats()
 
     def _join_spelled_out(self, words: Words, is_single: np.ndarray) -> None:
@@ -58,8 +55,3 @@ class Sentences:
             is_repeat[distance:] |= (self.codes[distance:] == self.codes[:-distance]) & (place[distance:] >= distance)
         self.codes[is_repeat] = len(self.spellings)
         self.spellings.append(b"")
-
-
-def letters_of(word: str) -> str:
-    """A word in lower case, without the digits and signs around and inside it."""
-    return _NON_LETTERS.sub("", word.lower())

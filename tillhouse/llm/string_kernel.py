@@ -6,8 +6,10 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import distinct, numbered, offsets_of, owners, run_starts
+from tillhouse.llm.arrays import numbered, offsets_of, owners, run_starts
 
 # Two words are alike if they share subsequences of three characters, where a word's two ends count as characters.
 # Each skipped character multiplies an occurrence's weight by the decay, and those that skip more weigh nothing.
@@ -15,7 +17,7 @@ _DECAY = 0.7
 _MAX_SKIPPED = 3
 
 _CODE_POINT_BITS = 21
-_CHARACTERS_PER_STEP = 4096
+_CHARACTERS_PER_STEP = 2048
 
 
 class LandmarkKernel:
@@ -23,10 +25,9 @@ class LandmarkKernel:
 
     def __init__(self, landmarks: Sequence[str]):
         self.landmarks = tuple(landmarks)
-        word, subsequence, weight = _subsequences(self.landmarks)
-        self._known = distinct(subsequence)
+        self._known, word, code, weight = _subsequences(self.landmarks)
         self._weights = np.zeros((len(self._known), len(landmarks)), np.float32)
-        self._weights[np.searchsorted(self._known, subsequence), word] = weight
+        self._weights[code, word] = weight
 
     def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel between words and landmarks, from 0 to 1, in blocks of consecutive rows.
@@ -35,18 +36,25 @@ class LandmarkKernel:
         """
         step = offsets_of([len(word) + 2 for word in words])[:-1] // _CHARACTERS_PER_STEP
         for start, end in pairwise([*np.flatnonzero(run_starts(step)), len(words)]):
-            word, subsequence, weight = _subsequences(words[start:end])
-            place = np.searchsorted(self._known, subsequence)
-            shared = self._known.take(place, mode="clip") == subsequence
-            used, column = numbered(place[shared])
-            features = np.zeros((end - start, len(used)), np.float32)
-            features[word[shared], column] = weight[shared]
-            yield np.square(features @ self._weights[used])
+            subsequences, word, code, weight = _subsequences(words[start:end])
+            known = pc.index_in(subsequences, pa.array(self._known)).fill_null(-1).to_numpy()
+            # Subsequences that no landmark has all go to column 0, which is left out of the product.
+            column = np.cumsum(known >= 0) * (known >= 0)
+            features = np.zeros((end - start, column.max(initial=0) + 1), np.float32)
+            features[word, column[code]] = weight
+            yield np.square(features[:, 1:] @ self._weights[known[known >= 0]])
 
     def project(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """The similarities times a vector or matrix, without holding them all."""
-        blocks = [block @ coefficients for block in self.similarities(words)]
-        return np.concatenate([np.empty((0, *coefficients.shape[1:]), coefficients.dtype), *blocks])
+        """The similarities times a vector or matrix, without holding them all.
+
+        Words are taken in alphabetical order, so that those of one block share most of their subsequences.
+        """
+        order = sorted(range(len(words)), key=words.__getitem__)
+        projected, done = np.empty((len(words), *coefficients.shape[1:]), coefficients.dtype), 0
+        for block in self.similarities([words[index] for index in order]):
+            projected[order[done : done + len(block)]] = block @ coefficients
+            done += len(block)
+        return projected
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that projects similarities to features whose dot products approximate the kernel."""
@@ -55,8 +63,8 @@ class LandmarkKernel:
         return (vectors[:, significant] / np.sqrt(values[significant])).astype(np.float32)
 
 
-def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's feature vector of length 1, as entries of word, subsequence and weight."""
+def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """The distinct subsequences, then each word's feature vector of length 1 as entries of word, code and weight."""
     characters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4").astype(np.int64)
     owner = owners(offsets_of([len(word) + 2 for word in words]))
     occurrences = []
@@ -73,4 +81,4 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     entries, entry = numbered(word * len(spellings) + code)
     word, code = np.divmod(entries, len(spellings))
     weight = np.bincount(entry, weight)
-    return word, spellings[code], weight / np.sqrt(np.bincount(word, weight**2))[word]
+    return spellings, word, code, weight / np.sqrt(np.bincount(word, weight**2))[word]

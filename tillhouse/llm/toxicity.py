@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import distinct, owners
 from tillhouse.llm.documents import text_column
-from tillhouse.llm.sentences import Sentences, letters_of
+from tillhouse.llm.sentences import Sentences
 from tillhouse.llm.string_kernel import LandmarkKernel
 from tillhouse.llm.tasks import with_results
 from tillhouse.llm.words import WordMemo
@@ -127,7 +127,7 @@ class _Examples:
 
     def __init__(self, sentences: Sentences, is_toxic: np.ndarray, landmark_count: int):
         self.offsets, self._bounds, self._is_toxic = sentences.offsets, sentences.bounds, is_toxic
-        spellings = pa.array([letters_of(word.decode()) for word in sentences.spellings]).dictionary_encode()
+        spellings = pa.array(sentences.spellings, pa.string()).dictionary_encode()
         vocabulary, self._words = spellings.dictionary.to_pylist(), spellings.indices.to_numpy()[sentences.codes]
 
         uses = distinct(owners(self._bounds[self.offsets]) * len(vocabulary) + self._words)
@@ -241,8 +241,7 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _word_scores(model: ToxicityModel) -> WordMemo:
     kernel = LandmarkKernel(model.landmarks)
-    by_letters = WordMemo(lambda words: kernel.project(words, model.weights).tolist(), 48 << 20)
-    return WordMemo(lambda words: by_letters([letters_of(word).encode() for word in words]), 64 << 20)
+    return WordMemo(lambda words: kernel.project(words, model.weights).tolist())
 
 
 def _score(broadcast: Broadcast, texts: pa.Array) -> list[np.ndarray]:
