@@ -34,6 +34,10 @@ class Recording:
         """The most rows that any one stage read from shuffles."""
         return max(map(sum, self._shuffled.values()), default=0)
 
+    def shuffles_of_at_least(self, rows: int) -> int:
+        """The number of stages that read so many rows from shuffles, or more."""
+        return sum(sum(tasks) >= rows for tasks in self._shuffled.values())
+
     def most_rows_in_a_task(self) -> int:
         """The most rows that any one task read from shuffles."""
         return max(map(max, self._shuffled.values()), default=0)

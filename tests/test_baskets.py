@@ -10,7 +10,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import frame, rows_of
+from tests.events import recorded
+from tests.support import frame, rows_of, session_settings
 from tillhouse.datasets import BIGINT, ITEMS, ORDERS, PRODUCTS, TEXT, schema_of
 from tillhouse.operators import baskets, graph
 from tillhouse.sources.snapshot import read_tables
@@ -84,15 +85,25 @@ def test_components_span_long_chains_and_stars(spark):
     ]
 
 
-def test_page_rank_solves_stars_chains_and_uneven_weights(spark):
+@pytest.mark.parametrize("arcs_per_task", [60, 1_000_000])
+def test_page_rank_solves_stars_chains_and_uneven_weights(spark, arcs_per_task):
     star = [("hub", f"leaf{n}", 2 + n % 5) for n in range(200)]
     chain = [(f"c{n}", f"c{n + 1}", 2 if n % 2 else 900) for n in range(30)]
     links = [*star, *chain, ("x", "y", 2)]
-    result = graph.page_rank(links_of(spark, links)).toArrow()
+    result = graph.page_rank(links_of(spark, links), arcs_per_task=arcs_per_task).toArrow()
     assert dict(rows_of(result, "node", "score")) == pytest.approx(solved_scores(links), rel=0.005)
     assert dict(rows_of(result, "node", "degree")) == Counter(node for link in links for node in link[:2])
 
 
+def test_page_rank_shuffles_its_arcs_only_once(spark, tmp_path):
+    links = [(f"n{a}", f"n{b}", 1 + a * b % 7) for a, b in combinations(range(120), 2)]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), recorded(spark, tmp_path / "events") as recording:
+        result = graph.page_rank(links_of(spark, links), arcs_per_task=4000).toArrow()
+    assert dict(rows_of(result, "node", "score")) == pytest.approx(solved_scores(links), rel=0.005)
+    assert recording.shuffles_of_at_least(2 * len(links)) == 1
+
+
 def test_centrality_solves_the_shop_network(spark, medium_shop):
     tables = read_tables(spark, medium_shop, ORDERS, ITEMS)
     scores = dict(rows_of(baskets.co_purchase_centrality(*tables), "product_id", "score"))

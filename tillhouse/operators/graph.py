@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -36,12 +38,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, components, ["parent"]).drop("parent")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005, max_steps: int = 200) -> DataFrame:
+def page_rank(
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.005,
+    max_steps: int = 200,
+    arcs_per_task: int = 1_000_000,
+) -> DataFrame:
     """``node, degree, score`` for a table whose three columns are the ends and the positive weight of each link.
 
     A node's score is ``1 - damping`` plus ``damping`` times what its neighbours pass on, each splitting its score
     by weight. Iteration stops when no node misses that rule by more than ``tolerance * (1 - damping)``, which
     proves that every score is within the fraction ``tolerance`` of the solution.
+
+    The arcs are shuffled and sorted once, and after that only scores move. A node with more than ``arcs_per_task``
+    arcs has them split into parts, each of which gets a copy of its score.
     """
     edges = materialized(links.toDF("a", "b", "weight"), "edges")
     totals = (
@@ -49,16 +60,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005,
         .groupBy("name")
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
-    nodes = materialized(totals.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    placement = {"node": F.monotonically_increasing_id(), "parts": F.ceil(F.col("degree") / arcs_per_task)}
+    nodes = materialized(totals.withColumns(placement), "nodes")
     arcs = materialized(_arcs(edges, nodes), "arcs")
 
     guess = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
-    scores = nodes.select("node", guess.alias("score")).withColumn("previous", F.col("score"))
+    scores = nodes.select("node", "parts", guess.alias("score")).withColumn("previous", F.col("score"))
     weights = _chebyshev_weights(damping)
-    with scratch_passes(links.sparkSession) as advance:
+    with _held_by_source(arcs, arcs_per_task) as held, scratch_passes(links.sparkSession) as advance:
         for _ in range(0, max_steps, _STEPS_PER_CHECK):
             for weight in islice(weights, _STEPS_PER_CHECK):
-                scores = _rank_step(arcs, scores, damping, weight)
+                scores = _rank_step(held, scores, damping, weight)
             scores = advance(scores)
             if scores.where(F.col("previous_miss") > tolerance * (1 - damping)).isEmpty():
                 settled = nodes.join(scores, "node").select("name", "degree", "previous")
@@ -85,27 +97,46 @@ def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, target, share`` in both directions of each link, between node numbers, which are cheap to shuffle.
+    """``node, part, target, share`` in both directions of each link, between node numbers, which are cheap to shuffle.
 
     An arc without a share leads from each node to itself. It carries the node's own last scores along, so that a
     step reads the scores only once.
     """
-    ends = nodes.select("name", "node", "strength")
-    numbered = edges.join(ends.toDF("a", "node_a", "strength_a"), "a").join(ends.toDF("b", "node_b", "strength_b"), "b")
-    forth = ["node_a", "node_b", F.col("weight") / F.col("strength_a")]
-    back = ["node_b", "node_a", F.col("weight") / F.col("strength_b")]
-    loops = nodes.select("node", "node", F.lit(None))
-    return numbered.select(F.stack(F.lit(2), *forth, *back)).union(loops).toDF("node", "target", "share")
+
+    def arc(source: Column, target: Column) -> list[Column]:
+        part = F.pmod(F.xxhash64(target["node"]), source["parts"])
+        return [source["node"], part, target["node"], F.col("weight") / source["strength"]]
+
+    ends = nodes.select("name", F.struct("node", "parts", "strength"))
+    numbered = edges.join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b")
+    both_ways = F.stack(F.lit(2), *arc(F.col("one"), F.col("other")), *arc(F.col("other"), F.col("one")))
+    loops = nodes.select("node", F.lit(0), "node", F.lit(None))
+    return numbered.select(both_ways).union(loops).toDF("node", "part", "target", "share")
+
+
+@contextmanager
+def _held_by_source(arcs: DataFrame, arcs_per_task: int) -> Iterator[DataFrame]:
+    """Cache the stored arcs in the layout that each step's join needs. What an executor loses is read again."""
+    tasks = max(math.ceil(arcs.count() / arcs_per_task), 1)
+    held = arcs.repartition(tasks, "node", "part").sortWithinPartitions("node", "part").persist()
+    try:
+        # The planner relies on a cache's layout only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
 
 
 def _rank_step(arcs: DataFrame, scores: DataFrame, damping: float, weight: float) -> DataFrame:
     is_loop = F.col("share").isNull()
     implied = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
-    current, previous = (F.max(F.when(is_loop, F.col(name))) for name in ("score", "previous"))
+    parts, current, previous = (F.max(F.when(is_loop, F.col(name))) for name in ("parts", "score", "previous"))
+    for_each_part = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
-        lookup(arcs, scores, ["node"])
+        arcs.join(for_each_part.hint("merge"), ["node", "part"])
         .groupBy(F.col("target").alias("node"))
         .agg(
+            parts.alias("parts"),
             (previous + weight * (implied - previous)).alias("score"),
             current.alias("previous"),
             F.abs(implied - current).alias("previous_miss"),
