@@ -48,6 +48,30 @@ def test_recall_right_at_the_threshold_and_selectivity_far_from_it():
     assert share_found(orthogonal) < 0.002
 
 
+def test_a_narrow_cone_gets_a_finer_hash_with_the_same_recall():
+    rng = np.random.default_rng(3)
+    pairs = np.linalg.qr(rng.normal(size=(5000, 64, 2)))[0]
+
+    def share_found(family, cosine):
+        others = pairs @ [cosine, math.sqrt(1 - cosine**2)]
+        meetings = family.buckets(pairs[..., 0], family.tables) == family.buckets(others, family.tables)
+        return meetings.any(axis=1).mean()
+
+    plain, fitted = (HashFamily.for_search(0.98, 10**6, 0.01, cosines) for cosines in (None, {0.7: 1}))
+    assert share_found(fitted, 0.98) > 0.985
+    assert share_found(fitted, 0.7) < share_found(plain, 0.7) / 5
+
+
+def test_near_copies_within_a_narrow_cone(spark):
+    rng = np.random.default_rng(4)
+    cone = 2 * rng.normal(size=48) + rng.normal(size=(1500, 48))
+    vectors = np.concatenate([cone, cone[:200] + 0.4 * rng.normal(size=(200, 48))])
+    rows = [(own, vector.tolist(), 0) for own, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(table(spark, SCHEMA, rows), miss_chance=1e-7).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows))
+    assert sum(not row.kept for row in found) > 100
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(number, vector, 0) for number, vector in enumerate(unusable * 2)]

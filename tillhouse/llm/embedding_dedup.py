@@ -3,11 +3,15 @@
 Between unit vectors, a cosine of at least t is a distance of at most sqrt(2 - 2t). A hash table projects each vector
 on several Gaussian directions and quantises the results, so close vectors tend to share a bucket. Buckets are
 compared tile by tile with exact cosines. A pair counts in the first table that joins it, and so exactly once.
+
+The embeddings of many models fill only a narrow cone, where a hash made for orthogonal vectors would put nearly all
+into a few buckets. So the step width and the number of projections follow from the cosines that the data really has.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -25,8 +29,13 @@ from tillhouse.runtime import materialized, scratch_steps
 # ``space`` is a hash of the label and the number of components.
 _BUCKET = ["table", "space", "bucket"]
 
-# The width of a quantisation step, in search radii, that the paper recommends.
-_STEP_IN_RADII = 4
+# The widths of a quantisation step, in search radii, and the numbers of projections to choose from.
+_STEPS_IN_RADII = (3, 4, 6, 8, 10)
+_PROJECTIONS = range(1, 129)
+
+# What it costs, in postings, to send a vector to a bucket that it shares, and to compare it there with one other.
+_VISIT_COST = 8
+_COMPARISON_COST = 1 / 8
 
 # Vectors and directions are rounded to multiples of this before they are multiplied. Their products then add up
 # without rounding, so a vector gets the same buckets in every task, on every processor.
@@ -43,14 +52,31 @@ class HashFamily:
     seed: int = 0
 
     @classmethod
-    def for_search(cls, threshold: float, vector_count: int, miss_chance: float) -> HashFamily:
-        """Enough projections to keep orthogonal vectors apart, and enough tables to keep to ``miss_chance``."""
-        radius = max(math.sqrt(2 - 2 * threshold), 1e-3)
-        width = _STEP_IN_RADII * radius
-        far = max(math.sqrt(2), 2 * radius)
-        projections = math.ceil(math.log(max(vector_count, 2)) / -math.log(_collision_chance(far, width)))
-        in_one_table = _collision_chance(radius, width) ** projections
-        return cls(width, projections, math.ceil(math.log(miss_chance) / math.log1p(-in_one_table)))
+    def for_search(
+        cls, threshold: float, vector_count: float, miss_chance: float, cosines: Mapping[float, int] | None = None
+    ) -> HashFamily:
+        """The cheapest family that keeps to ``miss_chance``, if a vector is sought among ``vector_count`` others.
+
+        ``cosines`` is a histogram of the cosines of arbitrary pairs; without it they count as orthogonal. It affects
+        only the cost. Pairs that come close to the threshold are left out of that, since no family parts them cheaply.
+        """
+        radius, cosines = max(_distance(threshold), 1e-3), cosines or {0.0: 1}
+        per_pair = vector_count / sum(cosines.values())
+        close = min(2 * radius, (radius + _distance(0)) / 2)
+        far = {_distance(cosine): pairs for cosine, pairs in cosines.items() if _distance(cosine) >= close}
+
+        def family(width: float, projections: int) -> HashFamily:
+            in_one_table = _collision_chance(radius, width) ** projections
+            return cls(width, projections, math.ceil(math.log(miss_chance) / math.log1p(-in_one_table)))
+
+        def cost(choice: HashFamily) -> float:
+            met = per_pair * sum(
+                pairs * _collision_chance(distance, choice.width) ** choice.projections
+                for distance, pairs in far.items()
+            )
+            return choice.tables * (1 + _VISIT_COST * min(met, 1) + _COMPARISON_COST * met)
+
+        return min((family(step * radius, count) for step in _STEPS_IN_RADII for count in _PROJECTIONS), key=cost)
 
     def buckets(self, unit_vectors: np.ndarray, tables: int) -> np.ndarray:
         """Each vector's bucket in each of the first ``tables`` tables."""
@@ -92,7 +118,7 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        family = HashFamily.for_search(threshold, vectors.count(), miss_chance)
+        family = HashFamily.for_search(threshold, _mean_space_size(vectors), miss_chance, _cosine_histogram(vectors))
         schema = "table int, space long, bucket long, node long"
         postings = store(map_slices(vectors.select("embedding", "space", "node"), partial(_postings, family), schema))
         findings = store(_compared(crowded_lists(postings, _BUCKET), vectors, family, threshold, block_size))
@@ -113,6 +139,29 @@ def near_duplicate_vectors(
     )
 
 
+def _mean_space_size(vectors: DataFrame) -> float:
+    """Among how many vectors of its own label and length the average vector is sought."""
+    size = F.col("count").cast("double")
+    return vectors.groupBy("space").count().agg(F.sum(size * size) / F.sum(size)).first()[0] or 1.0
+
+
+def _cosine_histogram(vectors: DataFrame) -> dict[float, int]:
+    """How often each cosine, to two places, occurs between a vector and an arbitrary other one of its space."""
+    rows = vectors.select("embedding", "space", "digest.part_0")
+    counts = map_slices(rows, _count_cosines, "percent int, pairs long").groupBy("percent").sum("pairs")
+    return {percent / 100: pairs for percent, pairs in sorted(counts.collect())}
+
+
+def _count_cosines(embeddings: pa.Array, spaces: pa.Array, digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lengths, space, cosines = embeddings.value_lengths().to_numpy(), spaces.to_numpy(), []
+    shuffled = np.lexsort([digests.to_numpy(), space])
+    for length in np.unique(lengths):
+        rows = shuffled[lengths[shuffled] == length]
+        vectors = _unit_vectors(embeddings.take(rows))
+        cosines.append((vectors[1:] * vectors[:-1]).sum(axis=1)[space[rows[1:]] == space[rows[:-1]]])
+    return np.unique(np.rint(100 * np.concatenate(cosines)).astype(np.int32), return_counts=True)
+
+
 def _compared(
     postings: DataFrame, vectors: DataFrame, family: HashFamily, threshold: float, block_size: int
 ) -> DataFrame:
@@ -159,6 +208,10 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
 
 
+def _distance(cosine: float) -> float:
+    return math.sqrt(2 - 2 * cosine)
+
+
 def _collision_chance(distance: float, width: float) -> float:
     """The chance that one quantised Gaussian projection puts two points at this distance in the same step."""
     ratio = width / distance
