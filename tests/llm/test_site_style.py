@@ -39,6 +39,12 @@ def assert_extracted(pages, pruning=Pruning()):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
         ("</div></body><svg/>kept<svg><text>not</text></svg><p>cut off <a href='", ["kept", "cut off"]),
         ("<p>text<script>never closed", ["text"]),
+        ("<svg><svg></svg><svg/><text>drawn</text></svg>after<![CDATA[ a > b ]]>", ["after"]),
+        ("<div>a <template><div>b</div>c</template><video><source><p>No player</video>d</div>e", ["a d", "e"]),
+        ('<p>one <span class="big ad">Buy <span>it</span><br> now</span> two <img class=ad>three', ["one two three"]),
+        ("<p>one<a id=promo>never closed<p>two<b class=ad>nor this</p>three", ["one", "two", "three"]),
+        ('<body class="ads"><p>an <i class="ad-hoc">ad hoc</i> rule', ["an ad hoc rule"]),
+        ("a</p>b", ["a", "b"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )

@@ -11,7 +11,10 @@ from functools import lru_cache
 import xxhash
 
 # Tag names by their role in the HTML standard.
-_WITHOUT_VISIBLE_TEXT = "script style title textarea noscript template iframe svg".split()
+_WITHOUT_VISIBLE_TEXT = "script style title textarea noscript iframe".split()
+_EMBEDDED = frozenset("svg template video audio object canvas".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_DOCUMENT_PARTS = frozenset("html head body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset("p li dt dd tr pre blockquote caption figcaption address summary".split())
 _CONTAINERS = frozenset(
@@ -19,6 +22,10 @@ _CONTAINERS = frozenset(
     "table td th ul".split()
 )
 _CONTROLS = frozenset("button label select".split())
+_BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _CONTROLS
+
+# Words in classes and ids by which web authors commonly mark adverts.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -34,6 +41,7 @@ _IMPLIED_ENDS = {
 # Splitting at this gives text, then four groups per piece of markup: hidden tag, slash, tag and attributes.
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
+    | <!\[CDATA\[[^<]*?\]\]>
     | <({"|".join(_WITHOUT_VISIBLE_TEXT)})(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
     | <[!?/][^>]*+>?""",
@@ -72,7 +80,10 @@ def text_hash(text: str, seed: int = 0) -> int:
 
 
 def parse_page(markup: str, site: str) -> Page:
-    """Inline tags dissolve, character references are decoded, and white space within a block becomes one space."""
+    """Inline tags dissolve, character references are decoded, and white space within a block becomes one space.
+
+    Drawings, templates, the fallback notices of media and inline adverts are skipped without breaking their block.
+    """
     builder = _TreeBuilder(site)
     parts = _MARKUP.split(markup)
     builder.add_text(parts[0])
@@ -94,9 +105,13 @@ class _TreeBuilder:
         self._text: list[str] = []
         self._open: Counter[str] = Counter()
         self._siblings: Counter[tuple] = Counter()
+        # The tag of the element that is being skipped, and the tags that are open from there inward.
+        self._skipping: str | None = None
+        self._skipped: Counter[str] = Counter()
 
     def add_text(self, text: str) -> None:
-        self._text.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
+        if not self._skipping:
+            self._text.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
 
     def end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
@@ -105,22 +120,39 @@ class _TreeBuilder:
         self._text.clear()
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
+        if self._skipping and self._skipping not in _EMBEDDED and self._is_ended_by(tag):
+            self._skipping = None
+        if self._skipping:
+            self._skipped[tag] += _has_content(tag, attributes)
+        elif tag == "br":
             self._text.append(" ")
         elif tag == "hr":
             self.end_block()
-        elif tag in _TEXT_BLOCKS or tag in _CONTAINERS or tag in _CONTROLS:
+        elif tag in _BLOCKS:
             self.end_block()
-            ended = _IMPLIED_ENDS.get(tag, ())
-            while self._current.tag in ended or self._current.tag == "p" and tag not in _CONTROLS:
+            while self._is_ended_by(tag):
                 self._leave()
             self._enter(tag, _names(attributes))
+        elif (tag in _EMBEDDED or _is_advert(tag, attributes)) and _has_content(tag, attributes):
+            self._skipping, self._skipped = tag, Counter([tag])
 
     def close(self, tag: str) -> None:
-        if self._open[tag]:
+        if self._skipping and self._skipped[tag]:
+            self._skipped[tag] -= 1
+            if not self._skipped[self._skipping]:
+                self._skipping = None
+        elif self._open[tag]:
+            self._skipping = None
             self.end_block()
             while self._leave() != tag:
                 pass
+        elif tag == "p":
+            self.end_block()
+
+    def _is_ended_by(self, tag: str) -> bool:
+        if self._current.tag == "p":
+            return tag in _BLOCKS and tag not in _CONTROLS
+        return self._current.tag in _IMPLIED_ENDS.get(tag, ())
 
     def _enter(self, tag: str, names: tuple[str, ...]) -> None:
         parent, label = self._current, " ".join((tag, *names))
@@ -139,6 +171,14 @@ class _TreeBuilder:
         return tag
 
 
+def _has_content(tag: str, attributes: str) -> bool:
+    return tag not in _VOID and not (tag in _EMBEDDED and attributes.endswith("/"))
+
+
+def _is_advert(tag: str, attributes: str) -> bool:
+    return tag not in _DOCUMENT_PARTS and not ADVERT_WORDS.isdisjoint(_names(attributes))
+
+
 @lru_cache(maxsize=4096)
 def _names(attributes: str) -> tuple[str, ...]:
     """The classes, id and role of an element, without the digits that differ from page to page."""

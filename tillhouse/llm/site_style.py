@@ -26,17 +26,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.dom import Element, Page, parse_page, text_hash
+from tillhouse.llm.dom import ADVERT_WORDS, Element, Page, parse_page, text_hash
 from tillhouse.llm.tasks import unused_name, with_results
 from tillhouse.operators.skew import lookup
 from tillhouse.runtime import materialized, scratch_steps
 
 # Tags, and words in classes, ids and ARIA roles, by which web authors commonly mark page furniture.
 _FURNITURE_TAGS = frozenset("nav menu aside header footer form dialog button label select".split())
-_FURNITURE_WORDS = frozenset(
+_FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo "
     "sidebar complementary widget related share social notice cookie cookies consent newsletter subscribe popup modal "
-    "ad ads advert adverts advertisement sponsor sponsored promo comment comments".split()
+    "comment comments".split()
 )
 _ARTICLE_TAGS = frozenset(["article", "main"])
 
