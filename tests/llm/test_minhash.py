@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
+from tests.events import recorded
 from tests.llm.support import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -58,6 +59,16 @@ def test_groups_chains_and_boilerplate_around_the_threshold(spark, block_size):
     assert 100 < sum(row.kept for row in found) < 400
 
 
+def test_a_long_chain_of_revisions_is_verified_without_comparing_its_far_ends(spark, tmp_path):
+    rng = random.Random(4)
+    words, starts = invented_words(rng, 30_000), accumulate(rng.choices([6, 14], k=2400))
+    rows = [(number, " ".join(words[start : start + 100])) for number, start in enumerate(starts)]
+    with recorded(spark, tmp_path / "events") as recording:
+        found = near_duplicate_groups(documents(spark, rows), Similarity(0.85, block_size=16)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 85))
+    assert recording.most_rows_in_a_shuffle() < len(rows) ** 2 / 16 / 2
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     rng = random.Random(2)
     first, second = invented_words(rng, 104), invented_words(rng, 104)

@@ -4,7 +4,8 @@
 2. Inverted lists of sketch values bring overlapping sketches together. Similar documents share so many values that
    each can leave its most widespread ones out of the lists, which keeps boilerplate from pairing everything.
 3. Within a list, the sketch of each union estimates the pair's similarity. Pairs that pass form candidate clusters.
-4. Within a cluster, the exact Jaccard similarity of the full shingle sets decides.
+4. Within a cluster, the exact Jaccard similarity of the full shingle sets decides. A cluster that sprawls, such as a
+   long chain of revisions, is verified list by list, so that its far ends are never compared.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tillhouse.llm.arrays import distinct, flattened, list_array, numbered, offs
 from tillhouse.llm.components import Store, with_roots
 from tillhouse.llm.documents import ROW_KEY, keyed_texts, with_findings
 from tillhouse.llm.tasks import unused_name, with_results
-from tillhouse.llm.tiles import connect_groups, crowded_lists
+from tillhouse.llm.tiles import cheapest_groups, connect_groups, crowded_lists
 from tillhouse.llm.words import Words, word_rule
 from tillhouse.operators.narrowing import fetched
 from tillhouse.operators.skew import lookup
@@ -115,15 +116,28 @@ def _survivors(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min(row_key).alias("first"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        clusters = _candidate_clusters(sets.select("node", "sketch"), similarity, store)
-        rooted = store(with_roots(sets.drop("sketch"), _verified(clusters, sets, texts, similarity, store)))
+        rooted = store(with_roots(sets.drop("sketch"), _components(sets, texts, similarity, store)))
         survivors = lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("survivor")), ["root"])
         linked = lookup(rows.where(has_links), survivors.select("set_digest", "survivor"), ["set_digest"])
         everything = linked.unionByName(rows.where(~has_links).withColumn("survivor", row_key))
         return materialized(everything.select(*ROW_KEY, "n_shingles", "survivor"), "near-duplicates")
 
 
-def _candidate_clusters(sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``node, root``: the sketches propose clusters, and only the texts of their members are read again."""
+    sketches, block_size = sets.select("node", "sketch"), similarity.block_size
+    lists = _inverted_lists(sketches, similarity, store)
+    estimate, verify = partial(_may_be_similar, similarity), partial(_is_similar, similarity)
+    clusters = connect_groups(lists.withColumn("weight", F.lit(1)), sketches, estimate, block_size, store)
+
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+    candidates = store(clusters.join(sets, "node").select("root", "node", weight, "first.*"))
+    contents = store(fetched(candidates, texts, ROW_KEY).select("node", "text").distinct())
+    members = cheapest_groups(candidates.drop(*ROW_KEY), lists, block_size, store)
+    return connect_groups(members, contents, verify, block_size, store)
+
+
+def _inverted_lists(sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """If two sketches share n values, the rarest of those isn't among the n - 1 most widespread values of either."""
     threshold = similarity.exact_threshold
     of_small_set = F.ceil(F.size("sketch").cast("long") * threshold.numerator / threshold.denominator)
@@ -137,17 +151,7 @@ def _candidate_clusters(sketches: DataFrame, similarity: Similarity, store: Stor
         .where(F.size("shared") >= F.col("needed"))
         .select("node", F.explode(F.slice("shared", 1, F.size("shared") - F.col("needed") + 1)).alias("group"))
     )
-    members = crowded_lists(store(listed), ["group"]).select("group", "node", F.lit(1).alias("weight"))
-    return connect_groups(members, sketches, partial(_may_be_similar, similarity), similarity.block_size, store)
-
-
-def _verified(
-    clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    members = store(clusters.join(sets, "node").select(F.col("root").alias("group"), "node", weight, "first.*"))
-    contents = store(fetched(members, texts, ROW_KEY).select("node", "text").distinct())
-    return connect_groups(members, contents, partial(_is_similar, similarity), similarity.block_size, store)
+    return store(crowded_lists(store(listed), ["group"]).select("group", "node"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -44,6 +44,32 @@ def crowded_lists(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(postings, lists.select("_list.*", "size"), keys)
 
 
+def cheapest_groups(clusters: DataFrame, lists: DataFrame, block_weight: int, store: Store) -> DataFrame:
+    """``group, node, weight``: groups in which any two nodes meet that share both a cluster and a list.
+
+    ``clusters`` has ``root, node, weight`` and ``lists`` has ``group, node``. A tight cluster is one group, since its
+    members would meet again in list after list. One that is only chained together by many short lists is cut into
+    those, since its tiles would grow with the square of its size. Each takes the form whose tiles weigh less.
+    """
+    whole = clusters.select("root", F.col("root").alias("group"), "node", "weight")
+    total = F.sum("weight").cast("double")
+    tile_weight = total * F.ceil(total / block_weight)
+    large = store(clusters.groupBy("root").agg(tile_weight.alias("as_one")).where(F.col("as_one") > block_weight))
+    if large.isEmpty():
+        return whole.drop("root")
+    by_list = lookup(clusters, large, ["root"]).join(lists, "node").withColumn("group", F.xxhash64("root", "group"))
+    sprawling = store(
+        by_list.groupBy("root", "as_one", "group")
+        .agg(tile_weight.alias("of_list"))
+        .groupBy("root", "as_one")
+        .agg(F.sum("of_list").alias("as_lists"))
+        .where(F.col("as_lists") < F.col("as_one"))
+        .select("root")
+    )
+    cut = lookup(by_list.select(whole.columns), sprawling, ["root"], "left_semi")
+    return lookup(whole, sprawling, ["root"], "left_anti").union(cut).drop("root")
+
+
 def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Repeat each row for the tile (``low, high``) of its ``block`` with each block in the array ``partners``."""
     return (
