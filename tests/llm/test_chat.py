@@ -5,10 +5,13 @@ from __future__ import annotations
 from itertools import groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, in_any_order, sha256, stored_rows, table, with_clashing_columns
+from tests.support import session_settings
 from tillhouse.llm import chat
 from tillhouse.llm.chat import ChatFormat, decode_conversations, format_conversations
 from tillhouse.llm.chat_audit import conversation_digests
@@ -77,6 +80,24 @@ def test_a_giant_conversation_is_spread_over_rows_with_the_same_tokens(spark, by
     assert_round_trip(turns, rows, byte_vocabulary, small)
 
 
+def test_a_short_conversation_stays_in_one_row_whatever_its_turn_numbers(spark, byte_vocabulary):
+    rows = [(1, turn, "user", str(turn)) for turn in (-1, 0, 5000, 1_700_000_000_000, None)]
+    (row,) = format_conversations(table(spark, TURNS, rows), byte_vocabulary).collect()
+    assert chat.parse(row.text) == [(role, text) for _, _, role, text in rows]
+
+
+@pytest.mark.parametrize(("conv_id", "turn"), [(None, 0), (-5, None)])
+def test_a_giant_whose_turns_all_tie_is_spread_over_tasks(spark, byte_vocabulary, conv_id, turn):
+    rows = [(conv_id, turn, "assistant", f"Answer {number}.") for number in range(900)]
+    rows += [(number, 0, "assistant", "Short.") for number in range(20)]
+    turns, small = table(spark, TURNS, rows), ChatFormat(train_on_end=False, section_turns=100)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(turns, byte_vocabulary, small)
+        per_task = formatted.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
+        assert_round_trip(turns, rows, byte_vocabulary, small)
+    assert max(chars for _, chars in per_task) < sum(chars for _, chars in per_task) / 4
+
+
 def test_an_empty_table(spark, byte_vocabulary):
     assert_round_trip(table(spark, TURNS, []), [], byte_vocabulary)
 

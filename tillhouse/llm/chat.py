@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import floor_div
 from tillhouse.llm.arrays import flattened, ranges
 from tillhouse.llm.documents import text_column
 from tillhouse.llm.tasks import SLICE_BYTES, map_tasks, python_rows, with_results
 from tillhouse.llm.tokenization import Vocabulary
+from tillhouse.operators.skew import lookup
+from tillhouse.runtime import materialized
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
@@ -36,13 +37,17 @@ _OPENING = re.compile(r"<(\\*\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*\|)")
 _LAST_TURN = 2**63 - 1
 
+# Range bounds hold this much of a text. That orders the ranges as the whole texts would, and keeps the bounds small.
+_BOUND_CHARS = 64
+
 
 @dataclass(frozen=True)
 class ChatFormat:
     """What is trained on, and when a conversation is too large for one row.
 
-    The loss covers the texts of ``trained_roles``, and with ``train_on_end`` also the end marker after each. A new
-    row begins at every multiple of ``section_turns``, and before a turn once the row has ``part_chars`` characters.
+    The loss covers the texts of ``trained_roles``, and with ``train_on_end`` also the end marker after each. A
+    conversation of more than ``section_turns`` turns is cut into sections, which different tasks format. A new row also
+    begins before a turn once the row has ``part_chars`` characters.
     """
 
     trained_roles: Collection[str] = ("assistant",)
@@ -62,14 +67,8 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, chat_format:
     ignored, and an empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    ordered = (
-        turns.select(text_column(), F.col("role").cast("string"), F.col("conv_id").cast("long"), turn.alias("turn"))
-        .fillna("")
-        .withColumn("section", floor_div("turn", chat_format.section_turns))
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .drop("turn")
-    )
+    typed = turns.select(text_column(), F.col("role").cast("string"), F.col("conv_id").cast("long"), turn.alias("turn"))
+    ordered = _in_sections(typed.fillna(""), chat_format.section_turns).drop("turn")
     schema = "conv_id long, section long, part int, text string, input_ids array<int>, loss_mask array<boolean>"
     return map_tasks(ordered, partial(_format_task, vocabulary, chat_format), schema)
 
@@ -121,6 +120,28 @@ def tokens_within(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return mask
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Put each section's turns in order in one task. A giant's sections count from 1, and all others are section 0.
+
+    Giants are found by their rows and cut by ranges, so it doesn't matter if turn numbers have gaps or repeat.
+    """
+    place = ["conv_id", "turn", "role"]
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        return rows.repartition("conv_id").sortWithinPartitions(*place, "text").withColumn("section", F.lit(0))
+
+    giants = materialized(turns.groupBy("conv_id").count().where(F.col("count") > section_turns), "giants")
+    if giants.isEmpty():
+        return uncut(turns)
+    cut = (
+        lookup(turns, giants, ["conv_id"], "left_semi")
+        .repartitionByRange(*place, F.substring("text", 1, _BOUND_CHARS))
+        .sortWithinPartitions(*place, "text")
+        .withColumn("section", F.spark_partition_id() + 1)
+    )
+    return uncut(lookup(turns, giants, ["conv_id"], "left_anti")).union(cut)
+
+
 def _format_task(vocabulary: Vocabulary, chat_format: ChatFormat, slices: Iterator[list[pa.Array]]) -> Iterator[list]:
     tokenizer = vocabulary.tokenizer(MARKERS)
 
