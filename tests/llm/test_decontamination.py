@@ -70,6 +70,28 @@ def test_a_passage_is_cut_out_whatever_its_case_and_punctuation(spark):
     assert all((result[doc_id].n_hit, result[doc_id].text) == (0, text) for doc_id, text in rows[1:])
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 10, 13])
+def test_a_window_is_found_anywhere_in_an_item_and_a_shorter_run_never(spark, window):
+    rng = random.Random(window)
+    items = [invented_words(rng, length) for length in range(window, 3 * window + 2)]
+    runs = [words[start : start + window] for words in items for start in range(len(words) - window + 1)]
+    parts = [part for run in runs for part in (run, run[1:], run[:-1])]
+    rows = [(len(part), " ".join(["before", *part, "after"])) for part in parts]
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    result = decontaminate(documents(spark, rows), benchmark, window, shard_bytes=2000).collect()
+    assert {(row.doc_id, row.n_hit, len(row.item_ids)) for row in result} == {(window, window, 1), (window - 1, 0, 0)}
+
+
+def test_an_opening_that_all_items_share(spark):
+    rng = random.Random(3)
+    opening = " ".join(invented_words(rng, 14))
+    items = [(number, f"{opening} question {number}") for number in range(3000)]
+    rows = [(1, f"{opening} and " * 20_000), (2, f"{opening} question 7"), (3, "question 7")]
+    assert_exact(decontaminate(documents(spark, rows[1:]), table(spark, ITEMS, items)).collect(), rows[1:], items)
+    (repeating,) = decontaminate(documents(spark, rows[:1]), table(spark, ITEMS, items)).collect()
+    assert (repeating.text, len(repeating.item_ids)) == ("and " * 20_000, len(items))
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "One!"), (9, "one two"), (9, "one two"), (9, "É é")]
     rows += [(10, "la " * 900_000 + "é")]

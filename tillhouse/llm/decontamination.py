@@ -7,8 +7,8 @@ that index, locates their occurrences and merges them into spans. The corpus is
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import distinct, flattened, list_array, offsets_of, owner_of, owners, ranges
 from tillhouse.llm.documents import text_column
 from tillhouse.llm.fm_index import FMIndex
-from tillhouse.llm.tasks import SLICE_BYTES, with_results
+from tillhouse.llm.tasks import SLICE_BYTES, slices_of, with_results
 from tillhouse.llm.words import SPANS_TYPE, Words, word_rule
 from tillhouse.runtime import materialized, scratch_passes
 
@@ -29,6 +29,8 @@ _LETTERS_AND_DIGITS = word_rule("".join(c for c in map(chr, range(128)) if not c
 # The index reserves symbol 0. This one ends each document, and words come after it.
 _DOCUMENT_END = 1
 
+_GROUPS_PER_STEP = 1 << 15
+
 _RESULT = f"text string, n_words long, n_hit long, hit_spans {SPANS_TYPE}, item_ids array<string>"
 
 
@@ -37,7 +39,7 @@ def decontaminate(
     benchmark: DataFrame,
     window: int = 10,
     shard_bytes: int = SLICE_BYTES,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Cut out every occurrence of ``window`` consecutive words of an item of ``benchmark`` (``item_id, text``).
 
@@ -59,7 +61,7 @@ def decontaminate(
 
     def scanned(rows: DataFrame, block: int, cut: bool = False) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block).toArrow()
-        scan = partial(_scan_shard, spark.sparkContext.broadcast(_Phrases.of(chosen, window)), cut)
+        scan = partial(_scan_shard, spark.sparkContext.broadcast(_Phrases(chosen, window, shard_bytes)), cut)
         return with_results(rows, [text_column(), "hit_spans", "item_ids"], scan, _RESULT, shard_bytes)
 
     nothing_yet = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
@@ -73,63 +75,108 @@ def decontaminate(
     return marked.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 
-@dataclass(frozen=True)
-class _Phrases:
-    """Distinct phrases as rows of 1 + indices into ``vocabulary``, padded with 0 on the left, and each one's items."""
+class _Hits(NamedTuple):
+    """The first word and the length of every occurrence in a shard, then the distinct pairs of document and item."""
 
-    vocabulary: pa.Array
-    words: np.ndarray
-    item_offsets: np.ndarray
-    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    documents: np.ndarray
     item_ids: pa.Array
 
-    @classmethod
-    def of(cls, benchmark: pa.Table, window: int) -> _Phrases:
-        words = Words(benchmark["text"].combine_chunks(), _LETTERS_AND_DIGITS)
-        per_item = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-        item = owners(offsets_of(per_item))
-        places = ranges(words.offsets[1:] - per_item, per_item)[:, None] + np.arange(1 - window, 1)
-        padded = np.where(places >= words.offsets[item, None], words.codes[np.maximum(places, 0)] + 1, 0)
-        phrases, phrase, uses = np.unique(padded, axis=0, return_inverse=True, return_counts=True)
-        by_phrase = item[np.argsort(phrase.ravel())]
-        return cls(words.vocabulary, phrases, offsets_of(uses), by_phrase, benchmark["item_id"].combine_chunks())
-
-    def occurrences(self, shard: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The phrase, the document and the first word of every occurrence in a shard."""
+
+class _Phrases:
+    """The words of some items end to end, in about as many bytes as their texts.
+
+    An item's phrases form *groups* of neighbours that overlap in half a window or more. That overlap is sought first.
+    It is nearly always absent, and so one search rules out the whole group.
+    """
+
+    def __init__(self, benchmark: pa.Table, window: int, slice_bytes: int):
+        self._item_ids = benchmark["item_id"].combine_chunks()
+        self._vocabulary, self._words, counts = _encoded(benchmark["text"].combine_chunks(), slice_bytes)
+        self._offsets = offsets_of(counts)
+
+        group_size = window // 2 + 1
+        self._overlap = window - group_size + 1
+        lengths = np.minimum(counts, window)
+        phrase_counts = np.where(counts > 0, counts - lengths + 1, 0)
+        group_counts = -(-phrase_counts // group_size)
+        item, skipped = owners(offsets_of(group_counts)), group_size * ranges(np.zeros_like(counts), group_counts)
+        sizes = np.minimum(phrase_counts[item] - skipped, group_size)
+        self._groups = np.array([self._offsets[item] + skipped, lengths[item], sizes], np.int32)
+
+    def hits(self, shard: Words) -> _Hits:
+        """Index a shard and find all occurrences in it. A phrase that many items share is located once."""
         index = FMIndex(np.insert(shard.codes + _DOCUMENT_END + 1, shard.offsets[1:], _DOCUMENT_END))
-        in_shard = pc.index_in(self.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
-        patterns = np.insert(np.where(in_shard < 0, -1, in_shard + _DOCUMENT_END + 1), 0, 0)[self.words]
-        spelled = np.flatnonzero((patterns >= 0).all(axis=1))
-        first_rows, counts = index.search(patterns[spelled])
-        positions = index.locate(ranges(first_rows, counts))
-        document = owner_of(offsets_of(shard.counts + 1), positions)
-        return np.repeat(spelled, counts), document, positions - document
-
-    def items_by_document(self, phrase: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """The distinct pairs of document and item behind occurrences."""
-        document, phrase = np.divmod(distinct(document << 32 | phrase), 1 << 32)
-        uses = self.item_offsets[phrase + 1] - self.item_offsets[phrase]
-        item = self.items[ranges(self.item_offsets[phrase], uses)]
-        document, item = np.divmod(distinct(np.repeat(document, uses) << 32 | item), 1 << 32)
-        return document, self.item_ids.take(item)
+        in_shard = pc.index_in(self._vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
+        symbols = np.where(in_shard < 0, -1, in_shard + _DOCUMENT_END + 1)[self._words]
+        steps = np.array_split(self._groups, self._groups.shape[1] // _GROUPS_PER_STEP + 1, axis=1)
+        item, lengths, first_rows, counts = np.hstack([self._present(index, symbols, *groups) for groups in steps])
+
+        _, example, phrase = np.unique(first_rows << 32 | lengths, return_index=True, return_inverse=True)
+        positions = index.locate(ranges(first_rows[example], counts[example]))
+        located, document = owners(offsets_of(counts[example])), owner_of(offsets_of(shard.counts + 1), positions)
+        documents, items = _documents_and_items(located, document, phrase, item)
+        return _Hits(positions - document, lengths[example][located], documents, self._item_ids.take(items))
+
+    def _present(
+        self, index: FMIndex, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Item, length, first sorted suffix and number of occurrences of the groups' phrases that the index has."""
+        live, _, _ = _search(index, symbols, starts + sizes - 1, np.minimum(lengths, self._overlap))
+        starts, lengths = ranges(starts[live], sizes[live]), np.repeat(lengths[live], sizes[live])
+        found, first_rows, counts = _search(index, symbols, starts, lengths)
+        return np.array([owner_of(self._offsets, starts[found]), lengths[found], first_rows, counts])
+
+
+def _encoded(texts: pa.Array, slice_bytes: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, each word's index among them, and each text's number of words."""
+    parts, counts = [], []
+    for (some,) in list(slices_of([texts], slice_bytes)) or [[texts]]:
+        words = Words(some, _LETTERS_AND_DIGITS)
+        parts.append(pa.DictionaryArray.from_arrays(words.codes, words.vocabulary))
+        counts.append(words.counts)
+    joined = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    return joined.dictionary, joined.indices.to_numpy(), np.concatenate(counts)
+
+
+def _search(index: FMIndex, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Which runs of ``symbols`` the index has, each with the result of its search. It has no negative symbol."""
+    places = (starts + lengths)[:, None] + np.arange(-lengths.max(initial=1), 0)
+    patterns = np.where(places >= starts[:, None], symbols.take(places, mode="clip"), 0)
+    spelled = np.flatnonzero((patterns >= 0).all(axis=1))
+    first_rows, counts = index.search(patterns[spelled])
+    return [values[counts > 0] for values in (spelled, first_rows, counts)]
+
+
+def _documents_and_items(
+    located: np.ndarray, document: np.ndarray, phrase: np.ndarray, item: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the phrases ``located`` in documents to the items that have each ``phrase``."""
+    (located, document), (phrase, item) = _distinct_pairs(located, document), _distinct_pairs(phrase, item)
+    uses = np.bincount(phrase)
+    return _distinct_pairs(np.repeat(document, uses[located]), item[ranges(offsets_of(uses)[located], uses[located])])
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(distinct(first << 32 | second), 1 << 32)
 
 
 def _scan_shard(block: Broadcast, cut: bool, texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array) -> list:
     """Add one block's hits to those of the earlier blocks."""
     phrases: _Phrases = block.value
     shard = Words(texts, _LETTERS_AND_DIGITS)
-    phrase, document, starts = phrases.occurrences(shard)
+    hits = phrases.hits(shard)
 
     offsets, bounds = flattened(earlier_spans)
     start, end = (bounds.field(name).to_numpy() for name in ("start", "end"))
     spans = shard.merged(
-        np.concatenate([starts, shard.offsets[owners(offsets)] + start]),
-        np.concatenate([np.count_nonzero(phrases.words[phrase], axis=1), end - start]),
+        np.concatenate([hits.starts, shard.offsets[owners(offsets)] + start]),
+        np.concatenate([hits.lengths, end - start]),
     )
 
-    document, new_ids = phrases.items_by_document(phrase, document)
     offsets, old_ids = flattened(earlier_ids)
-    document = np.concatenate([document, owners(offsets)])
-    ids = pa.concat_arrays([new_ids, old_ids]).take(np.argsort(document))
+    document = np.concatenate([hits.documents, owners(offsets)])
+    ids = pa.concat_arrays([hits.item_ids, old_ids]).take(np.argsort(document))
     item_ids = list_array(offsets_of(np.bincount(document, minlength=len(texts))), ids)
     return [shard.without(spans) if cut else texts, shard.counts, shard.covered(spans), shard.listed(spans), item_ids]

@@ -48,7 +48,7 @@ def with_results(
     arrow_schema = _prepare(rows, schema)
 
     def compute(*columns: pa.Array) -> pa.Array:
-        parts = [_batch(function(*part), arrow_schema) for part in _slices(columns, slice_bytes)]
+        parts = [_batch(function(*part), arrow_schema) for part in slices_of(columns, slice_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind a generator, a later filter on the results can't make the optimizer call the function a second time.
@@ -69,7 +69,7 @@ def map_tasks(
     arrow_schema = _prepare(rows, schema)
 
     def run(batches):
-        slices = (part for batch in batches for part in _slices(batch.columns, SLICE_BYTES))
+        slices = (part for batch in batches for part in slices_of(batch.columns, SLICE_BYTES))
         return (_batch(columns, arrow_schema) for columns in function(slices))
 
     return rows.mapInArrow(run, schema)
@@ -111,7 +111,8 @@ def unused_name(rows: DataFrame) -> str:
     return name
 
 
-def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
+def slices_of(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
+    """Cut columns into slices in which the first has at most ``slice_bytes``, unless one value is longer."""
     bulk = columns[0]
     sizes = pc.multiply(bulk.value_lengths(), 8) if pa.types.is_list(bulk.type) else pc.binary_length(bulk)
     bytes_before = offsets_of(sizes.fill_null(0).to_numpy())
