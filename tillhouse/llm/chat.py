@@ -11,7 +11,7 @@ import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -36,6 +36,10 @@ Turn = tuple[str, str]
 _OPENING = re.compile(r"<(\\*\|)")
 _ESCAPED_OPENING = re.compile(r"<\\(\\*\|)")
 _LAST_TURN = 2**63 - 1
+_FORMATTED = (
+    "conv_id long, section long, part int, is_whole boolean, "
+    "text string, input_ids array<int>, loss_mask array<boolean>"
+)
 
 # Range bounds hold this much of a text. That orders the ranges as the whole texts would, and keeps the bounds small.
 _BOUND_CHARS = 64
@@ -57,10 +61,10 @@ class ChatFormat:
 
 
 def format_conversations(turns: DataFrame, vocabulary: Vocabulary, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
-    """``conv_id, section, part, text, input_ids, loss_mask`` for rows of ``conv_id, turn, role, text``.
+    """``conv_id, section, part, is_whole, text, input_ids, loss_mask`` for rows of ``conv_id, turn, role, text``.
 
-    Each conversation is rendered whole and encoded once, into one row. Only a giant one is continued in further rows,
-    ordered by ``PART_ORDER`` and spread over tasks; they hold, end to end, exactly the tokens of the whole.
+    Each conversation is rendered whole and encoded once, into one row that ``is_whole``. Only a giant one takes
+    several rows, ordered by ``PART_ORDER`` and spread over tasks; end to end, they hold exactly the same tokens.
 
     A null text or role is empty. Rows with the same turn, repeated rows included, all stay and are ordered by role
     and text. Rows without a turn come last, and those without a ``conv_id`` form one conversation. Other columns are
@@ -69,8 +73,7 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, chat_format:
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     typed = turns.select(text_column(), F.col("role").cast("string"), F.col("conv_id").cast("long"), turn.alias("turn"))
     ordered = _in_sections(typed.fillna(""), chat_format.section_turns).drop("turn")
-    schema = "conv_id long, section long, part int, text string, input_ids array<int>, loss_mask array<boolean>"
-    return map_tasks(ordered, partial(_format_task, vocabulary, chat_format), schema)
+    return map_tasks(ordered, partial(_format_task, vocabulary, chat_format), _FORMATTED)
 
 
 def decode_conversations(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -147,15 +150,17 @@ def _format_task(vocabulary: Vocabulary, chat_format: ChatFormat, slices: Iterat
 
     def formatted() -> Iterator[tuple]:
         for (conv_id, section), turns in groupby(python_rows(slices), itemgetter(2, 3)):
-            for part, some in enumerate(_runs_of_size(turns, chat_format.part_chars)):
+            runs = chain(_runs_of_size(turns, chat_format.part_chars), [None])
+            for part, (some, following) in enumerate(pairwise(runs)):
                 text, spans = render([(role, body) for body, role, _, _ in some], chat_format)
                 encoding = tokenizer.encode(text, add_special_tokens=False)
                 mask = tokens_within(np.array(encoding.offsets), spans)
-                yield text, conv_id, section, part, np.array(encoding.ids, np.int32), mask
+                is_whole = section == part == 0 and following is None
+                yield text, conv_id, section, part, is_whole, np.array(encoding.ids, np.int32), mask
 
     for some in _runs_of_size(formatted(), SLICE_BYTES):
-        text, conv_id, section, part, input_ids, loss_mask = zip(*some)
-        yield [conv_id, section, part, text, input_ids, loss_mask]
+        text, *place, input_ids, loss_mask = zip(*some)
+        yield [*place, text, input_ids, loss_mask]
 
 
 def _runs_of_size(rows: Iterable[Sequence], size: int) -> Iterator[list[Sequence]]:

@@ -8,7 +8,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat import PART_ORDER, decode_conversations
@@ -22,15 +22,22 @@ def conversation_digests(formatted: DataFrame, vocabulary: Vocabulary) -> DataFr
     """One row per conversation of ``format_conversations``.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line end. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. SHA-256 can't be split, so the parts of a giant conversation stream
-    through one task in order, though they are never held together.
+    cover the unescaped text under the mask. A whole conversation is digested where it is, so its text isn't shuffled.
+    SHA-256 can't be split, so the parts of a giant one stream through one task in order, but are never held together.
     """
+
+    def digest_if_whole(texts: Column | str) -> Column:
+        joined = F.array_join(texts, "")
+        return F.when(F.col("is_whole"), F.sha2(joined, 256)).otherwise(joined)
+
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = decode_conversations(formatted, vocabulary).select(
-        F.array_join(transcript, "").alias("transcript"),
-        F.array_join("loss_texts", "").alias("loss_text"),
+        digest_if_whole(transcript).alias("transcript"),
+        digest_if_whole("loss_texts").alias("loss_text"),
         F.size("turns").alias("n_turns"),
+        F.length(F.array_join("loss_texts", "")).alias("n_loss_chars"),
         F.length("text").alias("n_chars"),
+        "is_whole",
         "conv_id",
         *PART_ORDER,
     )
@@ -47,10 +54,12 @@ def _digest_task(slices: Iterator[list[pa.Array]]) -> Iterator[list]:
 def _digests(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     turn_count = loss_chars = formatted_chars = 0
-    for transcript, loss_text, n_turns, n_chars, _ in parts:
+    for transcript, loss_text, n_turns, n_loss_chars, n_chars, is_whole, _ in parts:
+        if is_whole:
+            return conv_id, n_turns, transcript, n_loss_chars, loss_text, n_chars
         turns.update(transcript.encode())
         loss.update(loss_text.encode())
         turn_count += n_turns
-        loss_chars += len(loss_text)
+        loss_chars += n_loss_chars
         formatted_chars += n_chars
     return conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
