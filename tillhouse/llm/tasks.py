@@ -9,10 +9,10 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from importlib import resources
 from importlib.resources.abc import Traversable
-from itertools import islice, pairwise
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.llm.arrays import offsets_of, run_starts
+from tillhouse.llm.worker_memory import as_operator
 from tillhouse.runtime import new_scratch_folder
 
 # A slice holds at most this many rows, and this much text unless one text is longer. Its working arrays take some
@@ -45,7 +46,7 @@ def with_results(
 
     They replace columns of the same names. All other columns stay in the JVM.
     """
-    arrow_schema = _prepare(rows, schema)
+    arrow_schema, function = _prepare(rows, schema), as_operator(function)
 
     def compute(*columns: pa.Array) -> pa.Array:
         parts = [_batch(function(*part), arrow_schema) for part in slices_of(columns, slice_bytes)]
@@ -59,20 +60,14 @@ def with_results(
 
 def map_slices(rows: DataFrame, function: Callable[..., Sequence], schema: str) -> DataFrame:
     """Turn each slice of ``rows``, whose first column is a text or a vector, into any number of rows."""
-    return map_tasks(rows, lambda slices: (function(*part) for part in slices), schema)
+    return _map_partitions(rows, partial(starmap, as_operator(function)), schema)
 
 
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[list[pa.Array]]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Like ``map_slices``, for a function that carries state from one slice of its task to the next."""
-    arrow_schema = _prepare(rows, schema)
-
-    def run(batches):
-        slices = (part for batch in batches for part in slices_of(batch.columns, SLICE_BYTES))
-        return (_batch(columns, arrow_schema) for columns in function(slices))
-
-    return rows.mapInArrow(run, schema)
+    return _map_partitions(rows, as_operator(function), schema)
 
 
 def map_groups(
@@ -87,7 +82,7 @@ def map_groups(
     Unlike ``applyInArrow``, this moves many small groups to Python and back in one batch. If the function depends on
     the order of a group's rows, name that ``order``, so that a retried task gives the same result.
     """
-    arrow_schema = _prepare(rows, schema)
+    arrow_schema, function = _prepare(rows, schema), as_operator(function)
 
     def run(batches):
         results = map(function, _groups(batches, keys))
@@ -124,6 +119,16 @@ def slices_of(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa
         start += count
 
 
+def _map_partitions(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    arrow_schema = _prepare(rows, schema)
+
+    def run(batches):
+        slices = (part for batch in batches for part in slices_of(batch.columns, SLICE_BYTES))
+        return (_batch(columns, arrow_schema) for columns in function(slices))
+
+    return rows.mapInArrow(run, schema)
+
+
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     current, parts = None, []
     for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.words import WordMemo, Words
+from tillhouse.llm.worker_memory import operator_cache
 
 # Binary columns of token ids hold them as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -79,14 +80,14 @@ def _parsed(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=2)
+@operator_cache(maxsize=2)
 def _tokenizer(vocabulary: Vocabulary, markers: tuple[str, ...]) -> Tokenizer:
     tokenizer = _parsed(vocabulary.definition.value)
     tokenizer.add_special_tokens(list(markers))
     return tokenizer
 
 
-@lru_cache(maxsize=1)
+@operator_cache(maxsize=1)
 def _word_memo(vocabulary: Vocabulary) -> WordMemo:
     return WordMemo(partial(_encode_words, vocabulary.tokenizer()))
 

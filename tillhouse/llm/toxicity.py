@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from tillhouse.llm.sentences import Sentences
 from tillhouse.llm.string_kernel import LandmarkKernel
 from tillhouse.llm.tasks import with_results
 from tillhouse.llm.words import WordMemo
+from tillhouse.llm.worker_memory import operator_cache
 from tillhouse.runtime import scratch_space
 
 # Of a toxic document's worst sentences, those above this score are taken for toxic. Clean ones lie around 0, and the
@@ -238,7 +239,7 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-@lru_cache(maxsize=1)
+@operator_cache(maxsize=1)
 def _word_scores(model: ToxicityModel) -> WordMemo:
     kernel = LandmarkKernel(model.landmarks)
     return WordMemo(lambda words: kernel.project(words, model.weights).tolist())
