@@ -54,7 +54,14 @@ def cheapest_groups(clusters: DataFrame, lists: DataFrame, block_weight: int, st
     whole = clusters.select("root", F.col("root").alias("group"), "node", "weight")
     total = F.sum("weight").cast("double")
     tile_weight = total * F.ceil(total / block_weight)
-    large = store(clusters.groupBy("root").agg(tile_weight.alias("as_one")).where(F.col("as_one") > block_weight))
+    # Cut into lists, a node weighs at least once per list. Where that is already too much, no list need be weighed.
+    large = store(
+        clusters.join(lists.groupBy("node").count(), "node", "left")
+        .groupBy("root")
+        .agg(tile_weight.alias("as_one"), F.sum(F.col("weight") * F.col("count")).alias("least_as_lists"))
+        .where(F.col("as_one") > F.greatest("least_as_lists", F.lit(block_weight)))
+        .drop("least_as_lists")
+    )
     if large.isEmpty():
         return whole.drop("root")
     by_list = lookup(clusters, large, ["root"]).join(lists, "node").withColumn("group", F.xxhash64("root", "group"))
