@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -11,21 +12,28 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import PERSON, PURCHASED
 from tillhouse.models import before
 from tillhouse.operators import co_purchase, facts
+from tillhouse.operators.salting import size_and_large_keys
 from tillhouse.operators.skew import first_rows, lookup
-from tillhouse.runtime import materialized
+from tillhouse.runtime import ROWS_PER_TASK, materialized, tasks_for
 
 # A product's suggestions are weighed as if it were in this many more baskets, so rare products suggest weakly.
 _PRIOR_BASKETS = 40
 
 
 def product_recommendations(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: date, count: int = 10
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per person who bought before ``cutoff``, the ``count`` best products that they haven't: ``rank, score``.
 
     Every product that a person bought suggests its co-purchase partners, with the estimated chance that a basket
     with the one holds the other. The shop as a whole suggests each product with the share of persons who bought it.
     A product's score is its strongest suggestion, and the result is the exact top by that score, ties by id.
+    A task weighs about ``rows_per_task`` suggestions, which bounds its memory and changes no result.
     """
     history = co_purchase.product_baskets(facts.purchases(orders.where(before(PURCHASED, cutoff)), customers), items)
     owned = materialized(history.select(PERSON, F.explode("products").alias("product_id")).distinct(), "owned")
@@ -34,7 +42,7 @@ def product_recommendations(
     # A short head of each source settles nearly everyone. The others get longer ones, and last a length of their own.
     settled = []
     for depth in (2 * count, 100 * count, None):
-        best = materialized(_best_within(owned, suggestions, depth, count), "recommendations")
+        best = materialized(_best_within(owned, suggestions, depth, count, rows_per_task), "recommendations")
         unsettled = materialized(best.where("is_frontier").select(PERSON).distinct(), "unsettled")
         settled.append(best.join(unsettled, PERSON, "left_anti"))
         if unsettled.isEmpty():
@@ -54,28 +62,55 @@ def _suggestions(history: DataFrame, owned: DataFrame) -> DataFrame:
     return from_products.union(from_shop).toDF("source", "product_id", "score")
 
 
-def _best_within(owned: DataFrame, suggestions: DataFrame, depth: int | None, count: int) -> DataFrame:
+def _best_within(
+    owned: DataFrame, suggestions: DataFrame, depth: int | None, count: int, rows_per_task: int
+) -> DataFrame:
     """Each person's top when only the first ``depth`` suggestions of every source are read.
 
     The last one read is the source's frontier: it stands for all unread ones, none of which is better, and stays in
     the race even if the person owns it. A top without a frontier is final (Fagin, Lotem and Naor, 2001).
     """
-    offers = _leading_offers(owned, suggestions, depth) if depth else _sufficient_offers(owned, suggestions, count)
+    if depth:
+        offers = _leading_offers(owned, suggestions, depth, rows_per_task)
+    else:
+        offers = _sufficient_offers(owned, suggestions, count)
     vetoes = owned.withColumn("is_frontier", F.lit(False))
+    candidates = offers.unionByName(vetoes, allowMissingColumns=True)
+    size, large_buyers = size_and_large_keys(candidates, PERSON, rows_per_task)
+    tasks = tasks_for(owned.sparkSession, size, rows_per_task)
+    if not large_buyers:
+        return _best_unowned(candidates, [PERSON], count, tasks)
+
+    # Whoever has too many candidates for one task is split by product, and the winners of the slices compete again.
+    is_large = F.col(PERSON).isin(large_buyers)
+    sliced = candidates.withColumn("slice", F.when(is_large, F.pmod(F.xxhash64("product_id"), F.lit(tasks))))
+    winners = materialized(_best_unowned(sliced, [PERSON, "slice"], count, tasks).drop("slice"), "winners")
+    return winners.where(~is_large).unionByName(_best(winners.where(is_large), [PERSON], count))
+
+
+def _best_unowned(candidates: DataFrame, keys: Sequence[str], count: int, tasks: int) -> DataFrame:
+    """Each key's top among the products without a veto, which is a row without a score.
+
+    Few candidates repeat, so combining them before the shuffle would only fill a task's memory. They are shuffled as
+    they are, once, and both combined and ranked where they arrive.
+    """
     scored = (
-        offers.unionByName(vetoes, allowMissingColumns=True)
-        .groupBy(PERSON, "product_id", "is_frontier")
+        candidates.repartition(tasks, *keys)
+        .groupBy(*keys, "product_id", "is_frontier")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
     )
-    return _best(scored.where(~F.col("is_owned")).drop("is_owned"), PERSON, count)
+    return _best(scored.where(~F.col("is_owned")).drop("is_owned"), keys, count)
 
 
-def _leading_offers(owned: DataFrame, suggestions: DataFrame, depth: int) -> DataFrame:
+def _leading_offers(owned: DataFrame, suggestions: DataFrame, depth: int, rows_per_task: int) -> DataFrame:
     """The shop's head, which is the same ``depth`` rows for everyone, travels as one value instead of being joined."""
     offer = ["product_id", "score", "is_frontier"]
-    heads = _best(suggestions, "source", depth).withColumn("is_frontier", F.col("rank") == depth)
+    leading = materialized(_best(suggestions, ["source"], depth), "heads")
+    heads = leading.withColumn("is_frontier", F.col("rank") == depth)
     shop_head = heads.where(F.col("source").isNull()).agg(F.collect_list(F.struct(offer))).scalar()
-    from_shop = owned.select(PERSON).distinct().withColumn("head", shop_head).select(PERSON, F.inline("head"))
+    persons = materialized(owned.select(PERSON).distinct(), "persons")
+    tasks = tasks_for(owned.sparkSession, persons.count() * depth, rows_per_task)
+    from_shop = persons.repartition(tasks).withColumn("head", shop_head).select(PERSON, F.inline("head"))
     from_products = owned.withColumnRenamed("product_id", "source").join(heads, "source")
     return from_products.select(PERSON, *offer).unionByName(from_shop)
 
@@ -89,13 +124,13 @@ def _sufficient_offers(owned: DataFrame, suggestions: DataFrame, count: int) ->
     deepest = depths.agg(F.max("depth")).first()[0]
     best_sellers = first_rows(suggestions.where(F.col("source").isNull()), [F.desc("score"), "product_id"], deepest)
     from_shop = depths.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(best_sellers, "rank")
-    heads = _best(suggestions.dropna(subset="source"), "source", deepest)
+    heads = _best(suggestions.dropna(subset="source"), ["source"], deepest)
     sources = lookup(owned.withColumnRenamed("product_id", "source"), depths, [PERSON])
     from_products = sources.join(heads, "source").where(F.col("rank") <= F.col("depth"))
     return from_products.unionByName(from_shop).select(PERSON, "product_id", "score", F.lit(False).alias("is_frontier"))
 
 
-def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
-    """Spark trims each task's rows to ``count`` per key before the shuffle, so a large key does no harm."""
-    by_score = Window.partitionBy(key).orderBy(F.desc("score"), "product_id")
+def _best(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Spark trims each task's rows to ``count`` per key before any shuffle, so a large key does no harm."""
+    by_score = Window.partitionBy(*keys).orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count)
