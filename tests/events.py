@@ -16,6 +16,7 @@ class Recording:
 
     def __init__(self) -> None:
         self.plans: dict[int, dict] = {}
+        self.bytes_shuffled = 0
         self._metrics: Counter[int] = Counter()
         self._shuffled: dict[int, list[int]] = defaultdict(list)
 
@@ -48,6 +49,7 @@ class Recording:
         elif "Task Metrics" in event:
             read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             self._shuffled[event["Stage ID"]].append(read)
+            self.bytes_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             for update in event["Task Info"]["Accumulables"]:
                 if str(update.get("Update")).isdigit():
                     self._metrics[update["ID"]] += int(update["Update"])
