@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.events import recorded
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 from tests.test_batch_costs import numbered
 from tillhouse.datasets import DATASETS, ITEMS, PAYMENTS
 from tillhouse.jobs import warehouse
-from tillhouse.jobs.result_tables import CARD_DISCOUNTS, WAREHOUSE_TABLES, cleaned, needed_inputs, write_result_tables
+from tillhouse.jobs.result_tables import (
+    CARD_DISCOUNTS,
+    ENRICHED_ITEMS,
+    WAREHOUSE_TABLES,
+    cleaned,
+    needed_inputs,
+    write_result_tables,
+)
 from tillhouse.sinks.tables import FolderTarget
 
 ORDER_COUNT = 2_000
@@ -57,3 +65,15 @@ def test_each_rule_gets_the_columns_that_it_reads_when_it_alone_is_missing(spark
     for result in WAREHOUSE_TABLES:
         narrow = cleaned(shop | needed_inputs(shop, [result]))
         assert result.compute(narrow).dtypes == result.compute(shop).dtypes
+
+
+@pytest.mark.parametrize(("broadcast_limit", "item_shuffles"), [("1", 1), ("-1", 2)])
+def test_cleaned_items_move_again_only_to_meet_sellers_that_cannot_be_broadcast(
+    spark, tmp_path, broadcast_limit, item_shuffles
+):
+    shop, target = shop_of_full_baskets(spark), FolderTarget(spark, str(tmp_path / "tables"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.shuffle.partitions": "32"}
+    with session_settings(spark, settings), recorded(spark, tmp_path / "events") as run:
+        write_result_tables(spark, shop, target, clean=True, audit=False, results=[ENRICHED_ITEMS, CARD_DISCOUNTS])
+    assert rows_of(target.read(ENRICHED_ITEMS.spec)) == rows_of(ENRICHED_ITEMS.compute(shop))
+    assert run.shuffles_of_at_least(ITEM_COUNT) == item_shuffles
