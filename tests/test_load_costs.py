@@ -19,6 +19,7 @@ from tillhouse.jobs.result_tables import (
     write_result_tables,
 )
 from tillhouse.sinks.tables import FolderTarget
+from tillhouse.sources.snapshot import read_shop
 
 ORDER_COUNT = 2_000
 ITEM_COUNT = 10 * ORDER_COUNT
@@ -35,6 +36,16 @@ def shop_of_full_baskets(spark):
     return {**{dataset: numbered(spark, dataset, ORDER_COUNT) for dataset in DATASETS}, ITEMS: items}
 
 
+def test_a_load_scans_each_table_once_for_its_keys_and_once_for_its_rows(spark, tmp_path):
+    for dataset in DATASETS:
+        numbered(spark, dataset, ORDER_COUNT).write.parquet(str(tmp_path / f"{dataset.table}.parquet"))
+    shop, target = read_shop(spark, str(tmp_path)), FolderTarget(spark, str(tmp_path / "tables"))
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, whole_paths), recorded(spark, tmp_path / "events") as run:
+        warehouse.load_run(shop, target, "a")
+    assert {run.rows_scanned(f"{dataset.table}.parquet") for dataset in DATASETS} == {2 * ORDER_COUNT}
+
+
 def test_a_restart_shuffles_only_what_the_missing_tables_read_and_a_repeat_nothing(spark, tmp_path):
     shop, target = shop_of_full_baskets(spark), FolderTarget(spark, str(tmp_path / "tables"))
     stored = [result for result in WAREHOUSE_TABLES if result != CARD_DISCOUNTS]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, physical_plan, rows_of, session_settings
 from tillhouse.datasets import BIGINT, TEXT, schema_of
 from tillhouse.operators import salting, skew
+from tillhouse.runtime import ROWS_PER_TASK
 
 # Settings under which a few hundred kilobytes count as a hot partition and nothing is broadcast.
 MINIATURE_CLUSTER = {
@@ -71,6 +72,23 @@ def test_every_key_above_a_fair_share_is_salted_by_its_size(spark):
     assert salts.pop(-1) > 40 * max(salts.values())
 
 
+def test_gathered_tables_get_the_partitions_that_the_longest_calls_for(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    long, short = spark.range(tasks * ROWS_PER_TASK), spark.range(5).toDF("key")
+    counts = [rows.rdd.getNumPartitions() for rows in salting.gathered([short, long], ["key", "id"])]
+    assert counts[0] == counts[1] == pytest.approx(tasks, rel=0.05, abs=1)
+
+
+def test_gathering_keeps_copies_null_keys_and_empty_tables_and_moves_no_hot_key(spark):
+    hot, mostly_null = (spark.range(120_000).selectExpr(f"if(id % 2 = 0, {key}, id) AS key") for key in (7, "null"))
+    odd = spark.range(6).selectExpr("nullif(id div 2, 0) AS key")
+    placed = salting.gathered([hot, mostly_null, odd, odd.where("false")], 4 * ["key"])
+    assert placed[0] is hot and placed[1] is mostly_null
+    assert "hashpartitioning(key" in physical_plan(placed[2])
+    assert [rows_of(rows) for rows in placed[2:]] == [rows_of(odd), []]
+    assert salting.hot_keys([mostly_null, odd.where("false")], "key") == [{}, {}]
+
+
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 @pytest.mark.parametrize("tie_breaker", [None, "id"])
 def test_earlier_rows_are_found_across_slices(points, table, slice_width, tie_breaker):

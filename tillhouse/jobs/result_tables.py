load_warehouse: size tables and find hot keys in one scan

Symptom: Each run scanned every input table three times, and started twelve small queries before it cleaned a row.
Evidence: On 0.08 GB, a row count and a hot-key probe each read all 2.37 million input rows of a full run. On cached tables the probe ran its scan twice, the second time in a subquery for the totals.
Fix: The probe gets a table's total and its key counts from one aggregation. One such query now covers all inputs, and its totals set the number of partitions, so the separate counts are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1757 -> 1890 s, shuffle 6.50 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 36.31 -> 21.01 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 323 -> 321 MB; at 6 GB of input CPU 7480 -> 6964 s, shuffle 52.15 -> 52.13 GB, spill 0.00 -> 0.00 GB, read 223.05 -> 137.46 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 407 MB; with hot keys, at 1 GB of input CPU 1681 -> 1752 s, shuffle 6.33 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 34.78 -> 20.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 323 -> 321 MB.

@@ -32,7 +32,7 @@ from tillhouse.datasets import (
 from tillhouse.functions.money import total_amount
 from tillhouse.operators import audits, cleaning, revenue, rules
 from tillhouse.operators.salting import gathered
-from tillhouse.runtime import cached_tables, fits_every_heap, in_parallel, tasks_for
+from tillhouse.runtime import cached_tables, fits_every_heap, in_parallel
 from tillhouse.sinks.tables import TableSpec, Target
 
 logger = logging.getLogger(__name__)
@@ -253,8 +253,7 @@ def cleaned_inputs(
     partitions of the same number. Sellers are sent to the items if memory allows, so that those needn't move again.
     """
     needed = needed_inputs(tables, results)
-    partitions = tasks_for(spark, max(in_parallel(spark, [rows.count for rows in needed.values()]), default=0))
-    placed = in_parallel(spark, [partial(gathered, needed[dataset], dataset.key[0], partitions) for dataset in needed])
+    placed = gathered(list(needed.values()), [dataset.key[0] for dataset in needed])
     clean = cleaned({**tables, **dict(zip(needed, placed))})
     with cached_tables(spark, {dataset: clean[dataset] for dataset in needed}) as inputs:
         if SELLERS in inputs and fits_every_heap(inputs[SELLERS]):

@@ -6,13 +6,14 @@ found by their number of rows instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import fits_broadcast
+from tillhouse.runtime import fits_broadcast, tasks_for
 
 # The share of rows in which hot keys are looked for. It decides how a join is spread, never what it returns.
 _PROBED_SHARE = 0.001
@@ -24,6 +25,12 @@ _HOT_ROWS = 20_000
 _SALTS_PER_SHARE = 4
 
 
+class HotKeys(dict):
+    """A table's hot keys, each with the number of salts that it needs. About ``row_count`` rows have any key."""
+
+    row_count = 0
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, origins: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
@@ -55,28 +62,38 @@ def rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _dealt(keyed, "_group", hot, "_salt").hint("rebalance", "_group", "_salt").drop("_group", "_salt")
 
 
-def gathered(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Partition ``rows`` by ``key``, so that they can be grouped and joined by it without another shuffle.
+def gathered(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Partition each table by its key, so that they can be grouped and joined by it without another shuffle.
 
-    Rows with a hot key, be it null, stay as they are. Each later step then spreads that key in its own way.
+    All get as many partitions as the longest calls for. A table with a hot key, be it null, stays as it is. Each later
+    step then spreads that key in its own way.
     """
-    (hot,) = hot_keys([rows.select(F.xxhash64(key).alias("_group"))], "_group")
-    return rows if hot else rows.repartition(partitions, key)
+    if not tables:
+        return []
+    probes = hot_keys([rows.select(F.xxhash64(key).alias("_group")) for rows, key in zip(tables, keys)], "_group")
+    partitions = tasks_for(tables[0].sparkSession, max(hot.row_count for hot in probes))
+    return [rows if hot else rows.repartition(partitions, key) for rows, key, hot in zip(tables, keys, probes)]
 
 
-def hot_keys(tables: Sequence[DataFrame], key: str) -> list[dict]:
-    """For each table, its hot values of ``key``, each with the number of salts that it needs.
+def hot_keys(tables: Sequence[DataFrame], key: str) -> list[HotKeys]:
+    """For each table, its hot values of ``key``.
 
-    A table can't have more of them than there are shuffle partitions. One query probes all tables.
+    A table can't have more of them than there are shuffle partitions. One query probes all tables, and scans each once.
     """
-    keys = reduce(DataFrame.union, [rows.select(F.lit(n).alias("table"), key) for n, rows in enumerate(tables)])
-    counts = keys.dropna().sample(_PROBED_SHARE, seed=0).groupBy("table", key).count()
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals = counts.agg(F.array([F.sum(F.when(F.col("table") == n, F.col("count"))) for n in range(len(tables))]))
-    shares = F.col("count") * tasks / totals.scalar()[F.col("table")]
-    is_hot = (shares > 1) & (F.col("count") >= _HOT_ROWS * _PROBED_SHARE)
-    hot = counts.where(is_hot).select("table", key, F.ceil(shares * _SALTS_PER_SHARE)).collect()
-    return [{value: salts for table, value, salts in hot if table == n} for n in range(len(tables))]
+    keyed = [rows.select(F.lit(n).alias("table"), key).where(F.col(key).isNotNull()) for n, rows in enumerate(tables)]
+    probed = reduce(DataFrame.union, [rows.sample(_PROBED_SHARE, seed=0) for rows in keyed])
+    counts = probed.groupingSets([["table", key], ["table"]], "table", key).count()
+    is_total = F.col(key).isNull()
+    large = counts.where(is_total | (F.col("count") >= _HOT_ROWS * _PROBED_SHARE))
+    tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighed = large.withColumn("shares", F.col("count") * tasks / F.max("count").over(Window.partitionBy("table")))
+    found = [HotKeys() for _ in tables]
+    for table, value, count, shares in weighed.where(is_total | (F.col("shares") > 1)).collect():
+        if value is None:
+            found[table].row_count = round(count / _PROBED_SHARE)
+        else:
+            found[table][value] = math.ceil(shares * _SALTS_PER_SHARE)
+    return found
 
 
 def size_and_large_keys(rows: DataFrame, key: str, limit: int) -> tuple[int, list]:
