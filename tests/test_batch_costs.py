@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.events import recorded
-from tests.support import at, frame, rows_of, session_settings
+from tests.support import at, frame, message, rows_of, session_settings
 from tillhouse.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, PRODUCTS, PURCHASED, SELLERS
 from tillhouse.incremental.alerts import FraudAlerts, OverdueOrders
 from tillhouse.incremental.category_sales import DailyCategorySales
@@ -17,13 +17,14 @@ from tillhouse.incremental.live_results import LiveResultTables
 from tillhouse.incremental.loads import OffsetLoader
 from tillhouse.incremental.payments import PaymentTotals, UnpaidOrders
 from tillhouse.incremental.records import LatestRecords
+from tillhouse.jobs.result_tables import VALID_ORDERS
 from tillhouse.operators import fraud
 from tillhouse.operators.facts import purchase_month
 from tillhouse.operators.narrowing import KeySet, fetched
 from tillhouse.plans.feeds import MONTHLY_ORDERS
 from tillhouse.sinks.tables import FolderTarget
 from tillhouse.sources.brokers import FolderBroker, folder_stream
-from tillhouse.sources.messages import message_of
+from tillhouse.sources.messages import LOG_SCHEMA, message_of
 from tillhouse.streaming import table_jobs, topic_jobs
 
 HISTORY = 60_000
@@ -95,6 +96,21 @@ def test_a_one_order_batch_reads_a_small_share_of_the_stores(spark, tmp_path, ma
     assert run.most_rows_in_a_shuffle() < 100
 
 
+def test_the_live_tables_fetch_each_message_once_and_hold_none_afterwards(spark, tmp_path):
+    # Made-up messages: an order and its copy, one without a key, one that is cut off, and one without a value.
+    order = {"order_id": "o", "order_status": "shipped"}
+    values = [order, order, {"order_status": "shipped"}, '{"order_id": "p", "order_st', None]
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    broker.mirror(frame(spark, LOG_SCHEMA, [message(ORDERS, n, "2024-05-01", value) for n, value in enumerate(values)]))
+    job = topic_jobs.result_tables(broker, str(tmp_path / "job"))
+    held = set(spark._jsc.getPersistentRDDs())
+    with recorded(spark, tmp_path / "events") as run:
+        job.catch_up()
+    assert rows_of(job.view.tables()[VALID_ORDERS.spec], "order_id") == [("o",)]
+    assert run.rows_scanned("topic=") == len(values)
+    assert set(spark._jsc.getPersistentRDDs()) <= held
+
+
 def test_a_corrected_payment_reads_a_small_share_of_the_kept_ones(spark, tmp_path):
     totals = PaymentTotals(spark, str(tmp_path / "stores"))
     totals.apply(numbered(spark, PAYMENTS, HISTORY), 0)

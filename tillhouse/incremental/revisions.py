@@ -18,7 +18,7 @@ from tillhouse.datasets import FOREIGN_KEYS, ORDERS, Dataset
 from tillhouse.incremental.records import LatestRecords
 from tillhouse.operators.cleaning import valid_orders
 from tillhouse.operators.narrowing import KeySet
-from tillhouse.runtime import in_parallel, scratch_space
+from tillhouse.runtime import fetched_once, in_parallel, scratch_space
 from tillhouse.sinks.merging import FOLD_EVERY
 
 Tables = Mapping[Dataset, DataFrame]
@@ -76,7 +76,8 @@ class ShopRecords:
     @contextmanager
     def revise(self, messages: DataFrame, batch_id: int) -> Iterator[Revision]:
         """Store a batch and describe its effect. The revision can be used within the block only."""
-        in_parallel(self._spark, [partial(store.apply, messages, batch_id) for store in self._stores.values()])
+        with fetched_once(messages) as batch:
+            in_parallel(self._spark, [partial(store.apply, batch, batch_id) for store in self._stores.values()])
         sent = {dataset: store.sent_in(batch_id) for dataset, store in self._stores.items()}
         named_orders = [sent[dataset].select("order_id") for dataset in self._order_parts]
         if batch_id == 0:
