@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.events import recorded
+from tests.support import frame, rows_of, session_settings
 from tillhouse.datasets import BIGINT, TEXT, schema_of
+from tillhouse.operators.narrowing import KeySet
 from tillhouse.sinks.merging import MergingTable, ReplacingTable, SummingTable, superseded_folders
 
 SCHEMA = schema_of(key=TEXT, cents=BIGINT)
@@ -67,6 +69,44 @@ def test_replaced_and_removed_keys_stay_so_through_folds(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 7), ("a", 1), ("a", 1), ("b", 5), ("b", 6)]
 
 
+@pytest.mark.parametrize("lists_all_keys", [False, True])
+def test_replacing_keeps_copies_and_null_keys_across_empty_batches_and_folds(spark, tmp_path, lists_all_keys):
+    table = ReplacingTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=3, lists_all_keys=lists_all_keys)
+    batches = [
+        {"a": [1, 1], "b": [2], "c": [3], "d": [4], None: [5]},
+        {"b": [6, 6], "c": []},
+        {"b": [7], "e": [None]},
+        {},
+        {None: [8], "c": [9]},
+        {"d": []},
+        {None: [], "f": [10]},
+    ]
+    assert rows_of(table.read()) == []
+    state = {}
+
+    def rows(values):
+        return entries(spark, *((key, cents) for key in values for cents in values[key]))
+
+    for batch_id, batch in enumerate(batches):
+        keys = entries(spark, *((key, 0) for key in batch if lists_all_keys or not batch[key]))
+        table.replace(rows(batch), batch_id, keys if batch_id else None)
+        state |= batch
+        assert rows_of(table.read()) == rows_of(rows(state))
+    some = KeySet(entries(spark, ("a", 0), (None, 0)), "key")
+    assert rows_of(table.read(through=5, within=some)) == [(None, 8), ("a", 1), ("a", 1)]
+
+
+def test_reading_replacements_scans_each_stored_row_once_and_shuffles_no_new_one(spark, tmp_path):
+    table = ReplacingTable(spark, str(tmp_path / "stored"), SCHEMA, ["key"], lists_all_keys=True)
+    table.replace(spark.range(100).selectExpr("string(id) AS key", "id AS cents"), 0)
+    table.replace(spark.range(5000).selectExpr("'7' AS key", "id AS cents"), 1, entries(spark, ("7", 0), ("8", 0)))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings), recorded(spark, tmp_path / "events") as run:
+        assert len(rows_of(table.read())) == 98 + 5000
+    assert run.rows_scanned("/stored/") == 100 + 5000 + 2
+    assert run.most_rows_in_a_shuffle() <= 100 + 2
+
+
 def test_corrections_tell_zero_from_no_value_and_no_rows(spark, tmp_path):
     table = SummingTable(spark, str(tmp_path), schema_of(key=TEXT))
     first = entries(spark, ("zero", 5), ("unvalued", 5), ("gone", 5), ("same", 5))

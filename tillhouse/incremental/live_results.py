@@ -72,7 +72,7 @@ class _PerOrder(ReplacingTable):
     """A result whose rows each belong to one order: the rows of affected orders are replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, result: ResultTable) -> None:
-        super().__init__(spark, folder, result.spec.schema, ORDERS.key)
+        super().__init__(spark, folder, result.spec.schema, ORDERS.key, lists_all_keys=True)
         self._result = result
 
     def update(self, revision: Revision, batch_id: int) -> None:

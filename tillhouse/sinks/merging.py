@@ -78,7 +78,7 @@ class MergingTable:
     def read(self, through: int | None = None, within: KeySet | None = None) -> DataFrame:
         """The table as it stands, or as it stood after batch ``through``; all of it, or only ``within`` some keys."""
         folders = self._current(through)
-        rows = self._open(folders) if within is None else within.narrow(self._open(folders))
+        rows = self._open(folders, within)
         return self._merge(rows) if len(folders) > 1 else rows
 
     def unmerged(self, through: int | None = None) -> DataFrame:
@@ -108,10 +108,11 @@ class MergingTable:
     def _current(self, through: int | None = None) -> list[_Folder]:
         return _covering(self._spark, _batch_folders(self._spark, self._path), through)
 
-    def _open(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _open(self, folders: Sequence[_Folder], within: KeySet | None = None) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        rows = self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        return rows if within is None else within.narrow(rows)
 
 
 class GrowingTable(MergingTable):
@@ -122,13 +123,24 @@ class GrowingTable(MergingTable):
 
 
 class ReplacingTable(MergingTable):
-    """A table in which a batch replaces all the rows of the keys that it names."""
+    """A table in which a batch replaces all the rows of the keys that it names.
+
+    ``lists_all_keys`` says that each batch after the first passes all its keys to ``replace``, also those that get
+    new rows. Reading then needn't search the rows for them.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold_every: int = FOLD_EVERY,
+        lists_all_keys: bool = False,
     ) -> None:
         super().__init__(spark, path, extended(schema, _batch=BIGINT, _is_row=BooleanType()), self._newest, fold_every)
         self._key = list(key)
+        self._lists_all_keys = lists_all_keys
 
     def replace(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None) -> None:
         """Store the new ``rows`` of some keys. Any further ``keys`` are left without rows."""
@@ -139,11 +151,21 @@ class ReplacingTable(MergingTable):
         self.append(changes.withColumn("_batch", F.lit(batch_id)), batch_id, merged=True)
 
     def read(self, through: int | None = None, within: KeySet | None = None) -> DataFrame:
-        return super().read(through, within).where("_is_row").drop("_batch", "_is_row")
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(self._key).agg(F.max("_batch").alias("_batch"))
-        return lookup(changes, newest, [*self._key, "_batch"])
+        """Nothing replaces the rows of the newest folder, and the oldest replaces nothing, so each skips a step."""
+        folders = self._current(through)
+        rows = self._open(folders[:1], within)
+        if len(folders) > 1:
+            later = self._open(folders[:-1], within)
+            replacements = later.where(~F.col("_is_row")) if self._lists_all_keys else later
+            rows = rows.unionByName(self._newest(self._open(folders[1:], within), replacements))
+        return rows.where("_is_row").drop("_batch", "_is_row")
+
+    def _newest(self, changes: DataFrame, replacements: DataFrame | None = None) -> DataFrame:
+        """The ``changes`` whose key has no later batch among the ``replacements``, or else among themselves."""
+        replacements = changes if replacements is None else replacements
+        newest = replacements.groupBy(self._key).agg(F.max("_batch").alias("_newest"))
+        is_current = F.col("_newest").isNull() | (F.col("_batch") >= F.col("_newest"))
+        return lookup(changes, newest, self._key, "left").where(is_current).drop("_newest")
 
 
 class SummingTable(MergingTable):
