@@ -24,6 +24,10 @@ class Recording:
         """The names of all operators that ran."""
         return {node["nodeName"] for plan in self.plans.values() for node in _nodes(plan)}
 
+    def queries_with(self, operator: str) -> int:
+        """The number of queries that ran an operator of this name."""
+        return sum(any(node["nodeName"] == operator for node in _nodes(plan)) for plan in self.plans.values())
+
     def rows_scanned(self, path_part: str) -> int:
         """The rows that came out of the scans whose location contains ``path_part``, after any skipping."""
         nodes = (node for plan in self.plans.values() for node in _nodes(plan))

@@ -88,3 +88,36 @@ def test_cleaned_items_move_again_only_to_meet_sellers_that_cannot_be_broadcast(
         write_result_tables(spark, shop, target, clean=True, audit=False, results=[ENRICHED_ITEMS, CARD_DISCOUNTS])
     assert rows_of(target.read(ENRICHED_ITEMS.spec)) == rows_of(ENRICHED_ITEMS.compute(shop))
     assert run.shuffles_of_at_least(ITEM_COUNT) == item_shuffles
+
+
+def shop_with_a_hot_key(spark, column):
+    """A made-up shop in which half of 120,000 items share ``column``, with copies and rows of nulls."""
+    numbers = {name: f"order_item_id % {ORDER_COUNT}" for name in ("order_id", "seller_id")}
+    numbers[column] = f"if(order_item_id % 2 = 0, 0, {numbers[column]})"
+    ids = {name: F.expr(f"md5(string({number}))") for name, number in numbers.items()}
+    shop = {dataset: numbered(spark, dataset, 2 * ORDER_COUNT, "id div 2") for dataset in DATASETS}
+    shop[ITEMS] = numbered(spark, ITEMS, 120_000, partitions=4).withColumns(ids)
+    return {dataset: rows.union(frame(spark, dataset, [{}, {}])) for dataset, rows in shop.items()}
+
+
+def load_joined_items(spark, shop, folder):
+    """Write the two tables that list every item, compare them with their rules, and return what the load ran."""
+    target, results = FolderTarget(spark, str(folder / "tables")), [ENRICHED_ITEMS, CARD_DISCOUNTS]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings), recorded(spark, folder / "events") as run:
+        write_result_tables(spark, shop, target, clean=True, audit=False, results=results)
+    for result in results:
+        assert rows_of(target.read(result.spec)) == rows_of(result.compute(cleaned(shop)))
+    return run
+
+
+def test_cleaned_items_are_not_probed_or_salted_for_gathered_orders_and_broadcast_sellers(spark, tmp_path):
+    run = load_joined_items(spark, shop_with_a_hot_key(spark, "seller_id"), tmp_path)
+    # Five tables are cached and two written. Only the join of orders and customers is probed in between.
+    assert run.queries_with("InMemoryTableScan") == 5 + 2 + 1
+    assert "Generate" not in run.operators()
+
+
+def test_the_items_of_a_hot_order_are_still_spread(spark, tmp_path):
+    run = load_joined_items(spark, shop_with_a_hot_key(spark, "order_id"), tmp_path)
+    assert run.most_rows_in_a_task() < 60_000

clean_result_tables: probe only joins that may need salt

Symptom: Cleaned items were scanned again for hot keys before every join, and sorted for a salt that spread nothing.
Evidence: On 0.08 GB, two probes repeated the search for hot orders that cleaning had just made. A third found a hot seller and salted a join whose sellers are broadcast anyway. That join's stage was the slowest and took 133 MB a task.
Fix: Cleaning tells the rules which keys need no salt: the order id if it found no hot order, and the seller id if sellers are broadcast. Hot orders, and sellers too large to broadcast, are probed and salted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 819 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 15.94 -> 9.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 323 -> 321 MB; at 6 GB of input CPU 3549 -> 3344 s, shuffle 22.99 -> 22.98 GB, spill 0.00 -> 0.00 GB, read 98.08 -> 61.38 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 938 -> 886 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 15.26 -> 8.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 323 -> 321 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -43,7 +43,7 @@ class ResultTable:
     """A stored table, the rule that fills it from some data sets, and the column whose sum vouches for it.
 
     ``reads`` names the input columns that the rule needs besides the keys, if it doesn't need them all.
-    ``rule_when_clean`` is a form of the same rule that is cheaper on ``cleaned_inputs``.
+    ``rule_when_clean`` is a form of the same rule that is cheaper on ``cleaned_inputs``, given their ``plain_keys``.
     """
 
     spec: TableSpec
@@ -53,9 +53,11 @@ class ResultTable:
     reads: tuple[str, ...] | None = None
     rule_when_clean: Callable[..., DataFrame] | None = None
 
-    def compute(self, tables: Mapping[Dataset, DataFrame], is_clean: bool = False) -> DataFrame:
+    def compute(
+        self, tables: Mapping[Dataset, DataFrame], is_clean: bool = False, plain_keys: Collection[str] = ()
+    ) -> DataFrame:
         """Apply the rule to its data sets."""
-        rule = self.rule_when_clean if is_clean and self.rule_when_clean else self.rule
+        rule = partial(self.rule_when_clean, plain_keys=plain_keys) if is_clean and self.rule_when_clean else self.rule
         return rule(*(tables[dataset] for dataset in self.inputs))
 
 
@@ -142,6 +144,7 @@ CARD_DISCOUNTS = ResultTable(
     inputs=(ITEMS, PAYMENTS),
     control_column="discount_price",
     reads=("price", "payment_type"),
+    rule_when_clean=rules.card_discounts,
 )
 
 DEDUPLICATED_PAYMENTS = ResultTable(
@@ -246,19 +249,25 @@ def needed_inputs(tables: Mapping[Dataset, DataFrame], results: Sequence[ResultT
 @contextmanager
 def cleaned_inputs(
     spark: SparkSession, tables: Mapping[Dataset, DataFrame], results: Sequence[ResultTable]
-) -> Iterator[dict[Dataset, DataFrame]]:
+) -> Iterator[tuple[dict[Dataset, DataFrame], list[str]]]:
     """Clean what the ``results`` need of the ``tables`` once, for all the rules that run within the block.
 
     The shuffle that brings copies together also serves the rules: it leaves an order, its items and its payments in
     partitions of the same number. Sellers are sent to the items if memory allows, so that those needn't move again.
+
+    With the tables come their plain keys, by which a join needs no search for hot values: ``order_id`` if none was
+    found before that shuffle, and ``seller_id`` if the sellers are sent.
     """
     needed = needed_inputs(tables, results)
-    placed = gathered(list(needed.values()), [dataset.key[0] for dataset in needed])
-    clean = cleaned({**tables, **dict(zip(needed, placed))})
+    placed = dict(zip(needed, gathered(list(needed.values()), [dataset.key[0] for dataset in needed])))
+    has_hot_order = any(placed[dataset] is needed[dataset] for dataset in needed if "order_id" in dataset.key)
+    plain_keys = [] if has_hot_order else ["order_id"]
+    clean = cleaned({**tables, **placed})
     with cached_tables(spark, {dataset: clean[dataset] for dataset in needed}) as inputs:
         if SELLERS in inputs and fits_every_heap(inputs[SELLERS]):
             inputs[SELLERS] = F.broadcast(inputs[SELLERS])
-        yield inputs
+            plain_keys.append("seller_id")
+        yield inputs, plain_keys
 
 
 def write_result_tables(
@@ -282,13 +291,13 @@ def write_result_tables(
     def pending(wanted: Sequence[ResultTable]) -> list[ResultTable]:
         return [result for result in wanted if not (append and run_id and target.resume(result.spec, run_id))]
 
-    def write(result: ResultTable, inputs: Mapping[Dataset, DataFrame], is_clean: bool = False) -> None:
-        target.write(result.spec, result.compute(inputs, is_clean), append, run_id)
+    def write(result: ResultTable, inputs: Mapping[Dataset, DataFrame], **options) -> None:
+        target.write(result.spec, result.compute(inputs, **options), append, run_id)
         logger.info("Wrote table %s", result.spec.name)
 
     unwritten = pending(results)
-    with cleaned_inputs(spark, tables, unwritten) if clean else nullcontext(tables) as rule_inputs:
-        writes = [partial(write, result, rule_inputs, clean) for result in unwritten]
+    with cleaned_inputs(spark, tables, unwritten) if clean else nullcontext((tables, [])) as (rule_inputs, plain_keys):
+        writes = [partial(write, result, rule_inputs, is_clean=clean, plain_keys=plain_keys) for result in unwritten]
         if audit:
             writes += [partial(write, report, tables) for report in pending(AUDIT_TABLES)]
         in_parallel(spark, writes)

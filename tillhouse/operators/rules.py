@@ -2,11 +2,12 @@
 
 Together with ``cleaning.valid_orders`` and ``cleaning.filled_products`` there are nine. A rule never cleans its
 inputs: every status counts and repeated rows multiply in joins, so the caller decides what it is fed. The streaming
-jobs use the same rules, or the parts that they are made of.
+jobs use the same rules, or the parts that they are made of. ``plain_keys`` are those of ``salted_join``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,7 @@ def with_places(
     sellers: DataFrame,
     orders: DataFrame | None = None,
     sellers_last: bool = False,
+    plain_keys: Collection[str] = (),
 ) -> DataFrame:
     """Join items to their sellers and ``order_destinations``. Pass the ``orders`` if the latter aren't stored.
 
@@ -51,18 +53,23 @@ def with_places(
         (destinations, "order_id", destinations if orders is None else orders),
     ]
     for places, key, origin in reversed(joins) if sellers_last else joins:
-        placed = salted_join(placed, places, key, origins=(items, origin))
+        placed = salted_join(placed, places, key, origins=(items, origin), plain_keys=plain_keys)
     return placed.select("order_id", "product_id", "price", *CUSTOMER_PLACE, *SELLER_PLACE)
 
 
 def enriched_items(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, sellers_last: bool = False
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    sellers_last: bool = False,
+    plain_keys: Collection[str] = (),
 ) -> DataFrame:
     """Give each item its customer's and its seller's city and state. Items that lack any partner drop.
 
     Orders meet customers first, so that items, the largest table, take part in two joins rather than three.
     """
-    return with_places(items, order_destinations(orders, customers), sellers, orders, sellers_last)
+    return with_places(items, order_destinations(orders, customers), sellers, orders, sellers_last, plain_keys)
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -135,14 +142,16 @@ def top_payments_by_type(payments: DataFrame, depth: int = 10) -> DataFrame:
     return top_values(typed, "payment_type", "payment_value", depth)
 
 
-def card_discounts(items: DataFrame, payments: DataFrame, rate: Decimal = CARD_DISCOUNT) -> DataFrame:
+def card_discounts(
+    items: DataFrame, payments: DataFrame, rate: Decimal = CARD_DISCOUNT, plain_keys: Collection[str] = ()
+) -> DataFrame:
     """Price every item under every payment of its order, with ``rate`` off for credit cards.
 
     An order with three items and two payments gives six rows, so these prices must not be summed as revenue.
     """
     offers = items.select("order_id", "price", to_amount(discounted_cents(to_cents("price"), rate)).alias("by_card"))
     price_paid = F.when(F.col("payment_type") == CREDIT_CARD, F.col("by_card")).otherwise(F.col("price"))
-    return salted_join(offers, payments.select("order_id", "payment_type"), "order_id").select(
+    return salted_join(offers, payments.select("order_id", "payment_type"), "order_id", plain_keys=plain_keys).select(
         "order_id", "price", "payment_type", price_paid.alias("discount_price")
     )
 

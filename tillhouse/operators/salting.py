@@ -7,7 +7,7 @@ found by their number of rows instead.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,15 +32,20 @@ class HotKeys(dict):
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, origins: tuple[DataFrame, DataFrame] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    origins: tuple[DataFrame, DataFrame] | None = None,
+    plain_keys: Collection[str] = (),
 ) -> DataFrame:
     """Join on ``key``, spreading the rows of either side's hot keys over many tasks and repeating their partners.
 
     Where the sides are costly to compute, ``origins`` names the tables that their keys come from, to be probed
-    instead. Nothing is probed if one side is small enough to broadcast. A stream can't be probed, and so isn't salted;
-    the streaming jobs call this for each micro-batch.
+    instead. Nothing is probed if one side is small enough to broadcast, or if ``key`` is among the ``plain_keys`` that
+    the caller knows to need no salt. A stream can't be probed, and so isn't salted; the streaming jobs call this for
+    each micro-batch.
     """
-    if left.isStreaming or right.isStreaming or fits_broadcast(right) or fits_broadcast(left):
+    if key in plain_keys or left.isStreaming or right.isStreaming or fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, key)
     left_hot, right_hot = hot_keys(origins or (left, right), key)
     salts = []
